@@ -1,10 +1,12 @@
 """Small table operators that the jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -52,3 +54,12 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
+def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:
+    """A few rows, such as a log entry, as a table. They travel as Arrow data, so no Python task runs."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    if not records:
+        return empty_table(spark, fields)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

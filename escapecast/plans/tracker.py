@@ -10,7 +10,7 @@ from escapecast.functions.numbers import parse_decimal, parse_whole
 from escapecast.operators.relational import first_per_key
 from escapecast.plans.audit import first_conversions
 from escapecast.plans.defects import first_records, plain_descriptions
-from escapecast.sources.store import StoredTable, export_csv
+from escapecast.sources.store import export_csv, publish
 from escapecast.sources.tables import read_table, read_tables
 from escapecast.sources.tracker import DumpLayout, read_export_lines, scan_delimited_dump
 from escapecast.workspace import materialize, output_folder
@@ -87,9 +87,7 @@ def assemble_labelled_defects(spark: SparkSession, data_dir: str, output_dir: st
     output = output_folder(spark, output_dir)
     lines, defects, audit = read_tables(spark, data_dir, "tracker_dump", "defects", "defect_audit")
     labelled = label_records(_repair(lines, DumpLayout(), output).where("valid"), defects, audit)
-    store = StoredTable(spark, f"{output}/labelled_defects", labelled.schema, split_by=["project"])
-    store.replace(labelled)
-    return store.read()
+    return publish(labelled, f"{output}/labelled_defects", "project")
 
 
 def _repair(lines: DataFrame, layout: DumpLayout, output_dir: str) -> DataFrame:

@@ -86,24 +86,32 @@ class StoredTable:
             *[folder_name(F.col(column)).alias(folder) for column, folder in zip(self.split_by, self._folders)],
         )
         with new_load(self.spark, self.path, replaces) as folder:
-            self.file_format.writer(self._arrange(filed, order_by)).partitionBy(*self._folders).save(folder)
-
-    def _arrange(self, filed: DataFrame, order_by: Sequence[str]) -> DataFrame:
-        """Give each folder few files, while a large folder is still written by many tasks."""
-        if order_by:
-            order = [*self._folders, *order_by]
-            ranged = filed.withColumn("_scatter", row_scatter(filed)).repartitionByRange(*order, "_scatter")
-            return ranged.drop("_scatter").sortWithinPartitions(*order)
-        if not self._folders:
-            return filed
-        if is_small(filed):
-            return filed.repartition(self.spark.sparkContext.defaultParallelism, *self._folders)
-        return filed.hint("rebalance", *self._folders)
+            arranged = arrange_for_folders(filed, self._folders, order_by)
+            self.file_format.writer(arranged).partitionBy(*self._folders).save(folder)
 
     def _in_parts(self, parts: Sequence[object]) -> Column:
         return F.col(self._folders[0]).isin([folder_name(F.lit(part)) for part in parts])
 
 
+def arrange_for_folders(rows: DataFrame, folders: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+    """Shuffle rows so that a small folder gets one file, while a large one is written by many tasks."""
+    if order_by:
+        ranged = rows.withColumn("_scatter", row_scatter(rows)).repartitionByRange(*folders, *order_by, "_scatter")
+        return ranged.drop("_scatter").sortWithinPartitions(*folders, *order_by)
+    if not folders:
+        return rows
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+    return rows.hint("rebalance", *folders)
+
+
+def publish(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
+    """Store ``rows`` in place of the earlier table, and return them as stored."""
+    table = StoredTable(rows.sparkSession, path, rows.schema, split_by)
+    table.replace(rows)
+    return table.read()
+
+
 def export_csv(
     rows: DataFrame,
     path: str,

@@ -11,12 +11,20 @@ from escapecast.plans import (
     catalog_sql,
     defects,
     defects_sql,
+    evaluation,
+    evaluation_sql,
     failures,
     failures_sql,
+    features,
+    features_sql,
     population,
     population_sql,
+    text,
+    text_sql,
     tracker,
     tracker_sql,
+    views,
+    views_sql,
     weekly,
     weekly_sql,
 )
@@ -44,15 +52,33 @@ JOB_SQL = {
     defects.query_warehouse_tables: defects_sql.SUPPORT_LOAD_SQL,
     defects.resolve_duplicate_chains: defects_sql.DUPLICATE_FAMILIES_SQL,
     defects.store_defects_by_project: defects_sql.SECOND_CLUSTER_RECORDS_SQL,
+    evaluation.balanced_cutoff_and_auc: evaluation_sql.BALANCED_CUTOFF_AND_AUC_SQL,
+    evaluation.confusion_at_cutoff: evaluation_sql.CONFUSION_AT_CUTOFF_SQL,
+    evaluation.roc_curve: evaluation_sql.ROC_CURVE_SQL,
     failures.extract_failure_details: failures_sql.FAILURE_DETAILS_SQL,
     failures.extract_return_root_causes: failures_sql.RETURN_ROOT_CAUSES_SQL,
     failures.returned_case_dossier: failures_sql.RETURNED_CASE_DOSSIER_SQL,
     failures.top_failing_parts: failures_sql.TOP_FAILING_PARTS_SQL,
+    features.assemble_feature_matrix: features_sql.FEATURE_MATRIX_SQL,
+    features.complete_features: features_sql.COMPLETE_FEATURES_SQL,
+    features.encode_categories: features_sql.CATEGORY_CODES_SQL,
+    features.feature_correlation_matrix: features_sql.CORRELATION_MATRIX_SQL,
+    features.impute_features: features_sql.IMPUTED_FEATURES_SQL,
     population.cap_training_records: population_sql.CAPPED_TRAINING_RECORDS_SQL,
     population.training_population: population_sql.TRAINING_POPULATION_SQL,
+    text.approx_vocabulary: text_sql.CORPUS_VOCABULARY_SQL,
+    text.build_vocabulary: text_sql.CLUSTER_VOCABULARIES_SQL,
+    text.defect_tokens: text_sql.DEFECT_TOKENS_SQL,
+    text.encode_token_sequences: text_sql.TOKEN_SEQUENCES_SQL,
+    text.holdout_coverage: text_sql.HOLDOUT_COVERAGE_SQL,
+    text.stem_defect_terms: text_sql.STEM_COUNTS_SQL,
     tracker.assemble_labelled_defects: tracker_sql.LABELLED_DEFECTS_SQL,
     tracker.ingest_tracker_dump: tracker_sql.TRACKER_RECORDS_SQL,
     tracker.type_tracker_fields: tracker_sql.TYPED_TRACKER_FIELDS_SQL,
+    views.export_current_query_lists: views_sql.CURRENT_QUERY_LISTS_SQL,
+    views.route_views_to_clusters: views_sql.VIEW_ROUTES_SQL,
+    views.scoring_candidates: views_sql.SCORING_CANDIDATES_SQL,
+    views.view_project_mix: views_sql.VIEW_PROJECT_MIX_SQL,
     weekly.load_weekly_engineer_counts: weekly_sql.STORED_ENGINEER_COUNTS_SQL,
     weekly.load_weekly_manager_counts: weekly_sql.STORED_MANAGER_COUNTS_SQL,
     weekly.resume_weekly_engineer_load: weekly_sql.RESUMED_ENGINEER_COUNTS_SQL,
@@ -66,3 +92,9 @@ each_job = pytest.mark.parametrize("job", JOB_SQL, ids=lambda job: job.__name__)
 @each_job
 def test_job_matches_its_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, JOB_SQL[job])
+
+
+@each_job
+def test_job_matches_its_sql_on_empty_tables(spark, write_tables, job):
+    empty_dir = write_tables()
+    assert_matches_sql(job(spark, empty_dir), empty_dir, JOB_SQL[job])
