@@ -67,6 +67,11 @@ def elapsed_days(start: Column, end: Column) -> Column:
     return F.floor(fractional_days(start, end))
 
 
+def days_taken() -> Column:
+    """Whole days from a defect's submission to its conversion."""
+    return elapsed_days(F.col("submitted_at"), F.col("converted_at"))
+
+
 def days_ahead(submitted_at: Column, predicted_days: Column, run_day: date) -> Column:
     """Days left from the start of ``run_day`` to the predicted conversion; negative means overdue."""
     return fractional_days(midnight(run_day), submitted_at) + predicted_days

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from escapecast.functions.hashing import HASH_BUCKETS, category_bucket
 from escapecast.functions.numbers import finite_or_zero
-from escapecast.operators.joins import lookup_join
+from escapecast.operators.joins import lookup_join, with_group_values
 from escapecast.operators.ranking import row_numbers
 from escapecast.operators.relational import named_values
-from escapecast.workspace import materialize
 
 # A feature's code table is broadcast up to this size in memory, and joined by shuffle beyond it.
 BROADCAST_CODE_BYTES = 64 * 2**20
+CODE_SCHEMA = "feature_name string, category string, code int, records bigint"
+
 _BYTES_PER_CODE = 64
 _NO_CODES = Row(codes=0, bytes=0)
 
@@ -74,7 +75,7 @@ class CodeBook:
         per_group = self.codes.groupBy(*self.by).agg(
             *[F.count_if(F.col("feature_name") == name).cast("int").alias(f"_unused_{name}") for name in features]
         )
-        return lookup_join(df, materialize(per_group), self.by, "left").fillna(0, per_group.columns[len(self.by) :])
+        return with_group_values(df, per_group, self.by).fillna(0, per_group.columns[len(self.by) :])
 
 
 def index_column(feature: str) -> str:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escapecast.functions.numbers import finite_or_null, nan_to_null
-from escapecast.operators.joins import lookup_join
+from escapecast.operators.joins import with_group_values
 from escapecast.operators.ranking import running_totals
 from escapecast.operators.relational import named_values, union_tables, value_counts
-from escapecast.workspace import materialize
 
 
 def learn_fill_values(
@@ -41,13 +40,9 @@ def impute(
     per_group = fills.groupBy(*by).agg(
         *[F.max(F.when(F.col("feature_name") == name, F.col(kind))).alias(f"_{name}") for name, kind in kinds.items()]
     )
-    if by:
-        with_fills = lookup_join(df, materialize(per_group), by, "left")
-    else:
-        with_fills = df.withColumns({name: F.lit(fill) for name, fill in per_group.first().asDict().items()})
     values = {name: F.col(name) if name in categorical else finite_or_null(F.col(name)) for name in kinds}
     filled = {name: F.coalesce(value, F.col(f"_{name}")) for name, value in values.items()}
-    return with_fills.withColumns(filled).select(*df.columns)
+    return with_group_values(df, per_group, by).withColumns(filled).select(*df.columns)
 
 
 def count_missing(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

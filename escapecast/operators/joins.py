@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escapecast.operators.sizing import fits_broadcast, is_small, shuffle_partitions
+from escapecast.workspace import materialize
 
 ROWS_PER_SALT = 50_000
 SAMPLE_SHARE = 0.01
@@ -53,6 +54,17 @@ def restrict_to_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) ->
     return lookup_join(rows, listed.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
 
 
+def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give every row the columns of ``values``, which has at most one row per group; null without one.
+
+    Without grouping columns there is at most one row in all, and its values become constants.
+    """
+    if by:
+        return lookup_join(rows, materialize(values), by, "left")
+    only = values.first() or [None] * len(values.columns)
+    return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in zip(values.schema, only)})
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A join on grouping keys, where null equals null. The keys come from ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from escapecast.defaults import SEED
 from escapecast.functions.dates import midnight, month_start
 from escapecast.functions.hashing import seeded_hash, seeded_uniform
+from escapecast.operators.joins import with_group_values
 from escapecast.operators.ranking import row_numbers
 from escapecast.workspace import materialize
 
@@ -15,6 +16,11 @@ from escapecast.workspace import materialize
 _RANGE_BITS = 16
 
 
+def label_counts(df: DataFrame) -> tuple[int, int]:
+    """The numbers of rows with ``label`` 1 and with ``label`` 0."""
+    return tuple(df.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first())
+
+
 def split_by_time(column: str, test_month: str) -> Column:
     """``holdout`` from the first moment of ``test_month`` (yyyyMM) on, ``train`` before it, else null."""
     boundary = midnight(month_start(test_month))
@@ -39,30 +45,32 @@ def undersample(df: DataFrame, by: Sequence[str], key: str, ratio: int = 3, seed
     Negatives are drawn in the order of a seeded hash. A histogram of the hashes finds the range that
     holds the last one drawn, so the rows themselves are only compared with that threshold.
     """
-    by = list(by)
     is_negative = F.col("label") == 0
     draw = F.struct(seeded_hash(seed, "undersample", *by, key).alias("hash"), F.col(key).alias("key"))
-    draws = df.select(*by, "label", draw.alias("draw"), F.shiftright(draw["hash"], 64 - _RANGE_BITS).alias("range"))
+    hash_range = F.shiftright(draw["hash"], 64 - _RANGE_BITS)
+    thresholds = _last_draws(df.select(*by, "label", draw.alias("draw"), hash_range.alias("range")), by, ratio)
+    last_draw = F.struct(F.col("_last_hash").alias("hash"), F.col("_last_key").alias("key"))
+    kept = ~is_negative | (F.col("_last_hash").isNotNull() & (draw <= last_draw))
+    return with_group_values(df, thresholds, by).select(
+        *df.columns, kept.alias("kept"), F.coalesce("kept_negatives", F.lit(0)).alias("kept_negatives")
+    )
+
 
+def _last_draws(draws: DataFrame, by: Sequence[str], ratio: int) -> DataFrame:
+    """The last negative that each group draws. A group that draws none has no row."""
+    is_negative = F.col("label") == 0
     histogram = draws.groupBy(*by, "range").agg(
         F.count_if(is_negative).alias("negatives"), F.count_if(~is_negative).alias("positives")
     )
     group = Window.partitionBy(*by)
     quota = F.least(ratio * F.sum("positives").over(group), F.sum("negatives").over(group))
     drawn_earlier = F.sum("negatives").over(group.orderBy("range")) - F.col("negatives")
-    last_ranges = materialize(
-        histogram.withColumns({"kept_negatives": quota, "still_needed": quota - drawn_earlier}).where(
-            F.col("still_needed").between(1, F.col("negatives"))
-        )
-    )
-    thresholds = materialize(
+    needs = histogram.withColumns({"kept_negatives": quota, "still_needed": quota - drawn_earlier})
+    last_ranges = materialize(needs.where(F.col("still_needed").between(1, F.col("negatives"))))
+    return (
         draws.where(is_negative)
         .join(last_ranges, [*by, "range"])
         .withColumn("place", F.row_number().over(Window.partitionBy(*by, "range").orderBy("draw")))
         .where(F.col("place") == F.col("still_needed"))
-        .select(*by, F.col("draw").alias("_last_draw"), "kept_negatives")
-    )
-    kept = ~is_negative | F.coalesce(draw <= F.col("_last_draw"), F.lit(False))
-    return df.join(thresholds, by, "left").select(
-        *df.columns, kept.alias("kept"), F.coalesce("kept_negatives", F.lit(0)).alias("kept_negatives")
+        .select(*by, F.col("draw.hash").alias("_last_hash"), F.col("draw.key").alias("_last_key"), "kept_negatives")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escapecast.defaults import HISTORY_END, HISTORY_START
-from escapecast.functions.dates import date_parts, elapsed_days, last_week_bounds
+from escapecast.functions.dates import date_parts, days_taken, last_week_bounds
 from escapecast.functions.naming import collection_name
 from escapecast.functions.text import ascii_only, clean_delimiters
 from escapecast.operators.chains import follow_links
@@ -58,11 +58,6 @@ def plain_descriptions() -> dict[str, Column]:
     return {name: ascii_only(clean_delimiters(F.col(name))) for name in ("headline", "description")}
 
 
-def days_taken() -> Column:
-    """Whole days from a record's submission to its conversion."""
-    return elapsed_days(F.col("submitted_at"), F.col("converted_at"))
-
-
 def project_store(spark: SparkSession, output_dir: str) -> StoredTable:
     """The table that keeps defect records separately per project."""
     return StoredTable(spark, f"{output_dir}/defects_by_project", SCHEMAS["defects"], split_by=["project"])

@@ -58,6 +58,11 @@ def train_rows(records: DataFrame) -> DataFrame:
     return records.where(F.col("split") == "train")
 
 
+def balanced_train_rows(records: DataFrame, by: tuple[str, ...] = ("cluster_id",)) -> DataFrame:
+    """Each group's training positives, and three random training negatives for each of them."""
+    return undersample(train_rows(records), by, "record_id").where("kept").select(*records.columns)
+
+
 def holdout_rows(records: DataFrame) -> DataFrame:
     """The records that are kept from the models in order to judge them."""
     return records.where(F.col("split") == "holdout")

@@ -36,6 +36,10 @@ class StoredTable:
         self.file_format = file_format
         self._folders = [f"by_{column}" for column in self.split_by]
 
+    def exists(self) -> bool:
+        """Whether any write has been completed, even one without rows."""
+        return bool(current_loads(self.spark, self.path))
+
     def read(self, parts: Sequence[object] | None = None) -> DataFrame:
         """The current rows; a table that was never written is empty.
 

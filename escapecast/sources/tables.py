@@ -1,6 +1,9 @@
 """The input tables and their declared schemas. A data folder holds each as ``<name>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from escapecast.domain import CATEGORICAL_FEATURES, INDICATOR_FEATURES
 
@@ -48,9 +51,20 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies; it may be one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def column_schema(name: str, columns: Sequence[str]) -> str:
+    """The declared schema of some of a table's columns."""
+    fields = StructType.fromDDL(SCHEMAS[name])
+    return ", ".join(f"{column} {fields[column].dataType.simpleString()}" for column in columns)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table. A missing table raises an error; it is never taken for an empty one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
