@@ -17,8 +17,9 @@ from escapecast.functions.dates import in_date_range
 from escapecast.functions.text import strip_nul
 from escapecast.operators.joins import lookup_join, restrict_to_keys, skew_safe_join
 from escapecast.operators.relational import project_columns, where_equal
+from escapecast.sources.formats import scan_csv
 from escapecast.sources.store import export_csv
-from escapecast.sources.tables import read_table, read_tables
+from escapecast.sources.tables import SCHEMAS, read_table, read_tables
 from escapecast.workspace import output_folder
 
 CASE_COLUMNS = (
@@ -264,6 +265,11 @@ def notes_by_incident(spark: SparkSession, data_dir: str, status: str = "escalat
     return notes_for_incidents(notes, incident_case_numbers(incidents, listed))
 
 
+def read_note_chunks(spark: SparkSession, chunk_dir: str) -> DataFrame:
+    """Read all CSV chunks of case notes under a folder as one table. Empty chunks hide nothing."""
+    return scan_csv(spark, chunk_dir, SCHEMAS["case_notes"])
+
+
 def _export_cases(cases: DataFrame, columns: Sequence[str], path: str, family: str | None) -> DataFrame:
     """Export the distinct values of the configured columns, led by the family that files them."""
     extract = project_columns(cases, [FAMILY, *columns]).distinct()

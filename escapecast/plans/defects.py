@@ -3,6 +3,7 @@
 A defect may be stored more than once. Its record with the lowest ``record_id`` came first.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,24 @@ from escapecast.operators.joins import lookup_join, restrict_to_keys
 from escapecast.operators.relational import first_per_key
 from escapecast.plans.population import cluster_projects
 from escapecast.sources.documents import INSERTED, append_documents
-from escapecast.sources.formats import JSON
+from escapecast.sources.formats import JSON, scan_documents
 from escapecast.sources.store import StoredTable
 from escapecast.sources.tables import SCHEMAS, read_table, read_tables
 from escapecast.sources.warehouse import register_tables, scan_catalog
 from escapecast.workspace import materialize, output_folder
 
+DOCUMENT_FIELDS = (
+    "record_id",
+    "identifier",
+    "project",
+    "version_text",
+    "severity_code",
+    "tickets_count",
+    "submitted_at",
+    "headline",
+    "description",
+)
+
 # The support load that each defect caused between the days :start and :end.
 SUPPORT_LOAD_STATEMENT = """
 WITH requests AS (
@@ -141,6 +154,14 @@ def store_defects_by_project(
     )
 
 
+def read_defect_documents(
+    spark: SparkSession, collections_dir: str, fields: Sequence[str] = DOCUMENT_FIELDS
+) -> DataFrame:
+    """Read, from JSON collections, the defects that customers could see but have not met yet."""
+    unmet_and_visible = (F.col("cfd_indic") == 0) & (F.col("is_customer_visible") == "Y")
+    return scan_documents(spark, collections_dir, SCHEMAS["defects"], unmet_and_visible, fields)
+
+
 def bulk_append_with_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append all records to a JSON collection with one document per defect, and report each one's fate."""
     output = output_folder(spark, output_dir)
@@ -157,7 +178,7 @@ def query_warehouse_tables(
     spark: SparkSession,
     data_dir: str,
     statement: str = SUPPORT_LOAD_STATEMENT,
-    tables: tuple[str, ...] = ("case_details", "defects"),
+    tables: Sequence[str] = ("case_details", "defects"),
     start: date = HISTORY_START,
     end: date = HISTORY_END,
 ) -> DataFrame:

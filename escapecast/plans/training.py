@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from escapecast.concurrency import concurrently, for_each
 from escapecast.defaults import TEST_MONTH
@@ -40,7 +41,7 @@ def model_folder(training_dir: str) -> str:
     return f"{training_dir}/models"
 
 
-def holdout_table(spark: SparkSession, training_dir: str, schema: str = HOLDOUT_SCHEMA) -> StoredTable:
+def holdout_table(spark: SparkSession, training_dir: str, schema: StructType | str = HOLDOUT_SCHEMA) -> StoredTable:
     """The scored holdouts, kept per cluster so that retraining one leaves the others alone."""
     return StoredTable(spark, f"{training_dir}/holdout_scores", schema, split_by=["cluster_id"])
 
@@ -119,7 +120,7 @@ def trained_folder(
     if training_dir is None:
         training_dir = output_folder(spark, output_dir)
         train_cluster_models(spark, data_dir, training_dir, calendar=calendar)
-    elif not holdout_table(spark, training_dir).exists():
+    elif not holdout_table(spark, training_dir).loads():
         raise FileNotFoundError(f"no training run has finished in {training_dir}")
     return training_dir
 

@@ -24,6 +24,12 @@ COUNT_KEY = (*QUERY_WEEK, "kind")
 COUNT_KEY_SCHEMA = "query_id bigint, week_end_date date, kind string"
 SEVERE = (1, 3)
 
+# Each level of the incremental load has its own target: the folder, and the columns after the key.
+INCREMENTAL_TARGETS = {
+    "engineer": ("incremental_weekly_engineers", "bu_name string, engineer_count bigint, run_date date"),
+    "manager": ("weekly_manager_engineers", "manager string, bu_name string, engineer_count bigint"),
+}
+
 # The load history that a backfill replays by default: each run's day and the years that it covers.
 PAST_RUNS = ((date(2017, 6, 5), 2), (RUN_DAY, YEARS_OF_WEEKS))
 
@@ -31,24 +37,29 @@ PAST_RUNS = ((date(2017, 6, 5), 2), (RUN_DAY, YEARS_OF_WEEKS))
 _SKETCH_BITS = 13
 
 
-def engineer_activity(snapshots: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Who held a severe defect that a query listed as disposed: query, week, kind, ``by`` and engineer.
-
-    Both sides lose their repeats first, so copies of one defect's week cannot multiply in the join.
-    A stream of members is left as it is, because dropping its repeats would take state.
-    """
+def severe_snapshots(snapshots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The distinct weekly states of severe defects, with the kinds that each counts under."""
     is_ifd, is_cfd = F.col("ifd_indic") == 1, F.col("cfd_indic") == 1
-    severe = (
-        snapshots.where(F.col("severity_code").between(*SEVERE) & (is_ifd | is_cfd))
-        .select("defect_id", "week_end_date", *by, "engineer", "ifd_indic", "cfd_indic")
-        .distinct()
-    )
-    disposed = members.where(F.col("disposed_indic") == 1).select(*QUERY_WEEK, "defect_id")
-    if not members.isStreaming:
-        disposed = disposed.distinct()
+    severe = snapshots.where(F.col("severity_code").between(*SEVERE) & (is_ifd | is_cfd))
+    return severe.select("defect_id", "week_end_date", *by, "engineer", is_ifd.alias("is_ifd"), is_cfd.alias("is_cfd")).distinct()
+
+
+def disposed_listings(members: DataFrame) -> DataFrame:
+    """The distinct defects that each query listed as disposed in each week. Also works on a stream."""
+    return members.where(F.col("disposed_indic") == 1).select(*QUERY_WEEK, "defect_id").dropDuplicates()
+
+
+def match_engineers(listings: DataFrame, severe: DataFrame) -> DataFrame:
+    """One row per listing, matching snapshot and ``kind``. Neither side has repeats that could multiply."""
+    is_ifd, is_cfd = F.col("is_ifd"), F.col("is_cfd")
     kinds = F.when(is_ifd & is_cfd, F.lit(["IFD", "CFD"])).when(is_ifd, F.lit(["IFD"])).otherwise(F.lit(["CFD"]))
-    matches = disposed.join(severe, ["defect_id", "week_end_date"])
-    return matches.select(*QUERY_WEEK, F.explode(kinds).alias("kind"), *by, "engineer")
+    matches = listings.join(severe, ["defect_id", "week_end_date"]).withColumn("kind", F.explode(kinds))
+    return matches.drop("defect_id", "is_ifd", "is_cfd")
+
+
+def engineer_activity(snapshots: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Who held a severe defect that a query listed as disposed: query, week, kind, ``by`` and engineer."""
+    return match_engineers(disposed_listings(members), severe_snapshots(snapshots, by))
 
 
 def count_engineers(snapshots: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -144,6 +155,26 @@ def empty_week_log(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/weeks_without_data", schema)
 
 
+def incremental_target(spark: SparkSession, output_dir: str, level: str) -> StoredTable:
+    """The table that the incremental load fills at the ``engineer`` or the ``manager`` level."""
+    name, columns = INCREMENTAL_TARGETS[level]
+    return StoredTable(spark, f"{output_dir}/{name}", f"{COUNT_KEY_SCHEMA}, {columns}", split_by=["bu_name"])
+
+
+def pending_weeks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    run_day: date = RUN_DAY,
+    years: int = YEARS_OF_WEEKS,
+    level: str = "engineer",
+) -> DataFrame:
+    """Show which weeks the next incremental load into ``output_dir`` would try, for each enabled query."""
+    queries = configured_queries(read_table(spark, data_dir, "query_catalog"))
+    stored = incremental_target(spark, output_dir, level).read()
+    return plan_pending_weeks(queries, stored, week_calendar(run_day, years))
+
+
 def load_new_weeks(
     spark: SparkSession,
     data_dir: str,
@@ -156,9 +187,7 @@ def load_new_weeks(
     The run sees the rows that had arrived before its day, so repeating or restarting it later gives
     the same table. Rows that arrive late for a stored week are never counted.
     """
-    schema = f"{COUNT_KEY_SCHEMA}, bu_name string, engineer_count bigint, run_date date"
-    path = f"{output_folder(spark, output_dir)}/incremental_weekly_engineers"
-    target = StoredTable(spark, path, schema, split_by=["bu_name"])
+    target = incremental_target(spark, output_folder(spark, output_dir), "engineer")
     queries, snapshots, members = _calendar_inputs(spark, data_dir, week_calendar(run_day, years))
     arrived = F.col("loaded_on") < run_day
     counts = _count_new_weeks(queries, snapshots.where(arrived), members.where(arrived), target.read())
@@ -186,9 +215,7 @@ def load_weekly_manager_counts(
     years: int = YEARS_OF_WEEKS,
 ) -> DataFrame:
     """Store the counts per manager for the weeks after each query's latest stored one, and return all."""
-    schema = f"{COUNT_KEY_SCHEMA}, manager string, bu_name string, engineer_count bigint"
-    path = f"{output_folder(spark, output_dir)}/weekly_manager_engineers"
-    target = StoredTable(spark, path, schema, split_by=["bu_name"])
+    target = incremental_target(spark, output_folder(spark, output_dir), "manager")
     queries, snapshots, members = _calendar_inputs(spark, data_dir, week_calendar(run_day, years))
     target.append(_count_new_weeks(queries, snapshots, members, target.read(), by=["manager"]))
     return target.read()

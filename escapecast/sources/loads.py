@@ -20,19 +20,26 @@ EVERYTHING = "everything"
 
 @dataclass(frozen=True)
 class Load:
-    """A complete write. ``replaces`` is ``EVERYTHING``, or the parts whose older rows it supersedes."""
+    """A complete write.
+
+    ``replaces`` is ``EVERYTHING``, or the parts whose older rows it supersedes. ``tag`` is the
+    writer's name for it, by which a retry can tell that the work is already done.
+    """
 
     number: int
     folder: str
     replaces: str | list[str | int]
+    tag: str | None
 
 
 @contextmanager
-def new_load(spark: SparkSession, path: str, replaces: str | Sequence[str | int] = ()) -> Iterator[str]:
+def new_load(
+    spark: SparkSession, path: str, replaces: str | Sequence[str | int] = (), tag: str | None = None
+) -> Iterator[str]:
     """Yield an unused folder under ``path``, and mark it complete if the block ends without an error."""
     folder = _load_folder(path, max(_load_numbers(spark, path), default=0) + 1)
     yield folder
-    write_json(spark, f"{folder}/{MARKER}", {"replaces": replaces})
+    write_json(spark, f"{folder}/{MARKER}", {"replaces": replaces, "tag": tag})
 
 
 def current_loads(spark: SparkSession, path: str) -> list[Load]:
@@ -42,7 +49,7 @@ def current_loads(spark: SparkSession, path: str) -> list[Load]:
         folder = _load_folder(path, number)
         marker = read_json(spark, f"{folder}/{MARKER}")
         if marker is not None:
-            loads.append(Load(number, folder, marker["replaces"]))
+            loads.append(Load(number, folder, **marker))
             if marker["replaces"] == EVERYTHING:
                 break
     return loads[::-1]

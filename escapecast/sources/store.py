@@ -11,7 +11,7 @@ from escapecast.operators.joins import null_safe_join, row_scatter
 from escapecast.operators.relational import empty_table, first_per_key
 from escapecast.operators.sizing import is_small
 from escapecast.sources.formats import CSV, PARQUET, FileFormat
-from escapecast.sources.loads import EVERYTHING, LOAD_COLUMN, current_loads, new_load
+from escapecast.sources.loads import EVERYTHING, LOAD_COLUMN, Load, current_loads, new_load
 
 
 class StoredTable:
@@ -36,9 +36,9 @@ class StoredTable:
         self.file_format = file_format
         self._folders = [f"by_{column}" for column in self.split_by]
 
-    def exists(self) -> bool:
-        """Whether any write has been completed, even one without rows."""
-        return bool(current_loads(self.spark, self.path))
+    def loads(self) -> list[Load]:
+        """The completed writes that make up the table, including those without rows."""
+        return current_loads(self.spark, self.path)
 
     def read(self, parts: Sequence[object] | None = None) -> DataFrame:
         """The current rows; a table that was never written is empty.
@@ -50,7 +50,7 @@ class StoredTable:
     def read_with_loads(self, parts: Sequence[object] | None = None) -> DataFrame:
         """Like ``read``, with the number of the load that wrote each row in the column ``load``."""
         fields = [*self.schema.fields, StructField(LOAD_COLUMN, LongType())]
-        loads = current_loads(self.spark, self.path)
+        loads = self.loads()
         if not loads:
             return empty_table(self.spark, StructType(fields))
         layout = StructType(fields + [StructField(folder, StringType()) for folder in self._folders])
@@ -63,9 +63,10 @@ class StoredTable:
             rows = rows.where(self._in_parts(parts))
         return rows.select(*self.schema.names, LOAD_COLUMN)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows and leave the stored ones untouched."""
-        self._write(rows, replaces=())
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add rows and leave the stored ones untouched. Repeating the latest load's ``tag`` adds nothing."""
+        if tag is None or tag not in [load.tag for load in self.loads()[-1:]]:
+            self._write(rows, replaces=(), tag=tag)
 
     def append_unique(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
         """Add the keys that are missing. Among new rows with one key, the first in ``order`` wins."""
@@ -80,16 +81,25 @@ class StoredTable:
     ) -> None:
         """Supersede the whole table, or only the listed ``parts``, even where ``rows`` has none for one.
 
-        With ``order_by``, the files of each folder are in that order when read by name.
+        Rows of other parts are ignored. With ``order_by``, the files of each folder are in that order
+        when read by name.
         """
+        if parts is not None:
+            rows = rows.where(F.col(self.split_by[0]).isin(list(parts)))
         self._write(rows, EVERYTHING if parts is None else list(parts), order_by)
 
-    def _write(self, rows: DataFrame, replaces: str | Sequence[str | int], order_by: Sequence[str] = ()) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        replaces: str | Sequence[str | int],
+        order_by: Sequence[str] = (),
+        tag: str | None = None,
+    ) -> None:
         filed = rows.select(
             *[F.col(field.name).cast(field.dataType) for field in self.schema],
             *[folder_name(F.col(column)).alias(folder) for column, folder in zip(self.split_by, self._folders)],
         )
-        with new_load(self.spark, self.path, replaces) as folder:
+        with new_load(self.spark, self.path, replaces, tag) as folder:
             arranged = arrange_for_folders(filed, self._folders, order_by)
             self.file_format.writer(arranged).partitionBy(*self._folders).save(folder)
 
