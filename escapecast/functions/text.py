@@ -1,6 +1,8 @@
 """Cleaning, tokenizing and stemming of free text."""
 
 from collections.abc import Sequence
+from functools import cache
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,12 +18,13 @@ STOP_WORDS = tuple(
 
 SEQUENCE_LENGTH = 150
 
-_WORD = r"[\p{L}0-9_*=+]{2,}"
+# Java tests listed characters faster than a range, so the digits are spelled out.
+_WORD = r"[\p{L}0123456789_*=+]{2,}"
 # Marks of code fragments and separator lines.
 _CODE_MARKS = ("*", "=", "++", "___")
-# The shortest start of at least three characters that leaves only droppable endings behind it.
-_STEM_AND_ENDINGS = r"\A(.{3,}?)e?(?:ing|ed)?(?:(?<!s)s)?\z"
-_FINAL_Y = r"\A(.{2,})y\z"
+# Every ending that the stemming steps can remove together, longest first.
+_ENDINGS = sorted(map("".join, product(("e", ""), ("ing", "ed", ""), ("s", ""))), key=len, reverse=True)
+_SHORTEST_STEM = 3
 
 
 def clean_delimiters(text: Column) -> Column:
@@ -65,9 +68,16 @@ def tokenize(text: Column, ignored: Sequence[str] = NOISE_WORDS + STOP_WORDS) ->
 def stem(token: Column) -> Column:
     """Conflate word forms: drop a plural s, then ing or ed, then e, and turn a final y into i.
 
-    A step that would leave fewer than three characters is skipped.
+    A step that would leave fewer than three characters is skipped, and a double s is no plural. That
+    amounts to removing the longest ending that fits, which is much cheaper than matching patterns.
     """
-    return F.regexp_replace(F.regexp_replace(token, _STEM_AND_ENDINGS, "$1"), _FINAL_Y, "$1i")
+    length, stems = F.length(token), []
+    for ending in _ENDINGS:
+        fits = token.endswith(ending) & (length >= _SHORTEST_STEM + len(ending))
+        with_final_i = F.concat(F.left(token, length - (len(ending) + 1)), F.lit("i"))
+        shortened = F.when(token.endswith(f"y{ending}"), with_final_i).otherwise(F.left(token, length - len(ending)))
+        stems.append(F.when(fits, shortened))
+    return F.coalesce(F.when(token.endswith("ss"), token), *stems, token)
 
 
 def last_items(items: Column, length: int = SEQUENCE_LENGTH) -> Column:
@@ -80,6 +90,12 @@ def last_terms(tokens: Column, length: int = SEQUENCE_LENGTH) -> Column:
     return F.transform(last_items(tokens, length), stem)
 
 
+@cache
+def record_terms() -> Column:
+    """The last terms of a defect record's text. The expression is large, so it is built only once."""
+    return last_terms(tokenize(combine_text()))
+
+
 def pad_sequence(indexes: Column, length: int = SEQUENCE_LENGTH) -> Column:
     """Exactly ``length`` indexes: the last ones of a longer array, or a shorter one behind zeros."""
     return F.slice(F.concat(F.array_repeat(F.lit(0), length), indexes), -length, length)

@@ -50,7 +50,8 @@ class CountEstimator:
         if self.regression is None:
             return df.withColumn(name, F.lit(0))
         predicted = with_prediction(self._hash(df), self.regression, F.col("_hashed"), name)
-        return predicted.select(*df.columns, whole_estimate(F.expm1(name) if self.log_scale else F.col(name)).alias(name))
+        raw = F.expm1(name) if self.log_scale else F.col(name)
+        return predicted.withColumn(name, whole_estimate(raw)).drop("_hashed")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         if self.regression is not None:
@@ -71,7 +72,7 @@ class CountEstimator:
         hasher = FeatureHasher(
             inputCols=inputs, categoricalCols=inputs, outputCol="_hashed", numFeatures=HASH_BUCKETS * len(inputs)
         )
-        return hasher.transform(df.withColumns(extra))
+        return hasher.transform(df.withColumns(extra)).drop(*extra)
 
 
 def complete_columns(df: DataFrame, features: Sequence[str]) -> tuple[str, ...]:

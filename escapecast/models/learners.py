@@ -16,6 +16,14 @@ from escapecast.workspace import shared_folder
 # A learner makes dozens of passes, so a task with fewer rows costs more to schedule than to run.
 ROWS_PER_TRAINING_TASK = 20_000
 
+# Names for the columns that a model reads and adds, which cannot clash with a caller's own.
+_MODEL_COLUMNS = {
+    "featuresCol": "_features",
+    "rawPredictionCol": "_margins",
+    "probabilityCol": "_probabilities",
+    "predictionCol": "_prediction",
+}
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -47,7 +55,10 @@ def fit(learner: Estimator, rows: DataFrame, features: Column, label: Column) ->
     tasks = min(math.ceil(rows.count() / ROWS_PER_TRAINING_TASK), most_tasks)
     if not tasks:
         raise ValueError("there are no rows to learn from")
-    examples = rows.select("id", features.alias("features"), label.cast("double").alias("label"))
+    examples = rows.select("id", features.alias("_features"), label.cast("double").alias("label"))
+    for param, name in _MODEL_COLUMNS.items():
+        if learner.hasParam(param):
+            learner.set(learner.getParam(param), name)
     return learner.fit(examples.repartition(tasks, "id").sortWithinPartitions("id"))
 
 
@@ -73,15 +84,14 @@ def point_vector() -> Column:
 
 def with_probability(df: DataFrame, classifier: Model, features: Column, name: str) -> DataFrame:
     """Add a classifier's probability of label 1."""
-    scored = _apply(df, classifier, features)
-    return scored.select("row.*", vector_to_array("probability")[1].alias(name))
+    return _apply(df, classifier, features, name, vector_to_array("_probabilities")[1])
 
 
 def with_prediction(df: DataFrame, regressor: Model, features: Column, name: str) -> DataFrame:
     """Add a regressor's prediction."""
-    return _apply(df, regressor, features).select("row.*", F.col("prediction").alias(name))
+    return _apply(df, regressor, features, name, F.col("_prediction"))
 
 
-def _apply(df: DataFrame, model: Model, features: Column) -> DataFrame:
-    """The caller's columns travel in one struct, so they cannot clash with the model's own."""
-    return model.transform(df.select(F.struct(*df.columns).alias("row"), features.alias("features")))
+def _apply(df: DataFrame, model: Model, features: Column, name: str, output: Column) -> DataFrame:
+    predicted = model.transform(df.withColumn("_features", features))
+    return predicted.withColumn(name, output).drop(*_MODEL_COLUMNS.values())

@@ -48,13 +48,13 @@ class Architecture:
         return {name: piece.reshape(shape) for (name, shape), piece in zip(shapes.items(), pieces)}
 
     def initial_weights(self, seed: int) -> np.ndarray:
-        """Glorot-uniform matrices and zero biases, but for forget gates that start wide open."""
+        """Glorot-uniform matrices and zero biases, but for forget gates that start open."""
         random = np.random.default_rng(seed)
         weights = np.zeros(sum(map(math.prod, self.shapes().values())), dtype=np.float32)
         layers = self.layers(weights)
         for matrix in (layer for layer in layers.values() if layer.ndim == 2):
             matrix[:] = random.uniform(-1, 1, matrix.shape) * math.sqrt(6 / sum(matrix.shape))
-        layers["gate_bias"][self.memory : 2 * self.memory] = 3
+        layers["gate_bias"][self.memory : 2 * self.memory] = 1
         return weights
 
 

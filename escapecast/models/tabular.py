@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from escapecast.domain import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from escapecast.models.learners import TreeSettings, fit_trees, point_vector, with_probability
-from escapecast.operators.encoding import CODE_SCHEMA, CodeBook, assemble_features, learn_codes
+from escapecast.operators.encoding import CODE_SCHEMA, CodeBook, assemble_features, index_column, learn_codes
 from escapecast.sources.files import read_json, write_json
 from escapecast.workspace import materialize
 
@@ -36,11 +36,13 @@ class TabularEncoder:
         """Add ``point``. With ``only``, the other features are neither read nor looked up."""
         looked_up = [name for name in self.categorical if only is None or name in only]
         point = assemble_features(self.categorical, self.numeric, only)
-        return self.code_book.label_encode(df, looked_up).select(*df.columns, point.alias("point"))
+        encoded = self.code_book.label_encode(df, looked_up)
+        return encoded.withColumn("point", point).drop(*map(index_column, looked_up))
 
     def examples(self, records: DataFrame) -> DataFrame:
         """Labelled records as stored rows of ``id``, ``label`` and ``point``, which learners pass over often."""
-        return materialize(self.transform(records).select(F.col("record_id").alias("id"), "label", "point"))
+        needed = records.select(F.col("record_id").alias("id"), "label", *self.categorical, *self.numeric)
+        return materialize(self.transform(needed).select("id", "label", "point"))
 
 
 @dataclass(frozen=True)

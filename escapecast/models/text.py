@@ -8,7 +8,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escapecast.functions.text import combine_text, last_terms, tokenize
+from escapecast.domain import TEXT_FIELDS
+from escapecast.functions.text import combine_text, record_terms
 from escapecast.models.learners import fit, with_probability
 from escapecast.operators.vocabulary import VOCABULARY_SIZE, count_tokens, rank_terms
 from escapecast.sources.files import read_json, write_json
@@ -31,17 +32,19 @@ class TermEncoder:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``terms``."""
-        stemmed = df.withColumn("_stems", last_terms(tokenize(combine_text())))
-        return self._vectorizer.transform(stemmed).select(*df.columns, F.col("_terms").alias("terms", metadata={}))
+        stemmed = df.withColumn("_stems", record_terms())
+        # The vectorizer describes every slot in the column's metadata, which would bloat each plan and file.
+        return self._vectorizer.transform(stemmed).withMetadata("terms", {}).drop("_stems")
 
     def examples(self, records: DataFrame) -> DataFrame:
         """Labelled records as stored rows of ``id``, ``label`` and ``terms``, so text is tokenized once."""
-        return materialize(self.transform(records).select(F.col("record_id").alias("id"), "label", "terms"))
+        needed = records.select(F.col("record_id").alias("id"), "label", *TEXT_FIELDS)
+        return materialize(self.transform(needed).drop(*TEXT_FIELDS))
 
     @cached_property
     def _vectorizer(self) -> CountVectorizerModel:
         # No stem is empty, so this keeps index 0 free as the stored vocabularies do.
-        return CountVectorizerModel.from_vocabulary(["", *self.vocabulary], "_stems", "_terms", binary=True)
+        return CountVectorizerModel.from_vocabulary(["", *self.vocabulary], "_stems", "terms", binary=True)
 
 
 @dataclass(frozen=True)

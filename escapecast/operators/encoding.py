@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,17 +14,16 @@ from escapecast.operators.joins import lookup_join, with_group_values
 from escapecast.operators.ranking import row_numbers
 from escapecast.operators.relational import named_values
 
-# A feature's code table is broadcast up to this size in memory, and joined by shuffle beyond it.
-BROADCAST_CODE_BYTES = 64 * 2**20
 CODE_SCHEMA = "feature_name string, category string, code int, records bigint"
 
-_BYTES_PER_CODE = 64
-_NO_CODES = Row(codes=0, bytes=0)
+# Code tables are broadcast, smallest first, while together they take at most this much memory.
+BROADCAST_CODE_BYTES = 64 * 2**20
+_BYTES_PER_CODE = 96
 
 
 def category(feature: str) -> Column:
     """A feature's value as a category."""
-    return F.coalesce(F.col(feature).cast("string"), F.lit(""))
+    return F.expr(f"coalesce(cast(`{feature}` AS string), '')")
 
 
 def categories(features: Sequence[str]) -> Column:
@@ -47,35 +47,47 @@ class CodeBook:
     by: tuple[str, ...] = ()
 
     def label_encode(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Add ``<feature>_index`` for each feature. An unseen category gets the first unused code."""
+        """Add ``<feature>_index`` for each feature. An unseen category gets the first unused code.
+
+        The features with small tables share one broadcast; the others are joined by shuffle.
+        """
+        keys = [*self.by, "_entry"]
+        broadcast = F.broadcast(self._entries(self._small_features))
         encoded = self._with_unused_codes(df, features)
         for feature in features:
-            table = self.codes.where(F.col("feature_name") == feature).select(
-                *self.by, F.col("category").alias("_category"), F.col("code").alias(f"_code_{feature}")
-            )
-            rows, keys = encoded.withColumn("_category", category(feature)), [*self.by, "_category"]
-            if self._sizes.get(feature, _NO_CODES)["bytes"] <= BROADCAST_CODE_BYTES:
-                encoded = rows.join(F.broadcast(table), keys, "left")
+            rows = encoded.withColumn("_entry", F.concat(F.lit(f"{feature}="), category(feature)))
+            if feature in self._small_features:
+                rows = rows.join(broadcast, keys, "left")
             else:
-                encoded = lookup_join(rows, table, keys, "left")
-        indexes = [F.coalesce(f"_code_{name}", f"_unused_{name}").alias(index_column(name)) for name in features]
-        return encoded.select(*df.columns, *indexes)
+                rows = lookup_join(rows, self._entries([feature]), keys, "left")
+            index = index_column(feature)
+            encoded = rows.withColumn(index, F.coalesce("_code", index)).drop("_entry", "_code")
+        return encoded
+
+    @cached_property
+    def _sizes(self) -> list[Row]:
+        """Each feature's number of ``codes`` and the ``bytes`` that they take, smallest first."""
+        size = F.sum(F.octet_length("category") + _BYTES_PER_CODE).alias("bytes")
+        sizes = self.codes.groupBy("feature_name").agg(F.count("*").alias("codes"), size).collect()
+        return sorted(sizes, key=lambda row: row["bytes"])
 
     @cached_property
-    def _sizes(self) -> dict[str, Row]:
-        """Per feature, the number of codes and the bytes that they take."""
-        size = F.sum(F.octet_length("category") + _BYTES_PER_CODE)
-        sizes = self.codes.groupBy("feature_name").agg(F.count("*").alias("codes"), size.alias("bytes"))
-        return {row["feature_name"]: row for row in sizes.collect()}
+    def _small_features(self) -> list[str]:
+        totals = accumulate(row["bytes"] for row in self._sizes)
+        return [row["feature_name"] for row, total in zip(self._sizes, totals) if total <= BROADCAST_CODE_BYTES]
+
+    def _entries(self, features: Sequence[str]) -> DataFrame:
+        entry = F.concat_ws("=", "feature_name", "category").alias("_entry")
+        chosen = self.codes.where(F.col("feature_name").isin(list(features)))
+        return chosen.select(*self.by, entry, F.col("code").alias("_code"))
 
     def _with_unused_codes(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
         if not self.by:
-            counts = {f"_unused_{name}": F.lit(self._sizes.get(name, _NO_CODES)["codes"]) for name in features}
-            return df.withColumns(counts)
-        per_group = self.codes.groupBy(*self.by).agg(
-            *[F.count_if(F.col("feature_name") == name).cast("int").alias(f"_unused_{name}") for name in features]
-        )
-        return with_group_values(df, per_group, self.by).fillna(0, per_group.columns[len(self.by) :])
+            counts = {row["feature_name"]: row["codes"] for row in self._sizes}
+            return df.withColumns({index_column(name): F.lit(counts.get(name, 0)) for name in features})
+        counts = [F.count_if(F.col("feature_name") == name).cast("int").alias(index_column(name)) for name in features]
+        per_group = with_group_values(df, self.codes.groupBy(*self.by).agg(*counts), self.by)
+        return per_group.fillna(0, [index_column(name) for name in features])
 
 
 def index_column(feature: str) -> str:
@@ -88,9 +100,13 @@ def assemble_features(categorical: Sequence[str], numeric: Sequence[str], only:
 
     With ``only``, the other features keep their slot but are not read, and are 0.
     """
-    slots = {name: F.col(index_column(name)).cast("double") for name in categorical}
-    slots |= {name: finite_or_zero(F.col(name)) for name in numeric}
-    return F.array(*[value if only is None or name in only else F.lit(0.0) for name, value in slots.items()])
+
+    def slot(name: str) -> Column:
+        if only is not None and name not in only:
+            return F.lit(0.0)
+        return F.col(index_column(name)) if name in categorical else finite_or_zero(F.col(name))
+
+    return F.array(*map(slot, (*categorical, *numeric))).cast("array<double>")
 
 
 def hash_categoricals(df: DataFrame, keys: Sequence[str], features: Sequence[str], buckets: int = HASH_BUCKETS) -> DataFrame:

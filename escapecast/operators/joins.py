@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escapecast.operators.sizing import fits_broadcast, is_small, shuffle_partitions
+from escapecast.operators.sizing import fits_broadcast, is_small, shuffle_partitions, with_known_size
 from escapecast.workspace import materialize
 
 ROWS_PER_SALT = 50_000
@@ -51,7 +51,10 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def restrict_to_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``listed``, which may be of any size and may repeat keys."""
-    return lookup_join(rows, listed.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+    distinct_keys = listed.select(*keys).distinct()
+    if not is_small(rows):
+        distinct_keys = with_known_size(distinct_keys)
+    return lookup_join(rows, distinct_keys, keys, "left_semi").select(*rows.columns)
 
 
 def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:

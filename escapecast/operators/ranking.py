@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from escapecast.operators.joins import null_safe_join, row_scatter
+from escapecast.operators.sizing import with_known_size
 from escapecast.workspace import materialize
 
 # Up to this k, Spark itself trims every group to its top k in each task before the shuffle.
@@ -28,7 +29,7 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
     slices = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.min("_position").alias("_start"))
     earlier_rows = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice")) - F.col("_rows")
     offsets = slices.select(*by, "_slice", (earlier_rows - F.col("_start") + 1).alias("_offset"))
-    numbered = null_safe_join(sliced, offsets, [*by, "_slice"])
+    numbered = null_safe_join(sliced, with_known_size(offsets), [*by, "_slice"])
     return numbered.select(*df.columns, (F.col("_position") + F.col("_offset")).alias(name))
 
 

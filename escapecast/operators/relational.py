@@ -30,7 +30,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """
     others = [name for name in df.columns if name not in keys]
     firsts = df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first"), *totals)
-    unpacked = [name if name in keys else F.col("_first")[name].alias(name) for name in df.columns]
+    unpacked = [name if name in keys else f"_first.{name}" for name in df.columns]
     return firsts.select(*unpacked, *firsts.columns[len(keys) + 1 :])
 
 
@@ -46,8 +46,8 @@ def union_tables(*tables: DataFrame) -> DataFrame:
 
 def named_values(values: dict[str, Column], name: str, value: str) -> Column:
     """A generator that turns one row into one row per entry, with the columns ``name`` and ``value``."""
-    entries = [F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in values.items()]
-    return F.inline(F.array(*entries))
+    cells = [cell for key, column in values.items() for cell in (F.lit(key), column)]
+    return F.stack(F.lit(len(values)), *cells).alias(name, value)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from escapecast.workspace import materialize
+
 # Compressed input of this size is a few seconds of work for a single task.
 SMALL_INPUT_BYTES = 16 * 2**20
 
@@ -23,6 +25,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimate <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def with_known_size(df: DataFrame) -> DataFrame:
+    """Store a summary of a large table, unless it is already known to be small.
+
+    The optimizer takes a summary to be about as large as its input. Stored, it has its true size, so
+    a join broadcasts it if that is small enough, which spares the other side its shuffle.
+    """
+    return df if fits_broadcast(df) else materialize(df)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,15 +8,18 @@ ordered as their codes would be, so every split reads ``feature <= value``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from escapecast.operators.imputation import impute, learn_fill_values
 from escapecast.operators.joins import lookup_join
 from escapecast.operators.ranking import running_totals
-from escapecast.operators.relational import first_per_key, named_values
+from escapecast.operators.relational import first_per_key
 from escapecast.workspace import materialize
 
+# How a rule spells a feature whose missing values are filled. Only a finite number minus itself is 0.
+_FILLED_TEXT = "coalesce(%s, %s)"
+_FILLED_NUMBER = "CASE WHEN %1$s - %1$s = 0 THEN %1$s ELSE %2$s END"
 # Characters that SQL dialects escape differently inside a string literal.
 _UNPORTABLE = "'\\$\x00"
 
@@ -34,88 +37,97 @@ def tree_rules(
     Missing values count as the group's mode or median. A rule is a condition on the raw columns
     that holds for exactly the leaf's rows within the group.
     """
-    rows = df.select(group, "label", *categorical, *numeric)
+    features = (*categorical, *numeric)
+    rows = df.select(group, "label", *features)
     fills = materialize(learn_fill_values(rows, categorical, numeric, [group]))
-    rows = impute(rows, fills, categorical, numeric, [group]).withColumn("node", F.lit(""))
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    values = {name: F.struct(F.col(name).alias("text"), no_number.alias("number")) for name in categorical}
-    values |= {name: F.struct(no_text.alias("text"), F.col(name).alias("number")) for name in numeric}
-
-    # A node is named by its path from the root, such as "LR".
-    leaves = rows.groupBy(group, "node").agg(
-        F.count("*").alias("records"), F.sum("label").alias("positives"), no_text.alias("rule")
-    )
-    for level in range(depth):
-        splits = materialize(_best_splits(rows, group, values, smallest_leaf))
-        leaves = _split_leaves(leaves, splits.join(fills, [group, "feature_name"]), group)
-        if level + 1 < depth:
-            rows = _descend(rows, splits, group, values)
-    in_path_order = F.sort_array(F.collect_list(F.struct("node", "rule", "records", "positives")))
-    listed = leaves.groupBy(group).agg(in_path_order.alias("leaves")).select(group, F.posexplode("leaves"))
-    return listed.select(
+    # Node 1 is the root, and the children of node n are 2n and 2n + 1.
+    rows = materialize(impute(rows, fills, categorical, numeric, [group])).withColumn("node", F.lit(1))
+    no_rule = F.lit(None).cast("string").alias("rule")
+    leaves = rows.groupBy(group, "node").agg(F.count("*").alias("records"), F.sum("label").alias("positives"), no_rule)
+    for _ in range(depth):
+        splits = materialize(_best_splits(_value_counts(rows, group, categorical, numeric), group, smallest_leaf))
+        named = splits.withColumn("feature_name", F.get(F.lit(list(features)), "feature"))
+        leaves = _split_leaves(leaves, named.join(fills, [group, "feature_name"]), group)
+        rows = _descend(rows, splits, group, categorical, numeric)
+    left_to_right = F.row_number().over(Window.partitionBy(group).orderBy(F.bin("node")))
+    return leaves.select(
         group,
-        (F.col("pos") + 1).alias("leaf"),
-        F.coalesce("col.rule", F.lit("true")).alias("rule"),
-        "col.records",
-        "col.positives",
-        (F.col("col.positives") / F.col("col.records")).alias("positive_rate"),
+        left_to_right.alias("leaf"),
+        F.coalesce("rule", F.lit("true")).alias("rule"),
+        "records",
+        "positives",
+        (F.col("positives") / F.col("records")).alias("positive_rate"),
     )
 
 
-def _best_splits(rows: DataFrame, group: str, values: dict[str, Column], smallest_leaf: int) -> DataFrame:
+def _value_counts(rows: DataFrame, group: str, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """The records and positives per node, ``feature`` (its position) and value, a ``text`` or a ``number``."""
+    values = [f"`{name}`, NULL" for name in categorical] + [f"NULL, `{name}`" for name in numeric]
+    cells = ", ".join(f"{position}, {value}" for position, value in enumerate(values))
+    listed = rows.select(group, "node", "label", F.expr(f"stack({len(values)}, {cells}) AS (feature, text, number)"))
+    per_value = listed.groupBy(group, "node", "feature", F.col("text").cast("string"), F.col("number").cast("double"))
+    return per_value.agg(F.count("*").alias("records"), F.sum("label").alias("positives"))
+
+
+def _best_splits(counts: DataFrame, group: str, smallest_leaf: int) -> DataFrame:
     """Per node, the split that reduces the label's variance most, if any reduces it at all."""
-    candidates = [group, "node", "feature_name"]
-    listed = rows.select(group, "node", "label", named_values(values, "feature_name", "value"))
-    counts = listed.groupBy(*candidates, "value.text", "value.number").agg(
-        F.count("*").alias("records"), F.sum("label").alias("positives")
-    )
-    totals = running_totals(counts, candidates, ["text", "number"], ["records", "positives"])
-    left, right = F.col("running_records"), F.col("total_records") - F.col("running_records")
-    contrast = F.col("running_positives") / left - F.try_divide(F.col("total_positives") - F.col("running_positives"), right)
-    scored = totals.where(F.least(left, right) >= smallest_leaf).select(
-        *candidates,
-        F.struct("text", "number").alias("threshold"),
+    totals = running_totals(counts, [group, "node", "feature"], ["text", "number"], ["records", "positives"])
+    left, left_positives = F.col("running_records"), F.col("running_positives")
+    right, right_positives = F.col("total_records") - left, F.col("total_positives") - left_positives
+    contrast = left_positives / left - F.try_divide(right_positives, right)
+    gain = contrast * contrast * left * right
+    useful = totals.where((F.least(left, right) >= smallest_leaf) & (gain > 0)).select(
+        group,
+        "node",
+        "feature",
+        "text",
+        "number",
         left.alias("left_records"),
-        F.col("running_positives").alias("left_positives"),
-        (contrast * contrast * left * right).alias("gain"),
+        left_positives.alias("left_positives"),
+        gain.alias("gain"),
     )
-    useful = scored.where(F.col("gain") > 0)
-    return first_per_key(useful, [group, "node"], [-F.col("gain"), "feature_name", "left_records"])
+    return first_per_key(useful, [group, "node"], [-F.col("gain"), "feature", "left_records"])
 
 
-def _descend(rows: DataFrame, splits: DataFrame, group: str, values: dict[str, Column]) -> DataFrame:
+def _descend(
+    rows: DataFrame, splits: DataFrame, group: str, categorical: Sequence[str], numeric: Sequence[str]
+) -> DataFrame:
     """Move the rows of split nodes into the children. Rows in finished leaves drop out."""
-    value = F.coalesce(*[F.when(F.col("feature_name") == name, column) for name, column in values.items()])
-    child = F.concat("node", F.when(value <= F.col("threshold"), "L").otherwise("R"))
-    return lookup_join(rows, splits, [group, "node"]).withColumn("node", child).select(*rows.columns)
+    tests = splits.select(group, "node", F.struct("feature", "text", "number").alias("_split"))
+    above = [F.col(name) > F.col("_split.text") for name in categorical]
+    above += [F.col(name) > F.col("_split.number") for name in numeric]
+    child = 2 * F.col("node") + F.get(F.array(*above), "_split.feature").cast("int")
+    return lookup_join(rows, tests, [group, "node"]).withColumn("node", child).drop("_split")
 
 
 def _split_leaves(leaves: DataFrame, splits: DataFrame, group: str) -> DataFrame:
     """Replace each leaf that has a split by its two children, each with a longer rule."""
-    name, is_text = F.col("feature_name"), F.col("mode").isNotNull()
-    filled_text = F.format_string("coalesce(%s, %s)", name, _text_literal(F.col("mode")))
-    filled_number = F.format_string(
-        "CASE WHEN abs(%1$s) < CAST('Infinity' AS DOUBLE) THEN %1$s ELSE %2$s END", name, _number_literal(F.col("median"))
+    name, is_text = F.col("feature_name"), F.col("text").isNotNull()
+    filled_text = F.format_string(_FILLED_TEXT, name, _text_literal(F.col("mode")))
+    filled_number = F.format_string(_FILLED_NUMBER, name, _number_literal(F.col("median")))
+    spelled = splits.withColumns(
+        {
+            "subject": F.when(is_text, filled_text).otherwise(filled_number),
+            "limit": F.when(is_text, _text_literal(F.col("text"))).otherwise(_number_literal(F.col("number"))),
+        }
     )
-    subject = F.when(is_text, filled_text).otherwise(filled_number)
-    limit = F.when(is_text, _text_literal(F.col("threshold.text"))).otherwise(_number_literal(F.col("threshold.number")))
 
-    def child(side: str, comparison: str, records: Column, positives: Column) -> Column:
+    def child(side: int, comparison: str, records: Column, positives: Column) -> Column:
         return F.struct(
-            F.concat("node", F.lit(side)).alias("node"),
+            (2 * F.col("node") + side).alias("node"),
             records.alias("records"),
             positives.alias("positives"),
-            F.concat_ws(" AND ", "rule", F.concat(subject, F.lit(comparison), limit)).alias("rule"),
+            F.concat_ws(" AND ", "rule", F.concat("subject", F.lit(comparison), "limit")).alias("rule"),
         )
 
     records, positives = F.col("left_records"), F.col("left_positives")
     children = F.array(
-        child("L", " <= ", records, positives),
-        child("R", " > ", F.col("records") - records, F.col("positives") - positives),
+        child(0, " <= ", records, positives),
+        child(1, " > ", F.col("records") - records, F.col("positives") - positives),
     )
     unchanged = F.array(F.struct("node", "records", "positives", "rule"))
     grown = F.when(name.isNull(), unchanged).otherwise(children)
-    return leaves.join(splits, [group, "node"], "left").select(group, F.inline(grown))
+    return leaves.join(spelled, [group, "node"], "left").select(group, F.inline(grown))
 
 
 def _text_literal(text: Column) -> Column:

@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escapecast.functions.text import SEQUENCE_LENGTH, is_token, last_items, pad_sequence, split_words, stem
+from escapecast.functions.text import SEQUENCE_LENGTH, is_token, last_terms, pad_sequence, split_words, stem
+from escapecast.operators.joins import lookup_join
 from escapecast.operators.ranking import top_k
+from escapecast.operators.sizing import fits_broadcast
 
 VOCABULARY_SIZE = 5000
 
@@ -24,15 +29,37 @@ def rank_terms(token_counts: DataFrame, by: Sequence[str] = (), size: int = VOCA
     return top_k(terms, by, [F.desc("freq"), "term"], size, "idx").select(*by, "term", "idx", "freq")
 
 
-def encode_tokens(
-    df: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (), length: int = SEQUENCE_LENGTH
-) -> DataFrame:
+def encode_tokens(df: DataFrame, vocabularies: DataFrame, group: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Replace the array ``tokens`` by ``sequence``: the indexes of its last stems, padded in front.
 
-    An unknown stem is 0 and keeps its place. The other columns must tell the rows apart.
+    Each row uses the vocabulary of its ``group``, an integer column. An unknown stem is 0 and keeps
+    its place. Vocabularies within the broadcast threshold are looked up in place, without a shuffle;
+    beyond it the terms are joined, for which the other columns must tell the rows apart.
     """
-    others = [name for name in df.columns if name != "tokens"]
-    placed = df.select(*others, F.posexplode_outer(last_items(F.col("tokens"), length)).alias("place", "token"))
-    indexed = placed.withColumn("term", stem(F.col("token"))).join(vocabulary, [*by, "term"], "left")
+    stemmed = df.withColumn("terms", last_terms(F.col("tokens"), length)).drop("tokens")
+    entries = vocabularies.select(group, "term", "idx")
+    indexed = (_look_up_terms if fits_broadcast(entries) else _join_terms)(stemmed, entries, group)
+    return indexed.withColumn("sequence", pad_sequence(F.col("sequence"), length))
+
+
+def _look_up_terms(stemmed: DataFrame, entries: DataFrame, group: str) -> DataFrame:
+    shipped = stemmed.sparkSession.sparkContext.broadcast(entries.toArrow())
+
+    @F.arrow_udf("array<int>")
+    def indexes_of(groups: pa.Array, texts: pa.Array) -> pa.Array:
+        terms, lengths = texts.flatten(), texts.value_lengths().to_numpy()
+        owners, indexes = np.repeat(groups.to_numpy(), lengths), np.zeros(len(terms), dtype=np.int32)
+        for owner in groups.unique().to_pylist():
+            vocabulary, owned = shipped.value.filter(pc.field(group) == owner), owners == owner
+            places = pc.index_in(terms.filter(owned), vocabulary["term"].combine_chunks())
+            indexes[owned] = vocabulary["idx"].take(places).fill_null(0).to_numpy()
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), indexes)
+
+    return stemmed.withColumn("sequence", indexes_of(group, "terms")).drop("terms")
+
+
+def _join_terms(stemmed: DataFrame, entries: DataFrame, group: str) -> DataFrame:
+    others = stemmed.drop("terms").columns
+    placed = stemmed.select(*others, F.posexplode_outer("terms").alias("place", "term"))
     in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("idx", F.lit(0)).alias("idx"))))
-    return indexed.groupBy(*others).agg(pad_sequence(in_order["idx"], length).alias("sequence"))
+    return lookup_join(placed, entries, [group, "term"], "left").groupBy(*others).agg(in_order["idx"].alias("sequence"))

@@ -20,7 +20,7 @@ from escapecast.operators.relational import project_columns, where_equal
 from escapecast.sources.formats import scan_csv
 from escapecast.sources.store import export_csv
 from escapecast.sources.tables import SCHEMAS, read_table, read_tables
-from escapecast.workspace import output_folder
+from escapecast.workspace import materialize, output_folder
 
 CASE_COLUMNS = (
     "details.product_family",
@@ -195,22 +195,25 @@ def export_case_note_bundle(
     family: str | None = None,
     start: date | None = HISTORY_START,
     end: date | None = HISTORY_END,
-    incremental: bool = False,
 ) -> DataFrame:
-    """Export, per product family, the cases with returns, and beside them all their notes by case number.
-
-    The range applies to a case's creation or, if ``incremental``, to its incident's updates.
-    """
-    output = output_folder(spark, output_dir)
+    """Export, per product family, the cases with returns created in a date range, with all their notes."""
     details, notes = read_tables(spark, data_dir, "case_details", "case_notes")
-    if incremental:
-        cases = changed_cases_with_returns(details, read_table(spark, data_dir, "incidents"), family, start, end)
-    else:
-        cases = cases_with_returns(details, family, start, end)
-    _export_cases(cases, CASE_COLUMNS, f"{output}/bundled_cases", family)
-    bundle = case_note_bundle(cases, notes)
-    export_csv(bundle, f"{output}/case_note_bundle", FAMILY, family, order_by=["case_number"])
-    return bundle
+    cases = cases_with_returns(details, family, start, end)
+    return _export_bundle(cases, notes, f"{output_folder(spark, output_dir)}/case_note_bundle", family)
+
+
+def refresh_case_note_bundle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    family: str | None = None,
+    start: date | None = REFRESH_START,
+    end: date | None = HISTORY_END,
+) -> DataFrame:
+    """Export the same bundle for the cases with returns whose incident changed in a date range."""
+    details, incidents, notes = read_tables(spark, data_dir, "case_details", "incidents", "case_notes")
+    cases = changed_cases_with_returns(details, incidents, family, start, end)
+    return _export_bundle(cases, notes, f"{output_folder(spark, output_dir)}/changed_case_note_bundle", family)
 
 
 def extract_family_case_history(
@@ -265,11 +268,26 @@ def notes_by_incident(spark: SparkSession, data_dir: str, status: str = "escalat
     return notes_for_incidents(notes, incident_case_numbers(incidents, listed))
 
 
+def incident_case_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each incident that notes link to by id to its case numbers, so those notes can be filed by case."""
+    incidents, notes = read_tables(spark, data_dir, "incidents", "case_notes")
+    return incident_case_numbers(incidents, notes.select(F.col("source_object_id").alias("incident_id")))
+
+
 def read_note_chunks(spark: SparkSession, chunk_dir: str) -> DataFrame:
     """Read all CSV chunks of case notes under a folder as one table. Empty chunks hide nothing."""
     return scan_csv(spark, chunk_dir, SCHEMAS["case_notes"])
 
 
+def _export_bundle(cases: DataFrame, notes: DataFrame, folder: str, family: str | None) -> DataFrame:
+    """Export the case extract, and beside it the cases with their notes in order of case number."""
+    _export_cases(cases, CASE_COLUMNS, f"{folder}/cases", family)
+    # Sorting would run the join twice, once for a sample, and the caller a third time.
+    bundle = materialize(case_note_bundle(cases, notes))
+    export_csv(bundle, f"{folder}/notes", FAMILY, family, order_by=["case_number"])
+    return bundle
+
+
 def _export_cases(cases: DataFrame, columns: Sequence[str], path: str, family: str | None) -> DataFrame:
     """Export the distinct values of the configured columns, led by the family that files them."""
     extract = project_columns(cases, [FAMILY, *columns]).distinct()

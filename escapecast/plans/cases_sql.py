@@ -35,12 +35,15 @@ JOIN case_notes USING (case_number)
 WHERE updated_at::DATE {_RECENT}
 """
 
-CASE_NOTE_BUNDLE_SQL = f"""
+_BUNDLE = f"""
 SELECT product_family, sr_number, case_number, {_CLEAN_NOTE}
-FROM (SELECT DISTINCT product_family, sr_number, case_number FROM ({CASES_WITH_RETURNS_SQL}))
-LEFT JOIN case_notes USING (case_number)
+FROM (SELECT DISTINCT product_family, sr_number, case_number FROM cases) LEFT JOIN case_notes USING (case_number)
 """
 
+CASE_NOTE_BUNDLE_SQL = f"WITH cases AS ({CASES_WITH_RETURNS_SQL}) {_BUNDLE}"
+
+CHANGED_CASE_NOTE_BUNDLE_SQL = f"WITH cases AS ({CHANGED_CASES_WITH_RETURNS_SQL}) {_BUNDLE}"
+
 FAMILY_CASE_HISTORY_SQL = f"{_CASE_HISTORY} AND i.created_at::DATE {_HISTORY}"
 
 CHANGED_FAMILY_CASE_HISTORY_SQL = f"{_CASE_HISTORY} AND i.updated_at::DATE {_RECENT}"
@@ -70,3 +73,8 @@ FROM (SELECT DISTINCT incident_id, case_number FROM incidents
       WHERE incident_id IN (SELECT incident_id FROM incidents WHERE incident_status = 'escalated')) i
 JOIN case_notes n ON n.source_object_id = i.incident_id
 """
+
+INCIDENT_CASE_MAP_SQL = """
+SELECT DISTINCT incident_id, case_number FROM incidents
+WHERE incident_id IN (SELECT source_object_id FROM case_notes)
+"""

@@ -3,22 +3,31 @@
 Projects that share a set of models form a *cluster*. A project may belong to several.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escapecast.defaults import SEED, TEST_MONTH
 from escapecast.domain import DISPOSED_STATES
-from escapecast.operators.ranking import cap_per_group, top_k
+from escapecast.operators.ranking import cap_per_group, row_numbers, top_k
+from escapecast.operators.relational import local_table
 from escapecast.operators.sampling import split_by_time, split_random, undersample
+from escapecast.operators.sizing import fits_broadcast
 from escapecast.sources.tables import read_table, read_tables
 
 
 def cluster_members(clusters: DataFrame) -> DataFrame:
-    """The distinct pairs of ``cluster_id`` and project. The id is the rank of the cluster's code, from 1."""
-    codes = clusters.select("cluster_code").distinct()
-    # There is one row per configured cluster, so ranking them in a single task is safe.
-    ids = codes.withColumn("cluster_id", F.row_number().over(Window.orderBy("cluster_code")))
-    return clusters.distinct().join(ids, "cluster_code").select("cluster_id", "project")
+    """The distinct pairs of ``cluster_id`` and project. The id is the rank of the cluster's code, from 1.
+
+    Nearly every model job joins this configuration, often more than once. As long as it is small
+    enough to broadcast it is therefore read once and numbered on the spot.
+    """
+    if not fits_broadcast(clusters):
+        ranks = row_numbers(clusters.select("cluster_code").distinct(), [], ["cluster_code"], "cluster_id")
+        return clusters.distinct().join(ranks, "cluster_code").select(F.col("cluster_id").cast("int"), "project")
+    pairs = sorted(set(clusters.select("cluster_code", "project").collect()))
+    ids = {code: rank for rank, code in enumerate(sorted({code for code, _ in pairs}), start=1)}
+    members = [(ids[code], project) for code, project in pairs]
+    return local_table(clusters.sparkSession, "cluster_id int, project string", members)
 
 
 def cluster_projects(clusters: DataFrame) -> DataFrame:

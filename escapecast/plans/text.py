@@ -33,7 +33,7 @@ def token_sequences(population: DataFrame, vocabularies: DataFrame, length: int
     counted = tokenized.select(
         "cluster_id", "record_id", "split", "label", F.size("tokens").alias("token_count"), "tokens"
     )
-    return encode_tokens(counted, vocabularies, ["cluster_id"], length)
+    return encode_tokens(counted, vocabularies, "cluster_id", length)
 
 
 def defect_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ defect carries both flags and counts under both.
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,20 @@ INCREMENTAL_TARGETS = {
     "manager": ("weekly_manager_engineers", "manager string, bu_name string, engineer_count bigint"),
 }
 
-# The load history that a backfill replays by default: each run's day and the years that it covers.
-PAST_RUNS = ((date(2017, 6, 5), 2), (RUN_DAY, YEARS_OF_WEEKS))
-
 # 2^13 registers give a standard error of about 1%.
 _SKETCH_BITS = 13
 
 
+class LoadRun(NamedTuple):
+    """One run of the incremental load: its day, and how many years of weeks it covers."""
+
+    day: date
+    years: int
+
+
+LOAD_SCHEDULE = (LoadRun(date(2017, 6, 5), 2), LoadRun(RUN_DAY, YEARS_OF_WEEKS))
+
+
 def severe_snapshots(snapshots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct weekly states of severe defects, with the kinds that each counts under."""
     is_ifd, is_cfd = F.col("ifd_indic") == 1, F.col("cfd_indic") == 1
@@ -196,7 +204,7 @@ def load_new_weeks(
 
 
 def resume_weekly_engineer_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: Sequence[tuple[date, int]] = PAST_RUNS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: Sequence[LoadRun] = LOAD_SCHEDULE
 ) -> DataFrame:
     """Catch up on a schedule of incremental loads, each resuming where the one before it stopped."""
     if not runs:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escapecast.sources.store import StoredTable
+from escapecast.workspace import materialize
 
 INSERTED = "inserted"
 INCOMPLETE = "incomplete"
@@ -32,8 +33,10 @@ def append_documents(
     filed = collection.read().select(record_id).union(rejects.read().select(record_id))
     fresh = records.join(filed, record_id, "left_anti")
     offered = fresh.where(is_complete).groupBy(unique_key).agg(F.min(record_id).alias(record_id))
-    winners = collection.missing(offered, [unique_key]).select(record_id, F.lit(INSERTED).alias("status"))
-    refusal = F.when(is_complete, DUPLICATE_KEY).otherwise(INCOMPLETE)
-    judged = fresh.join(winners, record_id, "left").withColumn("status", F.coalesce("status", refusal))
+    winners = collection.missing(offered, [unique_key]).select(record_id)
+    # The losers are usually few, so knowing their number lets the wide records skip the shuffle.
+    losers = materialize(fresh.where(is_complete).select(record_id).join(winners, record_id, "left_anti"))
+    status = F.when(~is_complete, INCOMPLETE).when(F.col("_lost"), DUPLICATE_KEY).otherwise(INSERTED)
+    judged = fresh.join(losers.withColumn("_lost", F.lit(True)), record_id, "left").withColumn("status", status)
     rejects.append(judged.where(F.col("status") != INSERTED))
     collection.append(judged.where(F.col("status") == INSERTED))

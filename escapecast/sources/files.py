@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -17,7 +17,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 def write_json(spark: SparkSession, file: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is an error."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     draft = path.suffix(".draft")
     stream = file_system.create(draft, False)
     try:
@@ -30,7 +30,7 @@ def write_json(spark: SparkSession, file: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, file: str) -> Any:
     """The content of a JSON file, or ``None`` if there is no such file."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
@@ -40,6 +40,7 @@ def read_json(spark: SparkSession, file: str) -> Any:
         stream.close()
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

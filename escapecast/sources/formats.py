@@ -39,7 +39,14 @@ PARQUET = FileFormat("parquet")
 JSON = FileFormat("json", read_options={"mode": "FAILFAST"}, write_options=ISO_TIMESTAMPS)
 CSV = FileFormat(
     "csv",
-    read_options={**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"},
+    read_options={
+        **_CSV_DIALECT,
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        "enforceSchema": "false",
+        # Naming a null that no text equals keeps a quoted empty string apart from a missing value.
+        "nullValue": "\uffff",
+    },
     # A multi-line CSV file is read by a single task, so no file may grow without bound.
     write_options={**_CSV_DIALECT, **ISO_TIMESTAMPS, "maxRecordsPerFile": "1000000"},
 )
@@ -53,7 +60,7 @@ def scan_csv(
     Values may span lines, and empty ones are null. A header that differs from ``schema`` or a value
     of the wrong type stops the job instead of shifting or losing data.
     """
-    reader = CSV.reader(spark, schema).options(recursiveFileLookup="true", lineSep=line_end)
+    reader = CSV.reader(spark, schema).options(recursiveFileLookup="true", lineSep=line_end, nullValue="")
     return reader.load(paths if isinstance(paths, str) else list(paths))
 
 

@@ -64,17 +64,20 @@ class StoredTable:
         return rows.select(*self.schema.names, LOAD_COLUMN)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows and leave the stored ones untouched. Repeating the latest load's ``tag`` adds nothing."""
-        if tag is None or tag not in [load.tag for load in self.loads()[-1:]]:
-            self._write(rows, replaces=(), tag=tag)
+        """Add rows and leave the stored ones untouched. The ``tag`` is recorded with the load."""
+        self._write(rows, replaces=(), tag=tag)
 
     def append_unique(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
         """Add the keys that are missing. Among new rows with one key, the first in ``order`` wins."""
-        self.append(first_per_key(self.missing(rows, keys), keys, order))
+        self.append(self.missing(first_per_key(rows, keys, order), keys))
 
     def missing(self, rows: DataFrame, keys: Sequence[str], parts: Sequence[object] | None = None) -> DataFrame:
         """The rows whose key is not stored yet; ``parts`` says where such keys could be."""
-        return null_safe_join(rows, self.read(parts).select(*keys), keys, "left_anti")
+        stored = self.read(parts).select(*keys)
+        if any(self.schema[key].nullable for key in keys):
+            return null_safe_join(rows, stored, keys, "left_anti")
+        # A plain join can reuse the partitioning of rows that were just grouped by these keys.
+        return rows.join(stored, list(keys), "left_anti")
 
     def replace(
         self, rows: DataFrame, parts: Sequence[str | int] | None = None, order_by: Sequence[str] = ()

@@ -1,7 +1,8 @@
 """The streaming jobs. Batch boundaries, arrival order and restarts never change their results.
 
 Each takes in the files that have arrived in its input table, and returns its stored table. Given an
-``interval``, it keeps running instead.
+``interval``, it keeps running instead. Jobs that also read fixed tables take a ``feed_dir``, in case
+the arriving table lies elsewhere.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +97,7 @@ def stream_case_note_feed(
     listed = notes.join(cases, "case_number").select(FAMILY, *notes.columns)
     unseen = listed.withColumn("digest", row_digest(*listed.columns)).dropDuplicates(["digest"]).drop("digest")
     feed = StoredTable(spark, f"{output_folder(spark, output_dir)}/case_note_feed", listed.schema, [FAMILY])
-    run_stream(unseen, feed.append, feed.path, interval)
+    run_stream(unseen, feed, feed.append, interval)
     return feed.read()
 
 
@@ -124,11 +125,11 @@ def stream_defect_scoring(
         scores.append(judged.withColumns({name: F.when(F.col("risky"), F.col(name)) for name in ESTIMATES}), tag)
 
     arrivals = read_stream(spark, feed_dir or data_dir, "defects", files_per_batch)
-    run_stream(filter_candidates(arrivals), score_batch, scores.path, interval)
+    run_stream(filter_candidates(arrivals), scores, score_batch, interval)
     return scores.read()
 
 
 def _upsert(changes: DataFrame, keys: tuple[str, ...], path: str, interval: str | None) -> DataFrame:
     target = UpsertTable(StoredTable(changes.sparkSession, path, changes.schema), keys)
-    run_stream(changes, target.upsert, path, interval)
+    run_stream(changes, target.table, target.upsert, interval)
     return target.read()

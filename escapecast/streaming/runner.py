@@ -4,11 +4,12 @@ No stream here has a watermark, because no row may be dropped for being late. St
 kept in RocksDB, on disk, and is checkpointed under the job's output folder so that a restart resumes.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from escapecast.session import session_settings
+from escapecast.sources.store import StoredTable
 from escapecast.sources.tables import SCHEMAS, table_path
 
 FILES_PER_BATCH = 1000
@@ -28,39 +29,29 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def run_stream(
-    rows: DataFrame, write_batch: Callable[[DataFrame, str], None], table_folder: str, interval: str | None
+    rows: DataFrame, table: StoredTable, write_batch: Callable[[DataFrame, str], None], interval: str | None
 ) -> None:
-    """Hand each batch's new or changed rows to ``write_batch``, with a tag that only a replay repeats.
+    """Hand each batch's new or changed rows to ``write_batch`` exactly once.
 
-    Without an ``interval`` the stream takes in what has arrived and ends. With one, such as
-    ``"5 minutes"``, it runs until it is stopped.
+    That function appends to ``table`` under the tag that it is given, which is how a batch that is
+    replayed after a crash is recognised. Without an ``interval`` the stream takes in what has arrived
+    and ends. With one, such as ``"5 minutes"``, it runs until it is stopped.
     """
 
     def write(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write_batch(batch, f"{stream_id}/{number}")
+        tag = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+        if any(load.tag == tag for load in table.loads()):
+            # The rows are stored already, but the state only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write_batch(batch, tag)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _session_settings(rows.sparkSession, STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{table_folder}/_progress").start()
+    # A stream copies the session's settings when it starts, so the caller gets its own back at once.
+    with session_settings(rows.sparkSession, STATE_SETTINGS):
+        query = writer.option("checkpointLocation", f"{table.path}/_progress").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so the caller gets its own back at once."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

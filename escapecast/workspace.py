@@ -10,9 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from escapecast.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_RUN_FOLDER = f"escapecast-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,9 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a folder that nothing else uses. An application's folders share one parent."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/escapecast-{application}/{purpose}-{uuid.uuid4().hex}"
+    """Name a folder that nothing else uses, inside the one that this process makes for itself."""
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove the folder that this process made for itself. Results that jobs returned may need it until then."""
+    file_system, path = locate(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    file_system.delete(path, True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

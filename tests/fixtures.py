@@ -3,14 +3,13 @@
 import os
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from escapecast.session import build_session
-from escapecast.sources.tables import SCHEMAS
+from escapecast.operators import encoding, joins, sizing
+from escapecast.session import build_session, session_settings
+from escapecast.sources import tracker
+from tests.awkward_rows import awkward_tables
+from tests.support import write_data_folder
 
 
 def sample_folder(name: str) -> str:
@@ -51,15 +50,32 @@ def small_dir() -> str:
     return sample_folder("sf0.001")
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def write_tables(spark, tmp_path_factory):
     """Build a data folder from rows given as dicts. Unnamed columns are null and unnamed tables empty."""
+    return lambda **tables: write_data_folder(tmp_path_factory.mktemp("tables"), tables)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(write_tables) -> str:
+    return write_tables(**awkward_tables(seed=1))
 
-    def write(**tables: list[dict]) -> str:
-        folder = tmp_path_factory.mktemp("tables")
-        for name, ddl in SCHEMAS.items():
-            schema = to_arrow_schema(StructType.fromDDL(ddl))
-            pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
-        return str(folder)
 
-    return write
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small tables take the plans of huge ones: no broadcasts, salted keys, many slices and blocks.
+
+    The session also gets a zone with daylight saving, which must not move any timestamp.
+    """
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 8)
+    monkeypatch.setattr(joins, "SAMPLE_SHARE", 0.5)
+    monkeypatch.setattr(encoding, "BROADCAST_CODE_BYTES", 8000)
+    monkeypatch.setattr(tracker, "LINES_PER_BLOCK", 3)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+    }
+    with session_settings(spark, settings):
+        yield

@@ -1,13 +1,14 @@
 """Helpers that compare Spark results with DuckDB and with brute-force answers."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,11 +17,19 @@ from escapecast.sources.tables import SCHEMAS
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
-    """A DataFrame of hand-written rows."""
-    schema = StructType.fromDDL(ddl)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+def write_data_folder(folder: Path, tables: Mapping[str, list[dict]]) -> str:
+    """Write every input table into a folder, each as a folder of its own to which files can be added."""
+    for name in SCHEMAS:
+        add_file(str(folder), name, tables.get(name, []))
+    return str(folder)
+
+
+def add_file(data_dir: str, name: str, rows: list[dict]) -> None:
+    """Let one more file of rows arrive in an input table."""
+    table = Path(data_dir) / f"{name}.parquet"
+    table.mkdir(exist_ok=True)
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    pq.write_table(pa.Table.from_pylist(rows, schema), table / f"{len(list(table.iterdir())):04}.parquet")
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
@@ -31,7 +40,9 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 def run_sql(data_dir: str, sql: str) -> list[tuple]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+            table = Path(data_dir) / f"{name}.parquet"
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return connection.sql(sql).fetchall()
 
 
@@ -41,9 +52,9 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 
 def ordered(rows: Iterable[Sequence]) -> list[tuple]:
-    def key(row: Sequence) -> list:
-        exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-        return [repr(exact), [value for value in row if isinstance(value, float)]]
+    def key(row: Sequence) -> tuple[str, list[float]]:
+        exact = [float if isinstance(value, float) else value for value in row]
+        return repr(exact), [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=key)
 

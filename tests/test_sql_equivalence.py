@@ -1,4 +1,4 @@
-"""Every job that SQL can state returns what its SQL returns, on clean and on odd data."""
+"""Every job that SQL can state returns what its SQL returns, on clean, odd, awkward and empty tables."""
 
 import pytest
 
@@ -39,8 +39,10 @@ JOB_SQL = {
     cases.export_case_note_bundle: cases_sql.CASE_NOTE_BUNDLE_SQL,
     cases.extract_cases_with_returns: cases_sql.CASES_WITH_RETURNS_SQL,
     cases.extract_family_case_history: cases_sql.FAMILY_CASE_HISTORY_SQL,
+    cases.incident_case_map: cases_sql.INCIDENT_CASE_MAP_SQL,
     cases.incidents_with_listed_notes: cases_sql.INCIDENTS_WITH_LISTED_NOTES_SQL,
     cases.notes_by_incident: cases_sql.ESCALATED_INCIDENT_NOTES_SQL,
+    cases.refresh_case_note_bundle: cases_sql.CHANGED_CASE_NOTE_BUNDLE_SQL,
     cases.refresh_case_notes: cases_sql.CHANGED_CASE_NOTES_SQL,
     cases.refresh_cases_with_returns: cases_sql.CHANGED_CASES_WITH_RETURNS_SQL,
     cases.refresh_family_case_history: cases_sql.CHANGED_FAMILY_CASE_HISTORY_SQL,
@@ -94,6 +96,12 @@ def test_job_matches_its_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, JOB_SQL[job])
 
 
+@each_job
+@pytest.mark.usefixtures("as_if_large")
+def test_large_scale_plan_matches_the_sql_on_awkward_rows(spark, awkward_dir, job):
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, JOB_SQL[job])
+
+
 @each_job
 def test_job_matches_its_sql_on_empty_tables(spark, write_tables, job):
     empty_dir = write_tables()
