@@ -35,7 +35,8 @@ class CountEstimator:
 
     def fit(self, positives: DataFrame, target: Column) -> "CountEstimator":
         """A copy that has learned ``target`` from the records where it is finite."""
-        known = positives.withColumns({"id": F.col("record_id"), "target": finite_or_null(target)}).dropna(subset="target")
+        targeted = positives.withColumns({"id": F.col("record_id"), "target": finite_or_null(target)})
+        known = targeted.dropna(subset="target")
         records = known.count()
         if not records:
             return self

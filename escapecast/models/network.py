@@ -1,13 +1,15 @@
-"""Data-parallel training of one order-aware text network per cluster.
+"""Data-parallel training of order-aware text networks, several at once.
 
-Spark deals each cluster's shuffled rows out to shards. Every shard starts from the cluster's current
+Spark deals each network's shuffled rows out to shards. Every shard starts from its network's current
 weights and takes mini-batch steps over its rows, and Spark then averages the shards' weights (local
-SGD; McMahan et al., 2017). All clusters share each pass. Tasks keep no state between passes and read
-their rows as a stream, so a lost executor costs only its own shard, and no shard must fit in memory.
+SGD; McMahan et al., 2017). Tasks keep no state between passes and read their rows as a stream, so a
+lost executor costs only its own shard, and no shard must fit in memory.
+
+Rows name their network in the integer column ``network``, which may be a cluster or a fold.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate, chain
 
@@ -19,20 +21,22 @@ from pyspark.sql import functions as F
 from escapecast.defaults import SEED
 from escapecast.functions.hashing import seeded_hash
 from escapecast.models.network_layers import Architecture, predict, train
-from escapecast.operators.relational import local_table
+from escapecast.operators.relational import local_table, union_tables
 from escapecast.sources.files import read_json, write_json
-from escapecast.sources.loads import EVERYTHING, current_loads, new_load
 from escapecast.workspace import materialize
 
+# Networks are broadcast in groups of at most this size, each group in a pass of its own.
+BROADCAST_WEIGHT_BYTES = 64 * 2**20
+
 # Weights are averaged in blocks of this many, so that thousands of shards never meet in one task.
 _BLOCK_WEIGHTS = 8192
+_BLOCK_SCHEMA = "network long, block long, weights array<float>"
 _SCORING_ROWS = 256
-WEIGHT_SCHEMA = "cluster_id int, block int, weights array<float>"
 
 
 @dataclass(frozen=True)
 class TrainingPlan:
-    """How to train. A cluster gets one shard per ``shard_rows`` rows, up to the number of cores.
+    """How to train. A network gets one shard per ``shard_rows`` rows, up to the number of cores.
 
     Beyond that, weights are averaged about every ``shard_rows`` rows of a shard, but at most
     ``most_averages`` times per epoch.
@@ -48,65 +52,63 @@ class TrainingPlan:
 
 @dataclass(frozen=True)
 class SequenceNetworks:
-    """Trained weights by cluster id: under 1 MB for each configured cluster, whatever the data's size."""
+    """The weights of each network. Their size follows from the architecture, not from the data."""
 
     architecture: Architecture
     weights: Mapping[int, np.ndarray]
 
     def score(self, sequences: DataFrame, name: str = "probability") -> DataFrame:
-        """Replace ``sequence`` by the probability of conversion. Clusters without a network drop out."""
-        architecture = self.architecture
-        shipped = sequences.sparkSession.sparkContext.broadcast(dict(self.weights))
-
-        @F.arrow_udf("double")
-        def probability(cluster_ids: pa.Array, indexes: pa.Array) -> pa.Array:
-            clusters, matrix = cluster_ids.to_numpy(), indexes.flatten().to_numpy().reshape(len(indexes), -1)
-            scores = np.empty(len(clusters))
-            for cluster_id in np.unique(clusters):
-                rows = np.flatnonzero(clusters == cluster_id)
-                for chunk in np.array_split(rows, math.ceil(len(rows) / _SCORING_ROWS)):
-                    scores[chunk] = predict(architecture, shipped.value[cluster_id], matrix[chunk])
-            return pa.array(scores)
-
-        known = sequences.where(F.col("cluster_id").isin(list(self.weights)))
-        return known.withColumn(name, probability("cluster_id", "sequence")).drop("sequence")
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The weights as rows of ``cluster_id, block, weights``, for storing."""
-        rows = [
-            (cluster_id, block, weights[start : start + _BLOCK_WEIGHTS])
-            for cluster_id, weights in self.weights.items()
+        """Replace ``sequence`` by the probability of label 1. Rows without a trained network drop out."""
+        return union_tables(*[_score(sequences, group, name) for group in self.groups()])
+
+    def groups(self) -> list["SequenceNetworks"]:
+        """These networks in one or more groups that are small enough to broadcast."""
+        size = max(1, BROADCAST_WEIGHT_BYTES // (np.float32().itemsize * self.architecture.size))
+        entries = list(self.weights.items())
+        starts = range(0, max(len(entries), 1), size)
+        return [SequenceNetworks(self.architecture, dict(entries[start : start + size])) for start in starts]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        blocks = [
+            (network, block, weights[start : start + _BLOCK_WEIGHTS])
+            for network, weights in self.weights.items()
             for block, start in enumerate(range(0, len(weights), _BLOCK_WEIGHTS))
         ]
-        return local_table(spark, WEIGHT_SCHEMA, rows)
+        local_table(spark, _BLOCK_SCHEMA, blocks).write.parquet(f"{folder}/weights")
+        write_json(spark, f"{folder}/architecture.json", asdict(self.architecture))
 
     @classmethod
-    def from_table(cls, blocks: DataFrame, architecture: Architecture = Architecture()) -> "SequenceNetworks":
-        """The inverse of ``to_table``."""
-        table = blocks.toArrow().sort_by([("cluster_id", "ascending"), ("block", "ascending")])
-        cluster_ids = table["cluster_id"].unique().to_pylist()
-        joined = table["weights"].combine_chunks().flatten().to_numpy()
-        return cls(architecture, dict(zip(cluster_ids, np.split(joined, max(len(cluster_ids), 1)))))
+    def load(cls, spark: SparkSession, folder: str) -> "SequenceNetworks":
+        blocks = spark.read.schema(_BLOCK_SCHEMA).parquet(f"{folder}/weights")
+        return cls(Architecture(**read_json(spark, f"{folder}/architecture.json")), _join_blocks(blocks))
 
 
 def fit_sequence_networks(
     examples: DataFrame, architecture: Architecture = Architecture(), plan: TrainingPlan = TrainingPlan()
 ) -> SequenceNetworks:
-    """Train on rows of ``cluster_id``, ``record_id``, ``label`` and ``sequence``, an even number of indexes."""
+    """Train on rows of ``network``, ``record_id``, ``label`` and ``sequence``, an even number of indexes."""
+    sizes = dict(sorted(examples.groupBy("network").count().collect()))
+    untrained = SequenceNetworks(architecture, dict.fromkeys(sizes, architecture.initial_weights(plan.seed)))
+    weights = {}
+    for group in untrained.groups() if sizes else []:
+        weights |= _fit_group(examples, group, [sizes[network] for network in group.weights], plan).weights
+    return SequenceNetworks(architecture, weights)
+
+
+def _fit_group(
+    examples: DataFrame, networks: SequenceNetworks, sizes: Sequence[int], plan: TrainingPlan
+) -> SequenceNetworks:
     spark = examples.sparkSession
-    sizes = dict(sorted(examples.groupBy("cluster_id").count().collect()))
-    networks = SequenceNetworks(architecture, dict.fromkeys(sizes, architecture.initial_weights(plan.seed)))
-    if not sizes:
-        return networks
     cores = spark.sparkContext.defaultParallelism
-    shards = [min(math.ceil(rows / plan.shard_rows), cores) for rows in sizes.values()]
-    averages = min(math.ceil(max(sizes.values()) / (cores * plan.shard_rows)), plan.most_averages)
-    layout = local_table(spark, "cluster_id int, shards int, first_shard int", zip(sizes, shards, accumulate(shards, initial=0)))
+    shards = [min(math.ceil(rows / plan.shard_rows), cores) for rows in sizes]
+    averages = min(math.ceil(max(sizes) / (cores * plan.shard_rows)), plan.most_averages)
+    places = zip(networks.weights, shards, accumulate(shards, initial=0))
+    placed = examples.join(local_table(spark, "network int, shards int, first_shard int", places), "network")
 
     for epoch in range(plan.epochs):
         draws = {use: seeded_hash(plan.seed, f"{use} {epoch}", "record_id") for use in ("shard", "portion", "order")}
-        dealt = examples.join(layout, "cluster_id").select(
-            "cluster_id",
+        dealt = placed.select(
+            "network",
             "label",
             "sequence",
             (F.col("first_shard") + F.pmod(draws["shard"], "shards")).cast("int").alias("shard"),
@@ -121,28 +123,8 @@ def fit_sequence_networks(
     return networks
 
 
-def save_networks(networks: SequenceNetworks, vocabularies: DataFrame, path: str) -> None:
-    """Save the networks with the vocabularies that their indexes refer to, in place of the older ones."""
-    spark = vocabularies.sparkSession
-    with new_load(spark, path, EVERYTHING) as folder:
-        networks.to_table(spark).write.parquet(f"{folder}/weights")
-        vocabularies.write.parquet(f"{folder}/vocabularies")
-        write_json(spark, f"{folder}/architecture.json", asdict(networks.architecture))
-
-
-def load_networks(spark: SparkSession, path: str) -> tuple[SequenceNetworks, DataFrame]:
-    """The latest saved networks and their vocabularies."""
-    loads = current_loads(spark, path)
-    if not loads:
-        raise FileNotFoundError(f"no sequence networks are saved in {path}")
-    folder = loads[-1].folder
-    architecture = Architecture(**read_json(spark, f"{folder}/architecture.json"))
-    networks = SequenceNetworks.from_table(spark.read.schema(WEIGHT_SCHEMA).parquet(f"{folder}/weights"), architecture)
-    return networks, spark.read.parquet(f"{folder}/vocabularies")
-
-
 def _train_and_average(sharded: DataFrame, networks: SequenceNetworks, plan: TrainingPlan) -> SequenceNetworks:
-    """One pass: each partition is one cluster's shard, and counts by the rows that it has seen."""
+    """One pass: each partition is one network's shard, and counts by the rows that it has seen."""
     architecture, batch_size, learning_rate = networks.architecture, plan.batch_size, plan.learning_rate
     shipped = sharded.sparkSession.sparkContext.broadcast(dict(networks.weights))
 
@@ -156,21 +138,45 @@ def _train_and_average(sharded: DataFrame, networks: SequenceNetworks, plan: Tra
         first = next(batches, None)
         if first is None:
             return
-        cluster_id, random = first["cluster_id"][0].as_py(), np.random.default_rng(abs(first["order"][0].as_py()))
+        network, random = first["network"][0].as_py(), np.random.default_rng(abs(first["order"][0].as_py()))
         steps = mini_batches(chain([first], batches))
-        weights, rows = train(architecture, shipped.value[cluster_id], steps, learning_rate, random)
-        blocks = np.split(weights, range(_BLOCK_WEIGHTS, len(weights), _BLOCK_WEIGHTS))
+        weights, rows = train(architecture, shipped.value[network], steps, learning_rate, random)
+        blocks = enumerate(np.split(weights, range(_BLOCK_WEIGHTS, len(weights), _BLOCK_WEIGHTS)))
         yield pa.RecordBatch.from_pylist(
-            [{"cluster_id": cluster_id, "block": block, "rows": rows, "weights": part} for block, part in enumerate(blocks)]
+            [{"network": network, "block": block, "weights": part, "rows": rows} for block, part in blocks]
         )
 
     def average(copies: pa.Table) -> pa.Table:
         matrix = copies["weights"].combine_chunks().flatten().to_numpy().reshape(len(copies), -1)
         mean = np.average(matrix, axis=0, weights=copies["rows"].to_numpy()).astype(np.float32)
-        return copies.select(["cluster_id", "block"]).slice(0, 1).append_column("weights", pa.array([mean]))
+        return copies.select(["network", "block"]).slice(0, 1).append_column("weights", pa.array([mean]))
 
-    trained = sharded.mapInArrow(train_shard, "cluster_id long, block long, rows long, weights array<float>")
-    blocks = trained.groupBy("cluster_id", "block").applyInArrow(average, "cluster_id long, block long, weights array<float>")
-    updated = SequenceNetworks.from_table(blocks, architecture)
+    trained = sharded.mapInArrow(train_shard, f"{_BLOCK_SCHEMA}, rows long")
+    averaged = _join_blocks(trained.groupBy("network", "block").applyInArrow(average, _BLOCK_SCHEMA))
     shipped.unpersist()
-    return SequenceNetworks(architecture, {**networks.weights, **updated.weights})
+    return SequenceNetworks(architecture, {**networks.weights, **averaged})
+
+
+def _join_blocks(blocks: DataFrame) -> dict[int, np.ndarray]:
+    table = blocks.toArrow().sort_by([("network", "ascending"), ("block", "ascending")])
+    networks = table["network"].unique().to_pylist()
+    joined = table["weights"].combine_chunks().flatten().to_numpy()
+    return dict(zip(networks, np.split(joined, max(len(networks), 1))))
+
+
+def _score(sequences: DataFrame, networks: SequenceNetworks, name: str) -> DataFrame:
+    architecture = networks.architecture
+    shipped = sequences.sparkSession.sparkContext.broadcast(dict(networks.weights))
+
+    @F.arrow_udf("double")
+    def probability(network_ids: pa.Array, indexes: pa.Array) -> pa.Array:
+        owners, matrix = network_ids.to_numpy(), indexes.flatten().to_numpy().reshape(len(indexes), -1)
+        scores = np.empty(len(owners))
+        for network in np.unique(owners):
+            rows = np.flatnonzero(owners == network)
+            for chunk in np.array_split(rows, math.ceil(len(rows) / _SCORING_ROWS)):
+                scores[chunk] = predict(architecture, shipped.value[network], matrix[chunk])
+        return pa.array(scores)
+
+    known = sequences.where(F.col("network").isin(list(networks.weights)))
+    return known.withColumn(name, probability("network", "sequence")).drop("sequence")

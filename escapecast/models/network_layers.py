@@ -41,6 +41,11 @@ class Architecture:
             "output_bias": (1,),
         }
 
+    @property
+    def size(self) -> int:
+        """The number of weights."""
+        return sum(map(math.prod, self.shapes().values()))
+
     def layers(self, weights: np.ndarray) -> dict[str, np.ndarray]:
         """Views of the flat vector by layer."""
         shapes = self.shapes()
@@ -50,7 +55,7 @@ class Architecture:
     def initial_weights(self, seed: int) -> np.ndarray:
         """Glorot-uniform matrices and zero biases, but for forget gates that start open."""
         random = np.random.default_rng(seed)
-        weights = np.zeros(sum(map(math.prod, self.shapes().values())), dtype=np.float32)
+        weights = np.zeros(self.size, dtype=np.float32)
         layers = self.layers(weights)
         for matrix in (layer for layer in layers.values() if layer.ndim == 2):
             matrix[:] = random.uniform(-1, 1, matrix.shape) * math.sqrt(6 / sum(matrix.shape))

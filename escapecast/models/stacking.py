@@ -1,28 +1,25 @@
 """One chance of conversion from both the attribute score and the text score (Wolpert, 1992)."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escapecast.concurrency import concurrently, for_each
-from escapecast.defaults import SEED
-from escapecast.functions.hashing import seeded_hash
-from escapecast.models.learners import TreeSettings, fit_trees, point_vector, with_probability
-from escapecast.models.tabular import TabularEncoder, TabularModel
-from escapecast.models.text import TermEncoder, TextModel, fit_term_weights
+from escapecast.concurrency import concurrently
+from escapecast.models.learners import TreeSettings, fit_trees, with_probability
+from escapecast.models.sequence_text import SequenceTextModel
+from escapecast.models.tabular import TabularModel
+from escapecast.models.text import TextModel
 from escapecast.operators.oversampling import balance_classes
-from escapecast.operators.relational import union_tables
+from escapecast.sources.files import read_json, write_json
 from escapecast.workspace import materialize
 
 BASE_SCORES = ("tabular_score", "text_score")
 SCORES = (*BASE_SCORES, "stacked_score")
-STACKING_FOLDS = 2
+TEXT_MODELS = {model.kind: model for model in (TextModel, SequenceTextModel)}
 # With only two inputs, broad leaves keep the trees from tracing the synthetic points.
 STACKER_SETTINGS = TreeSettings(trees=10, smallest_leaf_share=0.05)
 
@@ -32,7 +29,7 @@ class StackedModel:
     """The two base models and the trees that combine their scores."""
 
     tabular: TabularModel
-    text: TextModel
+    text: TextModel | SequenceTextModel
     stacker: GBTClassificationModel
 
     def score(self, df: DataFrame) -> DataFrame:
@@ -41,6 +38,7 @@ class StackedModel:
         return with_probability(based, self.stacker, array_to_vector(F.array(*BASE_SCORES)), "stacked_score")
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        write_json(spark, f"{folder}/text_model.json", self.text.kind)
         concurrently(
             spark,
             partial(self.tabular.save, spark, f"{folder}/tabular"),
@@ -50,19 +48,26 @@ class StackedModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "StackedModel":
+        text_model = TEXT_MODELS[read_json(spark, f"{folder}/text_model.json")]
         parts = concurrently(
             spark,
             partial(TabularModel.load, spark, f"{folder}/tabular"),
-            partial(TextModel.load, spark, f"{folder}/text"),
+            partial(text_model.load, spark, f"{folder}/text"),
             partial(GBTClassificationModel.load, f"{folder}/stacker"),
         )
         return cls(*parts)
 
 
-def fit_stacked_classifier(train: DataFrame, settings: TreeSettings = TreeSettings()) -> StackedModel:
+def fit_stacked_classifier(
+    train: DataFrame, settings: TreeSettings = TreeSettings(), text_model: str = TextModel.kind
+) -> StackedModel:
     """Fit both base models on all of ``train``, and the stacker on scores that were given unseen."""
+    if text_model not in TEXT_MODELS:
+        raise ValueError(f"the text model must be one of {', '.join(TEXT_MODELS)}")
     (tabular, tabular_scores), (text, text_scores) = concurrently(
-        train.sparkSession, partial(_fit_tabular_base, train, settings), partial(_fit_text_base, train)
+        train.sparkSession,
+        partial(TabularModel.fit_for_stacking, train, "tabular_score", settings),
+        partial(TEXT_MODELS[text_model].fit_for_stacking, train, "text_score"),
     )
     return StackedModel(tabular, text, fit_stacker(tabular_scores.join(text_scores, ["id", "label"])))
 
@@ -71,38 +76,3 @@ def fit_stacker(base_scores: DataFrame, settings: TreeSettings = STACKER_SETTING
     """Fit trees on the two base scores alone, after balancing the labels with borderline samples."""
     points = materialize(base_scores.select("id", F.array(*BASE_SCORES).alias("point"), "label"))
     return fit_trees(balance_classes(points, settings.seed), settings)
-
-
-def _fit_tabular_base(train: DataFrame, settings: TreeSettings) -> tuple[TabularModel, DataFrame]:
-    encoder = TabularEncoder.fit(train)
-    learn = partial(fit_trees, settings=settings)
-    trees, scores = _cross_fit(encoder.examples(train), learn, point_vector(), "tabular_score")
-    return TabularModel(encoder, trees), scores
-
-
-def _fit_text_base(train: DataFrame) -> tuple[TextModel, DataFrame]:
-    encoder = TermEncoder.fit(train)
-    regression, scores = _cross_fit(encoder.examples(train), fit_term_weights, F.col("terms"), "text_score")
-    return TextModel(encoder, regression), scores
-
-
-def _cross_fit(
-    examples: DataFrame, learn: Callable[[DataFrame], Model], features: Column, name: str
-) -> tuple[Model, DataFrame]:
-    """A classifier of all examples, and each example's score from one that was fitted without its fold.
-
-    A model flatters its own training rows, and a stacker that learned from such scores would trust
-    whichever base model overfits most. Only a fold that holds all rows of a label cannot be left out.
-    """
-    fold = F.pmod(seeded_hash(SEED, "stacking", "id"), F.lit(STACKING_FOLDS))
-    present = examples.select(fold, "label").distinct().collect()
-    folds = range(STACKING_FOLDS)
-    spare_folds = [number for number in folds if len({label for other, label in present if other != number}) == 2]
-    fitted = for_each(
-        examples.sparkSession, [None, *spare_folds], lambda left_out: learn(examples.where(~fold.eqNullSafe(left_out)))
-    )
-    scores = [
-        with_probability(examples.where(fold == number), fitted.get(number, fitted[None]), features, name)
-        for number in folds
-    ]
-    return fitted[None], union_tables(*scores).select("id", "label", name)

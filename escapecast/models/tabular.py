@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escapecast.domain import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from escapecast.models.cross_fitting import cross_fit
 from escapecast.models.learners import TreeSettings, fit_trees, point_vector, with_probability
 from escapecast.operators.encoding import CODE_SCHEMA, CodeBook, assemble_features, index_column, learn_codes
 from escapecast.sources.files import read_json, write_json
@@ -52,6 +53,13 @@ class TabularModel:
     encoder: TabularEncoder
     trees: GBTClassificationModel
 
+    @classmethod
+    def fit_for_stacking(cls, train: DataFrame, name: str, settings: TreeSettings) -> tuple["TabularModel", DataFrame]:
+        """The model, and the scores that its training rows get as unseen ones."""
+        encoder = TabularEncoder.fit(train)
+        trees, scores = cross_fit(encoder.examples(train), partial(fit_trees, settings=settings), point_vector(), name)
+        return cls(encoder, trees), scores
+
     @cached_property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the trees' gain, in the features' order. All are 0 if no tree splits."""

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from escapecast.domain import TEXT_FIELDS
 from escapecast.functions.text import combine_text, record_terms
+from escapecast.models.cross_fitting import cross_fit
 from escapecast.models.learners import fit, with_probability
 from escapecast.operators.vocabulary import VOCABULARY_SIZE, count_tokens, rank_terms
 from escapecast.sources.files import read_json, write_json
@@ -51,9 +53,17 @@ class TermEncoder:
 class TextModel:
     """A weight per term together with the vocabulary that it was fitted on."""
 
+    kind: ClassVar[str] = "regression"
     encoder: TermEncoder
     regression: LogisticRegressionModel
 
+    @classmethod
+    def fit_for_stacking(cls, train: DataFrame, name: str) -> tuple["TextModel", DataFrame]:
+        """The model, and the scores that its training rows get as unseen ones."""
+        encoder = TermEncoder.fit(train)
+        regression, scores = cross_fit(encoder.examples(train), fit_term_weights, F.col("terms"), name)
+        return cls(encoder, regression), scores
+
     def score(self, df: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of conversion."""
         return with_probability(self.encoder.transform(df), self.regression, F.col("terms"), name).drop("terms")

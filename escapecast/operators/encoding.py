@@ -109,7 +109,9 @@ def assemble_features(categorical: Sequence[str], numeric: Sequence[str], only:
     return F.array(*map(slot, (*categorical, *numeric))).cast("array<double>")
 
 
-def hash_categoricals(df: DataFrame, keys: Sequence[str], features: Sequence[str], buckets: int = HASH_BUCKETS) -> DataFrame:
+def hash_categoricals(
+    df: DataFrame, keys: Sequence[str], features: Sequence[str], buckets: int = HASH_BUCKETS
+) -> DataFrame:
     """One row per input row and feature, with the category's ``bucket``."""
     listed = df.select(*keys, categories(features))
     return listed.withColumn("bucket", category_bucket(F.col("feature_name"), F.col("category"), buckets))

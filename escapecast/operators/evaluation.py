@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escapecast.functions.numbers import is_finite
-from escapecast.operators.ranking import running_totals
+from escapecast.operators.ranking import running_totals, windowed_totals
 
 # Each label's scores are summarised by this many quantiles, which keeps rates within about 0.001.
 SUMMARY_QUANTILES = 500
 _QUANTILE_ACCURACY = 10_000
+_LABEL_COUNTS = ("positives", "negatives")
 
 
 def reaches_cutoff(score: Column, cutoff: Column | float, inclusive: bool = True) -> Column:
@@ -44,24 +45,18 @@ def approximate_roc_summary(df: DataFrame, score: str, by: Sequence[str]) -> Dat
 
     Each quantile stands for an equal share of its label's rows, so the curve has a fixed size.
     """
-    levels = [(step + 0.5) / SUMMARY_QUANTILES for step in range(SUMMARY_QUANTILES)]
-    quantiles = F.percentile_approx(score, F.expr(f"array({', '.join(f'{level}D' for level in levels)})"), _QUANTILE_ACCURACY)
-    sketches = df.where(is_finite(F.col(score))).groupBy(*by, "label").agg(F.count("*").alias("rows"), quantiles.alias("scores"))
+    levels = ", ".join(f"{(step + 0.5) / SUMMARY_QUANTILES}D" for step in range(SUMMARY_QUANTILES))
+    quantiles = F.percentile_approx(score, F.expr(f"array({levels})"), _QUANTILE_ACCURACY)
+    scored = df.where(is_finite(F.col(score)))
+    sketches = scored.groupBy(*by, "label").agg(F.count("*").alias("rows"), quantiles.alias("scores"))
     points = sketches.select(*by, "label", "rows", F.explode("scores").alias("threshold"))
     weights = points.groupBy(*by, "threshold").agg(
         F.sum(F.col("rows") * F.col("label")).alias("positives"),
         F.sum(F.col("rows") * (1 - F.col("label"))).alias("negatives"),
     )
-    group = Window.partitionBy(*by)
-    for amount in ("positives", "negatives"):
-        weights = weights.withColumns(
-            {
-                f"running_{amount}": F.sum(amount).over(group.orderBy(F.desc("threshold"))),
-                f"total_{amount}": F.sum(amount).over(group),
-            }
-        )
-    counts = {amount: F.expr(f"{amount} div {SUMMARY_QUANTILES}") for amount in ("positives", "negatives")}
-    return _summarize(weights, by).withColumns(counts)
+    thresholds = windowed_totals(weights, by, [F.desc("threshold")], _LABEL_COUNTS)
+    counts = {name: F.expr(f"{name} div {SUMMARY_QUANTILES}") for name in _LABEL_COUNTS}
+    return _summarize(thresholds, by).withColumns(counts)
 
 
 def confusion_matrix(df: DataFrame, predicted: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -88,7 +83,7 @@ def _threshold_counts(df: DataFrame, score: str, by: Sequence[str]) -> DataFrame
     counts = scored.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(
         F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
     )
-    return running_totals(counts, by, [F.desc("threshold")], ["positives", "negatives"])
+    return running_totals(counts, by, [F.desc("threshold")], _LABEL_COUNTS)
 
 
 def _summarize(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -96,14 +91,16 @@ def _summarize(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
     # Products of two row counts outgrow 64 bits, and doubles would blur ties.
     tp, fp, positives, negatives = (F.col(name).cast("decimal(18,0)") for name in names)
     imbalance = F.abs(tp * negatives - (negatives - fp) * positives)
-    tpr, fpr = F.try_divide("running_positives", "total_positives"), F.try_divide("running_negatives", "total_negatives")
-    point = F.when((tpr + fpr).isNotNull(), F.struct(F.col("threshold").alias("cutoff"), tpr.alias("tpr"), fpr.alias("fpr")))
+    tpr = F.try_divide("running_positives", "total_positives")
+    fpr = F.try_divide("running_negatives", "total_negatives")
+    point = F.struct(F.col("threshold").alias("cutoff"), tpr.alias("tpr"), fpr.alias("fpr"))
+    has_both_labels = (positives > 0) & (negatives > 0)
     # Each negative is outranked by the positives above its score and by half of those at it.
     outranking_share = F.try_divide(F.col("running_positives") - F.col("positives") / 2, "total_positives")
     summary = thresholds.groupBy(*by).agg(
         F.sum("positives").alias("positives"),
         F.sum("negatives").alias("negatives"),
-        F.min_by(point, F.struct(imbalance, -F.col("threshold"))).alias("balanced"),
+        F.min_by(F.when(has_both_labels, point), F.struct(imbalance, -F.col("threshold"))).alias("balanced"),
         F.try_divide(F.sum(outranking_share * F.col("negatives")), F.sum("negatives")).alias("auc"),
     )
     return summary.select(*by, "positives", "negatives", "balanced.*", "auc")

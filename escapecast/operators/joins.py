@@ -21,16 +21,20 @@ SAMPLE_SHARE = 0.01
 MOST_HOT_KEYS = 200
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, where keys may be hot, to a ``lookup`` of any size that has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` is costly to compute,
+    ``sample_from`` names the table that it comes from, in which to look for hot keys instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     if is_small(rows) or fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    return _salted_join(rows, lookup, keys, how, _hot_keys(rows, _fingerprint(rows, keys)), {})
+    hot = _hot_keys(rows if sample_from is None else sample_from, _fingerprint(rows, keys))
+    return _salted_join(rows, lookup, keys, how, hot, {})
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

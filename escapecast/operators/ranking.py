@@ -2,7 +2,7 @@
 
 A plain window sends a whole group to one task. Here the rows are range-partitioned into slices, so
 a large group spans many tasks. Each slice is totalled, and a row's result is its result within the
-slice plus the totals of the group's earlier slices.
+slice plus the totals of the group's earlier slices. Input that is known to be small skips all that.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from escapecast.operators.joins import null_safe_join, row_scatter
-from escapecast.operators.sizing import with_known_size
+from escapecast.operators.sizing import is_small, with_known_size
 from escapecast.workspace import materialize
 
 # Up to this k, Spark itself trims every group to its top k in each task before the shuffle.
@@ -21,6 +21,8 @@ _TOP_K_SALTS = 256
 
 def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's place within its group, from 1. ``order`` must tell the group's rows apart."""
+    if is_small(df):
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
     ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     # Within one partition these ids are consecutive, so no second shuffle is needed.
     sliced = materialize(
@@ -40,6 +42,8 @@ def running_totals(
 
     ``order`` must tell a group's rows apart, so aggregate ties first.
     """
+    if is_small(df):
+        return windowed_totals(df, by, order, amounts)
     sliced = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     slices = sliced.groupBy(*by, "_slice").agg(*[F.sum(amount).alias(amount) for amount in amounts])
     group = Window.partitionBy(*by)
@@ -57,6 +61,18 @@ def running_totals(
     )
 
 
+def windowed_totals(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    """``running_totals`` for groups that are known to be small, each within one task."""
+    group = Window.partitionBy(*by)
+    return df.select(
+        "*",
+        *[F.sum(a).over(group.orderBy(*order)).alias(f"running_{a}") for a in amounts],
+        *[F.sum(a).over(group).alias(f"total_{a}") for a in amounts],
+    )
+
+
 def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, name: str) -> DataFrame:
     """Each group's first ``k`` rows with their place, from 1, for a ``k`` that one task holds easily."""
     if not by:

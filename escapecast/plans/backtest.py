@@ -41,7 +41,9 @@ def export_lead_times(checks_csv: str, results: DataFrame, output_dir: str) -> D
     return export_csv(lead_times(checks, results), f"{output_dir}/lead_times").read()
 
 
-def lead_time_report(spark: SparkSession, checks_csv: str, scoring_dir: str, output_dir: str | None = None) -> DataFrame:
+def lead_time_report(
+    spark: SparkSession, checks_csv: str, scoring_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Report predicted against actual days to conversion for the defects that view scoring flagged."""
     results = RISK_LIST.results(spark, scoring_dir).read()
     return export_lead_times(checks_csv, results, output_folder(spark, output_dir))

@@ -92,8 +92,7 @@ def cases_join_notes(details: DataFrame, notes: DataFrame) -> DataFrame:
     """The distinct pairs of a case and a note text. Each side loses its repeats before they multiply."""
     cases = details.select("sr_number", "case_number", FAMILY, "created_at", "problem_summary").distinct()
     texts = restrict_to_keys(notes, details, ["case_number"]).select("case_number", *NOTE_TEXT).distinct()
-    # Both sides are shuffled afresh for this join, so adaptive execution can split a hot case.
-    return cases.join(texts, "case_number").select(*cases.columns, *NOTE_TEXT)
+    return lookup_join(texts, cases, ["case_number"], sample_from=notes).select(*cases.columns, *NOTE_TEXT)
 
 
 def incidents_left_notes(

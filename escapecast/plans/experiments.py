@@ -73,6 +73,8 @@ TUNED_CUTOFF = 0.45
 # Distances between category codes mean little, so oversampling need not find the very nearest.
 _NEIGHBOUR_SLACK = 1.0
 _PREDICTION_SCHEMA = "record_id bigint, label int, split string, probability double, predicted int"
+_FOLD_SCHEMA = """
+    column_percent int, fold int, records bigint, positives bigint, auc double, mean_auc double, is_best boolean"""
 
 
 def boosted_tree_experiment(
@@ -82,8 +84,10 @@ def boosted_tree_experiment(
 
     ``cell_records`` is the size of each test record's cell in the confusion matrix.
     """
-    files = {"train": train_csv, "test": test_csv}
-    sets = [scan_csv(spark, path, EXPERIMENT_FILE_SCHEMA).withColumn("split", F.lit(name)) for name, path in files.items()]
+    sets = [
+        scan_csv(spark, path, EXPERIMENT_FILE_SCHEMA).withColumn("split", F.lit(split))
+        for split, path in (("train", train_csv), ("test", test_csv))
+    ]
     records = OWNERSHIP_FEATURES.prepare(materialize(union_tables(*sets)))
     train = train_rows(records)
     if all(label_counts(train)):
@@ -137,14 +141,14 @@ def grid_search_classifier(
     logger.info("Best settings, with a mean AUC of %s: %s", best.mean_auc, best.settings)
     if all(label_counts(examples)):
         model = TabularModel(encoder, fit_trees(examples, best.settings))
-        publish(_test(model, records, f"{output}/tuned_tree_confusion", TUNED_CUTOFF), f"{output}/tuned_tree_predictions")
+        tested = _test(model, records, f"{output}/tuned_tree_confusion", TUNED_CUTOFF)
+        publish(tested, f"{output}/tuned_tree_predictions")
     rows = [
         (percent, *fold, trial.mean_auc, trial is best)
         for percent, trial in zip(column_percents, trials)
         for fold in trial.folds
     ]
-    schema = "column_percent int, fold int, records bigint, positives bigint, auc double, mean_auc double, is_best boolean"
-    return publish(local_table(spark, schema, rows), f"{output}/tuned_tree_folds")
+    return publish(local_table(spark, _FOLD_SCHEMA, rows), f"{output}/tuned_tree_folds")
 
 
 def pilot_oversampled_experiment(spark: SparkSession, data_dir: str) -> DataFrame:

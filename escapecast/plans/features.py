@@ -42,7 +42,8 @@ def approx_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias(name)
     projects = read_table(spark, data_dir, "defects").dropna(subset="project").groupBy("project")
     per_feature = named_values({name: F.col(name) for name in summaries}, "feature_name", "summary")
-    return projects.agg(*summaries.values()).select("project", per_feature).select("project", "feature_name", "summary.*")
+    listed = projects.agg(*summaries.values()).select("project", per_feature)
+    return listed.select("project", "feature_name", "summary.*")
 
 
 def encode_categories(

@@ -1,4 +1,4 @@
-"""Which defect records the models learn from and are judged on.
+"""Which defect records the models learn from and are tested on.
 
 Projects that share a set of models form a *cluster*. A project may belong to several.
 """
@@ -73,7 +73,7 @@ def balanced_train_rows(records: DataFrame, by: tuple[str, ...] = ("cluster_id",
 
 
 def holdout_rows(records: DataFrame) -> DataFrame:
-    """The records that are kept from the models in order to judge them."""
+    """The records that are kept from the models in order to test them."""
     return records.where(F.col("split") == "holdout")
 
 

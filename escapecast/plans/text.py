@@ -96,7 +96,8 @@ def holdout_coverage(spark: SparkSession, data_dir: str, test_month: str = TEST_
     known_stems = rank_terms(train_rows(counts), ["cluster_id"]).withColumnRenamed("term", "stem")
     looked_up = holdout_rows(counts).join(known_stems, ["cluster_id", "stem"], "left")
     text = F.lit("text").alias("feature_name")
-    token_use = looked_up.select("cluster_id", text, F.col("occurrences").alias("uses"), F.col("idx").isNotNull().alias("known"))
+    is_known = F.col("idx").isNotNull().alias("known")
+    token_use = looked_up.select("cluster_id", text, F.col("occurrences").alias("uses"), is_known)
     # A holdout without any words still gets its row for the text.
     without_words = holdout_rows(population).select("cluster_id", text, F.lit(0).alias("uses")).distinct()
 

@@ -19,13 +19,14 @@ from escapecast.functions.dates import days_taken
 from escapecast.functions.numbers import nan_to_null
 from escapecast.models.bundle import ESTIMATES, MODEL_INPUTS, Bundle, fit_bundle, save_bundle
 from escapecast.models.learners import TreeSettings
-from escapecast.models.network import TrainingPlan, fit_sequence_networks, save_networks
+from escapecast.models.network import TrainingPlan, fit_sequence_networks
 from escapecast.models.tabular import TabularModel, fit_tabular_classifier
+from escapecast.models.text import TextModel
 from escapecast.operators.evaluation import reaches_cutoff, roc_summary
 from escapecast.operators.relational import empty_table, first_per_key, local_table, union_tables
-from escapecast.operators.sizing import use_all_cores
 from escapecast.plans.population import balanced_train_rows, holdout_rows, read_population
 from escapecast.plans.text import cluster_vocabularies, token_sequences
+from escapecast.sources.loads import EVERYTHING, new_load
 from escapecast.sources.store import StoredTable, publish
 from escapecast.workspace import materialize, output_folder
 
@@ -79,11 +80,13 @@ def train_cluster_models(
     cluster_ids: Sequence[int] | None = None,
     trees: int = TreeSettings.trees,
     calendar: bool = False,
+    text_model: str = TextModel.kind,
 ) -> DataFrame:
     """Train and save the models of all or some clusters, and return the stored holdout scores.
 
     Only the trained clusters' bundles and holdouts are replaced. With ``calendar``, the day
-    estimates also learn from the month and year of submission.
+    estimates also learn from the month and year of submission. The ``text_model`` is a ``regression``
+    on the terms used, or the order-aware ``network``, which needs thousands of records per cluster.
     """
     output = output_folder(spark, output_dir)
     population = read_population(spark, data_dir, test_month)
@@ -93,7 +96,7 @@ def train_cluster_models(
 
     def train_cluster(cluster_id: int) -> tuple[TabularModel, DataFrame]:
         in_cluster = F.col("cluster_id") == cluster_id
-        bundle = fit_bundle(train.where(in_cluster), TreeSettings(trees=trees), calendar)
+        bundle = fit_bundle(train.where(in_cluster), TreeSettings(trees=trees), calendar, text_model)
         scored, cutoff = score_holdout(holdout.where(in_cluster), bundle)
         save_bundle(spark, replace(bundle, cutoff=cutoff), model_folder(output), cluster_id)
         return bundle.conversion.tabular, scored
@@ -138,7 +141,8 @@ def select_important_features(
     train = materialize(balanced.select("cluster_id", "record_id", "label", *FEATURES), ["cluster_id"])
 
     def fit_cluster(cluster_id: int) -> TabularModel:
-        return fit_tabular_classifier(train.where(F.col("cluster_id") == cluster_id), settings=TreeSettings(trees=trees))
+        records = train.where(F.col("cluster_id") == cluster_id)
+        return fit_tabular_classifier(records, settings=TreeSettings(trees=trees))
 
     models = for_each(spark, trainable_clusters(train), fit_cluster)
     _log_features(spark, output, models)
@@ -164,11 +168,16 @@ def train_sequence_text_network(
     output = output_folder(spark, output_dir)
     population = read_population(spark, data_dir, test_month)
     vocabularies = materialize(cluster_vocabularies(population))
-    examples = materialize(token_sequences(balanced_train_rows(population), vocabularies))
+
+    def sequences_of(records: DataFrame) -> DataFrame:
+        return token_sequences(records, vocabularies).withColumn("network", F.col("cluster_id"))
+
+    examples = materialize(sequences_of(balanced_train_rows(population)))
     networks = fit_sequence_networks(examples, plan=TrainingPlan(epochs=epochs))
-    save_networks(networks, vocabularies, f"{output}/sequence_networks")
-    holdout = materialize(token_sequences(holdout_rows(population), vocabularies))
-    scored = networks.score(use_all_cores(holdout, "record_id"))
+    with new_load(spark, f"{output}/sequence_networks", EVERYTHING) as folder:
+        networks.save(spark, folder)
+        vocabularies.write.parquet(f"{folder}/vocabulary")
+    scored = networks.score(sequences_of(holdout_rows(population)))
     return scored.select("cluster_id", "record_id", "label", "probability")
 
 

@@ -49,7 +49,8 @@ def severe_snapshots(snapshots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct weekly states of severe defects, with the kinds that each counts under."""
     is_ifd, is_cfd = F.col("ifd_indic") == 1, F.col("cfd_indic") == 1
     severe = snapshots.where(F.col("severity_code").between(*SEVERE) & (is_ifd | is_cfd))
-    return severe.select("defect_id", "week_end_date", *by, "engineer", is_ifd.alias("is_ifd"), is_cfd.alias("is_cfd")).distinct()
+    kinds = is_ifd.alias("is_ifd"), is_cfd.alias("is_cfd")
+    return severe.select("defect_id", "week_end_date", *by, "engineer", *kinds).distinct()
 
 
 def disposed_listings(members: DataFrame) -> DataFrame:

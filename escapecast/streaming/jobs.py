@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from escapecast.functions.records import row_digest
 from escapecast.models.bundle import ESTIMATES, MODEL_INPUTS, batch_predict, load_bundles
 from escapecast.operators.evaluation import reaches_cutoff
+from escapecast.operators.joins import skew_safe_join
+from escapecast.operators.sizing import fits_broadcast
 from escapecast.plans.audit import conversions
 from escapecast.plans.cases import FAMILY, clean_notes, family_cases
 from escapecast.plans.population import cluster_members
@@ -18,7 +20,7 @@ from escapecast.plans.training import model_folder, trained_folder
 from escapecast.plans.views import filter_candidates
 from escapecast.plans.weekly import COUNT_KEY, disposed_listings, match_engineers, severe_snapshots
 from escapecast.sources.store import StoredTable
-from escapecast.sources.tables import read_table
+from escapecast.sources.tables import SCHEMAS, read_table
 from escapecast.streaming.runner import FILES_PER_BATCH, read_stream, run_stream
 from escapecast.streaming.upserts import UpsertTable
 from escapecast.workspace import materialize, output_folder
@@ -94,10 +96,17 @@ def stream_case_note_feed(
     """
     notes = clean_notes(read_stream(spark, feed_dir or data_dir, "case_notes", files_per_batch))
     cases = materialize(family_cases(read_table(spark, data_dir, "case_details")))
-    listed = notes.join(cases, "case_number").select(FAMILY, *notes.columns)
-    unseen = listed.withColumn("digest", row_digest(*listed.columns)).dropDuplicates(["digest"]).drop("digest")
-    feed = StoredTable(spark, f"{output_folder(spark, output_dir)}/case_note_feed", listed.schema, [FAMILY])
-    run_stream(unseen, feed, feed.append, interval)
+    if fits_broadcast(cases):
+        notes = notes.join(cases, "case_number", "left_semi")
+    unseen = notes.withColumn("digest", row_digest(*notes.columns)).dropDuplicates(["digest"]).drop("digest")
+    schema = f"{FAMILY} string, {SCHEMAS['case_notes']}"
+    feed = StoredTable(spark, f"{output_folder(spark, output_dir)}/case_note_feed", schema, [FAMILY])
+
+    def file_notes(batch: DataFrame, tag: str) -> None:
+        # The search for hot cases reads the batch once more, and a stateful batch must run only once.
+        feed.append(skew_safe_join(materialize(batch), cases, ["case_number"]), tag)
+
+    run_stream(unseen, feed, file_notes, interval)
     return feed.read()
 
 
@@ -121,8 +130,9 @@ def stream_defect_scoring(
 
     def score_batch(records: DataFrame, tag: str) -> None:
         routed = records.join(clusters, "project").select("cluster_id", "record_id", "identifier", *MODEL_INPUTS)
-        judged = batch_predict(routed, bundles).withColumn("risky", reaches_cutoff(F.col("stacked_score"), F.col("cutoff")))
-        scores.append(judged.withColumns({name: F.when(F.col("risky"), F.col(name)) for name in ESTIMATES}), tag)
+        risky = reaches_cutoff(F.col("stacked_score"), F.col("cutoff"))
+        gated = {name: F.when(risky, F.col(name)) for name in ESTIMATES}
+        scores.append(batch_predict(routed, bundles).withColumns({"risky": risky, **gated}), tag)
 
     arrivals = read_stream(spark, feed_dir or data_dir, "defects", files_per_batch)
     run_stream(filter_candidates(arrivals), scores, score_batch, interval)

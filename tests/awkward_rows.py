@@ -119,7 +119,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "query_members": rows(300, **weekly, query_id=QUERY_IDS, disposed_indic=FLAGS)
         + rows(40, **weekly | {"defect_id": IDS[14:]}, query_id=list(range(10, 40)), disposed_indic=FLAGS),
         "defect_snapshots": rows(
-            400, **weekly, engineer=NAMES, manager=small, severity_code=[None, 1, 3, 4], ifd_indic=FLAGS, cfd_indic=FLAGS
+            400,
+            **weekly,
+            **dict.fromkeys(["ifd_indic", "cfd_indic"], FLAGS),
+            engineer=NAMES,
+            manager=small,
+            severity_code=[None, 1, 3, 4],
         ),
         "defect_audit": rows(
             400,

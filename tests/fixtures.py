@@ -26,6 +26,8 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Any plan that falls back to a Cartesian product fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },

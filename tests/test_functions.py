@@ -32,7 +32,8 @@ def stepwise_stem(token):
 
 
 def test_descriptions_lose_delimiters_and_then_non_ascii_characters(apply):
-    cleaned = apply(lambda value: text.ascii_only(text.clean_delimiters(value)), "string", ["café,a\\nb\nc", "\\én", "🙂", None])
+    texts = ["café,a\\nb\nc", "\\én", "🙂", None]
+    cleaned = apply(lambda value: text.ascii_only(text.clean_delimiters(value)), "string", texts)
     assert cleaned == ["caf a b\nc", "\\n", "", None]
 
 
@@ -96,7 +97,8 @@ def test_elapsed_days_are_floored(apply):
 
 
 def test_days_ahead_is_negative_when_overdue(apply):
-    ahead = apply(lambda at: dates.days_ahead(at, F.lit(7), date(2024, 1, 12)), "timestamp_ntz", [datetime(2024, 1, 1, 12)])
+    submitted_at, run_day = datetime(2024, 1, 1, 12), date(2024, 1, 12)
+    ahead = apply(lambda at: dates.days_ahead(at, F.lit(7), run_day), "timestamp_ntz", [submitted_at])
     assert ahead == [-3.5]
 
 

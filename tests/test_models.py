@@ -131,4 +131,5 @@ def test_experiments_survive_empty_tables(spark, write_tables):
     assert experiments.oversampled_tree_experiment(spark, empty_dir).isEmpty()
     assert experiments.project_tree_rules(spark, empty_dir).isEmpty()
     folds = experiments.grid_search_classifier(spark, empty_dir)
-    assert set(rows_of(folds, "column_percent", "records", "auc", "is_best")) == {(70, 0, None, True), (60, 0, None, False)}
+    outcomes = set(rows_of(folds, "column_percent", "records", "auc", "is_best"))
+    assert outcomes == {(70, 0, None, True), (60, 0, None, False)}

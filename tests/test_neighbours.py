@@ -79,7 +79,8 @@ def test_synthetic_points_balance_the_classes_between_close_positives(spark, sam
     rows = run_sql(sample_dir, MEASURED_POINTS)
     positives = {row[0]: np.array(row[1:3]) for row in rows if row[3]}
     nearest = brute_force(positives, 5)
-    borderline = {row[0] for row in features.borderline_positives(spark, sample_dir).collect() if row[2] == "borderline"}
+    zones = features.borderline_positives(spark, sample_dir).collect()
+    borderline = {row["record_id"] for row in zones if row["zone"] == "borderline"}
     samples = features.borderline_oversampling(spark, sample_dir).collect()
 
     assert sorted(row["sample_no"] for row in samples) == list(range(1, len(rows) - 2 * len(positives) + 1))
@@ -108,7 +109,8 @@ def test_nothing_is_made_without_a_borderline_minority(spark, labels):
 
 def test_wide_neighbours_are_true_distances_and_nearly_all_among_the_nearest(spark, data_dir):
     coordinates = ", ".join(f"CASE WHEN isfinite({name}::DOUBLE) THEN {name} ELSE 0 END" for name in NUMERIC_FEATURES)
-    points = {row[0]: row[1:] for row in run_sql(data_dir, f"SELECT record_id, {coordinates} FROM defects WHERE ifd_cfd_indic = 1")}
+    rows = run_sql(data_dir, f"SELECT record_id, {coordinates} FROM defects WHERE ifd_cfd_indic = 1")
+    points = {row[0]: row[1:] for row in rows}
     exact, found = brute_force(points, 5), features.approx_positive_neighbours(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == [(key, rank) for key in sorted(points) for rank in range(1, 6)]
     for key, _, other, distance in found:

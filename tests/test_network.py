@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from escapecast.models.network import TrainingPlan, fit_sequence_networks, load_networks
+from escapecast.models import network
+from escapecast.models.bundle import load_bundle
+from escapecast.models.network import SequenceNetworks, TrainingPlan, fit_sequence_networks
 from escapecast.models.network_layers import Architecture, forward, predict
 from escapecast.operators.relational import local_table
 from escapecast.plans import population, text, training
@@ -35,13 +37,15 @@ def test_a_sequence_scores_the_same_alone_as_in_a_batch():
     assert predict(TINY, weights, SEQUENCES) == pytest.approx(alone, abs=1e-6)
 
 
-def test_sharded_training_learns_word_order_for_each_cluster_apart(spark):
+@pytest.mark.parametrize("broadcast_bytes", [network.BROADCAST_WEIGHT_BYTES, 1])
+def test_sharded_training_learns_word_order_for_each_cluster_apart(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(network, "BROADCAST_WEIGHT_BYTES", broadcast_bytes)
     random, rows = np.random.default_rng(0), []
     for record_id in range(8000):
         sequence = [0, 0, *random.permutation(np.arange(1, 7)).tolist()]
         cluster_id, one_comes_first = record_id % 2, sequence.index(1) < sequence.index(2)
         rows.append((cluster_id, record_id, int(one_comes_first == bool(cluster_id)), sequence))
-    examples = local_table(spark, "cluster_id int, record_id long, label int, sequence array<int>", rows)
+    examples = local_table(spark, "network int, record_id long, label int, sequence array<int>", rows)
     plan = TrainingPlan(batch_size=16, learning_rate=0.01, shard_rows=250)
     networks = fit_sequence_networks(examples.where("record_id >= 500"), Architecture(terms=7, memory=16), plan)
     assert auc_of(networks.score(examples.where("record_id < 500")).collect(), "probability") > 0.9
@@ -52,9 +56,21 @@ def test_job_ranks_the_holdout_and_saves_what_it_scored_with(spark, tmp_path):
     scored = training.train_sequence_text_network(spark, data_dir, str(tmp_path)).collect()
     assert auc_of(scored, "probability") > 0.8
 
-    networks, vocabularies = load_networks(spark, f"{tmp_path}/sequence_networks")
+    saved = f"{tmp_path}/sequence_networks/load=1"
+    networks, vocabularies = SequenceNetworks.load(spark, saved), spark.read.parquet(f"{saved}/vocabulary")
     holdout = population.holdout_rows(population.read_population(spark, data_dir))
     rescored = networks.score(text.token_sequences(holdout, vocabularies))
     expected = {row[:2]: row["probability"] for row in scored}
     actual = {row[:2]: row[2] for row in rows_of(rescored, "cluster_id", "record_id", "probability")}
     assert actual == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_bundle_can_read_text_with_the_network(spark, tmp_path):
+    data_dir = sample_folder("sf0.1")
+    options = {"cluster_ids": [4], "trees": 5, "text_model": "network"}
+    holdout = training.train_cluster_models(spark, data_dir, str(tmp_path), **options).collect()
+    assert auc_of(holdout, "stacked_score") > 0.85
+
+    records = population.holdout_rows(population.read_population(spark, data_dir)).where("cluster_id = 4")
+    rescored = load_bundle(spark, training.model_folder(str(tmp_path)), 4).predict(records).collect()
+    assert auc_of(rescored, "text_score") > 0.8

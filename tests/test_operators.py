@@ -77,7 +77,8 @@ def test_first_row_is_never_filled_from_a_later_one(spark):
 
 
 def test_union_matches_by_name_and_projection_drops_qualifiers(spark):
-    stacked = relational.union_tables(local_table(spark, "a int, b int", [(1, 2)] * 2), local_table(spark, "b int", [(3,)]))
+    wide, narrow = local_table(spark, "a int, b int", [(1, 2)] * 2), local_table(spark, "b int", [(3,)])
+    stacked = relational.union_tables(wide, narrow)
     assert rows_of(relational.project_columns(stacked, ["db.t.b", " a", "b"])) == [(2, 1), (2, 1), (3, None)]
 
 
@@ -91,7 +92,7 @@ def test_links_are_followed_to_the_root_and_loops_are_left_out(spark):
 def test_undersampling_is_exact_even_and_independent_of_layout(spark, monkeypatch):
     monkeypatch.setattr(sampling, "_RANGE_BITS", 3)
     sizes = {"plenty": (200, 3000), "few": (2, 4), "no positives": (0, 5), "no negatives": (3, 0)}
-    rows = [(name, n, int(n < positives)) for name, (positives, negatives) in sizes.items() for n in range(positives + negatives)]
+    rows = [(name, n, int(n < labels[0])) for name, labels in sizes.items() for n in range(sum(labels))]
     table = local_table(spark, "grp string, id int, label int", rows)
     drawn = rows_of(sampling.undersample(table, ["grp"], "id"))
     kept = Counter((group, label) for group, _, label, is_kept, _ in drawn if is_kept)

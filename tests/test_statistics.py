@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from escapecast.domain import MEASURED_FEATURES
 from escapecast.operators.correlation import correlated_groups, correlation_matrix
 from escapecast.operators.encoding import CodeBook, learn_codes
 from escapecast.operators.evaluation import roc_summary
@@ -19,7 +20,8 @@ from tests.support import assert_same_rows, auc, rows_of, run_sql
 
 
 def test_fill_values_are_the_smallest_mode_and_the_middle(spark):
-    table = local_table(spark, "word string, number int, never double", [("b", 1, None), ("a", 2, math.nan), (None, None, None)])
+    rows = [("b", 1, None), ("a", 2, math.nan), (None, None, None)]
+    table = local_table(spark, "word string, number int, never double", rows)
     kinds = ["word"], ["number", "never"]
     filled = impute(table, learn_fill_values(table, *kinds), *kinds)
     assert_same_rows(filled.collect(), [("b", 1.0, None), ("a", 2.0, None), ("a", 1.5, None)])
@@ -27,7 +29,8 @@ def test_fill_values_are_the_smallest_mode_and_the_middle(spark):
 
 def test_codes_follow_code_point_order_and_unseen_values_come_last(spark):
     codes = CodeBook(learn_codes(local_table(spark, "word string", [("10",), ("2",), ("a",)]), ["word"]))
-    encoded = codes.label_encode(local_table(spark, "word string", [("10",), ("2",), ("a",), ("0",), (None,)]), ["word"])
+    words = local_table(spark, "word string", [("10",), ("2",), ("a",), ("0",), (None,)])
+    encoded = codes.label_encode(words, ["word"])
     assert dict(encoded.collect()) == {"10": 0, "2": 1, "a": 2, "0": 3, None: 3}
 
 
@@ -54,7 +57,8 @@ def test_correlation_survives_a_large_offset_and_many_tasks(spark):
 
 
 def test_groups_take_the_highest_signed_correlations_and_break_ties_by_position(spark):
-    pairs = [("a", "b", -0.9), ("a", "c", 0.2), ("a", "d", 0.2 + 1e-12), ("b", "c", -0.95), ("b", "d", None), ("c", "d", 0.1)]
+    pairs = [("a", "b", -0.9), ("a", "c", 0.2), ("a", "d", 0.2 + 1e-12)]
+    pairs += [("b", "c", -0.95), ("b", "d", None), ("c", "d", 0.1)]
     matrix = local_table(spark, "column_a string, column_b string, r double", pairs)
     groups = correlated_groups(matrix, ["a", "b", "c", "d", "alone"], size=1)
     assert rows_of(groups, "leader", "member", "member_rank") == [("a", "c", 1), ("b", "a", 1), ("d", "a", 1)]
@@ -62,7 +66,8 @@ def test_groups_take_the_highest_signed_correlations_and_break_ties_by_position(
 
 def test_every_varying_column_leads_or_joins_a_group(spark, sample_dir):
     groups = features.correlated_feature_groups(spark, sample_dir).collect()
-    assert {name for row in groups for name in row[:2]} == set(features.CORRELATED_COLUMNS) - {"final_test_escape_indic"}
+    varying = set(features.CORRELATED_COLUMNS) - {"final_test_escape_indic"}
+    assert {name for row in groups for name in row[:2]} == varying
     assert set(Counter(row["leader"] for row in groups).values()) == {3}
 
 
@@ -91,7 +96,8 @@ def test_buckets_depend_on_the_value_alone_and_spread(spark, sample_dir):
 
 def test_quarterly_estimates_are_close(spark, data_dir):
     quarters = "query_id, date_trunc('quarter', week_end_date)::DATE, kind"
-    exact = run_sql(data_dir, f"SELECT {quarters}, count(DISTINCT engineer) FROM ({ENGINEER_ACTIVITY_SQL}) GROUP BY ALL")
+    statement = f"SELECT {quarters}, count(DISTINCT engineer) FROM ({ENGINEER_ACTIVITY_SQL}) GROUP BY ALL"
+    exact = run_sql(data_dir, statement)
     estimates = {row[:3]: row[3] for row in weekly.approx_quarterly_engineer_counts(spark, data_dir).collect()}
     assert len(estimates) == len(exact)
     assert all(abs(estimates[row[:3]] - row[3]) <= 0.05 * row[3] for row in exact)
@@ -100,7 +106,7 @@ def test_quarterly_estimates_are_close(spark, data_dir):
 def test_estimated_medians_split_the_values_in_half(spark, data_dir):
     columns = "list(severity_code::DOUBLE), list(age), list(sr_count::DOUBLE)"
     projects = run_sql(data_dir, f"SELECT project, {columns} FROM defects WHERE project IS NOT NULL GROUP BY ALL")
-    values = {(row[0], name): listed for row in projects for name, listed in zip(["severity_code", "age", "sr_count"], row[1:])}
+    values = {(row[0], name): listed for row in projects for name, listed in zip(MEASURED_FEATURES, row[1:])}
     estimates = features.approx_fill_values(spark, data_dir).collect()
     assert len(estimates) == len(values)
     for project, name, count, missing, median in estimates:
@@ -111,7 +117,8 @@ def test_estimated_medians_split_the_values_in_half(spark, data_dir):
 
 def test_estimated_cutoffs_and_aucs_are_close(spark, data_dir):
     scored = "FROM defects WHERE project IS NOT NULL AND ifd_cfd_indic IN (0, 1) AND isfinite(age)"
-    projects = {row[0]: np.array(row[1]).T for row in run_sql(data_dir, f"SELECT project, list([ifd_cfd_indic, age]) {scored} GROUP BY ALL")}
+    listed = run_sql(data_dir, f"SELECT project, list([ifd_cfd_indic, age]) {scored} GROUP BY ALL")
+    projects = {project: np.array(pairs).T for project, pairs in listed}
     estimates = evaluation.approx_cutoff_and_auc(spark, data_dir).collect()
     assert len(estimates) == len(projects)
     for project, positives, negatives, area, cutoff in estimates:

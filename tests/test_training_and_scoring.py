@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from tests.support import add_file, assert_same_rows, auc_of, rows_of, run_sql,
 
 ROUTED_CANDIDATES = f"""
 SELECT view_id, query_id, identifier, cluster_id, record_id, saved_cutoff, submitted_at
-FROM (FROM ({ENABLED_SCORING_QUERIES_SQL}) QUALIFY row_number() OVER (PARTITION BY view_id, query_id ORDER BY entry_id) = 1)
+FROM (FROM ({ENABLED_SCORING_QUERIES_SQL})
+      QUALIFY row_number() OVER (PARTITION BY view_id, query_id ORDER BY entry_id) = 1)
 JOIN ({VIEW_ROUTES_SQL}) USING (query_id) JOIN ({SCORING_CANDIDATES_SQL}) USING (query_id)
 WHERE cluster_id IS NOT NULL
 """
@@ -62,13 +64,13 @@ def predictions(spark, sample_dir, training_dir):
 def test_holdout_is_ranked_well_and_cut_where_the_rates_meet(holdout, cutoffs):
     assert auc_of(holdout, "stacked_score") > 0.8
     for cluster_id, cutoff in cutoffs.items():
-        scores = [[row["stacked_score"] for row in holdout if (row["cluster_id"], row["label"]) == (cluster_id, label)] for label in (0, 1)]
-        negatives, positives = scores
-
-        def imbalance(at):
-            return abs(sum(s >= at for s in positives) * len(negatives) - sum(s < at for s in negatives) * len(positives)), -at
-
-        assert cutoff == min(negatives + positives, key=imbalance)
+        labels, scores = np.array([(row["label"], row["stacked_score"]) for row in holdout if row[0] == cluster_id]).T
+        positives, negatives = scores[labels == 1], scores[labels == 0]
+        gaps = {
+            at: abs((positives >= at).sum() * len(negatives) - (negatives < at).sum() * len(positives))
+            for at in sorted(scores, reverse=True)
+        }
+        assert cutoff == min(gaps, key=gaps.get)
     for row in holdout:
         if row["stacked_score"] > row["cutoff"]:
             assert row["predicted_tickets"] >= 0 and row["predicted_days"] >= 0
@@ -77,10 +79,13 @@ def test_holdout_is_ranked_well_and_cut_where_the_rates_meet(holdout, cutoffs):
 
 
 def test_saved_bundles_repeat_the_holdout_scores_and_cover_the_stock(sample_dir, holdout, stock):
-    clustered = run_sql(sample_dir, f"SELECT cluster_id, record_id FROM defects JOIN ({CLUSTER_MEMBERS_SQL}) USING (project)")
+    memberships = f"SELECT cluster_id, record_id FROM defects JOIN ({CLUSTER_MEMBERS_SQL}) USING (project)"
+    clustered = run_sql(sample_dir, memberships)
     assert sorted(stock) == sorted(clustered)
     assert all(0 <= min(row[3:]) and max(row[3:6]) <= 100 for row in stock.values())
-    firsts = f"SELECT cluster_id, min(record_id), identifier FROM ({TRAINING_POPULATION_SQL}) WHERE split = 'holdout' GROUP BY ALL"
+    firsts = f"""
+        SELECT cluster_id, min(record_id), identifier FROM ({TRAINING_POPULATION_SQL})
+        WHERE split = 'holdout' GROUP BY ALL"""
     expected = {(row[0], row[2], stock[row[:2]]["stacked_score"]) for row in run_sql(sample_dir, firsts)}
     assert Counter((row["cluster_id"], row["identifier"], row["stacked_score"]) for row in holdout) == Counter(expected)
 
@@ -121,7 +126,8 @@ def test_views_publish_their_risky_candidates_once(spark, sample_dir, training_d
     for *key, cluster_id, record_id, saved, submitted_at in run_sql(sample_dir, ROUTED_CANDIDATES):
         scored, cutoff = predictions[cluster_id, record_id], saved * 100 if saved else cutoffs[cluster_id]
         if scored["text_score"] >= cutoff:
-            ahead = submitted_at and (submitted_at - datetime(2018, 6, 4)) / timedelta(days=1) + scored["predicted_days"]
+            due = submitted_at and submitted_at + timedelta(days=scored["predicted_days"])
+            ahead = due and (due - datetime(2018, 6, 4)) / timedelta(days=1)
             expected.append((*key, cluster_id, RUN_DAY, cutoff, *scored[1:], ahead))
     arguments = spark, sample_dir, training_dir, str(tmp_path)
     view_id, query_id = expected[0][:2]
@@ -133,10 +139,10 @@ def test_views_publish_their_risky_candidates_once(spark, sample_dir, training_d
     assert_same_rows(runs.collect(), {row[:2] + row[3:6] for row in expected})
 
 
-def test_explicit_cutoff_flags_known_customer_defects_for_the_lead_time_report(spark, sample_dir, training_dir, tmp_path):
+def test_explicitly_flagged_customer_defects_feed_the_lead_time_report(spark, sample_dir, training_dir, tmp_path):
     run_day = date(2015, 1, 1)
-    options = {"run_day": run_day, "cutoff": 0.3, "gate": "stacked_score", "include_cfd": True, "bu_name": "Edge Devices"}
-    scoring.score_saved_views(spark, sample_dir, training_dir, str(tmp_path), **options)
+    options = {"cutoff": 0.3, "gate": "stacked_score", "include_cfd": True, "bu_name": "Edge Devices"}
+    scoring.score_saved_views(spark, sample_dir, training_dir, str(tmp_path), run_day, **options)
     results = scoring.RISK_LIST.results(spark, str(tmp_path)).read().collect()
     assert all(row["stacked_score"] >= row["cutoff"] == 30 and row["bu_name"] == "Edge Devices" for row in results)
 
@@ -152,7 +158,7 @@ def test_explicit_cutoff_flags_known_customer_defects_for_the_lead_time_report(s
     ]
 
 
-def test_lead_time_scoring_routes_strictly_and_keeps_customer_defects(spark, sample_dir, training_dir, predictions, cutoffs):
+def test_lead_time_scoring_routes_strictly(spark, sample_dir, training_dir, predictions, cutoffs):
     flags = "view_enabled = 'Y' AND bu_enabled = 'Y' AND query_enabled = 'Y' AND scoring_enabled = 'Y'"
     records = f"""
         SELECT view_id, query_id, identifier, min(record_id), arg_min_null(project, record_id)
@@ -164,7 +170,8 @@ def test_lead_time_scoring_routes_strictly_and_keeps_customer_defects(spark, sam
         by_view[row[:2]].append(row[2:])
     for view, listed in by_view.items():
         projects = {project for _, _, project in listed} - {None, *EXCLUDED_PROJECTS}
-        if chosen := max((number for number, members in clusters if projects and projects <= set(members)), default=None):
+        fitting = [cluster_id for cluster_id, members in clusters if projects and projects <= set(members)]
+        if chosen := max(fitting, default=None):
             scores = {name: predictions[chosen, record_id]["stacked_score"] for name, record_id, _ in listed}
             expected += [(*view, identifier, score) for identifier, score in scores.items() if score >= cutoffs[chosen]]
     results = scoring.score_views_days_only(spark, sample_dir, training_dir)
@@ -172,7 +179,9 @@ def test_lead_time_scoring_routes_strictly_and_keeps_customer_defects(spark, sam
     assert_same_rows(rows_of(results, "view_id", "query_id", "identifier", "stacked_score"), expected)
 
 
-def test_streamed_scores_equal_batch_scores_across_a_restart(spark, sample_dir, training_dir, stock, cutoffs, write_tables, tmp_path):
+def test_streamed_scores_equal_batch_scores_across_a_restart(
+    spark, sample_dir, training_dir, stock, cutoffs, write_tables, tmp_path
+):
     records, feed_dir = table_rows(sample_dir, "defects"), write_tables()
     for arrivals in (records[0::2], records[1::2]):
         add_file(feed_dir, "defects", arrivals)
@@ -181,7 +190,8 @@ def test_streamed_scores_equal_batch_scores_across_a_restart(spark, sample_dir,
     for (cluster_id, record_id), row in stock.items():
         if record_id in candidates:
             risky = row["stacked_score"] >= cutoffs[cluster_id]
-            expected.append((*row[:3], row["stacked_score"], cutoffs[cluster_id], risky, *(row[6:] if risky else (None, None))))
+            estimates = row[6:] if risky else (None, None)
+            expected.append((*row[:3], row["stacked_score"], cutoffs[cluster_id], risky, *estimates))
     assert_same_rows(streamed.collect(), expected)
 
 
@@ -211,7 +221,8 @@ def test_scoring_refuses_a_folder_without_a_training_run(spark, sample_dir, tmp_
 
 
 @pytest.mark.parametrize(
-    "job", [scoring.score_saved_views, scoring.batch_score_defects, backtest.backtest_view_predictions, stream_defect_scoring]
+    "job",
+    [scoring.score_saved_views, scoring.batch_score_defects, backtest.backtest_view_predictions, stream_defect_scoring],
 )
 def test_empty_tables_give_empty_results(spark, write_tables, job):
     assert job(spark, write_tables()).isEmpty()

@@ -10,7 +10,8 @@ from tests.support import add_file, rows_of
 
 WEEKS = [date(2017, 12, 30) + timedelta(weeks=number) for number in range(4)]
 RUN_DAY = date(2018, 1, 22)
-ENABLED = dict.fromkeys(["view_enabled", "bu_enabled", "query_enabled", "scoring_enabled"], "Y") | {"entry_kind": "config"}
+FLAGS = ("view_enabled", "bu_enabled", "query_enabled", "scoring_enabled")
+ENABLED = {"entry_kind": "config", **dict.fromkeys(FLAGS, "Y")}
 
 
 def add_week(data_dir, week, engineer="ann", query_id=1, **flags):
@@ -22,7 +23,8 @@ def add_week(data_dir, week, engineer="ann", query_id=1, **flags):
 @pytest.fixture
 def two_queries(write_tables):
     units = {1: "Unit/One", 2: None}
-    return write_tables(query_catalog=[{**ENABLED, "entry_id": n, "query_id": n, "bu_name": unit} for n, unit in units.items()])
+    entries = [{**ENABLED, "entry_id": n, "query_id": n, "bu_name": unit} for n, unit in units.items()]
+    return write_tables(query_catalog=entries)
 
 
 def test_both_flags_count_twice_and_a_nameless_engineer_counts_zero(spark, two_queries):
@@ -43,7 +45,9 @@ def test_full_load_adds_only_what_is_missing_and_logs_empty_weeks(spark, two_que
     assert sorted(logged) == [(1, WEEKS[1]), (1, WEEKS[3])] + [(2, week) for week in WEEKS]
 
 
-@pytest.mark.parametrize("level, load", [("engineer", weekly.load_new_weeks), ("manager", weekly.load_weekly_manager_counts)])
+@pytest.mark.parametrize(
+    "level, load", [("engineer", weekly.load_new_weeks), ("manager", weekly.load_weekly_manager_counts)]
+)
 def test_incremental_load_continues_after_each_querys_latest_week(spark, two_queries, tmp_path, level, load):
     arguments = spark, two_queries, str(tmp_path), RUN_DAY, 1
     add_week(two_queries, WEEKS[0])
@@ -78,7 +82,7 @@ def test_user_queries_ignore_the_view_filter(spark, write_tables):
     data_dir = write_tables(query_catalog=entries)
 
     def listed(**filters):
-        return [entry_id for (entry_id,) in rows_of(catalog.enabled_scoring_queries(spark, data_dir, **filters), "entry_id")]
+        return sorted(row["entry_id"] for row in catalog.enabled_scoring_queries(spark, data_dir, **filters).collect())
 
     assert (listed(view_id=5), listed(view_id=6), listed(query_id=7), listed(bu_name="B")) == ([1, 3], [3], [1], [3])
 
@@ -87,6 +91,7 @@ def test_user_queries_ignore_the_view_filter(spark, write_tables):
 def test_views_go_to_the_highest_cluster_that_holds_their_projects(spark, strict, for_many_projects):
     clusters = local_table(spark, "cluster_code long, project string", [(10, "A"), (10, "B"), (30, "A"), (30, "C")])
     expected = {"A": 2, "AB": 1, "BC": None, "X": None, "XB": 1, "ABBC": for_many_projects}
-    records = local_table(spark, "query_id string, project string", [(view, project) for view in expected for project in view])
+    rows = [(view, project) for view in expected for project in view]
+    records = local_table(spark, "query_id string, project string", rows)
     routes = views.route_views(records, clusters, excluded=["X"], strict=strict)
     assert dict(rows_of(routes, "query_id", "cluster_id")) == expected
