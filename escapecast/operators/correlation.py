@@ -1,51 +1,38 @@
 """Pearson correlation of all pairs of columns, skipping missing values pair by pair."""
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from escapecast.operators.relational import local_table
 
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Smaller correlations are rounding noise: they are reported as 0 and do not decide a ranking.
 DECIMALS = 9
 
-_MOMENTS = ("rows", "mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "max_a", "min_b", "max_b")
+_MOMENTS = ("rows", "mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "min_b", "max_a", "max_b")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_a, column_b, pair_count, r`` for each pair, in the order of ``columns``.
 
-    ``r`` is null if either column is constant where both are finite. Tasks reduce batches of rows to
+    ``r`` is null if either column is constant where both are finite. Each task reduces its rows to
     centred moments per pair, and Spark pools those; centring keeps large values from cancelling.
     """
     pairs = list(combinations(range(len(columns)), 2))
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            finite = [np.isfinite(column) for column in values]
-            summaries = []
-            for pair, (first, second) in enumerate(pairs):
-                both = finite[first] & finite[second]
-                if both.any():
-                    a, b = values[first][both], values[second][both]
-                    mean_a, mean_b = a.mean(), b.mean()
-                    off_a, off_b = a - mean_a, b - mean_b
-                    spread = ((off_a * off_a).sum(), (off_b * off_b).sum(), (off_a * off_b).sum())
-                    moments = (len(a), mean_a, mean_b, *spread, a.min(), a.max(), b.min(), b.max())
-                    summaries.append({"pair": pair, **dict(zip(_MOMENTS, moments))})
-            if summaries:
-                yield pa.RecordBatch.from_pylist(summaries)
-
-    schema = "pair long, rows long, " + ", ".join(f"{name} double" for name in _MOMENTS[1:])
-    batches = df.select(*[F.col(name).cast("double") for name in columns]).mapInArrow(summarize, schema)
-    per_task = _pool(batches.withColumn("task", F.spark_partition_id()), ["pair", "task"])
-    pooled = _pool(per_task, ["pair"])
+    schema = "pair long, " + ", ".join(f"{name} double" for name in _MOMENTS)
+    numbers = df.select(*[F.col(name).cast("double") for name in columns])
+    pooled = _pool(numbers.mapInArrow(partial(_summarize_task, pairs), schema))
 
     varies = (F.col("min_a") < F.col("max_a")) & (F.col("min_b") < F.col("max_b"))
     r = F.try_divide("products", F.sqrt("squares_a") * F.sqrt("squares_b"))
@@ -77,15 +64,36 @@ def correlated_groups(matrix: DataFrame, columns: Sequence[str], size: int = 3)
     return local_table(matrix.sparkSession, "leader string, member string, member_rank int, r double", rows)
 
 
-def _pool(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge summaries by moving their centred moments to the common means (Chan, Golub and LeVeque)."""
-    group, rows = Window.partitionBy(*by), F.col("rows")
-    common = {side: F.sum(rows * F.col(f"mean_{side}")).over(group) / F.sum(rows).over(group) for side in "ab"}
-    centred = summaries.withColumns({f"common_{side}": mean for side, mean in common.items()})
-    shift_a, shift_b = (F.col(f"mean_{side}") - F.col(f"common_{side}") for side in "ab")
-    return centred.groupBy(*by).agg(
-        F.sum(rows).alias("rows"),
-        *[F.first(f"common_{side}").alias(f"mean_{side}") for side in "ab"],
+def _summarize_task(pairs: Sequence[tuple[int, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold each batch into running moments, by the update of Chan, Golub and LeVeque."""
+    rows, means, scatter = np.zeros(len(pairs)), np.zeros((len(pairs), 2)), np.zeros((len(pairs), 2, 2))
+    lows, highs = np.full_like(means, np.inf), np.full_like(means, -np.inf)
+    for batch in batches:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        finite = np.isfinite(values)
+        for pair, (a, b) in enumerate(pairs):
+            both = values[[a, b]].compress(finite[a] & finite[b], axis=1)
+            if count := both.shape[1]:
+                mean, weight = both.mean(axis=1), count / (rows[pair] + count)
+                centred, shift = both - mean[:, None], mean - means[pair]
+                scatter[pair] += centred @ centred.T + rows[pair] * weight * np.outer(shift, shift)
+                means[pair] += weight * shift
+                rows[pair] += count
+                lows[pair] = np.minimum(lows[pair], both.min(axis=1))
+                highs[pair] = np.maximum(highs[pair], both.max(axis=1))
+    moments = (rows, *means.T, scatter[:, 0, 0], scatter[:, 1, 1], scatter[:, 0, 1], *lows.T, *highs.T)
+    yield pa.record_batch({"pair": np.arange(len(pairs)), **dict(zip(_MOMENTS, moments))}).filter(rows > 0)
+
+
+def _pool(summaries: DataFrame) -> DataFrame:
+    """Merge the tasks' summaries, one row per task and pair, by moving their moments to the common means."""
+    pair, rows = Window.partitionBy("pair"), F.col("rows")
+    means = {side: F.col(f"mean_{side}") for side in "ab"}
+    shifts = {side: mean - F.sum(rows * mean).over(pair) / F.sum(rows).over(pair) for side, mean in means.items()}
+    shift_a, shift_b = map(F.col, shifts)
+    shifted = summaries.withColumns(shifts)
+    return shifted.groupBy("pair").agg(
+        F.sum(rows).cast("long").alias("rows"),
         F.sum(F.col("squares_a") + rows * shift_a * shift_a).alias("squares_a"),
         F.sum(F.col("squares_b") + rows * shift_b * shift_b).alias("squares_b"),
         F.sum(F.col("products") + rows * shift_a * shift_b).alias("products"),

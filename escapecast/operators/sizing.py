@@ -1,11 +1,15 @@
 """Size checks that let an operator choose a plan without running a job."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from escapecast.workspace import materialize
 
 # Compressed input of this size is a few seconds of work for a single task.
 SMALL_INPUT_BYTES = 16 * 2**20
+# A Parquet row group cannot be shared among tasks, and is usually up to this large.
+_SPLIT_BYTES = 128 * 2**20
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -39,10 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Deal a small input out by ``key`` before costly per-row work, such as tokenizing.
+def use_all_cores(df: DataFrame, key: str, bytes_per_task: int = 2**19) -> DataFrame:
+    """Deal an input with few splits out by ``key`` before costly per-row work, such as tokenizing.
 
-    A large input already has more splits than there are cores, and is returned as it is.
+    A large input already has a split for every core, and is returned as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if input_bytes(df) <= cores * SMALL_INPUT_BYTES else df
+    size, cores = input_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    tasks = min(math.ceil(size / bytes_per_task), cores)
+    return df.repartition(tasks, key) if tasks > 1 and size < cores * _SPLIT_BYTES else df

@@ -11,8 +11,9 @@ from escapecast.domain import DISPOSED_STATES
 from escapecast.operators.ranking import cap_per_group, row_numbers, top_k
 from escapecast.operators.relational import local_table
 from escapecast.operators.sampling import split_by_time, split_random, undersample
-from escapecast.operators.sizing import fits_broadcast
+from escapecast.operators.sizing import fits_broadcast, use_all_cores
 from escapecast.sources.tables import read_table, read_tables
+from escapecast.workspace import materialize
 
 
 def cluster_members(clusters: DataFrame) -> DataFrame:
@@ -62,6 +63,11 @@ def in_clusters(records: DataFrame, clusters: DataFrame) -> DataFrame:
     return records.join(cluster_members(clusters), "project")
 
 
+def file_by_cluster(records: DataFrame) -> DataFrame:
+    """Store records per cluster, so that each cluster's models read only their own."""
+    return materialize(use_all_cores(records, "record_id", bytes_per_task=4 * 2**20), ["cluster_id"])
+
+
 def train_rows(records: DataFrame) -> DataFrame:
     """The records that models may learn from."""
     return records.where(F.col("split") == "train")

@@ -24,7 +24,7 @@ from escapecast.models.tabular import TabularModel, fit_tabular_classifier
 from escapecast.models.text import TextModel
 from escapecast.operators.evaluation import reaches_cutoff, roc_summary
 from escapecast.operators.relational import empty_table, first_per_key, local_table, union_tables
-from escapecast.plans.population import balanced_train_rows, holdout_rows, read_population
+from escapecast.plans.population import balanced_train_rows, file_by_cluster, holdout_rows, read_population
 from escapecast.plans.text import cluster_vocabularies, token_sequences
 from escapecast.sources.loads import EVERYTHING, new_load
 from escapecast.sources.store import StoredTable, publish
@@ -123,7 +123,7 @@ def trained_folder(
     if training_dir is None:
         training_dir = output_folder(spark, output_dir)
         train_cluster_models(spark, data_dir, training_dir, calendar=calendar)
-    elif not holdout_table(spark, training_dir).loads():
+    elif holdout_table(spark, training_dir).latest_load() is None:
         raise FileNotFoundError(f"no training run has finished in {training_dir}")
     return training_dir
 
@@ -138,7 +138,7 @@ def select_important_features(
     """Find, per cluster, which features boosted trees actually use; save and log the selection."""
     output = output_folder(spark, output_dir)
     balanced = balanced_train_rows(read_population(spark, data_dir, test_month))
-    train = materialize(balanced.select("cluster_id", "record_id", "label", *FEATURES), ["cluster_id"])
+    train = file_by_cluster(balanced.select("cluster_id", "record_id", "label", *FEATURES))
 
     def fit_cluster(cluster_id: int) -> TabularModel:
         records = train.where(F.col("cluster_id") == cluster_id)
@@ -183,7 +183,7 @@ def train_sequence_text_network(
 
 def _stage_train(population: DataFrame) -> DataFrame:
     columns = ["cluster_id", "record_id", *MODEL_INPUTS, *_OUTCOMES]
-    return materialize(balanced_train_rows(population).select(*columns), ["cluster_id"])
+    return file_by_cluster(balanced_train_rows(population).select(*columns))
 
 
 def _stage_holdout(population: DataFrame) -> DataFrame:

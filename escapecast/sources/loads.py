@@ -42,17 +42,27 @@ def new_load(
     write_json(spark, f"{folder}/{MARKER}", {"replaces": replaces, "tag": tag})
 
 
+def latest_load(spark: SparkSession, path: str) -> Load | None:
+    """The newest complete load, if there is one."""
+    return next(_complete_loads(spark, path), None)
+
+
 def current_loads(spark: SparkSession, path: str) -> list[Load]:
     """The complete loads since everything was last replaced, oldest first."""
     loads = []
+    for load in _complete_loads(spark, path):
+        loads.append(load)
+        if load.replaces == EVERYTHING:
+            break
+    return loads[::-1]
+
+
+def _complete_loads(spark: SparkSession, path: str) -> Iterator[Load]:
     for number in sorted(_load_numbers(spark, path), reverse=True):
         folder = _load_folder(path, number)
         marker = read_json(spark, f"{folder}/{MARKER}")
         if marker is not None:
-            loads.append(Load(number, folder, **marker))
-            if marker["replaces"] == EVERYTHING:
-                break
-    return loads[::-1]
+            yield Load(number, folder, **marker)
 
 
 def _load_folder(path: str, number: int) -> str:

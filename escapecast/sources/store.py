@@ -11,7 +11,7 @@ from escapecast.operators.joins import null_safe_join, row_scatter
 from escapecast.operators.relational import empty_table, first_per_key
 from escapecast.operators.sizing import is_small
 from escapecast.sources.formats import CSV, PARQUET, FileFormat
-from escapecast.sources.loads import EVERYTHING, LOAD_COLUMN, Load, current_loads, new_load
+from escapecast.sources.loads import EVERYTHING, LOAD_COLUMN, Load, current_loads, latest_load, new_load
 
 
 class StoredTable:
@@ -36,9 +36,9 @@ class StoredTable:
         self.file_format = file_format
         self._folders = [f"by_{column}" for column in self.split_by]
 
-    def loads(self) -> list[Load]:
-        """The completed writes that make up the table, including those without rows."""
-        return current_loads(self.spark, self.path)
+    def latest_load(self) -> Load | None:
+        """The newest completed write, even one without rows; ``None`` if there has been none."""
+        return latest_load(self.spark, self.path)
 
     def read(self, parts: Sequence[object] | None = None) -> DataFrame:
         """The current rows; a table that was never written is empty.
@@ -50,7 +50,7 @@ class StoredTable:
     def read_with_loads(self, parts: Sequence[object] | None = None) -> DataFrame:
         """Like ``read``, with the number of the load that wrote each row in the column ``load``."""
         fields = [*self.schema.fields, StructField(LOAD_COLUMN, LongType())]
-        loads = self.loads()
+        loads = current_loads(self.spark, self.path)
         if not loads:
             return empty_table(self.spark, StructType(fields))
         layout = StructType(fields + [StructField(folder, StringType()) for folder in self._folders])
@@ -91,6 +91,12 @@ class StoredTable:
             rows = rows.where(F.col(self.split_by[0]).isin(list(parts)))
         self._write(rows, EVERYTHING if parts is None else list(parts), order_by)
 
+    def compact(self, most_loads: int = 1) -> None:
+        """Rewrite the table as one load if it consists of more than ``most_loads``, to keep reads cheap."""
+        loads = current_loads(self.spark, self.path)
+        if len(loads) > most_loads:
+            self._write(self.read(), EVERYTHING, tag=loads[-1].tag)
+
     def _write(
         self,
         rows: DataFrame,

@@ -21,7 +21,7 @@ from escapecast.plans.views import filter_candidates
 from escapecast.plans.weekly import COUNT_KEY, disposed_listings, match_engineers, severe_snapshots
 from escapecast.sources.store import StoredTable
 from escapecast.sources.tables import SCHEMAS, read_table
-from escapecast.streaming.runner import FILES_PER_BATCH, read_stream, run_stream
+from escapecast.streaming.runner import FILES_PER_BATCH, cached, read_stream, run_stream
 from escapecast.streaming.upserts import UpsertTable
 from escapecast.workspace import materialize, output_folder
 
@@ -103,8 +103,8 @@ def stream_case_note_feed(
     feed = StoredTable(spark, f"{output_folder(spark, output_dir)}/case_note_feed", schema, [FAMILY])
 
     def file_notes(batch: DataFrame, tag: str) -> None:
-        # The search for hot cases reads the batch once more, and a stateful batch must run only once.
-        feed.append(skew_safe_join(materialize(batch), cases, ["case_number"]), tag)
+        with cached(batch):
+            feed.append(skew_safe_join(batch, cases, ["case_number"]), tag)
 
     run_stream(unseen, feed, file_notes, interval)
     return feed.read()
@@ -132,7 +132,8 @@ def stream_defect_scoring(
         routed = records.join(clusters, "project").select("cluster_id", "record_id", "identifier", *MODEL_INPUTS)
         risky = reaches_cutoff(F.col("stacked_score"), F.col("cutoff"))
         gated = {name: F.when(risky, F.col(name)) for name in ESTIMATES}
-        scores.append(batch_predict(routed, bundles).withColumns({"risky": risky, **gated}), tag)
+        with cached(routed):
+            scores.append(batch_predict(routed, bundles).withColumns({"risky": risky, **gated}), tag)
 
     arrivals = read_stream(spark, feed_dir or data_dir, "defects", files_per_batch)
     run_stream(filter_candidates(arrivals), scores, score_batch, interval)
@@ -140,6 +141,6 @@ def stream_defect_scoring(
 
 
 def _upsert(changes: DataFrame, keys: tuple[str, ...], path: str, interval: str | None) -> DataFrame:
-    target = UpsertTable(StoredTable(changes.sparkSession, path, changes.schema), keys)
-    run_stream(changes, target.table, target.upsert, interval)
+    target = UpsertTable(changes.sparkSession, path, changes.schema, keys)
+    run_stream(changes, target, target.upsert, interval)
     return target.read()

@@ -4,7 +4,8 @@ No stream here has a watermark, because no row may be dropped for being late. St
 kept in RocksDB, on disk, and is checkpointed under the job's output folder so that a restart resumes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,15 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that is read more than once, for as long as it takes to write it."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def run_stream(
     rows: DataFrame, table: StoredTable, write_batch: Callable[[DataFrame, str], None], interval: str | None
 ) -> None:
@@ -40,7 +50,8 @@ def run_stream(
 
     def write(batch: DataFrame, number: int) -> None:
         tag = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
-        if any(load.tag == tag for load in table.loads()):
+        latest = table.latest_load()
+        if latest is not None and latest.tag == tag:
             # The rows are stored already, but the state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

@@ -1,29 +1,31 @@
 """A stored table with one current row per key, at a cost per batch that follows the batch's size."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from escapecast.operators.relational import first_per_key
 from escapecast.sources.loads import LOAD_COLUMN
 from escapecast.sources.store import StoredTable
 
 
-@dataclass(frozen=True)
-class UpsertTable:
+class UpsertTable(StoredTable):
     """Changed rows are appended and readers take each key's latest. Every so often the loads are merged."""
 
-    table: StoredTable
-    keys: tuple[str, ...]
-    most_loads: int = 32
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], most_loads: int = 32
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.keys = tuple(keys)
+        self.most_loads = most_loads
 
-    def read(self) -> DataFrame:
+    def read(self, parts: Sequence[object] | None = None) -> DataFrame:
         """The current row of every key."""
-        return first_per_key(self.table.read_with_loads(), self.keys, [-F.col(LOAD_COLUMN)]).drop(LOAD_COLUMN)
+        return first_per_key(self.read_with_loads(parts), self.keys, [-F.col(LOAD_COLUMN)]).drop(LOAD_COLUMN)
 
     def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
         """Insert or overwrite rows, at most one per key. Doing so twice changes nothing."""
-        self.table.append(changes, tag)
-        if len(self.table.loads()) > self.most_loads:
-            self.table.replace(self.read())
+        self.append(changes, tag)
+        self.compact(self.most_loads)

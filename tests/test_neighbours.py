@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from escapecast.domain import NUMERIC_FEATURES
+from escapecast.operators import cells
 from escapecast.operators.neighbours import nearest_neighbours
 from escapecast.operators.oversampling import borderline_smote
 from escapecast.operators.relational import local_table
@@ -40,9 +41,14 @@ def awkward_points(shape: str) -> dict[int, list[float]]:
     return dict(zip(random.permutation(len(matrix)).tolist(), matrix.astype(float).tolist()))
 
 
+@pytest.fixture(autouse=True)
+def small_patches(monkeypatch):
+    monkeypatch.setattr(cells, "PATCH_POINTS", 12)
+
+
 def search(spark, points, **options):
     table = local_table(spark, "id long, point array<double>", points.items())
-    found = nearest_neighbours(table, table, 5, cell_points=16, **options)
+    found = nearest_neighbours(table, table, 5, cell_points=64, **options)
     return {row["id"]: [tuple(neighbour) for neighbour in row["neighbours"]] for row in found.collect()}
 
 

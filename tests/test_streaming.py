@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from escapecast.operators.relational import local_table
 from escapecast.plans.weekly_sql import WEEKLY_ENGINEER_COUNTS_SQL
+from escapecast.sources.loads import current_loads
 from escapecast.sources.store import StoredTable
 from escapecast.streaming import jobs, jobs_sql
 from escapecast.streaming.upserts import UpsertTable
@@ -50,8 +51,8 @@ def test_stream_reads_a_table_that_is_one_file(spark, sample_dir, job):
 
 
 def test_merging_an_upsert_table_keeps_the_current_rows(spark, tmp_path):
-    target = UpsertTable(StoredTable(spark, str(tmp_path), "key int, value int"), ("key",), most_loads=2)
+    target = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], most_loads=2)
     for value, keys in enumerate([[1, 2, 3], [2], [3, 4], [3]]):
         target.upsert(local_table(spark, "key int, value int", [(key, value) for key in keys]))
     assert rows_of(target.read()) == [(1, 0), (2, 1), (3, 3), (4, 2)]
-    assert len(target.table.loads()) == 2
+    assert len(current_loads(spark, target.path)) == 2
