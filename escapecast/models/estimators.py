@@ -21,7 +21,7 @@ from escapecast.sources.files import read_json, write_json
 
 # A category's effect is shrunk as if this many more records had shown it to have none.
 PRIOR_RECORDS = 10
-MOST_ITERATIONS = 20
+MOST_ITERATIONS = 10
 
 
 @dataclass(frozen=True)

@@ -45,30 +45,18 @@ class LoadRun(NamedTuple):
 LOAD_SCHEDULE = (LoadRun(date(2017, 6, 5), 2), LoadRun(RUN_DAY, YEARS_OF_WEEKS))
 
 
-def severe_snapshots(snapshots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The distinct weekly states of severe defects, with the kinds that each counts under."""
+def engineer_activity(snapshots: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Who held a severe defect that a query listed as disposed: query, week, kind, ``by`` and engineer.
+
+    Both sides lose their repeats first, so the copies of a hot defect's week cannot multiply in the join.
+    """
     is_ifd, is_cfd = F.col("ifd_indic") == 1, F.col("cfd_indic") == 1
     severe = snapshots.where(F.col("severity_code").between(*SEVERE) & (is_ifd | is_cfd))
-    kinds = is_ifd.alias("is_ifd"), is_cfd.alias("is_cfd")
-    return severe.select("defect_id", "week_end_date", *by, "engineer", *kinds).distinct()
-
-
-def disposed_listings(members: DataFrame) -> DataFrame:
-    """The distinct defects that each query listed as disposed in each week. Also works on a stream."""
-    return members.where(F.col("disposed_indic") == 1).select(*QUERY_WEEK, "defect_id").dropDuplicates()
-
-
-def match_engineers(listings: DataFrame, severe: DataFrame) -> DataFrame:
-    """One row per listing, matching snapshot and ``kind``. Neither side has repeats that could multiply."""
-    is_ifd, is_cfd = F.col("is_ifd"), F.col("is_cfd")
+    states = severe.select("defect_id", "week_end_date", *by, "engineer", "ifd_indic", "cfd_indic").distinct()
+    listings = members.where(F.col("disposed_indic") == 1).select(*QUERY_WEEK, "defect_id").distinct()
     kinds = F.when(is_ifd & is_cfd, F.lit(["IFD", "CFD"])).when(is_ifd, F.lit(["IFD"])).otherwise(F.lit(["CFD"]))
-    matches = listings.join(severe, ["defect_id", "week_end_date"]).withColumn("kind", F.explode(kinds))
-    return matches.drop("defect_id", "is_ifd", "is_cfd")
-
-
-def engineer_activity(snapshots: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Who held a severe defect that a query listed as disposed: query, week, kind, ``by`` and engineer."""
-    return match_engineers(disposed_listings(members), severe_snapshots(snapshots, by))
+    matches = listings.join(states, ["defect_id", "week_end_date"])
+    return matches.select(*QUERY_WEEK, F.explode(kinds).alias("kind"), *by, "engineer")
 
 
 def count_engineers(snapshots: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:

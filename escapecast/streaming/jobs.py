@@ -18,10 +18,10 @@ from escapecast.plans.cases import FAMILY, clean_notes, family_cases
 from escapecast.plans.population import cluster_members
 from escapecast.plans.training import model_folder, trained_folder
 from escapecast.plans.views import filter_candidates
-from escapecast.plans.weekly import COUNT_KEY, disposed_listings, match_engineers, severe_snapshots
+from escapecast.plans.weekly import COUNT_KEY, COUNT_KEY_SCHEMA, engineer_activity
 from escapecast.sources.store import StoredTable
 from escapecast.sources.tables import SCHEMAS, read_table
-from escapecast.streaming.runner import FILES_PER_BATCH, cached, read_stream, run_stream
+from escapecast.streaming.runner import FILES_PER_BATCH, cached, first_arrivals, read_stream, run_stream
 from escapecast.streaming.upserts import UpsertTable
 from escapecast.workspace import materialize, output_folder
 
@@ -41,12 +41,27 @@ def stream_weekly_engineer_counts(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the weekly engineer counts current as query memberships arrive, however late."""
-    members = read_stream(spark, feed_dir or data_dir, "query_members", files_per_batch)
-    severe = materialize(severe_snapshots(read_table(spark, data_dir, "defect_snapshots")))
-    sightings = match_engineers(disposed_listings(members), severe).dropDuplicates()
-    counts = sightings.groupBy(*COUNT_KEY).agg(F.count("engineer").alias("engineer_count"))
-    return _upsert(counts, COUNT_KEY, f"{output_folder(spark, output_dir)}/live_weekly_engineers", interval)
+    """Keep the weekly engineer counts current as query memberships arrive, however late.
+
+    A batch adds the engineers that it reveals to a stored table, and its weeks are then counted again.
+    Unlike a stream-to-table join, that reads only the snapshots of those weeks, and it can be replayed.
+    """
+    output, snapshots = output_folder(spark, output_dir), read_table(spark, data_dir, "defect_snapshots")
+    sightings = StoredTable(spark, f"{output}/live_engineer_sightings", f"{COUNT_KEY_SCHEMA}, engineer string")
+    schema = f"{COUNT_KEY_SCHEMA}, engineer_count bigint"
+    counts = UpsertTable(spark, f"{output}/live_weekly_engineers", schema, COUNT_KEY)
+
+    def count_weeks_again(members: DataFrame, tag: str) -> None:
+        weeks = [row["week_end_date"] for row in members.select("week_end_date").distinct().collect()]
+        in_weeks = F.col("week_end_date").isin(weeks)
+        seen = engineer_activity(snapshots.where(in_weeks), members).select(*sightings.schema.names)
+        sightings.append(seen.distinct().subtract(sightings.read().where(in_weeks)))
+        groups = sightings.read().where(in_weeks).groupBy(*COUNT_KEY)
+        counts.upsert(groups.agg(F.count("engineer").alias("engineer_count")), tag)
+
+    arrivals = read_stream(spark, feed_dir or data_dir, "query_members", files_per_batch)
+    run_stream(arrivals, counts, count_weeks_again, interval)
+    return counts.read()
 
 
 def stream_conversion_labels(
@@ -58,7 +73,7 @@ def stream_conversion_labels(
 ) -> DataFrame:
     """Maintain the table of converted defects and their conversion dates from the live audit log."""
     events = conversions(read_stream(spark, data_dir, "defect_audit", files_per_batch))
-    times = events.select("identifier", "modified_at").dropDuplicates()
+    times = first_arrivals(events.select("identifier", "modified_at"))
     labels = times.groupBy("identifier").agg(
         F.min("modified_at").cast("date").alias("conversion_date"),
         F.min("modified_at").alias("first_converted_at"),
@@ -98,7 +113,7 @@ def stream_case_note_feed(
     cases = materialize(family_cases(read_table(spark, data_dir, "case_details")))
     if fits_broadcast(cases):
         notes = notes.join(cases, "case_number", "left_semi")
-    unseen = notes.withColumn("digest", row_digest(*notes.columns)).dropDuplicates(["digest"]).drop("digest")
+    unseen = first_arrivals(notes, row_digest(*notes.columns))
     schema = f"{FAMILY} string, {SCHEMAS['case_notes']}"
     feed = StoredTable(spark, f"{output_folder(spark, output_dir)}/case_note_feed", schema, [FAMILY])
 

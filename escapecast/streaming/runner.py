@@ -7,7 +7,8 @@ kept in RocksDB, on disk, and is checkpointed under the job's output folder so t
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from escapecast.session import session_settings
 from escapecast.sources.store import StoredTable
@@ -29,6 +30,23 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+def first_arrivals(rows: DataFrame, identity: Column | None = None) -> DataFrame:
+    """Each distinct row once, when it first arrives. The state holds the rows, or only their ``identity``.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task, so tasks thin out their own first.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    thinned = rows.mapInArrow(without_copies, rows.schema)
+    if identity is None:
+        return thinned.dropDuplicates()
+    return thinned.withColumn("_identity", identity).dropDuplicates(["_identity"]).drop("_identity")
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch that is read more than once, for as long as it takes to write it."""
