@@ -105,7 +105,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, required = parameter.annotation, parameter.default is parameter.empty
+    kind = parameter.annotation
+    required = parameter.default is parameter.empty or parameter.name == "run_day"
     if get_origin(kind) is UnionType:
         (kind,) = set(get_args(kind)) - {NoneType}
     if kind is bool:

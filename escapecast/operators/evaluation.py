@@ -1,4 +1,4 @@
-"""Judging a score against a 0/1 ``label``, per group. A score at or above a threshold predicts 1."""
+"""Measuring a score against a 0/1 ``label``, per group. A score at or above a threshold predicts 1."""
 
 from collections.abc import Sequence
 

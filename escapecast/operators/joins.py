@@ -6,6 +6,7 @@ their partners on the other side are copied to each salt. The sample only decide
 joined, never which: the result equals that of a plain join.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from escapecast.operators.sizing import fits_broadcast, is_small, shuffle_partitions, with_known_size
 from escapecast.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 ROWS_PER_SALT = 50_000
 SAMPLE_SHARE = 0.01
 # Any further key holds under 0.5% of the rows and is left to adaptive execution.
@@ -111,6 +114,7 @@ def _salted_join(
 ) -> DataFrame:
     if not left_hot and not right_hot:
         return left.join(right, list(keys), how)
+    logger.info("Salting %d hot values of %s", len(left_hot) + len(right_hot), ", ".join(keys))
     fingerprint = _fingerprint(left, keys)
     left = _with_salt(left, fingerprint, dealt=left_hot, copied=right_hot)
     right = _with_salt(right, fingerprint, dealt=right_hot, copied=left_hot)

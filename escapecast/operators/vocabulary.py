@@ -1,6 +1,7 @@
 """Counting the terms of a corpus, and replacing terms by their place in a vocabulary."""
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ VOCABULARY_SIZE = 5000
 
 def count_tokens(df: DataFrame, text: Column, by: Sequence[str] = ()) -> DataFrame:
     """Each group's distinct tokens with their ``stem`` and ``occurrences``. A token is stemmed only once."""
-    words = df.select(*by, F.explode(split_words(text)).alias("token")).where(is_token(F.col("token")))
+    is_meaningful, token_stem = _token_expressions()
+    words = df.select(*by, F.explode(split_words(text)).alias("token")).where(is_meaningful)
     counts = words.groupBy(*by, "token").agg(F.count("*").alias("occurrences"))
-    return counts.select(*by, "token", stem(F.col("token")).alias("stem"), "occurrences")
+    return counts.select(*by, "token", token_stem.alias("stem"), "occurrences")
 
 
 def rank_terms(token_counts: DataFrame, by: Sequence[str] = (), size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -42,6 +44,12 @@ def encode_tokens(df: DataFrame, vocabularies: DataFrame, group: str, length: in
     return indexed.withColumn("sequence", pad_sequence(F.col("sequence"), length))
 
 
+@cache
+def _token_expressions() -> tuple[Column, Column]:
+    """The filter and the stem of the column ``token``. They are large, so they are built only once."""
+    return is_token(F.col("token")), stem(F.col("token"))
+
+
 def _look_up_terms(stemmed: DataFrame, entries: DataFrame, group: str) -> DataFrame:
     shipped = stemmed.sparkSession.sparkContext.broadcast(entries.toArrow())
 

@@ -4,11 +4,12 @@ Under the output folder, ``models`` holds the saved bundles, ``holdout_scores``
 and ``feature_log`` the features that each training run selected.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,8 @@ from escapecast.sources.loads import EVERYTHING, new_load
 from escapecast.sources.store import StoredTable, publish
 from escapecast.workspace import materialize, output_folder
 
+logger = logging.getLogger(__name__)
+
 HOLDOUT_SCHEMA = """
     cluster_id int, identifier string, label int, found_during string, stacked_score double, cutoff double,
     predicted_tickets int, predicted_days int, tickets_count double, days_taken bigint, defect_id bigint"""
@@ -58,18 +61,19 @@ def trainable_clusters(train: DataFrame) -> list[int]:
     return sorted(row["cluster_id"] for row in clusters.where("has_both").collect())
 
 
-def score_holdout(holdout: DataFrame, bundle: Bundle) -> tuple[DataFrame, float | None]:
-    """One cluster's holdout rows as published, and the balanced cutoff of their stacked scores.
+def score_holdout(holdout: DataFrame, bundle: Bundle) -> tuple[DataFrame, Row]:
+    """One cluster's holdout rows as published, and the ROC summary of their stacked scores.
 
     Only rows strictly above the cutoff show estimates beside what really happened.
     """
     actuals = {"tickets_count": nan_to_null(F.col("tickets_count")), "days_taken": days_taken()}
     shown = ["cluster_id", "identifier", "defect_id", "label", "found_during", "stacked_score", *ESTIMATES, *actuals]
     scored = materialize(bundle.predict(holdout).withColumns(actuals).select(*shown))
-    cutoff = roc_summary(scored, "stacked_score").first()["cutoff"]
-    flagged = reaches_cutoff(F.col("stacked_score"), F.lit(cutoff), inclusive=False)
+    summary = roc_summary(scored, "stacked_score").first()
+    cutoff = F.lit(summary["cutoff"]).cast("double")
+    flagged = reaches_cutoff(F.col("stacked_score"), cutoff, inclusive=False)
     gated = scored.withColumns({name: F.when(flagged, F.col(name)) for name in (*ESTIMATES, *actuals)})
-    return gated.withColumn("cutoff", F.lit(cutoff).cast("double")), cutoff
+    return gated.withColumn("cutoff", cutoff), summary
 
 
 def train_cluster_models(
@@ -97,8 +101,9 @@ def train_cluster_models(
     def train_cluster(cluster_id: int) -> tuple[TabularModel, DataFrame]:
         in_cluster = F.col("cluster_id") == cluster_id
         bundle = fit_bundle(train.where(in_cluster), TreeSettings(trees=trees), calendar, text_model)
-        scored, cutoff = score_holdout(holdout.where(in_cluster), bundle)
-        save_bundle(spark, replace(bundle, cutoff=cutoff), model_folder(output), cluster_id)
+        scored, summary = score_holdout(holdout.where(in_cluster), bundle)
+        logger.info("Holdout of cluster %d: %s", cluster_id, summary.asDict())
+        save_bundle(spark, replace(bundle, cutoff=summary["cutoff"]), model_folder(output), cluster_id)
         return bundle.conversion.tabular, scored
 
     trained = for_each(spark, trainable_clusters(train), train_cluster)

@@ -37,6 +37,6 @@ def append_documents(
     # The losers are usually few, so knowing their number lets the wide records skip the shuffle.
     losers = materialize(fresh.where(is_complete).select(record_id).join(winners, record_id, "left_anti"))
     status = F.when(~is_complete, INCOMPLETE).when(F.col("_lost"), DUPLICATE_KEY).otherwise(INSERTED)
-    judged = fresh.join(losers.withColumn("_lost", F.lit(True)), record_id, "left").withColumn("status", status)
-    rejects.append(judged.where(F.col("status") != INSERTED))
-    collection.append(judged.where(F.col("status") == INSERTED))
+    sorted_out = fresh.join(losers.withColumn("_lost", F.lit(True)), record_id, "left").withColumn("status", status)
+    rejects.append(sorted_out.where(F.col("status") != INSERTED))
+    collection.append(sorted_out.where(F.col("status") == INSERTED))

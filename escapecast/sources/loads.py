@@ -5,6 +5,7 @@ that stops midway therefore leaves readers with what they had before, and replac
 means deleting it: the marker just says what the load supersedes. A folder has one writer at a time.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from escapecast.sources.files import list_folder, read_json, write_json
 
+logger = logging.getLogger(__name__)
+
 LOAD_COLUMN = "load"
 MARKER = "_complete.json"
 EVERYTHING = "everything"
@@ -40,6 +43,7 @@ def new_load(
     folder = _load_folder(path, max(_load_numbers(spark, path), default=0) + 1)
     yield folder
     write_json(spark, f"{folder}/{MARKER}", {"replaces": replaces, "tag": tag})
+    logger.info("Published %s", folder)
 
 
 def latest_load(spark: SparkSession, path: str) -> Load | None:

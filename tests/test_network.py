@@ -59,7 +59,7 @@ def test_job_ranks_the_holdout_and_saves_what_it_scored_with(spark, tmp_path):
     saved = f"{tmp_path}/sequence_networks/load=1"
     networks, vocabularies = SequenceNetworks.load(spark, saved), spark.read.parquet(f"{saved}/vocabulary")
     holdout = population.holdout_rows(population.read_population(spark, data_dir))
-    rescored = networks.score(text.token_sequences(holdout, vocabularies))
+    rescored = networks.score(text.token_sequences(holdout, vocabularies).selectExpr("*", "cluster_id AS network"))
     expected = {row[:2]: row["probability"] for row in scored}
     actual = {row[:2]: row[2] for row in rows_of(rescored, "cluster_id", "record_id", "probability")}
     assert actual == pytest.approx(expected, abs=1e-5)
