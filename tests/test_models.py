@@ -14,6 +14,8 @@ from escapecast.sources.formats import CSV
 from escapecast.sources.tables import read_table
 from tests.support import auc_of, rows_of, run_sql, table_rows
 
+pytestmark = pytest.mark.fits_models
+
 CLASSIFIERS = {
     forecasts.tabular_conversion_scores: ("probability", 0.8),
     forecasts.text_conversion_scores: ("probability", 0.85),

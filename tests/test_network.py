@@ -12,6 +12,8 @@ from escapecast.plans import population, text, training
 from tests.fixtures import sample_folder
 from tests.support import auc_of, rows_of
 
+pytestmark = pytest.mark.fits_models
+
 TINY = Architecture(terms=7, embedding=4, filters=5, memory=3)
 SEQUENCES = np.array([[0, 0, 0, 0, 0, 3, 1, 2], [4, 5, 0, 0, 0, 6, 1, 1], [0] * 8, [0, 0, 2, 2, 0, 3, 5, 0]])
 

@@ -19,6 +19,8 @@ from escapecast.sources.tables import read_table
 from escapecast.streaming.jobs import stream_defect_scoring
 from tests.support import add_file, assert_same_rows, auc_of, rows_of, run_sql, table_rows
 
+pytestmark = pytest.mark.fits_models
+
 ROUTED_CANDIDATES = f"""
 SELECT view_id, query_id, identifier, cluster_id, record_id, saved_cutoff, submitted_at
 FROM (FROM ({ENABLED_SCORING_QUERIES_SQL})
