@@ -1,7 +1,6 @@
 """Cleaning, tokenizing and stemming of free text."""
 
 from collections.abc import Sequence
-from functools import cache
 from itertools import product
 
 from pyspark.sql import Column
@@ -90,12 +89,6 @@ def last_terms(tokens: Column, length: int = SEQUENCE_LENGTH) -> Column:
     return F.transform(last_items(tokens, length), stem)
 
 
-@cache
-def record_terms() -> Column:
-    """The last terms of a defect record's text. The expression is large, so it is built only once."""
-    return last_terms(tokenize(combine_text()))
-
-
 def pad_sequence(indexes: Column, length: int = SEQUENCE_LENGTH) -> Column:
     """Exactly ``length`` indexes: the last ones of a longer array, or a shorter one behind zeros."""
     return F.slice(F.concat(F.array_repeat(F.lit(0), length), indexes), -length, length)

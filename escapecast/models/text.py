@@ -6,11 +6,11 @@ from typing import ClassVar
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escapecast.domain import TEXT_FIELDS
-from escapecast.functions.text import combine_text, record_terms
+from escapecast.functions.text import combine_text, last_terms, tokenize
 from escapecast.models.cross_fitting import cross_fit
 from escapecast.models.learners import fit, with_probability
 from escapecast.operators.vocabulary import VOCABULARY_SIZE, count_tokens, rank_terms
@@ -34,7 +34,7 @@ class TermEncoder:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``terms``."""
-        stemmed = df.withColumn("_stems", record_terms())
+        stemmed = df.withColumn("_stems", self._stems)
         # The vectorizer describes every slot in the column's metadata, which would bloat each plan and file.
         return self._vectorizer.transform(stemmed).withMetadata("terms", {}).drop("_stems")
 
@@ -43,6 +43,10 @@ class TermEncoder:
         needed = records.select(F.col("record_id").alias("id"), "label", *TEXT_FIELDS)
         return materialize(self.transform(needed).drop(*TEXT_FIELDS))
 
+    @cached_property
+    def _stems(self) -> Column:
+        return last_terms(tokenize(combine_text()))
+
     @cached_property
     def _vectorizer(self) -> CountVectorizerModel:
         # No stem is empty, so this keeps index 0 free as the stored vocabularies do.

@@ -3,6 +3,8 @@
 Projects that share a set of models form a *cluster*. A project may belong to several.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +60,15 @@ def model_records(defects: DataFrame, test_month: str = TEST_MONTH) -> DataFrame
     return with_time_split(labelled(filter_disposed(defects)), test_month)
 
 
-def in_clusters(records: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Each record once for every cluster that lists its project, with that ``cluster_id``."""
-    return records.join(cluster_members(clusters), "project")
+def in_clusters(records: DataFrame, clusters: DataFrame, cluster_ids: Sequence[int] | None = None) -> DataFrame:
+    """Each record once for every cluster, or every chosen one, that lists its project, with that ``cluster_id``."""
+    members = cluster_members(clusters)
+    if cluster_ids is not None:
+        members = members.where(F.col("cluster_id").isin(list(cluster_ids)))
+    if fits_broadcast(members):
+        # Named outright, the projects reach the scan, which can then skip the others' files.
+        records = records.where(F.col("project").isin(sorted({row["project"] for row in members.collect()})))
+    return records.join(members, "project")
 
 
 def file_by_cluster(records: DataFrame) -> DataFrame:
@@ -83,10 +91,12 @@ def holdout_rows(records: DataFrame) -> DataFrame:
     return records.where(F.col("split") == "holdout")
 
 
-def read_population(spark: SparkSession, data_dir: str, test_month: str = TEST_MONTH) -> DataFrame:
-    """Every cluster's model records, with all their columns."""
+def read_population(
+    spark: SparkSession, data_dir: str, test_month: str = TEST_MONTH, cluster_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Read the model records of all or some clusters, with all their columns."""
     defects, clusters = read_tables(spark, data_dir, "defects", "project_clusters")
-    return in_clusters(model_records(defects, test_month), clusters)
+    return in_clusters(model_records(defects, test_month), clusters, cluster_ids)
 
 
 def training_population(spark: SparkSession, data_dir: str, test_month: str = TEST_MONTH) -> DataFrame:

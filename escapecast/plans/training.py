@@ -93,9 +93,7 @@ def train_cluster_models(
     on the terms used, or the order-aware ``network``, which needs thousands of records per cluster.
     """
     output = output_folder(spark, output_dir)
-    population = read_population(spark, data_dir, test_month)
-    if cluster_ids is not None:
-        population = population.where(F.col("cluster_id").isin(list(cluster_ids)))
+    population = read_population(spark, data_dir, test_month, cluster_ids)
     train, holdout = concurrently(spark, partial(_stage_train, population), partial(_stage_holdout, population))
 
     def train_cluster(cluster_id: int) -> tuple[TabularModel, DataFrame]:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from escapecast.operators import ranking
-from escapecast.plans import cases, evaluation, failures, features, text, tracker, weekly
+from escapecast.plans import cases, evaluation, failures, features, population, text, tracker, weekly
 from tests.support import physical_plan
 
 
@@ -22,6 +22,11 @@ def test_calendar_limits_reach_both_scans(spark, sample_dir):
     assert len(pushed) >= 2 and all("GreaterThanOrEqual(week_end_date,2016-01-02)" in scan for scan in pushed)
 
 
+def test_a_clusters_projects_reach_the_scan(spark, sample_dir):
+    plan = physical_plan(population.read_population(spark, sample_dir, cluster_ids=[3]))
+    assert "In(project, [lib.hazel,sto.poplar,sto.rowan,sto.spruce])" in plan
+
+
 def test_dossier_counts_notes_without_reading_their_text(spark, sample_dir):
     assert "notes_detail" not in physical_plan(failures.returned_case_dossier(spark, sample_dir))
 
