@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from escapecast.operators.sizing import fits_broadcast, is_small, shuffle_partitions, with_known_size
 from escapecast.workspace import materialize
@@ -89,8 +90,10 @@ def row_scatter(df: DataFrame) -> Column:
 
 
 def _fingerprint(df: DataFrame, keys: Sequence[str]) -> Column:
-    """One number per key value. The casts make it equal on a side that uses other types."""
-    return F.xxhash64(*[F.col(key).try_cast(df.schema[key].dataType.simpleString()) for key in keys])
+    """One number per key value. The casts make it equal on a side whose integers have another width."""
+    types = {key: df.schema[key].dataType for key in keys}
+    widened = {key: "bigint" if isinstance(kind, IntegralType) else kind.simpleString() for key, kind in types.items()}
+    return F.xxhash64(*[F.col(key).try_cast(kind) for key, kind in widened.items()])
 
 
 def _hot_keys(df: DataFrame, fingerprint: Column) -> dict[int, int]:

@@ -46,15 +46,17 @@ def stream_weekly_engineer_counts(
     A batch adds the engineers that it reveals to a stored table, and its weeks are then counted again.
     Unlike a stream-to-table join, that reads only the snapshots of those weeks, and it can be replayed.
     """
-    output, snapshots = output_folder(spark, output_dir), read_table(spark, data_dir, "defect_snapshots")
+    output = output_folder(spark, output_dir)
     sightings = StoredTable(spark, f"{output}/live_engineer_sightings", f"{COUNT_KEY_SCHEMA}, engineer string")
     schema = f"{COUNT_KEY_SCHEMA}, engineer_count bigint"
     counts = UpsertTable(spark, f"{output}/live_weekly_engineers", schema, COUNT_KEY)
 
     def count_weeks_again(members: DataFrame, tag: str) -> None:
+        # The calendar bounds this list, however large the batch.
         weeks = [row["week_end_date"] for row in members.select("week_end_date").distinct().collect()]
         in_weeks = F.col("week_end_date").isin(weeks)
-        seen = engineer_activity(snapshots.where(in_weeks), members).select(*sightings.schema.names)
+        snapshots = read_table(spark, data_dir, "defect_snapshots").where(in_weeks)
+        seen = engineer_activity(snapshots, members).select(*sightings.schema.names)
         sightings.append(seen.distinct().subtract(sightings.read().where(in_weeks)))
         groups = sightings.read().where(in_weeks).groupBy(*COUNT_KEY)
         counts.upsert(groups.agg(F.count("engineer").alias("engineer_count")), tag)

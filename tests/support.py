@@ -29,7 +29,9 @@ def add_file(data_dir: str, name: str, rows: list[dict]) -> None:
     table = Path(data_dir) / f"{name}.parquet"
     table.mkdir(exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    pq.write_table(pa.Table.from_pylist(rows, schema), table / f"{len(list(table.iterdir())):04}.parquet")
+    # A running stream must see the file whole or not at all.
+    pq.write_table(pa.Table.from_pylist(rows, schema), table / "_arriving")
+    (table / "_arriving").rename(table / f"{len(list(table.iterdir())):04}.parquet")
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:

@@ -15,9 +15,9 @@ from tests.support import assert_same_rows, physical_plan, rows_of
 
 @pytest.fixture
 def skewed_pair(spark):
-    """Key 1 and null are hot on the left, key 2 on the right, and key 3 on both sides."""
+    """Key 1 and null are hot on the left, key 2 and one beyond 32 bits on the right, and key 3 on both sides."""
     left_keys = [1] * 300 + [None] * 100 + [3] * 40 + [2, 2, 4, 5]
-    right_keys = [2] * 300 + [None] * 100 + [3] * 60 + [1, 4, 4, 6]
+    right_keys = [2] * 300 + [None] * 100 + [3] * 60 + [2**40] * 200 + [1, 4, 4, 6]
     return (
         local_table(spark, "key int, a string", [(key, "copy") for key in left_keys]),
         local_table(spark, "key bigint, b int", [(key, place) for place, key in enumerate(right_keys)]),

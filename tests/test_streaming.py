@@ -1,5 +1,8 @@
 """Streams end up equal to their batch SQL, whatever the batches, and after restarts and crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -50,6 +53,22 @@ def test_stream_reads_a_table_that_is_one_file(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), sample_dir, STREAMS[job][1])
 
 
+def test_with_an_interval_a_stream_follows_new_files_until_it_is_stopped(spark, write_tables, tmp_path):
+    data_dir = write_tables(incidents=[{"incident_id": 1, "incident_number": 1}])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_incident_upserts, spark, data_dir, str(tmp_path), interval="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(data_dir, "incidents", [{"incident_id": 1, "incident_number": 2}])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows_of(running.result(), "incident_id", "incident_number") == [(1, 2)]
+
+
 def test_merging_an_upsert_table_keeps_the_current_rows(spark, tmp_path):
     target = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], most_loads=2)
     for value, keys in enumerate([[1, 2, 3], [2], [3, 4], [3]]):
