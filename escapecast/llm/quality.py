@@ -2,7 +2,7 @@
 
 Each rule votes for good or for bad, or abstains. No rule decides alone: expectation-maximisation learns from
 the rules' agreement on the whole corpus how often each is right, and a document is kept on its posterior
-probability of being good. Spark counts the patterns of votes, of which n rules have at most 2 ** n, and the
+probability of being good. Spark counts the patterns of votes, of which n rules have at most 3 ** n, and the
 estimation needs nothing else.
 """
 
@@ -19,8 +19,8 @@ from escapecast.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-GOOD, BAD = 1, -1
-MOST_RULES = 16
+GOOD, ABSTAIN, BAD = 1, 0, -1
+MOST_RULES = 12
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
@@ -36,26 +36,27 @@ _SENTENCE_END = r"[.!?…。！？][\"'”’»)]?[^\S\n]*+(?:\n|\z)"
 
 @dataclass(frozen=True)
 class Rule:
-    """Casts its ``vote`` where ``applies`` holds for a text's signals, and abstains elsewhere."""
+    """Votes on a text's signals: against it if ``bad`` holds, else for it if ``good`` does, else not at all."""
 
     name: str
-    vote: int
-    applies: Callable[[Column], Column]
+    bad: Callable[[Column], Column]
+    good: Callable[[Column], Column] = lambda signals: F.lit(False)
+
+    def vote(self, signals: Column) -> Column:
+        """``BAD``, ``GOOD`` or ``ABSTAIN``."""
+        return F.when(self.bad(signals), BAD).when(self.good(signals), GOOD).otherwise(ABSTAIN)
 
 
 RULES = (
-    Rule("plain_words", GOOD, lambda s: s.n_plain_words >= 0.8 * s.n_words),
-    Rule("whole_sentences", GOOD, lambda s: s.n_ended_lines >= 0.95 * s.n_lines),
-    Rule("no_markup", GOOD, lambda s: s.n_symbols <= 0.01 * s.n_words),
-    Rule("few_plain_words", BAD, lambda s: s.n_plain_words < 0.6 * s.n_words),
-    Rule("many_symbols", BAD, lambda s: s.n_symbols > 0.1 * s.n_words),
-    Rule("much_punctuation", BAD, lambda s: s.n_punctuation > 0.25 * s.word_chars),
-    Rule("letterless_words", BAD, lambda s: s.n_letterless_words > 0.3 * s.n_words),
-    Rule("odd_word_length", BAD, lambda s: ~s.word_chars.between(3 * s.n_words, 12 * s.n_words)),
-    Rule("broken_off_lines", BAD, lambda s: (s.n_lines >= 3) & (s.n_ended_lines < 0.2 * s.n_lines)),
-    Rule("short_lines", BAD, lambda s: s.n_words < 3 * s.n_lines),
-    Rule("repeated_lines", BAD, lambda s: s.n_dup_lines > 0.3 * s.n_lines),
-    Rule("tiny_vocabulary", BAD, lambda s: s.n_distinct_words < 2 * F.sqrt(s.n_words)),
+    Rule("plain_words", lambda s: s.n_plain_words < 0.6 * s.n_words, lambda s: s.n_plain_words >= 0.8 * s.n_words),
+    Rule("symbols", lambda s: s.n_symbols > 0.1 * s.n_words, lambda s: s.n_symbols <= 0.01 * s.n_words),
+    Rule("non_letters", lambda s: s.n_marks > 0.25 * s.word_chars, lambda s: s.n_marks <= 0.08 * s.word_chars),
+    Rule("sentence_ends", lambda s: 5 * s.n_ended_lines + 2 < s.n_lines, lambda s: s.n_ended_lines >= 0.95 * s.n_lines),
+    Rule("letterless_words", lambda s: s.n_letterless_words > 0.3 * s.n_words),
+    Rule("odd_word_length", lambda s: ~s.word_chars.between(3 * s.n_words, 12 * s.n_words)),
+    Rule("short_lines", lambda s: s.n_words < 3 * s.n_lines),
+    Rule("repeated_lines", lambda s: s.n_dup_lines > 0.3 * s.n_lines),
+    Rule("tiny_vocabulary", lambda s: s.n_distinct_words < 2 * F.sqrt(s.n_words)),
 )
 
 
@@ -63,19 +64,13 @@ RULES = (
 class LabelModel:
     """How often each rule's votes are right, and the share of good documents."""
 
-    rules: Sequence[Rule]
     accuracies: Sequence[float]
     good_share: float
 
-    @property
-    def weights(self) -> list[float]:
-        """What each rule's vote adds to the log odds of a good document."""
-        return [rule.vote * _logit(accuracy) for rule, accuracy in zip(self.rules, self.accuracies)]
-
-    def probability(self, votes: Column) -> Column:
-        """The posterior probability of a good document, given which rules voted (one bit each)."""
-        evidence = sum(F.getbit(votes, F.lit(bit)) * weight for bit, weight in enumerate(self.weights))
-        return 1 / (1 + F.exp(-evidence - _logit(self.good_share)))
+    def log_odds(self, votes: Sequence[int] | Column) -> float | Column:
+        """The posterior log odds of a good document, given each rule's vote."""
+        evidence = sum(votes[place] * _logit(accuracy) for place, accuracy in enumerate(self.accuracies))
+        return evidence + _logit(self.good_share)
 
 
 def assess_quality(
@@ -123,7 +118,7 @@ def text_signals(text: Column | str) -> Column:
             "n_distinct_words": F.size(F.array_distinct(tokens)),
             "n_plain_words": matches(_PLAIN_WORD),
             "n_letterless_words": matches(_LETTERLESS_WORD),
-            "n_punctuation": matches(r"\p{Punct}"),
+            "n_marks": matches(r"[\p{Punct}0-9]"),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
@@ -132,25 +127,22 @@ def text_signals(text: Column | str) -> Column:
 
 
 def fit_label_model(
-    patterns: Mapping[int, int], rules: Sequence[Rule], tolerance: float = 1e-7, most_steps: int = 2000
+    patterns: Mapping[tuple[int, ...], int], rule_count: int, tolerance: float = 1e-7, most_steps: int = 2000
 ) -> LabelModel:
     """Estimate accuracies from the number of documents with each pattern of votes.
 
     No rule is taken to be worse than chance, nor good documents to be a minority. That fixes which class
     is which, and means that a document against which no rule votes is always kept.
     """
-    voters = {votes: [bit for bit in range(len(rules)) if votes >> bit & 1] for votes in sorted(patterns)}
-    cast = [sum(count for votes, count in patterns.items() if votes >> bit & 1) for bit in range(len(rules))]
-    model = LabelModel(rules, [_PRIOR_ACCURACY] * len(rules), _PRIOR_ACCURACY)
+    patterns, rules = dict(sorted(patterns.items())), range(rule_count)
+    cast = [sum(count for votes, count in patterns.items() if votes[rule]) for rule in rules]
+    model = LabelModel([_PRIOR_ACCURACY] * rule_count, _PRIOR_ACCURACY)
     for _ in range(most_steps):
-        weights, right, good = model.weights, [0.0] * len(rules), 0.0
-        for votes, bits in voters.items():
-            posterior = 1 / (1 + math.exp(-_logit(model.good_share) - sum(weights[bit] for bit in bits)))
-            good += patterns[votes] * posterior
-            for bit in bits:
-                right[bit] += patterns[votes] * (posterior if rules[bit].vote == GOOD else 1 - posterior)
+        good = {votes: count / (1 + math.exp(-model.log_odds(votes))) for votes, count in patterns.items()}
+        expected = {GOOD: good, BAD: {votes: count - good[votes] for votes, count in patterns.items()}}
+        right = [sum(expected[votes[rule]][votes] for votes in patterns if votes[rule]) for rule in rules]
         before = [*model.accuracies, model.good_share]
-        model = LabelModel(rules, list(map(_share, right, cast)), _share(good, sum(patterns.values())))
+        model = LabelModel(list(map(_share, right, cast)), _share(sum(good.values()), sum(patterns.values())))
         if math.dist(before, [*model.accuracies, model.good_share]) < tolerance:
             return model
     logger.warning("The rules' accuracies were still moving after %d steps", most_steps)
@@ -162,13 +154,12 @@ def _judge(measured: DataFrame, rules: Sequence[Rule], least_probability: float)
         raise ValueError(f"between 1 and {MOST_RULES} rules can vote")
     signals = F.col("signals")
     repetitive = 100 * signals.n_repeat_words > MOST_REPEATED_PERCENT * signals.n_words
-    votes = sum(F.when(rule.applies(signals), 1 << bit).otherwise(0) for bit, rule in enumerate(rules))
-    voted = materialize(measured).withColumns(
-        {"base_failed": (signals.n_words < FEWEST_WORDS) | repetitive, "votes": votes}
-    )
-    model = fit_label_model(dict(voted.where(~F.col("base_failed")).groupBy("votes").count().collect()), rules)
+    failed, votes = (signals.n_words < FEWEST_WORDS) | repetitive, F.array(*[rule.vote(signals) for rule in rules])
+    voted = materialize(measured).withColumns({"base_failed": failed, "votes": votes})
+    counts = voted.where(~F.col("base_failed")).groupBy("votes").count().collect()
+    model = fit_label_model({tuple(pattern): count for pattern, count in counts}, len(rules))
     logger.info("Accuracies: %s", {rule.name: round(value, 3) for rule, value in zip(rules, model.accuracies)})
-    judged = voted.withColumn("quality", model.probability(F.col("votes")))
+    judged = voted.withColumn("quality", 1 / (1 + F.exp(-model.log_odds(F.col("votes")))))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least_probability))
 
 
