@@ -68,8 +68,15 @@ class UnitRule:
 
         if self.passage_words and len(hashes) >= self.passage_words:
             runs = np.arange(len(hashes) - self.passage_words + 1)
-            nearby = sliding_window_view(hash_range(runs, runs + self.passage_words), min(self.passage_stride, len(runs)))
-            picked = np.flatnonzero(np.bincount(nearby.argmin(axis=1) + runs[: len(nearby)]))
+            picked = _winnow(hash_range(runs, runs + self.passage_words), self.passage_stride)
             first, after = np.append(first, picked), np.append(after, picked + self.passage_words)
         digests = [hash_range(first, after).view(np.int64), (sums[after] - sums[first]).view(np.int64)]
         return np.stack([*digests, starts[first], ends[after - 1]])
+
+
+def _winnow(hashes: np.ndarray, stride: int) -> np.ndarray:
+    """The positions of the smallest hash in every ``stride``, and both ends, so that a whole copy goes whole."""
+    nearby = sliding_window_view(hashes, min(stride, len(hashes)))
+    picked = np.zeros(len(hashes), bool)
+    picked[nearby.argmin(axis=1) + np.arange(len(nearby))] = picked[[0, -1]] = True
+    return np.flatnonzero(picked)
