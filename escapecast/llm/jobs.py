@@ -100,9 +100,9 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its basic counts, whether it is kept, and the posterior probability that it is good."""
-    return assess_quality(read_corpus_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
-    )
+    assessed = assess_quality(read_corpus_table(spark, data_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
 def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

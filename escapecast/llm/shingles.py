@@ -44,7 +44,7 @@ def overlap_sizes(sets: Sequence[np.ndarray]) -> np.ndarray:
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
     owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])[order]
-    repeats = np.append(False, np.diff(shingles[order]) == 0)
+    repeats = np.append(False, np.diff(shingles[order]) == 0)[: len(shingles)]
     shared = repeats | np.roll(repeats, -1)
     owners, columns = owners[shared], np.cumsum(~repeats[shared]) - 1
     overlaps = np.zeros((len(sets), len(sets)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from escapecast.llm.archive_files import MemberReader, task_folder, write_members
 from escapecast.llm.batches import map_rows
-from escapecast.llm.corpus import or_empty, spread
+from escapecast.llm.corpus import named, or_empty, spread
 from escapecast.llm.prefilter import maybe_listed, surely_unlisted
 from escapecast.llm.warc_records import REVISIT, format_record, labelled_digest, parse_record, target_uri
 from escapecast.operators.joins import lookup_join
@@ -45,20 +45,21 @@ def write_archives(
     address, date = task_folder(pages.sparkSession, folder), f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
     payload = or_empty(html_col).cast("binary")
     content = F.when(F.length(payload) >= least_revisit_bytes, F.unhex(F.sha2(payload, 256)))
-    named = {"page_id": F.col(id_col).cast("long"), "url": F.col(url_col), "payload": payload, "content": content}
-    rows = spread(pages).select(*[column.alias(name) for name, column in named.items()])
+    page_id = F.col(id_col).cast("long")
+    rows = named(spread(pages), page_id=page_id, url=F.col(url_col), payload=payload, content=content)
     newest = rows.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("newest"), F.count("*").alias("rows"))
     repeated = materialize(newest.where(F.isnotnull("content") & (F.col("rows") > 1)))
     original = F.when(~F.col("page_id").eqNullSafe(F.col("newest.page_id")), F.col("newest"))
     matched = lookup_join(maybe_listed(rows, repeated, "content"), repeated, ["content"], "left")
-    planned = union_tables(surely_unlisted(rows, repeated, "content"), matched).select(*named, original.alias("original"))
+    matched = matched.select(*rows.columns, original.alias("original"))
+    planned = union_tables(surely_unlisted(rows, repeated, "content"), matched)
 
     def write(remaining: Iterator[dict]) -> Iterator[dict]:
         for first in remaining:
             yield from _write_archive(chain([first], remaining), address, date, archive_bytes)
 
-    written = materialize(map_rows(planned, write, f"page_id long, url string, content binary, revisit boolean, {LOCATION}"))
-    return _with_originals(written)
+    written = map_rows(planned, write, f"page_id long, url string, content binary, revisit boolean, {LOCATION}")
+    return materialize(_with_originals(materialize(written)))
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
@@ -86,8 +87,8 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
             }
 
     places = captures.select("file", "offset", "length", "original")
-    tasks = shuffle_partitions(captures.sparkSession)
-    ordered = places.repartition(tasks, "file", F.shiftright("offset", _STRETCH_BITS)).sortWithinPartitions("file", "offset")
+    tasks, stretch = shuffle_partitions(captures.sparkSession), F.shiftright("offset", _STRETCH_BITS)
+    ordered = places.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
     return map_rows(ordered, read, "page_id long, url string, record_type string, refers_to long, payload binary")
 
 
@@ -104,10 +105,10 @@ def _write_archive(pages: Iterator[dict], folder: str, date: str, archive_bytes:
             captures.append({"page_id": page["page_id"], "url": url, "content": page["content"], "revisit": revisit})
 
     file, places = write_members(folder, ".warc.gz", records())
-    return [{**capture, "file": file, "offset": at, "length": length} for capture, (at, length) in zip(captures, places)]
+    return [{**known, "file": file, "offset": at, "length": length} for known, (at, length) in zip(captures, places)]
 
 
 def _with_originals(written: DataFrame) -> DataFrame:
     responses, revisits = written.where(~F.col("revisit")), written.where("revisit")
     originals = responses.groupBy("content").agg(F.min(F.struct("file", "offset", "length")).alias("original"))
-    return materialize(union_tables(responses, lookup_join(revisits, originals, ["content"])).drop("content", "revisit"))
+    return union_tables(responses, lookup_join(revisits, originals, ["content"])).drop("content", "revisit")
