@@ -8,16 +8,22 @@ from pyspark.sql.types import StructType
 
 from escapecast.operators.relational import first_per_key
 from escapecast.sources.loads import LOAD_COLUMN
-from escapecast.sources.store import StoredTable
+from escapecast.sources.store import MOST_LOADS, StoredTable
 
 
 class UpsertTable(StoredTable):
     """Changed rows are appended and readers take each key's latest. Every so often the loads are merged."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], most_loads: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        split_by: Sequence[str] = (),
+        most_loads: int = MOST_LOADS,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, split_by)
         self.keys = tuple(keys)
         self.most_loads = most_loads
 

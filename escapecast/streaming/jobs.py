@@ -9,20 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escapecast.functions.records import row_digest
-from escapecast.models.bundle import ESTIMATES, MODEL_INPUTS, batch_predict, load_bundles
+from escapecast.models.bundle import ESTIMATES, batch_predict, load_bundles, with_inputs
 from escapecast.operators.evaluation import reaches_cutoff
 from escapecast.operators.joins import skew_safe_join
-from escapecast.operators.sizing import fits_broadcast
 from escapecast.plans.audit import conversions
 from escapecast.plans.cases import FAMILY, clean_notes, family_cases
 from escapecast.plans.population import cluster_members
 from escapecast.plans.training import model_folder, trained_folder
 from escapecast.plans.views import filter_candidates
-from escapecast.plans.weekly import COUNT_KEY, COUNT_KEY_SCHEMA, engineer_activity
-from escapecast.sources.store import StoredTable
+from escapecast.plans.weekly import COUNT_KEY, COUNT_KEY_SCHEMA, engineer_activity, weeks_of
+from escapecast.sources.store import MOST_LOADS, StoredTable
 from escapecast.sources.tables import SCHEMAS, read_table
+from escapecast.sources.upserts import UpsertTable
 from escapecast.streaming.runner import FILES_PER_BATCH, cached, first_arrivals, read_stream, run_stream
-from escapecast.streaming.upserts import UpsertTable
 from escapecast.workspace import materialize, output_folder
 
 # The newest version of an incident is the greatest in these columns; null ranks below every value.
@@ -44,21 +43,21 @@ def stream_weekly_engineer_counts(
     """Keep the weekly engineer counts current as query memberships arrive, however late.
 
     A batch adds the engineers that it reveals to a stored table, and its weeks are then counted again.
-    Unlike a stream-to-table join, that reads only the snapshots of those weeks, and it can be replayed.
+    Unlike a stream-to-table join, that reads only those weeks of both tables, and it can be replayed.
     """
     output = output_folder(spark, output_dir)
-    sightings = StoredTable(spark, f"{output}/live_engineer_sightings", f"{COUNT_KEY_SCHEMA}, engineer string")
+    sighting_schema = f"{COUNT_KEY_SCHEMA}, engineer string"
+    sightings = StoredTable(spark, f"{output}/live_engineer_sightings", sighting_schema, split_by=["week_end_date"])
     schema = f"{COUNT_KEY_SCHEMA}, engineer_count bigint"
     counts = UpsertTable(spark, f"{output}/live_weekly_engineers", schema, COUNT_KEY)
 
     def count_weeks_again(members: DataFrame, tag: str) -> None:
-        # The calendar bounds this list, however large the batch.
-        weeks = [row["week_end_date"] for row in members.select("week_end_date").distinct().collect()]
-        in_weeks = F.col("week_end_date").isin(weeks)
-        snapshots = read_table(spark, data_dir, "defect_snapshots").where(in_weeks)
+        weeks = weeks_of(members)
+        snapshots = read_table(spark, data_dir, "defect_snapshots").where(F.col("week_end_date").isin(weeks))
         seen = engineer_activity(snapshots, members).select(*sightings.schema.names)
-        sightings.append(seen.distinct().subtract(sightings.read().where(in_weeks)))
-        groups = sightings.read().where(in_weeks).groupBy(*COUNT_KEY)
+        sightings.append(seen.distinct().subtract(sightings.read(weeks)))
+        sightings.compact(MOST_LOADS)
+        groups = sightings.read(weeks).groupBy(*COUNT_KEY)
         counts.upsert(groups.agg(F.count("engineer").alias("engineer_count")), tag)
 
     arrivals = read_stream(spark, feed_dir or data_dir, "query_members", files_per_batch)
@@ -110,11 +109,10 @@ def stream_case_note_feed(
     """Feed new notes on cases with returns into each product family's table, each note once.
 
     The state holds a fingerprint per note rather than its text, and spreads a hot case over all tasks.
+    A note is filed by the cases with returns that are known when it first arrives.
     """
     notes = clean_notes(read_stream(spark, feed_dir or data_dir, "case_notes", files_per_batch))
     cases = materialize(family_cases(read_table(spark, data_dir, "case_details")))
-    if fits_broadcast(cases):
-        notes = notes.join(cases, "case_number", "left_semi")
     unseen = first_arrivals(notes, row_digest(*notes.columns))
     schema = f"{FAMILY} string, {SCHEMAS['case_notes']}"
     feed = StoredTable(spark, f"{output_folder(spark, output_dir)}/case_note_feed", schema, [FAMILY])
@@ -122,6 +120,7 @@ def stream_case_note_feed(
     def file_notes(batch: DataFrame, tag: str) -> None:
         with cached(batch):
             feed.append(skew_safe_join(batch, cases, ["case_number"]), tag)
+        feed.compact(MOST_LOADS)
 
     run_stream(unseen, feed, file_notes, interval)
     return feed.read()
@@ -146,11 +145,12 @@ def stream_defect_scoring(
     scores = StoredTable(spark, f"{output}/live_scores", LIVE_SCORE_SCHEMA)
 
     def score_batch(records: DataFrame, tag: str) -> None:
-        routed = records.join(clusters, "project").select("cluster_id", "record_id", "identifier", *MODEL_INPUTS)
+        routed = with_inputs(records.join(clusters, "project"), bundles, "cluster_id", "record_id", "identifier")
         risky = reaches_cutoff(F.col("stacked_score"), F.col("cutoff"))
         gated = {name: F.when(risky, F.col(name)) for name in ESTIMATES}
         with cached(routed):
             scores.append(batch_predict(routed, bundles).withColumns({"risky": risky, **gated}), tag)
+        scores.compact(MOST_LOADS)
 
     arrivals = read_stream(spark, feed_dir or data_dir, "defects", files_per_batch)
     run_stream(filter_candidates(arrivals), scores, score_batch, interval)

@@ -21,11 +21,13 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Left to itself, Spark ignores a new file that is dated over a week before the newest one, such as a backfill.
+_ANY_AGE = "36500d"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Follow an input table whose folder receives new Parquet files."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """Follow an input table whose folder receives new Parquet files, whatever dates they carry."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     # As a pattern, the path may also name a table that is a single file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 

@@ -1,6 +1,8 @@
 """Helpers that compare Spark results with DuckDB and with brute-force answers."""
 
 import math
+import os
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -24,13 +26,14 @@ def write_data_folder(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     return str(folder)
 
 
-def add_file(data_dir: str, name: str, rows: list[dict]) -> None:
-    """Let one more file of rows arrive in an input table."""
+def add_file(data_dir: str, name: str, rows: list[dict], days_old: int = 0) -> None:
+    """Let one more file of rows arrive in an input table, perhaps dated back as a backfill would be."""
     table = Path(data_dir) / f"{name}.parquet"
     table.mkdir(exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     # A running stream must see the file whole or not at all.
     pq.write_table(pa.Table.from_pylist(rows, schema), table / "_arriving")
+    os.utime(table / "_arriving", (time.time() - days_old * 86_400,) * 2)
     (table / "_arriving").rename(table / f"{len(list(table.iterdir())):04}.parquet")
 
 

@@ -10,8 +10,8 @@ from escapecast.operators.relational import local_table
 from escapecast.plans.weekly_sql import WEEKLY_ENGINEER_COUNTS_SQL
 from escapecast.sources.loads import current_loads
 from escapecast.sources.store import StoredTable
+from escapecast.sources.upserts import UpsertTable
 from escapecast.streaming import jobs, jobs_sql
-from escapecast.streaming.upserts import UpsertTable
 from tests.awkward_rows import awkward_tables
 from tests.support import add_file, assert_matches_sql, rows_of
 
@@ -48,6 +48,28 @@ def test_stream_resumes_after_a_stop_and_after_a_crash(spark, write_tables, tmp_
     assert_matches_sql(job(spark, data_dir, str(tmp_path)), data_dir, sql)
 
 
+@each_stream
+def test_a_backdated_file_is_taken_in_and_loads_are_merged(spark, write_tables, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(jobs, "MOST_LOADS", 1)
+    name, sql = STREAMS[job]
+    tables = awkward_tables(seed=2)
+    data_dir = write_tables(**tables | {name: tables[name][0::3]})
+    job(spark, data_dir, str(tmp_path))
+    add_file(data_dir, name, tables[name], days_old=30)
+    assert_matches_sql(job(spark, data_dir, str(tmp_path)), data_dir, sql)
+    for growing in ("live_engineer_sightings", "case_note_feed"):
+        assert len(current_loads(spark, f"{tmp_path}/{growing}")) <= 1
+
+
+def test_a_note_is_filed_by_the_cases_known_at_its_first_arrival(spark, write_tables, tmp_path):
+    note, case = {"case_number": 1, "notes": "early"}, {"sr_number": 1, "rma_count": 1, "product_family": "F"}
+    data_dir = write_tables(case_notes=[note], case_details=[{**case, "case_number": 2}])
+    jobs.stream_case_note_feed(spark, data_dir, str(tmp_path))
+    add_file(data_dir, "case_details", [{**case, "case_number": 1}])
+    add_file(data_dir, "case_notes", [note, {**note, "notes": "new"}])
+    assert rows_of(jobs.stream_case_note_feed(spark, data_dir, str(tmp_path)), "notes") == [("new",)]
+
+
 @each_stream
 def test_stream_reads_a_table_that_is_one_file(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), sample_dir, STREAMS[job][1])
