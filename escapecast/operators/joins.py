@@ -41,8 +41,10 @@ def lookup_join(
     return _salted_join(rows, lookup, keys, how, hot, {})
 
 
-def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``left`` join in which either side may have hot keys."""
+def skew_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
+    """An ``inner`` or ``left`` join in which either side may have hot keys; ``sample_from`` stands for ``left``."""
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
     if (is_small(left) and is_small(right)) or fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
@@ -50,7 +52,8 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     for key in keys:
         right = right.where(F.col(key).isNotNull())
     fingerprint = _fingerprint(left, keys)
-    left_hot, right_hot = _hot_keys(left, fingerprint), _hot_keys(right, fingerprint)
+    left_hot = _hot_keys(left if sample_from is None else sample_from, fingerprint)
+    right_hot = _hot_keys(right, fingerprint)
     # A key that is hot on both sides is dealt out where it is larger.
     left_hot = {key: salts for key, salts in left_hot.items() if salts >= right_hot.get(key, 0)}
     right_hot = {key: salts for key, salts in right_hot.items() if key not in left_hot}

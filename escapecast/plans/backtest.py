@@ -9,8 +9,8 @@ from escapecast.operators.relational import first_per_key
 from escapecast.plans.scoring import RISK_LIST
 from escapecast.plans.training import holdout_table, trained_folder
 from escapecast.plans.views import listed_defects
+from escapecast.sources.exports import export_rows
 from escapecast.sources.formats import scan_csv
-from escapecast.sources.store import export_csv
 from escapecast.sources.tables import read_table
 from escapecast.workspace import output_folder
 
@@ -38,7 +38,7 @@ def lead_times(checks: DataFrame, results: DataFrame) -> DataFrame:
 def export_lead_times(checks_csv: str, results: DataFrame, output_dir: str) -> DataFrame:
     """Read checks from CSV, write their lead times as CSV, and return the report."""
     checks = scan_csv(results.sparkSession, checks_csv, CHECK_SCHEMA)
-    return export_csv(lead_times(checks, results), f"{output_dir}/lead_times").read()
+    return export_rows(lead_times(checks, results), f"{output_dir}/lead_times")
 
 
 def lead_time_report(
@@ -82,7 +82,7 @@ def backtest_view_predictions(
     output = output_folder(spark, output_dir)
     holdout = holdout_table(spark, trained_folder(spark, data_dir, training_dir, output)).read()
     confirmed = holdout.where(_is_confirmed()).select("cluster_id", "identifier", "predicted_days", "days_taken")
-    export_csv(confirmed, f"{output}/confirmed_lead_times")
+    export_rows(confirmed, f"{output}/confirmed_lead_times")
     return warning_quality(holdout, read_table(spark, data_dir, "query_members"))
 
 

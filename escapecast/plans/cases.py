@@ -17,8 +17,8 @@ from escapecast.functions.dates import in_date_range
 from escapecast.functions.text import strip_nul
 from escapecast.operators.joins import lookup_join, restrict_to_keys, skew_safe_join
 from escapecast.operators.relational import project_columns, where_equal
+from escapecast.sources.exports import export_rows
 from escapecast.sources.formats import scan_csv
-from escapecast.sources.store import export_csv
 from escapecast.sources.tables import SCHEMAS, read_table, read_tables
 from escapecast.workspace import materialize, output_folder
 
@@ -92,7 +92,7 @@ def cases_join_notes(details: DataFrame, notes: DataFrame) -> DataFrame:
     """The distinct pairs of a case and a note text. Each side loses its repeats before they multiply."""
     cases = details.select("sr_number", "case_number", FAMILY, "created_at", "problem_summary").distinct()
     texts = restrict_to_keys(notes, details, ["case_number"]).select("case_number", *NOTE_TEXT).distinct()
-    return lookup_join(texts, cases, ["case_number"], sample_from=notes).select(*cases.columns, *NOTE_TEXT)
+    return skew_safe_join(texts, cases, ["case_number"], sample_from=notes).select(*cases.columns, *NOTE_TEXT)
 
 
 def incidents_left_notes(
@@ -182,8 +182,8 @@ def refresh_case_notes(
 ) -> DataFrame:
     """Export, per product family, the notes on cases with returns that changed in a date range."""
     details, notes = read_tables(spark, data_dir, "case_details", "case_notes")
-    changed = notes_for_cases(notes, family_cases(details, family), start, end)
-    export_csv(changed, f"{output_folder(spark, output_dir)}/changed_notes", FAMILY, family)
+    changed = materialize(notes_for_cases(notes, family_cases(details, family), start, end))
+    export_rows(changed, f"{output_folder(spark, output_dir)}/changed_notes", FAMILY, family)
     return changed
 
 
@@ -280,15 +280,15 @@ def read_note_chunks(spark: SparkSession, chunk_dir: str) -> DataFrame:
 
 def _export_bundle(cases: DataFrame, notes: DataFrame, folder: str, family: str | None) -> DataFrame:
     """Export the case extract, and beside it the cases with their notes in order of case number."""
-    _export_cases(cases, CASE_COLUMNS, f"{folder}/cases", family)
+    extract = _export_cases(cases, CASE_COLUMNS, f"{folder}/cases", family)
     # Sorting would run the join twice, once for a sample, and the caller a third time.
-    bundle = materialize(case_note_bundle(cases, notes))
-    export_csv(bundle, f"{folder}/notes", FAMILY, family, order_by=["case_number"])
+    bundle = materialize(case_note_bundle(extract, notes))
+    export_rows(bundle, f"{folder}/notes", FAMILY, family, order_by=["case_number"])
     return bundle
 
 
 def _export_cases(cases: DataFrame, columns: Sequence[str], path: str, family: str | None) -> DataFrame:
     """Export the distinct values of the configured columns, led by the family that files them."""
-    extract = project_columns(cases, [FAMILY, *columns]).distinct()
-    export_csv(extract, path, FAMILY, family)
+    extract = materialize(project_columns(cases, [FAMILY, *columns]).distinct())
+    export_rows(extract, path, FAMILY, family)
     return extract

@@ -16,9 +16,9 @@ from escapecast.operators.joins import lookup_join, restrict_to_keys, skew_safe_
 from escapecast.operators.ranking import top_k
 from escapecast.operators.relational import where_equal
 from escapecast.plans.cases import FAMILY, in_family, with_returns
-from escapecast.sources.store import export_csv
+from escapecast.sources.exports import export_rows
 from escapecast.sources.tables import read_table, read_tables
-from escapecast.workspace import output_folder
+from escapecast.workspace import materialize, output_folder
 
 # The closure code of an FA case that found the fault, and the category of a returned order line.
 FAULT_ISOLATED = "Fault Isolated"
@@ -115,8 +115,8 @@ def extract_failure_details(
 ) -> DataFrame:
     """Export, per product family, the laboratory's findings for the service requests with returns."""
     details, analyses = read_tables(spark, data_dir, "case_details", "analysis_cases")
-    findings = where_equal(failure_details(analyses, with_returns(details)), product_family=family)
-    export_csv(findings, f"{output_folder(spark, output_dir)}/failure_details", FAMILY, family)
+    findings = materialize(where_equal(failure_details(analyses, with_returns(details)), product_family=family))
+    export_rows(findings, f"{output_folder(spark, output_dir)}/failure_details", FAMILY, family)
     return findings
 
 

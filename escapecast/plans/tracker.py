@@ -10,7 +10,8 @@ from escapecast.functions.numbers import parse_decimal, parse_whole
 from escapecast.operators.relational import first_per_key
 from escapecast.plans.audit import first_conversions
 from escapecast.plans.defects import first_records, plain_descriptions
-from escapecast.sources.store import export_csv, publish
+from escapecast.sources.exports import export_rows
+from escapecast.sources.store import publish
 from escapecast.sources.tables import read_table, read_tables
 from escapecast.sources.tracker import DumpLayout, read_export_lines, scan_delimited_dump
 from escapecast.workspace import materialize, output_folder
@@ -73,7 +74,7 @@ def ingest_tracker_dump(
     output = output_folder(spark, output_dir)
     lines = read_export_lines(spark, text_files) if text_files else read_table(spark, data_dir, "tracker_dump")
     records = _repair(lines, DumpLayout(separator, id_prefix, tuple(fields)), output)
-    export_csv(records.where("valid").select(*RECORD_KEY, *fields), f"{output}/tracker_records")
+    export_rows(records.where("valid").select(*RECORD_KEY, *fields), f"{output}/tracker_records")
     return records
 
 
@@ -93,5 +94,5 @@ def assemble_labelled_defects(spark: SparkSession, data_dir: str, output_dir: st
 def _repair(lines: DataFrame, layout: DumpLayout, output_dir: str) -> DataFrame:
     """Repair the exports once for all later steps, and set the invalid records aside."""
     records = materialize(scan_delimited_dump(lines, layout))
-    export_csv(records.where(~F.col("valid")).drop("valid"), f"{output_dir}/invalid_tracker_records")
+    export_rows(records.where(~F.col("valid")).drop("valid"), f"{output_dir}/invalid_tracker_records")
     return records

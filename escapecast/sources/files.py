@@ -15,6 +15,14 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, if there is one, and make sure of the target's parent. An existing target is an error."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(old) and (file_system.exists(new) or not file_system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_json(spark: SparkSession, file: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is an error."""
     file_system, path = locate(spark, file)

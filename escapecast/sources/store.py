@@ -10,9 +10,12 @@ from escapecast.functions.naming import folder_name
 from escapecast.operators.joins import null_safe_join, row_scatter
 from escapecast.operators.relational import empty_table, first_per_key
 from escapecast.operators.sizing import is_small
-from escapecast.sources.formats import CSV, PARQUET, FileFormat
+from escapecast.sources.formats import PARQUET, FileFormat
 from escapecast.sources.loads import EVERYTHING, LOAD_COLUMN, Load, current_loads, latest_load, new_load
 
+# A table that is written often is merged beyond this many loads, each of which costs every read a file.
+MOST_LOADS = 32
+
 
 class StoredTable:
     """A table laid out as ``<path>/load=<n>/by_<column>=<value>/``. Every write is all or nothing.
@@ -133,16 +136,3 @@ def publish(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, path, rows.schema, split_by)
     table.replace(rows)
     return table.read()
-
-
-def export_csv(
-    rows: DataFrame,
-    path: str,
-    split_by: str | None = None,
-    part: str | int | None = None,
-    order_by: Sequence[str] = (),
-) -> StoredTable:
-    """Publish ``rows`` as CSV with headers in place of the earlier export, or of just one ``part`` of it."""
-    export = StoredTable(rows.sparkSession, path, rows.schema, [split_by] if split_by else [], CSV)
-    export.replace(rows, None if part is None else [part], order_by)
-    return export

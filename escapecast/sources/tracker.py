@@ -1,5 +1,7 @@
 """Repair of the tracker's text exports, in which one record may run over several lines."""
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +12,8 @@ from escapecast.operators.ranking import row_numbers
 # Lines are handled in blocks of this many, so that a huge export is shared among tasks.
 LINES_PER_BLOCK = 8192
 
+_NUMBERED_NAME = r"(0|[1-9][0-9]*)\.txt"
+
 
 @dataclass(frozen=True)
 class DumpLayout:
@@ -32,12 +36,16 @@ class DumpLayout:
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text exports as ``export_id, line_no, line_text``. Large files are read in parallel splits.
 
-    A file named by a number, like ``1307.txt``, has that export id; any other gets a hash of its name.
+    A file named by a number, like ``1307.txt``, has that export id, and two with one number are an error.
+    Any other file gets a hash of its path, so equal names in different folders stay apart.
     """
-    name = F.col("_metadata.file_name")
-    numbered_name = F.regexp_extract(name, r"\A(0|[1-9][0-9]*)\.txt\z", 1).try_cast("long")
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.coalesce(numbered_name, F.xxhash64(name)).alias("export_id"),
+    files = spark.read.text(path, lineSep="\n")
+    names = Counter(file.rpartition("/")[2] for file in files.inputFiles())
+    if repeated := [name for name, count in names.items() if count > 1 and re.fullmatch(_NUMBERED_NAME, name)]:
+        raise ValueError(f"several files claim the same export id: {', '.join(sorted(repeated))}")
+    number = F.regexp_extract("_metadata.file_name", rf"\A{_NUMBERED_NAME}\z", 1).try_cast("long")
+    lines = files.select(
+        F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("export_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
@@ -70,7 +78,8 @@ def _join_continuations(lines: DataFrame, id_prefix: str) -> DataFrame:
     """Append every line that does not start a record to the line before it, after a space.
 
     A line belongs to the latest record start in its own block or, failing that, in earlier blocks.
-    Lines before any start have none and together form the export's first record.
+    Lines before any start have none and together form the export's first record. A record is one
+    row and must fit a task, so an export in which no line starts with the prefix must fit one too.
     """
     blocked = lines.withColumns(
         {
