@@ -1,7 +1,8 @@
 """How many engineers disposed of severe defects, per saved query and reporting week.
 
 The metric is counted apart for internally found (IFD) and customer-found (CFD) defects. A converted
-defect carries both flags and counts under both.
+defect carries both flags and counts under both. With ``skip_latest``, a load leaves out the week that
+the warehouse is still filling.
 """
 
 from collections.abc import Sequence
@@ -15,9 +16,12 @@ from escapecast.defaults import RUN_DAY, YEARS_OF_WEEKS
 from escapecast.functions.dates import WeekCalendar, week_calendar
 from escapecast.functions.naming import short_name, target_name
 from escapecast.operators.joins import lookup_join, restrict_to_keys
+from escapecast.operators.sizing import fits_broadcast
 from escapecast.plans.catalog import configured_queries
 from escapecast.sources.store import StoredTable
 from escapecast.sources.tables import read_table, read_tables
+from escapecast.sources.upserts import UpsertTable
+from escapecast.sources.warehouse import register_tables
 from escapecast.workspace import materialize, output_folder
 
 QUERY_WEEK = ("query_id", "week_end_date")
@@ -43,20 +47,42 @@ class LoadRun(NamedTuple):
 
 
 LOAD_SCHEDULE = (LoadRun(date(2017, 6, 5), 2), LoadRun(RUN_DAY, YEARS_OF_WEEKS))
+RESTATEMENT_SCHEDULE = (LoadRun(date(2018, 3, 5), YEARS_OF_WEEKS), LoadRun(RUN_DAY, YEARS_OF_WEEKS))
+
+
+class WeeklyInputs(NamedTuple):
+    """The tables that the loads read. Every load takes these, from any source, in place of a data folder."""
+
+    query_catalog: DataFrame
+    defect_snapshots: DataFrame
+    query_members: DataFrame
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, prefix: str = "") -> "WeeklyInputs":
+        """The catalog tables of these names, behind a prefix such as ``quality.``."""
+        return cls(*[spark.table(prefix + name) for name in cls._fields])
 
 
 def engineer_activity(snapshots: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Who held a severe defect that a query listed as disposed: query, week, kind, ``by`` and engineer.
 
-    Both sides lose their repeats first, so the copies of a hot defect's week cannot multiply in the join.
+    Each side is folded into one row per defect and week. That thins out a hot row's copies before the
+    shuffle, and the join needs no other. A row lists at most the saved queries, or the week's versions.
     """
-    is_ifd, is_cfd = F.col("ifd_indic") == 1, F.col("cfd_indic") == 1
+    key, is_ifd, is_cfd = ["defect_id", "week_end_date"], F.col("ifd_indic") == 1, F.col("cfd_indic") == 1
     severe = snapshots.where(F.col("severity_code").between(*SEVERE) & (is_ifd | is_cfd))
-    states = severe.select("defect_id", "week_end_date", *by, "engineer", "ifd_indic", "cfd_indic").distinct()
-    listings = members.where(F.col("disposed_indic") == 1).select(*QUERY_WEEK, "defect_id").distinct()
+    state = F.struct(*by, "engineer", "ifd_indic", "cfd_indic")
+    states = severe.groupBy(*key).agg(F.collect_set(state).alias("states"))
+    listings = _disposed(members).groupBy(*key).agg(F.collect_set("query_id").alias("queries"))
+    matches = listings.join(states, key).withColumn("query_id", F.explode("queries"))
     kinds = F.when(is_ifd & is_cfd, F.lit(["IFD", "CFD"])).when(is_ifd, F.lit(["IFD"])).otherwise(F.lit(["CFD"]))
-    matches = listings.join(states, ["defect_id", "week_end_date"])
-    return matches.select(*QUERY_WEEK, F.explode(kinds).alias("kind"), *by, "engineer")
+    held = matches.select(*QUERY_WEEK, F.inline("states"))
+    return held.select(*QUERY_WEEK, F.explode(kinds).alias("kind"), *by, "engineer")
+
+
+def weeks_of(rows: DataFrame) -> list[date]:
+    """The weeks that occur in ``rows``. The calendar bounds this list, however many rows there are."""
+    return [week for (week,) in rows.select("week_end_date").distinct().collect()]
 
 
 def count_engineers(snapshots: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -118,11 +144,12 @@ def weeks_without_data(
 
 def load_weekly_engineer_counts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | WeeklyInputs,
     output_dir: str | None = None,
     run_day: date = RUN_DAY,
     years: int = YEARS_OF_WEEKS,
     week: date | None = None,
+    skip_latest: bool = False,
 ) -> DataFrame:
     """Store the enabled queries' counts per business unit, for whole years or for a single week.
 
@@ -130,7 +157,7 @@ def load_weekly_engineer_counts(
     run that have no data are logged in ``weeks_without_data``. Returns the stored counts.
     """
     output = output_folder(spark, output_dir)
-    calendar = WeekCalendar(week, week) if week else week_calendar(run_day, years)
+    calendar = WeekCalendar(week, week) if week else week_calendar(run_day, years, skip_latest)
     queries, snapshots, members = _calendar_inputs(spark, data_dir, calendar)
     counts = count_engineers(snapshots, restrict_to_keys(members, queries, ["query_id"]))
     named = counts.join(queries.withColumn("short_name", short_name(F.col("bu_name"))), "query_id")
@@ -174,10 +201,11 @@ def pending_weeks(
 
 def load_new_weeks(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | WeeklyInputs,
     output_dir: str | None = None,
     run_day: date = RUN_DAY,
     years: int = YEARS_OF_WEEKS,
+    skip_latest: bool = False,
 ) -> DataFrame:
     """Continue each enabled query's counts from its latest stored week, and return all stored counts.
 
@@ -185,7 +213,7 @@ def load_new_weeks(
     the same table. Rows that arrive late for a stored week are never counted.
     """
     target = incremental_target(spark, output_folder(spark, output_dir), "engineer")
-    queries, snapshots, members = _calendar_inputs(spark, data_dir, week_calendar(run_day, years))
+    queries, snapshots, members = _calendar_inputs(spark, data_dir, week_calendar(run_day, years, skip_latest))
     arrived = F.col("loaded_on") < run_day
     counts = _count_new_weeks(queries, snapshots.where(arrived), members.where(arrived), target.read())
     target.append(counts.withColumn("run_date", F.lit(run_day)))
@@ -206,40 +234,99 @@ def resume_weekly_engineer_load(
 
 def load_weekly_manager_counts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | WeeklyInputs,
     output_dir: str | None = None,
     run_day: date = RUN_DAY,
     years: int = YEARS_OF_WEEKS,
+    skip_latest: bool = False,
 ) -> DataFrame:
     """Store the counts per manager for the weeks after each query's latest stored one, and return all."""
     target = incremental_target(spark, output_folder(spark, output_dir), "manager")
-    queries, snapshots, members = _calendar_inputs(spark, data_dir, week_calendar(run_day, years))
+    queries, snapshots, members = _calendar_inputs(spark, data_dir, week_calendar(run_day, years, skip_latest))
     target.append(_count_new_weeks(queries, snapshots, members, target.read(), by=["manager"]))
     return target.read()
 
 
+def restate_counts(
+    spark: SparkSession,
+    data_dir: str | WeeklyInputs,
+    output_dir: str | None = None,
+    run_day: date = RUN_DAY,
+    years: int = YEARS_OF_WEEKS,
+    skip_latest: bool = True,
+) -> DataFrame:
+    """Add the counts that are missing and correct those that late rows have changed, however late.
+
+    The run sees the rows that had arrived before its day. Returns every stored count with the one stored
+    before this day's run, and its ``status``: ``added``, ``corrected`` or ``unchanged``.
+    """
+    schema = f"{COUNT_KEY_SCHEMA}, bu_name string, engineer_count bigint, previous_count bigint, run_date date"
+    path = f"{output_folder(spark, output_dir)}/restated_weekly_engineers"
+    target = UpsertTable(spark, path, schema, COUNT_KEY, split_by=["bu_name"])
+    queries, snapshots, members = _calendar_inputs(spark, data_dir, week_calendar(run_day, years, skip_latest))
+    arrived = F.col("loaded_on") < run_day
+    counts = count_engineers(snapshots.where(arrived), restrict_to_keys(members.where(arrived), queries, ["query_id"]))
+    earlier = target.read().select(*COUNT_KEY, F.col("engineer_count").alias("previous_count"))
+    compared = counts.join(earlier, list(COUNT_KEY), "left")
+    changes = compared.where(~F.col("engineer_count").eqNullSafe(F.col("previous_count"))).join(queries, "query_id")
+    target.upsert(changes.withColumn("run_date", F.lit(run_day)))
+
+    untouched = F.col("run_date") != run_day
+    status = F.when(untouched, "unchanged").when(F.isnull("previous_count"), "added").otherwise("corrected")
+    previous = F.when(untouched, F.col("engineer_count")).otherwise(F.col("previous_count")).alias("previous_count")
+    return target.read().select(*COUNT_KEY, "bu_name", "engineer_count", previous, status.alias("status"), "run_date")
+
+
+def restate_weekly_engineer_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Sequence[LoadRun] = RESTATEMENT_SCHEDULE,
+    skip_latest: bool = True,
+) -> DataFrame:
+    """Catch up on a schedule of restatements from the folder's tables, which are first named in the catalog."""
+    if not runs:
+        raise ValueError("the schedule has no runs")
+    output = output_folder(spark, output_dir)
+    register_tables({name: read_table(spark, data_dir, name) for name in WeeklyInputs._fields})
+    for run_day, years in sorted(runs):
+        restated = restate_counts(spark, WeeklyInputs.from_catalog(spark), output, run_day, years, skip_latest)
+    return restated
+
+
 def _calendar_inputs(
-    spark: SparkSession, data_dir: str, calendar: WeekCalendar
+    spark: SparkSession, source: str | WeeklyInputs, calendar: WeekCalendar
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The enabled queries, and the snapshots and members of the calendar's weeks."""
-    snapshots, members = read_tables(spark, data_dir, "defect_snapshots", "query_members")
+    tables = read_tables(spark, source, *WeeklyInputs._fields) if isinstance(source, str) else source
+    catalog, snapshots, members = tables
     in_calendar = calendar.contains("week_end_date")
-    queries = configured_queries(read_table(spark, data_dir, "query_catalog"))
-    return queries, snapshots.where(in_calendar), members.where(in_calendar)
+    return configured_queries(catalog), snapshots.where(in_calendar), members.where(in_calendar)
 
 
 def _count_new_weeks(
     queries: DataFrame, snapshots: DataFrame, members: DataFrame, stored: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count only the weeks after each query's latest stored one, and skip older weeks in both scans."""
+    """Count only the weeks after each query's latest stored one, and skip the others in both scans.
+
+    Older members are read only for the queries that have stored nothing yet, and snapshots only for the
+    weeks in which something is pending.
+    """
     progress = materialize(queries.join(latest_week(stored, ["query_id"]), "query_id", "left"))
-    furthest_behind = progress.orderBy(F.asc_nulls_first("latest_stored")).first()
-    if furthest_behind and furthest_behind["latest_stored"]:
-        is_new = F.col("week_end_date") > furthest_behind["latest_stored"]
-        snapshots, members = snapshots.where(is_new), members.where(is_new)
-    pending = _after_latest_stored(lookup_join(members, progress, ["query_id"]))
+    furthest_behind = progress.agg(F.min("latest_stored")).first()[0]
+    if furthest_behind and fits_broadcast(progress):
+        never_loaded = [row["query_id"] for row in progress.where(F.isnull("latest_stored")).collect()]
+        members = members.where((F.col("week_end_date") > furthest_behind) | F.col("query_id").isin(never_loaded))
+    pending = _after_latest_stored(lookup_join(_disposed(members), progress, ["query_id"]))
+    if furthest_behind:
+        pending = materialize(pending.select(*QUERY_WEEK, "defect_id", "disposed_indic"))
+        snapshots = snapshots.where(F.col("week_end_date").isin(weeks_of(pending)))
     return count_engineers(snapshots, pending, by).join(progress.select("query_id", "bu_name"), "query_id")
 
 
+def _disposed(members: DataFrame) -> DataFrame:
+    return members.where(F.col("disposed_indic") == 1)
+
+
 def _after_latest_stored(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("latest_stored").isNull() | (F.col("week_end_date") > F.col("latest_stored")))

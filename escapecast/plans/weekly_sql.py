@@ -60,3 +60,20 @@ SELECT query_id, week_end_date, strftime(week_end_date, '%m-%d-%Y') AS week_text
        count(DISTINCT defect_id) AS listed_defects
 FROM empty LEFT JOIN query_members USING (query_id, week_end_date) GROUP BY ALL
 """
+
+RESTATED_ENGINEER_COUNTS_SQL = f"""
+WITH activity AS ({ENABLED_ACTIVITY_SQL}),
+first_run AS (
+    SELECT query_id, week_end_date, kind, count(DISTINCT engineer) AS previous_count FROM activity
+    WHERE loaded_on < DATE '2018-03-05' AND week_end_date <= DATE '2018-02-24' GROUP BY ALL
+),
+second_run AS (
+    SELECT query_id, week_end_date, kind, bu_name, count(DISTINCT engineer) AS engineer_count FROM activity
+    WHERE loaded_on < DATE '2018-06-04' AND week_end_date <= DATE '2018-05-26' GROUP BY ALL
+)
+SELECT *,
+       CASE WHEN previous_count IS NULL THEN 'added' WHEN previous_count <> engineer_count THEN 'corrected'
+            ELSE 'unchanged' END AS status,
+       if(status = 'unchanged', DATE '2018-03-05', DATE '2018-06-04') AS run_date
+FROM second_run LEFT JOIN first_run USING (query_id, week_end_date, kind)
+"""

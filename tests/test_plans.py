@@ -16,6 +16,21 @@ def test_weekly_counts_push_their_filters_down_and_skip_unused_columns(spark, sa
     assert len(re.findall(r"\) Scan parquet", plan)) == 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_weekly_counts_shuffle_each_input_once(spark, sample_dir):
+    plan = physical_plan(weekly.weekly_engineer_counts(spark, sample_dir))
+    shuffles = re.findall(r"hashpartitioning\((.*)\), ENSURE", plan)
+    assert len(shuffles) == 4 and sum("defect_id" in keys for keys in shuffles) == 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_case_number_that_many_requests_share_is_salted(spark, write_tables):
+    details = [{"sr_number": number, "case_number": 1} for number in range(200)]
+    data_dir = write_tables(case_details=details, case_notes=[{"case_number": 1}])
+    paired = cases.cases_with_notes(spark, data_dir, start=None, end=None)
+    assert re.search(r"hashpartitioning\(case_number#\d+L, _salt", physical_plan(paired)) and paired.count() == 200
+
+
 def test_calendar_limits_reach_both_scans(spark, sample_dir):
     plan = physical_plan(weekly.weeks_without_data(spark, sample_dir))
     pushed = re.findall(r"PushedFilters: .*week_end_date.*", plan)

@@ -83,6 +83,7 @@ JOB_SQL = {
     views.view_project_mix: views_sql.VIEW_PROJECT_MIX_SQL,
     weekly.load_weekly_engineer_counts: weekly_sql.STORED_ENGINEER_COUNTS_SQL,
     weekly.load_weekly_manager_counts: weekly_sql.STORED_MANAGER_COUNTS_SQL,
+    weekly.restate_weekly_engineer_counts: weekly_sql.RESTATED_ENGINEER_COUNTS_SQL,
     weekly.resume_weekly_engineer_load: weekly_sql.RESUMED_ENGINEER_COUNTS_SQL,
     weekly.weekly_engineer_counts: weekly_sql.WEEKLY_ENGINEER_COUNTS_SQL,
     weekly.weeks_without_data: weekly_sql.WEEKS_WITHOUT_DATA_SQL,

@@ -1,12 +1,16 @@
 """The weekly loads across several runs, and the routing of views."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
 
 from escapecast.operators.relational import local_table
 from escapecast.plans import catalog, views, weekly
-from tests.support import add_file, rows_of
+from escapecast.session import session_settings
+from escapecast.sources.store import StoredTable
+from escapecast.sources.tables import read_tables
+from tests.support import add_file, physical_plan, rows_of
 
 WEEKS = [date(2017, 12, 30) + timedelta(weeks=number) for number in range(4)]
 RUN_DAY = date(2018, 1, 22)
@@ -95,3 +99,39 @@ def test_views_go_to_the_highest_cluster_that_holds_their_projects(spark, strict
     records = local_table(spark, "query_id string, project string", rows)
     routes = views.route_views(records, clusters, excluded=["X"], strict=strict)
     assert dict(rows_of(routes, "query_id", "cluster_id")) == expected
+
+
+def test_a_second_run_scans_only_pending_weeks_although_a_query_has_no_data(spark, two_queries, tmp_path, monkeypatch):
+    add_week(two_queries, WEEKS[0])
+    weekly.load_new_weeks(spark, two_queries, str(tmp_path), RUN_DAY, 1)
+    add_week(two_queries, WEEKS[2])
+    plans = []
+    monkeypatch.setattr(StoredTable, "append", lambda table, rows: plans.append(physical_plan(rows)))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        weekly.load_new_weeks(spark, two_queries, str(tmp_path), RUN_DAY, 1)
+    (pushed,) = re.findall(r"defect_snapshots.parquet]\nPushedFilters: (.*)", plans[0])
+    assert f"EqualTo(week_end_date,{WEEKS[2]})" in pushed
+
+
+def test_loads_take_dataframes_and_can_skip_the_latest_week(spark, two_queries):
+    for week in WEEKS[2:]:
+        add_week(two_queries, week)
+    inputs = weekly.WeeklyInputs(*read_tables(spark, two_queries, *weekly.WeeklyInputs._fields))
+    for load in (weekly.load_weekly_engineer_counts, weekly.load_new_weeks, weekly.load_weekly_manager_counts):
+        assert rows_of(load(spark, inputs, run_day=RUN_DAY, skip_latest=True), "week_end_date") == [(WEEKS[2],)]
+
+
+def test_restating_fills_old_gaps_corrects_counts_and_can_be_repeated(spark, two_queries, tmp_path):
+    for week in WEEKS[1:]:
+        add_week(two_queries, week)
+    weekly.restate_counts(spark, two_queries, str(tmp_path), RUN_DAY, 1)
+    add_week(two_queries, WEEKS[0])
+    add_week(two_queries, WEEKS[1], engineer="bob")
+    next_day = RUN_DAY + timedelta(days=1)
+    for _ in range(2):
+        restated = weekly.restate_counts(spark, two_queries, str(tmp_path), next_day, 1)
+        assert sorted(rows_of(restated, "week_end_date", "engineer_count", "previous_count", "status", "run_date")) == [
+            (WEEKS[0], 1, None, "added", next_day),
+            (WEEKS[1], 2, 1, "corrected", next_day),
+            (WEEKS[2], 1, 1, "unchanged", RUN_DAY),
+        ]
