@@ -4,6 +4,9 @@ An IFD is a defect found internally and a CFD one found by a customer. An IFD *c
 customer meets it; ``ifd_cfd_indic`` records that and is the label of every classifier here.
 """
 
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
 CATEGORICAL_FEATURES = (
     "project",
     "product",
@@ -44,3 +47,23 @@ TEXT_FIELDS = ("description", "headline", "attribute")
 
 # Lifecycle states in which work on a defect has ended, so that its label can be trusted.
 DISPOSED_STATES = ("C", "J", "U", "D", "M", "R", "V")
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """The columns that a model learns from."""
+
+    categorical: tuple[str, ...] = CATEGORICAL_FEATURES
+    numeric: tuple[str, ...] = NUMERIC_FEATURES
+
+    @classmethod
+    def of(cls, names: Sequence[str], categorical: Collection[str] = CATEGORICAL_FEATURES) -> "FeatureSet":
+        """The named columns, each once. Those that are not among ``categorical`` are numbers."""
+        distinct = list(dict.fromkeys(names))
+        categories = tuple(name for name in distinct if name in categorical)
+        return cls(categories, tuple(name for name in distinct if name not in categorical))
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        """All the columns, the categorical ones first."""
+        return self.categorical + self.numeric

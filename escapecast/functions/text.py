@@ -79,14 +79,20 @@ def stem(token: Column) -> Column:
     return F.coalesce(F.when(token.endswith("ss"), token), *stems, token)
 
 
+def possible_forms(term: Column) -> Column:
+    """An array with every token whose stem is ``term``, among a few that have another."""
+    bases = (term, F.regexp_replace(term, r"i\z", "y"))
+    return F.array_distinct(F.array(*[F.concat(base, F.lit(ending)) for base in bases for ending in _ENDINGS]))
+
+
 def last_items(items: Column, length: int = SEQUENCE_LENGTH) -> Column:
     """The last ``length`` items of an array, or all of a shorter one."""
     return F.reverse(F.slice(F.reverse(items), 1, length))
 
 
-def last_terms(tokens: Column, length: int = SEQUENCE_LENGTH) -> Column:
-    """The stems of the last ``length`` tokens, which is what the text models read."""
-    return F.transform(last_items(tokens, length), stem)
+def distinct_terms(tokens: Column, length: int | None = SEQUENCE_LENGTH) -> Column:
+    """The stem of each distinct token among the last ``length``, or among all for ``None``."""
+    return F.transform(F.array_distinct(tokens if length is None else last_items(tokens, length)), stem)
 
 
 def pad_sequence(indexes: Column, length: int = SEQUENCE_LENGTH) -> Column:

@@ -5,42 +5,45 @@ trust whichever base model overfits most. So the rows are cut into folds, and ea
 a copy of the model that was fitted without it.
 """
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escapecast.concurrency import for_each
-from escapecast.defaults import SEED
-from escapecast.functions.hashing import seeded_hash
 from escapecast.models.learners import with_probability
 from escapecast.operators.relational import union_tables
+from escapecast.operators.sampling import stratified_folds
 
 FOLDS = (1, 2)
 # The copy that leaves out no fold is the model itself.
 NO_FOLD = 0
 
 
-def fold_of(key: str) -> Column:
-    """The fold of a row."""
-    return (F.pmod(seeded_hash(SEED, "stacking", key), F.lit(len(FOLDS))) + 1).cast("int")
+def with_folds(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add each record's ``fold``. Every label is dealt out evenly, so two records of it reach both folds."""
+    keys = [*by, "record_id"]
+    folds = stratified_folds(records.select(*keys, "label"), "record_id", len(FOLDS), by=by)
+    return records.join(folds.drop("label"), keys)
 
 
-def copies_to_fit(rows: DataFrame, key: str) -> list[int]:
-    """The fold that each copy leaves out. A fold with all the rows of a label cannot be spared."""
-    present = rows.select(fold_of(key), "label").distinct().collect()
-    return [NO_FOLD, *[fold for fold in FOLDS if len({label for other, label in present if other != fold}) == 2]]
+def copies_to_fit(rows: DataFrame) -> dict[int, int]:
+    """The fold that each copy leaves out, and the rows that it keeps. A label's only row cannot be spared."""
+    counts = Counter({(fold, label): count for fold, label, count in rows.groupBy("fold", "label").count().collect()})
+    kept = {fold: {cell: count for cell, count in counts.items() if cell[0] != fold} for fold in FOLDS}
+    spared = {fold: sum(cells.values()) for fold, cells in kept.items() if len({label for _, label in cells}) == 2}
+    return {NO_FOLD: counts.total(), **spared}
 
 
-def cross_fit(
-    examples: DataFrame, learn: Callable[[DataFrame], Model], features: Column, name: str
-) -> tuple[Model, DataFrame]:
-    """A classifier of all examples, and each example's ``id``, ``label`` and score as an unseen row."""
-    fold = fold_of("id")
-    copies = for_each(
-        examples.sparkSession, copies_to_fit(examples, "id"), lambda left_out: learn(examples.where(fold != left_out))
-    )
+def cross_fit(examples: DataFrame, learn: Callable[..., Model], features: Column, name: str) -> tuple[Model, DataFrame]:
+    """A classifier of all examples, and each example's ``id``, ``label`` and score as an unseen row.
+
+    ``learn`` is given some of the examples and their ``count``.
+    """
+    fold, counts = F.col("fold"), copies_to_fit(examples)
+    copies = for_each(examples.sparkSession, counts, lambda out: learn(examples.where(fold != out), count=counts[out]))
     scores = [
         with_probability(examples.where(fold == number), copies.get(number, copies[NO_FOLD]), features, name)
         for number in FOLDS

@@ -6,22 +6,24 @@ every value a slot without a dictionary, so unseen people and components need no
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escapecast.concurrency import concurrently, for_each
 from escapecast.functions.dates import date_parts, days_taken
 from escapecast.functions.hashing import HASH_BUCKETS
 from escapecast.functions.numbers import finite_or_null, whole_estimate
-from escapecast.models.learners import fit, with_prediction
+from escapecast.models.learners import Convergence, with_prediction
 from escapecast.operators.imputation import count_missing
 from escapecast.sources.files import read_json, write_json
 
 # A category's effect is shrunk as if this many more records had shown it to have none.
 PRIOR_RECORDS = 10
-MOST_ITERATIONS = 10
 
 
 @dataclass(frozen=True)
@@ -33,18 +35,16 @@ class CountEstimator:
     log_scale: bool = False
     regression: LinearRegressionModel | None = None
 
-    def fit(self, positives: DataFrame, target: Column) -> "CountEstimator":
+    def fit(self, positives: DataFrame, target: Column, convergence: Convergence = Convergence()) -> "CountEstimator":
         """A copy that has learned ``target`` from the records where it is finite."""
         targeted = positives.withColumns({"id": F.col("record_id"), "target": finite_or_null(target)})
         known = targeted.dropna(subset="target")
         records = known.count()
         if not records:
             return self
-        learner = LinearRegression(
-            solver="l-bfgs", regParam=PRIOR_RECORDS / records, maxIter=MOST_ITERATIONS, standardization=False
-        )
+        learner = LinearRegression(solver="l-bfgs", regParam=PRIOR_RECORDS / records, standardization=False)
         label = F.log1p(F.greatest("target", F.lit(0.0))) if self.log_scale else F.col("target")
-        return replace(self, regression=fit(learner, self._hash(known), F.col("_hashed"), label))
+        return replace(self, regression=convergence.fit(learner, self._hash(known), F.col("_hashed"), label, records))
 
     def estimate(self, df: DataFrame, name: str) -> DataFrame:
         """Add the estimate, which is 0 if nothing was learned."""
@@ -76,6 +76,33 @@ class CountEstimator:
         return hasher.transform(df.withColumns(extra)).drop(*extra)
 
 
+class Estimators(NamedTuple):
+    """A cluster's estimators, all on the same features. Only ``days_calendar`` also sees month and year."""
+
+    tickets: CountEstimator
+    days: CountEstimator
+    days_calendar: CountEstimator
+
+    @classmethod
+    def fit(cls, positives: DataFrame, selected: Sequence[str], missing_days: int | None = None) -> "Estimators":
+        """Learn from those of the ``selected`` features that no converted record lacks."""
+        features = complete_columns(positives, selected)
+        days = [partial(fit_days_regressor, positives, features, calendar, missing_days) for calendar in (False, True)]
+        return cls(*concurrently(positives.sparkSession, partial(fit_ticket_regressor, positives, features), *days))
+
+    def estimate(self, df: DataFrame, calendar: bool = False) -> DataFrame:
+        """Add ``predicted_tickets``, and ``predicted_days`` by the plain or the calendar estimator."""
+        days = self.days_calendar if calendar else self.days
+        return days.estimate(self.tickets.estimate(df, "predicted_tickets"), "predicted_days")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        for_each(spark, self._fields, lambda name: getattr(self, name).save(spark, f"{folder}/{name}"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Estimators":
+        return cls(**for_each(spark, cls._fields, lambda name: CountEstimator.load(spark, f"{folder}/{name}")))
+
+
 def complete_columns(df: DataFrame, features: Sequence[str]) -> tuple[str, ...]:
     """The features that no row lacks, in their given order."""
     if not features:

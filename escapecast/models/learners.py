@@ -1,5 +1,6 @@
 """The Spark ML learners behind the models, and how their predictions become plain columns."""
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -10,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escapecast.defaults import SEED
-from escapecast.operators.sizing import shuffle_partitions
 from escapecast.workspace import shared_folder
 
-# A learner makes dozens of passes, so a task with fewer rows costs more to schedule than to run.
+logger = logging.getLogger(__name__)
+
+# A learner makes hundreds of passes, so a task with fewer rows costs more to schedule than to run.
 ROWS_PER_TRAINING_TASK = 20_000
+# Once a fit has this many tasks they grow instead of multiplying, until they are full.
+_ENOUGH_TASKS, _FULL_TASK_ROWS = 1000, 1_000_000
 
 # Names for the columns that a model reads and adds, which cannot clash with a caller's own.
 _MODEL_COLUMNS = {
@@ -27,15 +31,11 @@ _MODEL_COLUMNS = {
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The shape of a boosted-tree classifier.
-
-    Spark gives the first tree full weight and takes long steps after it, so the defaults need far
-    fewer trees than libraries that shrink every tree. Each level of each tree is one pass over the data.
-    """
+    """The shape of a boosted-tree classifier. Each level of each tree is one pass over the data."""
 
-    trees: int = 20
+    trees: int = 100
     depth: int = 3
-    learning_rate: float = 0.2
+    learning_rate: float = 0.1
     row_share: float = 1.0
     column_share: float = 1.0
     smallest_leaf: int = 4
@@ -43,16 +43,33 @@ class TreeSettings:
     seed: int = SEED
 
 
-def fit(learner: Estimator, rows: DataFrame, features: Column, label: Column) -> Model:
-    """Fit a learner on rows that have a unique ``id``.
+@dataclass(frozen=True)
+class Convergence:
+    """A regression stops once a pass changes its objective by less than ``tolerance``.
+
+    ``most_iterations`` only guards against a fit that never settles, and reaching it is logged.
+    """
+
+    tolerance: float = 1e-6
+    most_iterations: int = 1000
+
+    def fit(self, learner: Estimator, rows: DataFrame, features: Column, label: Column, count: int | None) -> Model:
+        """Fit an iterative learner until it has converged."""
+        model = fit(learner.setTol(self.tolerance).setMaxIter(self.most_iterations), rows, features, label, count)
+        if model.summary.totalIterations >= self.most_iterations:
+            logger.warning("%s had not converged after %d passes", type(learner).__name__, self.most_iterations)
+        return model
+
+
+def fit(learner: Estimator, rows: DataFrame, features: Column, label: Column, count: int | None = None) -> Model:
+    """Fit a learner on rows that have a unique ``id``. A known ``count`` of them saves a pass.
 
-    Tasks and row order follow from the rows alone, so equal training data gives an equal model
-    whatever else the source files held and however they were laid out.
+    Tasks and row order follow from the rows alone, so equal training data gives an equal model on any
+    cluster, whatever else the source files held and however they were laid out.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    most_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    tasks = min(math.ceil(rows.count() / ROWS_PER_TRAINING_TASK), most_tasks)
+    shared_folder(rows.sparkSession)
+    count = rows.count() if count is None else count
+    tasks = math.ceil(max(min(count / ROWS_PER_TRAINING_TASK, _ENOUGH_TASKS), count / _FULL_TASK_ROWS))
     if not tasks:
         raise ValueError("there are no rows to learn from")
     examples = rows.select("id", features.alias("_features"), label.cast("double").alias("label"))
@@ -62,7 +79,7 @@ def fit(learner: Estimator, rows: DataFrame, features: Column, label: Column) ->
     return learner.fit(examples.repartition(tasks, "id").sortWithinPartitions("id"))
 
 
-def fit_trees(points: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
+def fit_trees(points: DataFrame, settings: TreeSettings, count: int | None = None) -> GBTClassificationModel:
     """Fit boosted trees on rows of ``id``, ``point`` (an array of doubles) and a 0/1 ``label``."""
     learner = GBTClassifier(
         maxIter=settings.trees,
@@ -74,7 +91,7 @@ def fit_trees(points: DataFrame, settings: TreeSettings) -> GBTClassificationMod
         minWeightFractionPerNode=settings.smallest_leaf_share,
         seed=settings.seed,
     )
-    return fit(learner, points, point_vector(), F.col("label"))
+    return fit(learner, points, point_vector(), F.col("label"), count)
 
 
 def point_vector() -> Column:

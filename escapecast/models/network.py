@@ -36,17 +36,17 @@ _SCORING_ROWS = 256
 
 @dataclass(frozen=True)
 class TrainingPlan:
-    """How to train. A network gets one shard per ``shard_rows`` rows, up to the number of cores.
+    """How to train. Nothing here depends on the cluster, so equal rows give equal weights on any.
 
-    Beyond that, weights are averaged about every ``shard_rows`` rows of a shard, but at most
-    ``most_averages`` times per epoch.
+    A network gets one shard per ``shard_rows`` rows, up to ``shards``. The shards' weights are averaged
+    whenever each has seen about ``shard_rows`` more rows, so huge inputs call for more shards.
     """
 
     epochs: int = 2
     batch_size: int = 64
     learning_rate: float = 0.005
+    shards: int = 64
     shard_rows: int = 2048
-    most_averages: int = 16
     seed: int = SEED
 
 
@@ -99,9 +99,8 @@ def _fit_group(
     examples: DataFrame, networks: SequenceNetworks, sizes: Sequence[int], plan: TrainingPlan
 ) -> SequenceNetworks:
     spark = examples.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    shards = [min(math.ceil(rows / plan.shard_rows), cores) for rows in sizes]
-    averages = min(math.ceil(max(sizes) / (cores * plan.shard_rows)), plan.most_averages)
+    shards = [min(math.ceil(rows / plan.shard_rows), plan.shards) for rows in sizes]
+    averages = math.ceil(max(sizes) / (plan.shards * plan.shard_rows))
     places = zip(networks.weights, shards, accumulate(shards, initial=0))
     placed = examples.join(local_table(spark, "network int, shards int, first_shard int", places), "network")
 

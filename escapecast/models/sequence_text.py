@@ -6,11 +6,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escapecast.domain import TEXT_FIELDS
-from escapecast.functions.text import combine_text, tokenize
-from escapecast.models.cross_fitting import NO_FOLD, copies_to_fit, fold_of
+from escapecast.functions.text import SEQUENCE_LENGTH
+from escapecast.models.cross_fitting import NO_FOLD, copies_to_fit
 from escapecast.models.network import SequenceNetworks, fit_sequence_networks
-from escapecast.operators.vocabulary import count_tokens, encode_tokens, rank_terms
+from escapecast.models.text import with_tokens
+from escapecast.operators.vocabulary import encode_tokens
 from escapecast.workspace import materialize
 
 
@@ -23,13 +23,15 @@ class SequenceTextModel:
     networks: SequenceNetworks
 
     @classmethod
-    def fit_for_stacking(cls, train: DataFrame, name: str) -> tuple["SequenceTextModel", DataFrame]:
+    def fit_for_stacking(
+        cls, train: DataFrame, ranked_terms: DataFrame, name: str, last_tokens: int | None
+    ) -> tuple["SequenceTextModel", DataFrame]:
         """The model and its training rows' unseen scores. All copies of the network train in the same passes."""
-        terms = rank_terms(count_tokens(train, combine_text()))
-        vocabulary = materialize(terms.withColumn("network", F.lit(NO_FOLD)))
-        texts = train.select("record_id", "label", *TEXT_FIELDS)
-        sequences = materialize(_with_sequences(texts, vocabulary).drop(*TEXT_FIELDS))
-        copies, fold = copies_to_fit(sequences, "record_id"), fold_of("record_id")
+        if last_tokens != SEQUENCE_LENGTH:
+            raise ValueError(f"the network reads sequences of {SEQUENCE_LENGTH} tokens")
+        vocabulary = materialize(ranked_terms.withColumn("network", F.lit(NO_FOLD)))
+        sequences = materialize(_with_sequences(train.select("record_id", "label", "fold", "tokens"), vocabulary))
+        copies, fold = list(copies_to_fit(sequences)), F.col("fold")
         per_copy = sequences.withColumn("network", F.explode(F.lit(copies)))
         networks = fit_sequence_networks(per_copy.where(F.col("network") != fold))
         without_own_fold = F.when(fold.isin(copies), fold).otherwise(NO_FOLD)
@@ -39,7 +41,7 @@ class SequenceTextModel:
 
     def score(self, df: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of conversion."""
-        return self.networks.score(_with_sequences(df, self.vocabulary), name).drop("network")
+        return self.networks.score(_with_sequences(with_tokens(df), self.vocabulary), name).drop("network")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.vocabulary.write.parquet(f"{folder}/vocabulary")
@@ -50,6 +52,5 @@ class SequenceTextModel:
         return cls(spark.read.parquet(f"{folder}/vocabulary"), SequenceNetworks.load(spark, folder))
 
 
-def _with_sequences(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    tokenized = records.withColumns({"network": F.lit(NO_FOLD), "tokens": tokenize(combine_text())})
-    return encode_tokens(tokenized, vocabulary, "network")
+def _with_sequences(tokenized: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    return encode_tokens(tokenized.withColumn("network", F.lit(NO_FOLD)), vocabulary, "network")

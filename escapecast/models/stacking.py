@@ -1,6 +1,7 @@
 """One chance of conversion from both the attribute score and the text score (Wolpert, 1992)."""
 
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -8,12 +9,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escapecast.concurrency import concurrently
+from escapecast.concurrency import concurrently, for_each
+from escapecast.domain import FeatureSet
+from escapecast.functions.text import SEQUENCE_LENGTH
+from escapecast.models.cross_fitting import with_folds
 from escapecast.models.learners import TreeSettings, fit_trees, with_probability
 from escapecast.models.sequence_text import SequenceTextModel
-from escapecast.models.tabular import TabularModel
-from escapecast.models.text import TextModel
+from escapecast.models.tabular import TabularEncoder, TabularModel
+from escapecast.models.text import TextModel, with_tokens
 from escapecast.operators.oversampling import balance_classes
+from escapecast.operators.vocabulary import count_words, rank_terms
 from escapecast.sources.files import read_json, write_json
 from escapecast.workspace import materialize
 
@@ -21,7 +26,20 @@ BASE_SCORES = ("tabular_score", "text_score")
 SCORES = (*BASE_SCORES, "stacked_score")
 TEXT_MODELS = {model.kind: model for model in (TextModel, SequenceTextModel)}
 # With only two inputs, broad leaves keep the trees from tracing the synthetic points.
-STACKER_SETTINGS = TreeSettings(trees=10, smallest_leaf_share=0.05)
+STACKER_LEAF_SHARE = 0.05
+
+
+@dataclass(frozen=True)
+class StackingPlan:
+    """The shape of both sets of trees, the kind of text model, and how many tokens it reads (``None``: all)."""
+
+    trees: TreeSettings = TreeSettings()
+    text_model: str = TextModel.kind
+    last_tokens: int | None = SEQUENCE_LENGTH
+
+    def __post_init__(self) -> None:
+        if self.text_model not in TEXT_MODELS:
+            raise ValueError(f"the text model must be one of {', '.join(TEXT_MODELS)}")
 
 
 @dataclass(frozen=True)
@@ -32,10 +50,14 @@ class StackedModel:
     text: TextModel | SequenceTextModel
     stacker: GBTClassificationModel
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add ``tabular_score``, ``text_score`` and ``stacked_score``, each from 0 to 1."""
-        based = self.text.score(self.tabular.score(df, "tabular_score"), "text_score")
-        return with_probability(based, self.stacker, array_to_vector(F.array(*BASE_SCORES)), "stacked_score")
+    def score(self, df: DataFrame, names: Collection[str] = SCORES) -> DataFrame:
+        """Add all or some of the ``SCORES``, each from 0 to 1. The stacked one needs both others to be there."""
+        for name, model in zip(BASE_SCORES, (self.tabular, self.text)):
+            if name in names:
+                df = model.score(df, name)
+        if "stacked_score" in names:
+            df = with_probability(df, self.stacker, array_to_vector(F.array(*BASE_SCORES)), "stacked_score")
+        return df
 
     def save(self, spark: SparkSession, folder: str) -> None:
         write_json(spark, f"{folder}/text_model.json", self.text.kind)
@@ -58,21 +80,46 @@ class StackedModel:
         return cls(*parts)
 
 
+def fit_stacked_classifiers(
+    train: DataFrame, cluster_ids: Sequence[int], feature_sets: Sequence[FeatureSet], plan: StackingPlan
+) -> dict[int, list[StackedModel]]:
+    """Per cluster, a stacked model for each feature set. They share the cluster's text model.
+
+    Texts are tokenized once, and all clusters' vocabularies take one pass, as do their codes. The base
+    models learn from all of a cluster's records, and the stacker from scores that were given unseen.
+    """
+    spark, by = train.sparkSession, ["cluster_id"]
+    columns = dict.fromkeys(name for features in feature_sets for name in features.names)
+    staged = materialize(with_folds(with_tokens(train).select(*by, "record_id", "label", "tokens", *columns), by), by)
+    vocabularies, *encoders = concurrently(
+        spark,
+        partial(materialize, rank_terms(count_words(staged, F.col("tokens"), by), by)),
+        *[partial(TabularEncoder.fit_per_group, staged, features, *by, cluster_ids) for features in feature_sets],
+    )
+
+    def fit_cluster(cluster_id: int) -> list[StackedModel]:
+        records, terms = (df.where(F.col("cluster_id") == cluster_id).drop(*by) for df in (staged, vocabularies))
+        fit_tabular = partial(TabularModel.fit_for_stacking, records, name="tabular_score", settings=plan.trees)
+        (text, text_scores), *tabular = concurrently(
+            spark,
+            partial(TEXT_MODELS[plan.text_model].fit_for_stacking, records, terms, "text_score", plan.last_tokens),
+            *[partial(fit_tabular, by_cluster[cluster_id]) for by_cluster in encoders],
+        )
+        base_scores = [scores.join(text_scores, ["id", "label"]) for _, scores in tabular]
+        stackers = concurrently(spark, *[partial(fit_stacker, scores, plan.trees) for scores in base_scores])
+        return [StackedModel(model, text, stacker) for (model, _), stacker in zip(tabular, stackers)]
+
+    return for_each(spark, cluster_ids, fit_cluster)
+
+
 def fit_stacked_classifier(
-    train: DataFrame, settings: TreeSettings = TreeSettings(), text_model: str = TextModel.kind
+    train: DataFrame, features: FeatureSet = FeatureSet(), plan: StackingPlan = StackingPlan()
 ) -> StackedModel:
-    """Fit both base models on all of ``train``, and the stacker on scores that were given unseen."""
-    if text_model not in TEXT_MODELS:
-        raise ValueError(f"the text model must be one of {', '.join(TEXT_MODELS)}")
-    (tabular, tabular_scores), (text, text_scores) = concurrently(
-        train.sparkSession,
-        partial(TabularModel.fit_for_stacking, train, "tabular_score", settings),
-        partial(TEXT_MODELS[text_model].fit_for_stacking, train, "text_score"),
-    )
-    return StackedModel(tabular, text, fit_stacker(tabular_scores.join(text_scores, ["id", "label"])))
+    """One stacked model of all the records."""
+    return fit_stacked_classifiers(train.withColumn("cluster_id", F.lit(0)), [0], [features], plan)[0][0]
 
 
-def fit_stacker(base_scores: DataFrame, settings: TreeSettings = STACKER_SETTINGS) -> GBTClassificationModel:
+def fit_stacker(base_scores: DataFrame, settings: TreeSettings = TreeSettings()) -> GBTClassificationModel:
     """Fit trees on the two base scores alone, after balancing the labels with borderline samples."""
     points = materialize(base_scores.select("id", F.array(*BASE_SCORES).alias("point"), "label"))
-    return fit_trees(balance_classes(points, settings.seed), settings)
+    return fit_trees(balance_classes(points, settings.seed), replace(settings, smallest_leaf_share=STACKER_LEAF_SHARE))

@@ -1,14 +1,15 @@
 """The chance of conversion from a defect's attributes, by boosted trees."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escapecast.domain import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from escapecast.concurrency import for_each
+from escapecast.domain import FeatureSet
 from escapecast.models.cross_fitting import cross_fit
 from escapecast.models.learners import TreeSettings, fit_trees, point_vector, with_probability
 from escapecast.operators.encoding import CODE_SCHEMA, CodeBook, assemble_features, index_column, learn_codes
@@ -20,30 +21,32 @@ from escapecast.workspace import materialize
 class TabularEncoder:
     """Turns features, found by name, into a ``point`` with category codes learned from training records."""
 
-    categorical: tuple[str, ...]
-    numeric: tuple[str, ...]
+    features: FeatureSet
     code_book: CodeBook
 
     @classmethod
-    def fit(
-        cls,
-        train: DataFrame,
-        categorical: Sequence[str] = CATEGORICAL_FEATURES,
-        numeric: Sequence[str] = NUMERIC_FEATURES,
-    ) -> "TabularEncoder":
-        return cls(tuple(categorical), tuple(numeric), CodeBook(materialize(learn_codes(train, categorical))))
+    def fit(cls, train: DataFrame, features: FeatureSet) -> "TabularEncoder":
+        return cls(features, CodeBook(materialize(learn_codes(train, features.categorical))))
+
+    @classmethod
+    def fit_per_group(
+        cls, train: DataFrame, features: FeatureSet, group: str, keys: Iterable[int]
+    ) -> dict[int, "TabularEncoder"]:
+        """An encoder for each listed value of ``group``, all from one pass over the records."""
+        codes = materialize(learn_codes(train, features.categorical, [group]), [group])
+        return {key: cls(features, CodeBook(codes.where(F.col(group) == key).drop(group))) for key in keys}
 
     def transform(self, df: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
         """Add ``point``. With ``only``, the other features are neither read nor looked up."""
-        looked_up = [name for name in self.categorical if only is None or name in only]
-        point = assemble_features(self.categorical, self.numeric, only)
+        looked_up = [name for name in self.features.categorical if only is None or name in only]
+        point = assemble_features(self.features.categorical, self.features.numeric, only)
         encoded = self.code_book.label_encode(df, looked_up)
         return encoded.withColumn("point", point).drop(*map(index_column, looked_up))
 
-    def examples(self, records: DataFrame) -> DataFrame:
+    def examples(self, records: DataFrame, *carried: str) -> DataFrame:
         """Labelled records as stored rows of ``id``, ``label`` and ``point``, which learners pass over often."""
-        needed = records.select(F.col("record_id").alias("id"), "label", *self.categorical, *self.numeric)
-        return materialize(self.transform(needed).select("id", "label", "point"))
+        needed = records.select(F.col("record_id").alias("id"), "label", *carried, *self.features.names)
+        return materialize(self.transform(needed).select("id", "label", *carried, "point"))
 
 
 @dataclass(frozen=True)
@@ -54,17 +57,18 @@ class TabularModel:
     trees: GBTClassificationModel
 
     @classmethod
-    def fit_for_stacking(cls, train: DataFrame, name: str, settings: TreeSettings) -> tuple["TabularModel", DataFrame]:
-        """The model, and the scores that its training rows get as unseen ones."""
-        encoder = TabularEncoder.fit(train)
-        trees, scores = cross_fit(encoder.examples(train), partial(fit_trees, settings=settings), point_vector(), name)
+    def fit_for_stacking(
+        cls, train: DataFrame, encoder: TabularEncoder, name: str, settings: TreeSettings
+    ) -> tuple["TabularModel", DataFrame]:
+        """The model, and the scores that its training rows, which have a ``fold``, get as unseen ones."""
+        learn = partial(fit_trees, settings=settings)
+        trees, scores = cross_fit(encoder.examples(train, "fold"), learn, point_vector(), name)
         return cls(encoder, trees), scores
 
     @cached_property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the trees' gain, in the features' order. All are 0 if no tree splits."""
-        names = (*self.encoder.categorical, *self.encoder.numeric)
-        return dict(zip(names, self.trees.featureImportances.toArray().tolist()))
+        return dict(zip(self.encoder.features.names, self.trees.featureImportances.toArray().tolist()))
 
     @property
     def selected_features(self) -> list[str]:
@@ -79,23 +83,33 @@ class TabularModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoder.code_book.codes.write.parquet(f"{folder}/codes")
         self.trees.save(f"{folder}/trees")
-        lists = {"categorical": self.encoder.categorical, "numeric": self.encoder.numeric}
+        lists = asdict(self.encoder.features)
         write_json(spark, f"{folder}/features.json", {**lists, "selected": self.selected_features})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TabularModel":
         lists = read_json(spark, f"{folder}/features.json")
         code_book = CodeBook(spark.read.schema(CODE_SCHEMA).parquet(f"{folder}/codes"))
-        encoder = TabularEncoder(tuple(lists["categorical"]), tuple(lists["numeric"]), code_book)
+        encoder = TabularEncoder(FeatureSet(tuple(lists["categorical"]), tuple(lists["numeric"])), code_book)
         return cls(encoder, GBTClassificationModel.load(f"{folder}/trees"))
 
 
 def fit_tabular_classifier(
-    train: DataFrame,
-    categorical: Sequence[str] = CATEGORICAL_FEATURES,
-    numeric: Sequence[str] = NUMERIC_FEATURES,
-    settings: TreeSettings = TreeSettings(),
+    train: DataFrame, features: FeatureSet = FeatureSet(), settings: TreeSettings = TreeSettings()
 ) -> TabularModel:
     """Learn the codes and the trees from records with a ``record_id``, a ``label`` and the features."""
-    encoder = TabularEncoder.fit(train, categorical, numeric)
+    encoder = TabularEncoder.fit(train, features)
     return TabularModel(encoder, fit_trees(encoder.examples(train), settings))
+
+
+def fit_tabular_classifiers(
+    train: DataFrame, group: str, keys: Iterable[int], settings: TreeSettings, features: FeatureSet = FeatureSet()
+) -> dict[int, TabularModel]:
+    """A classifier for each listed value of ``group``, fitted side by side. ``train`` should be stored by it."""
+    encoders = TabularEncoder.fit_per_group(train, features, group, keys)
+
+    def fit_group(key: int) -> TabularModel:
+        examples = encoders[key].examples(train.where(F.col(group) == key))
+        return TabularModel(encoders[key], fit_trees(examples, settings))
+
+    return for_each(train.sparkSession, encoders, fit_group)

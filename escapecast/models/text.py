@@ -1,6 +1,6 @@
 """The chance of conversion from a defect's wording, by logistic regression on the terms that it uses."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import ClassVar
 
@@ -9,48 +9,45 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escapecast.domain import TEXT_FIELDS
-from escapecast.functions.text import combine_text, last_terms, tokenize
+from escapecast.functions.text import SEQUENCE_LENGTH, combine_text, distinct_terms, tokenize
 from escapecast.models.cross_fitting import cross_fit
-from escapecast.models.learners import fit, with_probability
-from escapecast.operators.vocabulary import VOCABULARY_SIZE, count_tokens, rank_terms
+from escapecast.models.learners import Convergence, with_probability
+from escapecast.operators.vocabulary import count_words, rank_terms
 from escapecast.sources.files import read_json, write_json
 from escapecast.workspace import materialize
 
 PENALTY = 0.01
-MOST_ITERATIONS = 20
 
 
 @dataclass(frozen=True)
 class TermEncoder:
-    """Turns a record's last 150 terms into ``terms``, a vector that marks their vocabulary indexes."""
+    """Turns a record's ``last_tokens`` tokens (all for ``None``) into ``terms``, which marks their indexes."""
 
     vocabulary: tuple[str, ...]
+    last_tokens: int | None
 
     @classmethod
-    def fit(cls, train: DataFrame, size: int = VOCABULARY_SIZE) -> "TermEncoder":
-        ranked = rank_terms(count_tokens(train, combine_text()), size=size).select("idx", "term")
-        return cls(tuple(term for _, term in sorted(ranked.collect())))
+    def of(cls, ranked_terms: DataFrame, last_tokens: int | None) -> "TermEncoder":
+        return cls(tuple(term for _, term in sorted(ranked_terms.select("idx", "term").collect())), last_tokens)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``terms``."""
-        stemmed = df.withColumn("_stems", self._stems)
+        """Replace ``tokens`` by ``terms``."""
+        stemmed = df.withColumn("tokens", self._stems)
         # The vectorizer describes every slot in the column's metadata, which would bloat each plan and file.
-        return self._vectorizer.transform(stemmed).withMetadata("terms", {}).drop("_stems")
+        return self._vectorizer.transform(stemmed).withMetadata("terms", {}).drop("tokens")
 
-    def examples(self, records: DataFrame) -> DataFrame:
-        """Labelled records as stored rows of ``id``, ``label`` and ``terms``, so text is tokenized once."""
-        needed = records.select(F.col("record_id").alias("id"), "label", *TEXT_FIELDS)
-        return materialize(self.transform(needed).drop(*TEXT_FIELDS))
+    def examples(self, records: DataFrame, *carried: str) -> DataFrame:
+        """Labelled records with ``tokens`` as stored rows of ``id``, ``label`` and ``terms``."""
+        return materialize(self.transform(records.select(F.col("record_id").alias("id"), "label", *carried, "tokens")))
 
     @cached_property
     def _stems(self) -> Column:
-        return last_terms(tokenize(combine_text()))
+        return distinct_terms(F.col("tokens"), self.last_tokens)
 
     @cached_property
     def _vectorizer(self) -> CountVectorizerModel:
         # No stem is empty, so this keeps index 0 free as the stored vocabularies do.
-        return CountVectorizerModel.from_vocabulary(["", *self.vocabulary], "_stems", "terms", binary=True)
+        return CountVectorizerModel.from_vocabulary(["", *self.vocabulary], "tokens", "terms", binary=True)
 
 
 @dataclass(frozen=True)
@@ -62,33 +59,47 @@ class TextModel:
     regression: LogisticRegressionModel
 
     @classmethod
-    def fit_for_stacking(cls, train: DataFrame, name: str) -> tuple["TextModel", DataFrame]:
-        """The model, and the scores that its training rows get as unseen ones."""
-        encoder = TermEncoder.fit(train)
-        regression, scores = cross_fit(encoder.examples(train), fit_term_weights, F.col("terms"), name)
+    def fit_for_stacking(
+        cls, train: DataFrame, ranked_terms: DataFrame, name: str, last_tokens: int | None
+    ) -> tuple["TextModel", DataFrame]:
+        """The model, and the scores that its training rows, with ``tokens`` and ``fold``, get as unseen ones."""
+        encoder = TermEncoder.of(ranked_terms, last_tokens)
+        regression, scores = cross_fit(encoder.examples(train, "fold"), fit_term_weights, F.col("terms"), name)
         return cls(encoder, regression), scores
 
     def score(self, df: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of conversion."""
-        return with_probability(self.encoder.transform(df), self.regression, F.col("terms"), name).drop("terms")
+        encoded = self.encoder.transform(with_tokens(df))
+        return with_probability(encoded, self.regression, F.col("terms"), name).drop("terms")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.regression.save(f"{folder}/regression")
-        write_json(spark, f"{folder}/vocabulary.json", self.encoder.vocabulary)
+        write_json(spark, f"{folder}/vocabulary.json", asdict(self.encoder))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TextModel":
-        encoder = TermEncoder(tuple(read_json(spark, f"{folder}/vocabulary.json")))
+        saved = read_json(spark, f"{folder}/vocabulary.json")
+        encoder = TermEncoder(tuple(saved["vocabulary"]), saved["last_tokens"])
         return cls(encoder, LogisticRegressionModel.load(f"{folder}/regression"))
 
 
-def fit_term_weights(examples: DataFrame) -> LogisticRegressionModel:
+def with_tokens(records: DataFrame) -> DataFrame:
+    """Add the ``tokens`` of the text fields."""
+    return records.withColumn("tokens", tokenize(combine_text()))
+
+
+def fit_term_weights(
+    examples: DataFrame, count: int | None = None, convergence: Convergence = Convergence()
+) -> LogisticRegressionModel:
     """Fit the regression. Terms are not standardized, as that would free the rare ones from the penalty."""
-    learner = LogisticRegression(family="binomial", regParam=PENALTY, maxIter=MOST_ITERATIONS, standardization=False)
-    return fit(learner, examples, F.col("terms"), F.col("label"))
+    learner = LogisticRegression(family="binomial", regParam=PENALTY, standardization=False)
+    return convergence.fit(learner, examples, F.col("terms"), F.col("label"), count)
 
 
-def fit_text_classifier(train: DataFrame) -> TextModel:
+def fit_text_classifier(
+    train: DataFrame, last_tokens: int | None = SEQUENCE_LENGTH, convergence: Convergence = Convergence()
+) -> TextModel:
     """Learn the vocabulary and the weights from records with a ``record_id``, a ``label`` and the text fields."""
-    encoder = TermEncoder.fit(train)
-    return TextModel(encoder, fit_term_weights(encoder.examples(train)))
+    tokenized = materialize(with_tokens(train).select("record_id", "label", "tokens"))
+    encoder = TermEncoder.of(rank_terms(count_words(tokenized, F.col("tokens"))), last_tokens)
+    return TextModel(encoder, fit_term_weights(encoder.examples(tokenized), convergence=convergence))

@@ -12,7 +12,7 @@ from escapecast.functions.hashing import HASH_BUCKETS, category_bucket
 from escapecast.functions.numbers import finite_or_zero
 from escapecast.operators.joins import lookup_join, with_group_values
 from escapecast.operators.ranking import row_numbers
-from escapecast.operators.relational import named_values
+from escapecast.operators.relational import empty_table, named_values, union_tables
 
 CODE_SCHEMA = "feature_name string, category string, code int, records bigint"
 
@@ -33,6 +33,8 @@ def categories(features: Sequence[str]) -> Column:
 
 def learn_codes(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Number each feature's categories from 0 in code point order, per group, and count their ``records``."""
+    if not features:
+        return union_tables(df.select(*by).limit(0), empty_table(df.sparkSession, CODE_SCHEMA))
     groups = [*by, "feature_name"]
     counts = df.select(*by, categories(features)).groupBy(*groups, "category").agg(F.count("*").alias("records"))
     numbered = row_numbers(counts, groups, ["category"], "place")

@@ -8,7 +8,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escapecast.functions.text import SEQUENCE_LENGTH, is_token, last_terms, pad_sequence, split_words, stem
+from escapecast.functions.text import (
+    SEQUENCE_LENGTH,
+    is_token,
+    last_items,
+    pad_sequence,
+    possible_forms,
+    split_words,
+    stem,
+)
 from escapecast.operators.joins import lookup_join
 from escapecast.operators.ranking import top_k
 from escapecast.operators.sizing import fits_broadcast
@@ -17,9 +25,14 @@ VOCABULARY_SIZE = 5000
 
 
 def count_tokens(df: DataFrame, text: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's distinct tokens with their ``stem`` and ``occurrences``. A token is stemmed only once."""
-    words = df.select(*by, F.explode(split_words(text)).alias("token")).where(is_token(F.col("token")))
-    counts = words.groupBy(*by, "token").agg(F.count("*").alias("occurrences"))
+    """Each group's distinct tokens with their ``stem`` and ``occurrences``."""
+    return count_words(df, split_words(text), by)
+
+
+def count_words(df: DataFrame, words: Column, by: Sequence[str] = ()) -> DataFrame:
+    """``count_tokens`` of texts that are already split. A token is stemmed only once."""
+    tokens = df.select(*by, F.explode(words).alias("token")).where(is_token(F.col("token")))
+    counts = tokens.groupBy(*by, "token").agg(F.count("*").alias("occurrences"))
     return counts.select(*by, "token", stem(F.col("token")).alias("stem"), "occurrences")
 
 
@@ -33,21 +46,24 @@ def encode_tokens(df: DataFrame, vocabularies: DataFrame, group: str, length: in
     """Replace the array ``tokens`` by ``sequence``: the indexes of its last stems, padded in front.
 
     Each row uses the vocabulary of its ``group``, an integer column. An unknown stem is 0 and keeps
-    its place. Vocabularies within the broadcast threshold are looked up in place, without a shuffle;
+    its place. No occurrence is stemmed: each term is listed under its two dozen or fewer word forms.
+    Vocabularies within the broadcast threshold are looked up in place, without a shuffle;
     beyond it the terms are joined, for which the other columns must tell the rows apart.
     """
-    stemmed = df.withColumn("terms", last_terms(F.col("tokens"), length)).drop("tokens")
-    entries = vocabularies.select(group, "term", "idx")
-    indexed = (_look_up_terms if fits_broadcast(entries) else _join_terms)(stemmed, entries, group)
+    shortened = df.withColumn("terms", last_items(F.col("tokens"), length)).drop("tokens")
+    entries = vocabularies.select(group, F.col("term").alias("stem"), "idx")
+    forms = entries.withColumn("term", F.explode(possible_forms(F.col("stem"))))
+    forms = forms.where(stem(F.col("term")) == F.col("stem")).drop("stem")
+    indexed = (_look_up_terms if fits_broadcast(entries) else _join_terms)(shortened, forms, group)
     return indexed.withColumn("sequence", pad_sequence(F.col("sequence"), length))
 
 
-def _look_up_terms(stemmed: DataFrame, entries: DataFrame, group: str) -> DataFrame:
-    shipped = stemmed.sparkSession.sparkContext.broadcast(entries.toArrow())
+def _look_up_terms(texts: DataFrame, entries: DataFrame, group: str) -> DataFrame:
+    shipped = texts.sparkSession.sparkContext.broadcast(entries.toArrow())
 
     @F.arrow_udf("array<int>")
-    def indexes_of(groups: pa.Array, texts: pa.Array) -> pa.Array:
-        terms, lengths = texts.flatten(), texts.value_lengths().to_numpy()
+    def indexes_of(groups: pa.Array, lists: pa.Array) -> pa.Array:
+        terms, lengths = lists.flatten(), lists.value_lengths().to_numpy()
         owners, indexes = np.repeat(groups.to_numpy(), lengths), np.zeros(len(terms), dtype=np.int32)
         for owner in groups.unique().to_pylist():
             vocabulary, owned = shipped.value.filter(pc.field(group) == owner), owners == owner
@@ -55,11 +71,11 @@ def _look_up_terms(stemmed: DataFrame, entries: DataFrame, group: str) -> DataFr
             indexes[owned] = vocabulary["idx"].take(places).fill_null(0).to_numpy()
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), indexes)
 
-    return stemmed.withColumn("sequence", indexes_of(group, "terms")).drop("terms")
+    return texts.withColumn("sequence", indexes_of(group, "terms")).drop("terms")
 
 
-def _join_terms(stemmed: DataFrame, entries: DataFrame, group: str) -> DataFrame:
-    others = stemmed.drop("terms").columns
-    placed = stemmed.select(*others, F.posexplode_outer("terms").alias("place", "term"))
+def _join_terms(texts: DataFrame, entries: DataFrame, group: str) -> DataFrame:
+    others = texts.drop("terms").columns
+    placed = texts.select(*others, F.posexplode_outer("terms").alias("place", "term"))
     in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("idx", F.lit(0)).alias("idx"))))
     return lookup_join(placed, entries, [group, "term"], "left").groupBy(*others).agg(in_order["idx"].alias("sequence"))

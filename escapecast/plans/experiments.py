@@ -6,12 +6,13 @@ influence a model. Each publishes the confusion matrix of its test set under the
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escapecast.defaults import SEED, TEST_MONTH
+from escapecast.domain import FeatureSet
 from escapecast.functions.dates import date_parts
 from escapecast.models.learners import TreeSettings, fit_trees
 from escapecast.models.tabular import TabularEncoder, TabularModel, fit_tabular_classifier
@@ -31,21 +32,6 @@ from escapecast.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class FeatureSet:
-    """The attributes that an experiment learns from."""
-
-    categorical: tuple[str, ...]
-    numeric: tuple[str, ...]
-
-    def prepare(self, records: DataFrame) -> DataFrame:
-        """The records' ids, labels, splits and features, with gaps filled from the training split."""
-        rows = records.select("record_id", "label", "split", *self.categorical, *self.numeric)
-        fills = learn_fill_values(train_rows(rows), self.categorical, self.numeric)
-        return materialize(impute(rows, fills, self.categorical, self.numeric))
-
-
 OWNERSHIP_FEATURES = FeatureSet(
     categorical=("component", "product", "submitter", "impact", "engineer", "manager", "priority_code"),
     numeric=("age",),
@@ -64,8 +50,6 @@ EXPERIMENT_FILE_SCHEMA = """
     engineer string, manager string, priority_code string, age double"""
 
 FULL_TREES = 300
-# Enough trees to tell whether an idea has promise, in a fifteenth of the passes.
-PILOT_TREES = 20
 SHALLOW_TREES = TreeSettings(trees=FULL_TREES, depth=3, learning_rate=0.05)
 DEEP_TREES = TreeSettings(trees=FULL_TREES, depth=7, learning_rate=0.05, row_share=0.8, seed=1337)
 TUNED_CUTOFF = 0.45
@@ -88,11 +72,11 @@ def boosted_tree_experiment(
         scan_csv(spark, path, EXPERIMENT_FILE_SCHEMA).withColumn("split", F.lit(split))
         for split, path in (("train", train_csv), ("test", test_csv))
     ]
-    records = OWNERSHIP_FEATURES.prepare(materialize(union_tables(*sets)))
+    records = _prepare(OWNERSHIP_FEATURES, materialize(union_tables(*sets)))
     train = train_rows(records)
     if all(label_counts(train)):
         settings = replace(SHALLOW_TREES, trees=trees)
-        model = fit_tabular_classifier(train, OWNERSHIP_FEATURES.categorical, OWNERSHIP_FEATURES.numeric, settings)
+        model = fit_tabular_classifier(train, OWNERSHIP_FEATURES, settings)
         tested = _test(model, records, f"{output_folder(spark, output_dir)}/boosted_tree_confusion")
     else:
         tested = empty_table(spark, _PREDICTION_SCHEMA)
@@ -109,11 +93,11 @@ def oversampled_tree_experiment(
     Training records are listed too, without a prediction.
     """
     defects = _read_dated_records(spark, data_dir)
-    records = INTAKE_FEATURES.prepare(defects.withColumn("split", split_random("record_id", seed=seed)))
+    records = _prepare(INTAKE_FEATURES, defects.withColumn("split", split_random("record_id", seed=seed)))
     train = train_rows(records)
     if not all(label_counts(train)):
         return union_tables(empty_table(spark, _PREDICTION_SCHEMA), records.select("record_id", "label", "split"))
-    encoder = TabularEncoder.fit(train, INTAKE_FEATURES.categorical, INTAKE_FEATURES.numeric)
+    encoder = TabularEncoder.fit(train, INTAKE_FEATURES)
     balanced = balance_classes(encoder.examples(train), seed, _NEIGHBOUR_SLACK)
     model = TabularModel(encoder, fit_trees(balanced, replace(SHALLOW_TREES, trees=trees)))
     tested = _test(model, records, f"{output_folder(spark, output_dir)}/oversampled_tree_confusion")
@@ -133,8 +117,8 @@ def grid_search_classifier(
     Returns one row per candidate and fold. Ties go to the candidate listed first.
     """
     output = output_folder(spark, output_dir)
-    records = INTAKE_FEATURES.prepare(with_time_split(_read_dated_records(spark, data_dir), test_month))
-    encoder = TabularEncoder.fit(train_rows(records), INTAKE_FEATURES.categorical, INTAKE_FEATURES.numeric)
+    records = _prepare(INTAKE_FEATURES, with_time_split(_read_dated_records(spark, data_dir), test_month))
+    encoder = TabularEncoder.fit(train_rows(records), INTAKE_FEATURES)
     examples = encoder.examples(train_rows(records))
     grid = [replace(DEEP_TREES, trees=trees, column_share=percent / 100) for percent in column_percents]
     trials, best = grid_search(examples, grid, seed=DEEP_TREES.seed)
@@ -151,16 +135,6 @@ def grid_search_classifier(
     return publish(local_table(spark, _FOLD_SCHEMA, rows), f"{output}/tuned_tree_folds")
 
 
-def pilot_oversampled_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The oversampling experiment on all the data, with a pilot's number of trees."""
-    return oversampled_tree_experiment(spark, data_dir, trees=PILOT_TREES)
-
-
-def pilot_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid search on all the data, with a pilot's number of trees."""
-    return grid_search_classifier(spark, data_dir, trees=PILOT_TREES)
-
-
 def project_tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 3) -> DataFrame:
     """Explain each project's conversions by the leaf rules of its first tree, and store them per project."""
     records = labelled(read_table(spark, data_dir, "defects")).dropna(subset="project")
@@ -168,6 +142,13 @@ def project_tree_rules(spark: SparkSession, data_dir: str, output_dir: str | Non
     return publish(rules, f"{output_folder(spark, output_dir)}/project_tree_rules", "project")
 
 
+def _prepare(features: FeatureSet, records: DataFrame) -> DataFrame:
+    """The records' ids, labels, splits and features, with gaps filled from the training split."""
+    rows = records.select("record_id", "label", "split", *features.names)
+    fills = learn_fill_values(train_rows(rows), features.categorical, features.numeric)
+    return materialize(impute(rows, fills, features.categorical, features.numeric))
+
+
 def _read_dated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(read_table(spark, data_dir, "defects")).withColumns(date_parts(F.col("submitted_at"), "submitted"))
 

@@ -13,7 +13,7 @@ from escapecast.functions.dates import days_taken
 from escapecast.functions.numbers import nan_to_null
 from escapecast.models.estimators import CountEstimator, complete_columns, fit_days_regressor, fit_ticket_regressor
 from escapecast.models.learners import TreeSettings
-from escapecast.models.stacking import SCORES, fit_stacked_classifier
+from escapecast.models.stacking import SCORES, StackingPlan, fit_stacked_classifier
 from escapecast.models.tabular import fit_tabular_classifier
 from escapecast.models.text import fit_text_classifier
 from escapecast.operators.oversampling import BORDER_NEIGHBOURS
@@ -23,6 +23,7 @@ from escapecast.operators.sizing import use_all_cores
 from escapecast.plans.population import balanced_train_rows, holdout_rows, model_records, train_rows
 from escapecast.plans.text import texts_of
 from escapecast.sources.tables import read_table
+from escapecast.workspace import materialize
 
 
 def tabular_conversion_scores(
@@ -30,9 +31,10 @@ def tabular_conversion_scores(
 ) -> DataFrame:
     """Learn from a defect's attributes the probability that it will reach a customer."""
     records = _read_records(spark, data_dir, test_month)
-    if not all(label_counts(train_rows(records))):
+    train = materialize(balanced_train_rows(records, by=()).select("record_id", "label", *FEATURES))
+    if not all(label_counts(train)):
         return _no_scores(spark, "probability")
-    model = fit_tabular_classifier(balanced_train_rows(records, by=()), settings=TreeSettings(trees=trees))
+    model = fit_tabular_classifier(train, settings=TreeSettings(trees=trees))
     return model.score(holdout_rows(records)).select("record_id", "label", "probability")
 
 
@@ -46,13 +48,21 @@ def text_conversion_scores(spark: SparkSession, data_dir: str, test_month: str =
 
 
 def stacked_conversion_scores(
-    spark: SparkSession, data_dir: str, test_month: str = TEST_MONTH, trees: int = TreeSettings.trees
+    spark: SparkSession,
+    data_dir: str,
+    test_month: str = TEST_MONTH,
+    trees: int = TreeSettings.trees,
+    last_tokens: int | None = None,
 ) -> DataFrame:
-    """Combine the attribute score and the text score into one probability with a second model."""
+    """Combine the attribute score and the text score into one probability with a second model.
+
+    The text score reads whole texts, or only their ``last_tokens``.
+    """
     records = _read_records(spark, data_dir, test_month)
     if min(label_counts(train_rows(records))) < BORDER_NEIGHBOURS:
         return _no_scores(spark, *SCORES)
-    model = fit_stacked_classifier(use_all_cores(train_rows(records), "record_id"), TreeSettings(trees=trees))
+    plan = StackingPlan(TreeSettings(trees=trees), last_tokens=last_tokens)
+    model = fit_stacked_classifier(use_all_cores(train_rows(records), "record_id"), plan=plan)
     return model.score(use_all_cores(holdout_rows(records), "record_id")).select("record_id", "label", *SCORES)
 
 

@@ -81,9 +81,11 @@ def train_rows(records: DataFrame) -> DataFrame:
     return records.where(F.col("split") == "train")
 
 
-def balanced_train_rows(records: DataFrame, by: tuple[str, ...] = ("cluster_id",)) -> DataFrame:
-    """Each group's training positives, and three random training negatives for each of them."""
-    return undersample(train_rows(records), by, "record_id").where("kept").select(*records.columns)
+def balanced_train_rows(records: DataFrame, by: tuple[str, ...] = ("cluster_id",), ratio: int | None = 3) -> DataFrame:
+    """Each group's training positives, and ``ratio`` random training negatives for each of them; all for ``None``."""
+    if ratio is None:
+        return train_rows(records)
+    return undersample(train_rows(records), by, "record_id", ratio).where("kept").select(*records.columns)
 
 
 def holdout_rows(records: DataFrame) -> DataFrame:

@@ -15,16 +15,17 @@ from pyspark.sql.types import StructType
 
 from escapecast.concurrency import concurrently, for_each
 from escapecast.defaults import TEST_MONTH
-from escapecast.domain import FEATURES
+from escapecast.domain import CATEGORICAL_FEATURES, FEATURES, TEXT_FIELDS, FeatureSet
 from escapecast.functions.dates import days_taken
 from escapecast.functions.numbers import nan_to_null
-from escapecast.models.bundle import ESTIMATES, MODEL_INPUTS, Bundle, fit_bundle, save_bundle
+from escapecast.models.bundle import ESTIMATES, Bundle, fit_bundles, save_bundle
 from escapecast.models.learners import TreeSettings
 from escapecast.models.network import TrainingPlan, fit_sequence_networks
-from escapecast.models.tabular import TabularModel, fit_tabular_classifier
+from escapecast.models.stacking import StackingPlan
+from escapecast.models.tabular import TabularModel, fit_tabular_classifiers
 from escapecast.models.text import TextModel
 from escapecast.operators.evaluation import reaches_cutoff, roc_summary
-from escapecast.operators.relational import empty_table, first_per_key, local_table, union_tables
+from escapecast.operators.relational import empty_table, first_per_key, local_table, project_columns, union_tables
 from escapecast.plans.population import balanced_train_rows, file_by_cluster, holdout_rows, read_population
 from escapecast.plans.text import cluster_vocabularies, token_sequences
 from escapecast.sources.loads import EVERYTHING, new_load
@@ -37,7 +38,7 @@ HOLDOUT_SCHEMA = """
     cluster_id int, identifier string, label int, found_during string, stacked_score double, cutoff double,
     predicted_tickets int, predicted_days int, tickets_count double, days_taken bigint, defect_id bigint"""
 
-_OUTCOMES = ("label", "converted_at", "tickets_count")
+_BUNDLE_COLUMNS = (*TEXT_FIELDS, "submitted_at", "label", "converted_at", "tickets_count")
 
 
 def model_folder(training_dir: str) -> str:
@@ -83,49 +84,48 @@ def train_cluster_models(
     test_month: str = TEST_MONTH,
     cluster_ids: Sequence[int] | None = None,
     trees: int = TreeSettings.trees,
-    calendar: bool = False,
     text_model: str = TextModel.kind,
+    features: Sequence[str] = FEATURES,
+    categorical: Sequence[str] = CATEGORICAL_FEATURES,
+    missing_days: int | None = None,
 ) -> DataFrame:
     """Train and save the models of all or some clusters, and return the stored holdout scores.
 
-    Only the trained clusters' bundles and holdouts are replaced. With ``calendar``, the day
-    estimates also learn from the month and year of submission. The ``text_model`` is a ``regression``
-    on the terms used, or the order-aware ``network``, which needs thousands of records per cluster.
+    Only the trained clusters' bundles and holdouts are replaced. Of the ``features``, those listed in
+    ``categorical`` are categories and the others numbers. The ``text_model`` is a ``regression`` on the
+    terms used, or the order-aware ``network``, which needs thousands of records per cluster.
+    ``missing_days`` is learned for converted records without a date, which are otherwise left out.
     """
-    output = output_folder(spark, output_dir)
+    output, feature_set = output_folder(spark, output_dir), FeatureSet.of(features, categorical)
     population = read_population(spark, data_dir, test_month, cluster_ids)
-    train, holdout = concurrently(spark, partial(_stage_train, population), partial(_stage_holdout, population))
+    stages = [partial(stage, population, feature_set.names) for stage in (stage_train, _stage_holdout)]
+    train, holdout = concurrently(spark, *stages)
+    plan = StackingPlan(TreeSettings(trees=trees), text_model)
+    bundles = fit_bundles(train, trainable_clusters(train), [feature_set], plan, missing_days)
 
-    def train_cluster(cluster_id: int) -> tuple[TabularModel, DataFrame]:
-        in_cluster = F.col("cluster_id") == cluster_id
-        bundle = fit_bundle(train.where(in_cluster), TreeSettings(trees=trees), calendar, text_model)
+    def publish_cluster(cluster_id: int) -> tuple[TabularModel, DataFrame]:
+        (bundle,), in_cluster = bundles[cluster_id], F.col("cluster_id") == cluster_id
         scored, summary = score_holdout(holdout.where(in_cluster), bundle)
         logger.info("Holdout of cluster %d: %s", cluster_id, summary.asDict())
         save_bundle(spark, replace(bundle, cutoff=summary["cutoff"]), model_folder(output), cluster_id)
         return bundle.conversion.tabular, scored
 
-    trained = for_each(spark, trainable_clusters(train), train_cluster)
+    trained = for_each(spark, bundles, publish_cluster)
     table = holdout_table(spark, output)
     scores = union_tables(empty_table(spark, HOLDOUT_SCHEMA), *[scored for _, scored in trained.values()])
     table.replace(scores, parts=list(trained))
-    _log_features(spark, output, {cluster_id: model for cluster_id, (model, _) in trained.items()})
+    log_features(spark, output, {cluster_id: model for cluster_id, (model, _) in trained.items()})
     return table.read().drop("defect_id")
 
 
-def trained_folder(
-    spark: SparkSession,
-    data_dir: str,
-    training_dir: str | None,
-    output_dir: str | None = None,
-    calendar: bool = False,
-) -> str:
+def trained_folder(spark: SparkSession, data_dir: str, training_dir: str | None, output_dir: str | None = None) -> str:
     """The folder of a finished training run: ``training_dir``, or without one that of a new run.
 
     A folder in which no run has finished is an error, so that a mistyped path cannot pass for no risks.
     """
     if training_dir is None:
         training_dir = output_folder(spark, output_dir)
-        train_cluster_models(spark, data_dir, training_dir, calendar=calendar)
+        train_cluster_models(spark, data_dir, training_dir)
     elif holdout_table(spark, training_dir).latest_load() is None:
         raise FileNotFoundError(f"no training run has finished in {training_dir}")
     return training_dir
@@ -142,13 +142,8 @@ def select_important_features(
     output = output_folder(spark, output_dir)
     balanced = balanced_train_rows(read_population(spark, data_dir, test_month))
     train = file_by_cluster(balanced.select("cluster_id", "record_id", "label", *FEATURES))
-
-    def fit_cluster(cluster_id: int) -> TabularModel:
-        records = train.where(F.col("cluster_id") == cluster_id)
-        return fit_tabular_classifier(records, settings=TreeSettings(trees=trees))
-
-    models = for_each(spark, trainable_clusters(train), fit_cluster)
-    _log_features(spark, output, models)
+    models = fit_tabular_classifiers(train, "cluster_id", trainable_clusters(train), TreeSettings(trees=trees))
+    log_features(spark, output, models)
     rows = [
         (cluster_id, name, position, importance, importance > 0)
         for cluster_id, model in models.items()
@@ -166,8 +161,15 @@ def train_sequence_text_network(
     output_dir: str | None = None,
     test_month: str = TEST_MONTH,
     epochs: int = TrainingPlan.epochs,
+    shards: int = TrainingPlan.shards,
+    shard_rows: int = TrainingPlan.shard_rows,
+    negatives_per_positive: int | None = None,
 ) -> DataFrame:
-    """Train each cluster's order-aware text network, save it with its vocabulary, and score the holdout."""
+    """Train each cluster's order-aware text network, save it with its vocabulary, and score the holdout.
+
+    A network trains on up to ``shards`` tasks, whose weights are averaged every ``shard_rows`` rows of each.
+    It learns from all training records, unless ``negatives_per_positive`` asks for fewer negatives.
+    """
     output = output_folder(spark, output_dir)
     population = read_population(spark, data_dir, test_month)
     vocabularies = materialize(cluster_vocabularies(population))
@@ -175,8 +177,8 @@ def train_sequence_text_network(
     def sequences_of(records: DataFrame) -> DataFrame:
         return token_sequences(records, vocabularies).withColumn("network", F.col("cluster_id"))
 
-    examples = materialize(sequences_of(balanced_train_rows(population)))
-    networks = fit_sequence_networks(examples, plan=TrainingPlan(epochs=epochs))
+    examples = materialize(sequences_of(balanced_train_rows(population, ratio=negatives_per_positive)))
+    networks = fit_sequence_networks(examples, plan=TrainingPlan(epochs=epochs, shards=shards, shard_rows=shard_rows))
     with new_load(spark, f"{output}/sequence_networks", EVERYTHING) as folder:
         networks.save(spark, folder)
         vocabularies.write.parquet(f"{folder}/vocabulary")
@@ -184,18 +186,20 @@ def train_sequence_text_network(
     return scored.select("cluster_id", "record_id", "label", "probability")
 
 
-def _stage_train(population: DataFrame) -> DataFrame:
-    columns = ["cluster_id", "record_id", *MODEL_INPUTS, *_OUTCOMES]
-    return file_by_cluster(balanced_train_rows(population).select(*columns))
-
+def stage_train(population: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The balanced training records with all that a bundle learns from, stored per cluster."""
+    columns = ["cluster_id", "record_id", *features, *_BUNDLE_COLUMNS]
+    return file_by_cluster(project_columns(balanced_train_rows(population), columns))
 
-def _stage_holdout(population: DataFrame) -> DataFrame:
-    columns = ["cluster_id", "identifier", "record_id", "defect_id", "found_during", *MODEL_INPUTS, *_OUTCOMES]
-    firsts = first_per_key(holdout_rows(population).select(*columns), ["cluster_id", "identifier"], ["record_id"])
-    return materialize(firsts, ["cluster_id"])
 
-
-def _log_features(spark: SparkSession, output_dir: str, models: Mapping[int, TabularModel]) -> None:
+def log_features(spark: SparkSession, output_dir: str, models: Mapping[int, TabularModel]) -> None:
+    """Append each cluster's selected features to the feature log."""
     rows = [(cluster_id, ",".join(model.selected_features)) for cluster_id, model in models.items()]
     entries = local_table(spark, "cluster_id int, features string", rows)
     feature_log(spark, output_dir).append(entries.withColumn("trained_at", F.current_timestamp()))
+
+
+def _stage_holdout(population: DataFrame, features: Sequence[str]) -> DataFrame:
+    columns = ["cluster_id", "identifier", "record_id", "defect_id", "found_during", *features, *_BUNDLE_COLUMNS]
+    holdout = project_columns(holdout_rows(population), columns)
+    return materialize(first_per_key(holdout, ["cluster_id", "identifier"], ["record_id"]), ["cluster_id"])

@@ -13,6 +13,8 @@ from tests.support import write_data_folder
 
 
 def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
     if name == "odd" and not folder.is_dir():
         pytest.skip("the data folder has no copy with odd rows")

@@ -1,18 +1,27 @@
 """Each kind of model learns the sample's signal on held-out records, and copes with having none."""
 
+import inspect
 from collections import Counter
 from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from escapecast.domain import FEATURES
+from escapecast.models import learners
+from escapecast.models.cross_fitting import copies_to_fit, with_folds
+from escapecast.models.estimators import CountEstimator, complete_columns
+from escapecast.models.learners import Convergence
+from escapecast.models.text import fit_text_classifier
 from escapecast.plans import experiments, forecasts, population, training
 from escapecast.plans.defects_sql import DAYS_TAKEN_SQL
 from escapecast.plans.population_sql import MODEL_RECORDS_SQL
+from escapecast.session import session_settings
 from escapecast.sources.formats import CSV
 from escapecast.sources.tables import read_table
-from tests.support import auc_of, rows_of, run_sql, table_rows
+from tests.support import assert_same_rows, auc_of, rows_of, run_sql, table_rows
 
 pytestmark = pytest.mark.fits_models
 
@@ -45,13 +54,15 @@ def test_classifier_ranks_the_holdout(spark, sample_dir, job):
 
 
 @pytest.mark.parametrize("job", ESTIMATORS, ids=name_of)
-def test_estimator_beats_the_training_mean(spark, sample_dir, job):
+def test_estimator_beats_the_training_mean(spark, data_dir, sample_dir, job):
     positives = f"SELECT {ESTIMATORS[job]} AS target FROM ({MODEL_RECORDS_SQL}) WHERE split = 'train' AND label = 1"
-    ((mean,),) = run_sql(sample_dir, f"SELECT avg(target) FROM ({positives}) WHERE isfinite(target)")
-    rows = job(spark, sample_dir).collect()
-    assert sorted(row[:1] for row in rows) == holdout_ids(sample_dir)
+    ((mean,),) = run_sql(data_dir, f"SELECT avg(target) FROM ({positives}) WHERE isfinite(target)")
+    rows = job(spark, data_dir).collect()
+    assert sorted(row[:1] for row in rows) == holdout_ids(data_dir)
     actual, predicted = np.array([row[2:] for row in rows if row["label"] and row[2] is not None]).T
-    assert np.abs(actual - predicted).mean() < 0.8 * np.abs(actual - mean).mean()
+    # With nulls strewn over every feature there is next to nothing to learn from.
+    share = 0.8 if data_dir == sample_dir else 1.0
+    assert np.abs(actual - predicted).mean() < share * np.abs(actual - mean).mean()
 
 
 @pytest.mark.parametrize("job", [forecasts.stacked_conversion_scores, *ESTIMATORS], ids=name_of)
@@ -82,6 +93,51 @@ def test_holdout_records_and_row_order_never_influence_a_model(spark, small_dir,
     assert rows_of(forecasts.stacked_conversion_scores(spark, write_tables(defects=fewer), trees=4)) == scores[:3] != []
 
 
+def test_jobs_default_to_their_full_number_of_trees():
+    experimental = experiments.boosted_tree_experiment, experiments.oversampled_tree_experiment
+    regular = forecasts.tabular_conversion_scores, forecasts.stacked_conversion_scores, training.train_cluster_models
+    for jobs, trees in (((*experimental, experiments.grid_search_classifier), 300), (regular, 100)):
+        assert {inspect.signature(job).parameters["trees"].default for job in jobs} == {trees}
+
+
+def test_regressions_end_on_their_tolerance_and_a_ceiling_is_reported(spark, sample_dir, caplog):
+    train = population.train_rows(population.model_records(read_table(spark, sample_dir, "defects")))
+    positives = train.where("label = 1")
+    tickets = CountEstimator(complete_columns(positives, FEATURES))
+    for model in (fit_text_classifier(train), tickets.fit(positives, F.col("tickets_count"))):
+        *_, before, last = history = model.regression.summary.objectiveHistory
+        assert len(history) < Convergence.most_iterations and before - last < 1e-5 * history[0]
+    assert "converged" not in caplog.text
+    tickets.fit(positives, F.col("tickets_count"), Convergence(most_iterations=2))
+    assert "had not converged after 2 passes" in caplog.text
+
+
+def test_scores_do_not_depend_on_the_sessions_parallelism(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(learners, "ROWS_PER_TRAINING_TASK", 50)
+    scores = []
+    for partitions in ("2", "12"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            scores.append(rows_of(experiments.grid_search_classifier(spark, sample_dir, trees=1, column_percents=[70])))
+    assert_same_rows(*scores)
+
+
+def test_two_records_of_a_label_reach_both_folds(spark):
+    records = spark.range(400).selectExpr("id % 40 AS cluster_id", "id AS record_id", "int(id < 80) AS label")
+    folded = with_folds(records, ["cluster_id"])
+    assert folded.select("cluster_id", "label", "fold").distinct().count() == 40 * 2 * 2
+    assert copies_to_fit(folded.where("cluster_id = 0")) == {0: 10, 1: 5, 2: 5}
+
+
+def test_the_stacked_job_reads_whole_texts(spark, write_tables):
+    records = [
+        {"record_id": n, "ifd_cfd_indic": n % 2, "submitted_at": datetime(2016 if n < 30 else 2018, 1, 1)}
+        | {"lifecycle_state_code": "C", "description": ("cosmetic", "outage")[n % 2] + " filler" * 200}
+        for n in range(32)
+    ]
+    scored = forecasts.stacked_conversion_scores(spark, write_tables(defects=records), trees=1)
+    assert auc_of(scored.collect(), "text_score") == 1
+
+
 def test_feature_selection_is_logged_and_skips_a_constant(spark, sample_dir, tmp_path):
     rows = training.select_important_features(spark, sample_dir, str(tmp_path)).collect()
     logged = dict(rows_of(training.feature_log(spark, str(tmp_path)).read(), "cluster_id", "features"))
@@ -109,7 +165,7 @@ def test_tree_experiment_reports_its_confusion_matrix(spark, sample_dir, tmp_pat
 
 
 def test_oversampled_experiment_scores_only_real_test_records(spark, sample_dir):
-    rows = experiments.pilot_oversampled_experiment(spark, sample_dir).collect()
+    rows = experiments.oversampled_tree_experiment(spark, sample_dir, trees=20).collect()
     labelled = run_sql(sample_dir, "SELECT record_id FROM defects WHERE ifd_cfd_indic IN (0, 1)")
     assert sorted(row[:1] for row in rows) == sorted(labelled)
     assert all((row["probability"] is None) == (row["split"] == "train") for row in rows)

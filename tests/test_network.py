@@ -48,7 +48,7 @@ def test_sharded_training_learns_word_order_for_each_cluster_apart(spark, monkey
         cluster_id, one_comes_first = record_id % 2, sequence.index(1) < sequence.index(2)
         rows.append((cluster_id, record_id, int(one_comes_first == bool(cluster_id)), sequence))
     examples = local_table(spark, "network int, record_id long, label int, sequence array<int>", rows)
-    plan = TrainingPlan(batch_size=16, learning_rate=0.01, shard_rows=250)
+    plan = TrainingPlan(batch_size=16, learning_rate=0.01, shards=8, shard_rows=250)
     networks = fit_sequence_networks(examples.where("record_id >= 500"), Architecture(terms=7, memory=16), plan)
     assert auc_of(networks.score(examples.where("record_id < 500")).collect(), "probability") > 0.9
 

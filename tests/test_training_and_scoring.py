@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from escapecast.defaults import EXCLUDED_PROJECTS, RUN_DAY
-from escapecast.models.bundle import PREDICTIONS, fit_bundle, load_bundle, load_bundles, save_bundle
+from escapecast.models.bundle import PREDICTIONS, fit_bundles, load_bundle, load_bundles, save_bundle
 from escapecast.models.learners import TreeSettings
+from escapecast.models.stacking import StackingPlan
 from escapecast.plans import backtest, population, scoring, training, views
 from escapecast.plans.catalog_sql import ENABLED_SCORING_QUERIES_SQL
 from escapecast.plans.population_sql import CLUSTER_MEMBERS_SQL, TRAINING_POPULATION_SQL
@@ -94,16 +95,44 @@ def test_saved_bundles_repeat_the_holdout_scores_and_cover_the_stock(sample_dir,
 
 def test_a_reloaded_bundle_scores_a_lone_record_with_shuffled_columns_as_before(spark, small_dir, tmp_path):
     records = population.model_records(read_table(spark, small_dir, "defects"))
-    bundle = fit_bundle(population.train_rows(records), TreeSettings(trees=3), calendar=True)
+    train = population.train_rows(records).withColumn("cluster_id", F.lit(7))
+    (bundle,) = fit_bundles(train, [7], plan=StackingPlan(TreeSettings(trees=3)))[7]
     save_bundle(spark, bundle, str(tmp_path), 7)
-    before = rows_of(bundle.predict(records), "record_id", *PREDICTIONS)
+    before = rows_of(bundle.predict(records, calendar=True), "record_id", *PREDICTIONS)
     reloaded = load_bundle(spark, str(tmp_path), 7)
     alone = records.where(F.col("record_id") == before[-1][0]).select(*records.columns[::-1])
-    assert rows_of(reloaded.predict(records), "record_id", *PREDICTIONS) == before
-    assert rows_of(reloaded.predict(alone), "record_id", *PREDICTIONS) == before[-1:]
+    assert rows_of(reloaded.predict(records, calendar=True), "record_id", *PREDICTIONS) == before
+    assert rows_of(reloaded.predict(alone, calendar=True), "record_id", *PREDICTIONS) == before[-1:]
     assert load_bundle(spark, str(tmp_path), 8) is None
 
 
+def test_bundles_have_all_their_trees_and_estimate_from_selected_features(spark, training_dir):
+    for bundle in load_bundles(spark, training.model_folder(training_dir)).values():
+        assert bundle.conversion.tabular.trees.getNumTrees == bundle.conversion.stacker.getNumTrees == 100
+        assert all(set(own.features) <= set(bundle.conversion.tabular.selected_features) for own in bundle.estimators)
+
+
+def test_one_training_run_serves_the_plain_and_the_calendar_day_estimates(spark, write_tables, tmp_path):
+    records = []
+    for n in range(124):
+        submitted_at, label = datetime(2016 if n < 120 else 2018, 1 + n % 2, 1), n // 2 % 2
+        dates = {"submitted_at": submitted_at, "converted_at": submitted_at + timedelta(days=(10, 100)[n % 2])}
+        known = {"project": "p", "lifecycle_state_code": "C", "ifd_cfd_indic": label, "severity_code": label}
+        records.append({"record_id": n, "defect_id": n, "identifier": str(n), **known, **dates})
+    data_dir = write_tables(
+        defects=records,
+        project_clusters=[{"cluster_code": 1, "project": "p"}],
+        query_catalog=[{"entry_id": 1, "entry_kind": "user", "view_id": 0, "query_id": 1}],
+        query_members=[{"query_id": 1, "defect_id": n} for n in (122, 123)],
+    )
+    training.train_cluster_models(spark, data_dir, str(tmp_path), trees=2)
+    lead_times = scoring.score_views_days_only(spark, data_dir, str(tmp_path))
+    (_, in_january), (_, in_february) = rows_of(lead_times, "identifier", "predicted_days")
+    assert in_january < 25 < 50 < in_february
+    stock = scoring.batch_score_defects(spark, data_dir, str(tmp_path)).where("record_id >= 122")
+    assert len(set(rows_of(stock, "predicted_days"))) == 1
+
+
 def test_retraining_replaces_only_the_chosen_cluster_even_from_two_records(spark, write_tables, tmp_path):
     records = [
         {"project": project, "submitted_at": datetime(year, 1, 1), "ifd_cfd_indic": label, "lifecycle_state_code": "C"}
@@ -185,8 +214,8 @@ def test_streamed_scores_equal_batch_scores_across_a_restart(
     spark, sample_dir, training_dir, stock, cutoffs, write_tables, tmp_path
 ):
     records, feed_dir = table_rows(sample_dir, "defects"), write_tables()
-    for arrivals in (records[0::2], records[1::2]):
-        add_file(feed_dir, "defects", arrivals)
+    for arrivals, days_old in ((records[0::2], 0), (records[1::2], 30)):
+        add_file(feed_dir, "defects", arrivals, days_old)
         streamed = stream_defect_scoring(spark, sample_dir, training_dir, str(tmp_path), feed_dir)
     candidates, expected = {record["record_id"] for record in records if record["cfd_indic"] == 0}, []
     for (cluster_id, record_id), row in stock.items():
@@ -214,7 +243,7 @@ def test_backtest_counts_each_querys_warnings(spark, sample_dir, training_dir, h
     assert_same_rows(report, expected)
     scored, converted, flagged, confirmed = (sum(row[column] for row in report) for column in range(2, 6))
     assert confirmed / flagged > 2 * converted / scored
-    assert list(Path(tmp_path).glob("confirmed_lead_times/*/*.csv"))
+    assert list(Path(tmp_path).glob("confirmed_lead_times/*.csv"))
 
 
 def test_scoring_refuses_a_folder_without_a_training_run(spark, sample_dir, tmp_path):
