@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from escapecast.plans import (
     backtest,
     cases,
     catalog,
+    clusters,
     defects,
     evaluation,
     experiments,
@@ -26,6 +27,7 @@ from escapecast.plans import (
     text,
     tracker,
     training,
+    validation,
     views,
     weekly,
 )
@@ -42,6 +44,7 @@ _JOB_MODULES = (
     defects,
     catalog,
     views,
+    clusters,
     population,
     features,
     text,
@@ -51,6 +54,7 @@ _JOB_MODULES = (
     training,
     scoring,
     backtest,
+    validation,
     streams,
 )
 
@@ -108,7 +112,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = parameter.annotation
     required = parameter.default is parameter.empty or parameter.name == "run_day"
     if get_origin(kind) is UnionType:
-        (kind,) = set(get_args(kind)) - {NoneType}
+        kind = get_args(kind)[0]
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Sequence:
@@ -120,7 +124,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _reader(kind: type) -> Callable[[str], object]:
-    return {date: _day, weekly.LoadRun: _load_run}.get(kind, kind)
+    return {date: _day, weekly.LoadRun: _load_run, validation.FeatureList: _feature_list}.get(kind, kind)
 
 
 def _day(option: str) -> date | None:
@@ -132,3 +136,9 @@ def _load_run(option: str) -> weekly.LoadRun:
     """A run day and its years, as in ``2018-06-04:3``."""
     day, years = option.split(":")
     return weekly.LoadRun(date.fromisoformat(day), int(years))
+
+
+def _feature_list(option: str) -> validation.FeatureList:
+    """A name and its columns, as in ``small:project,severity_code``."""
+    name, columns = option.split(":")
+    return validation.FeatureList(name, columns.split(","))
