@@ -1,111 +1,73 @@
-"""Packing tokenized documents into training sequences by first-fit decreasing (Johnson 1974).
+"""Packing documents into training sequences by first-fit decreasing (Johnson 1974).
 
-A document is cut only where it is longer than a sequence. Documents are dealt into random groups of bounded
-size, and each group is packed by itself: longest piece first, each into the first sequence with room, which
-a tournament tree over the free capacities finds in logarithmic time.
+Documents are dealt into random groups of bounded size. That is the only shuffle, and it moves texts, which are
+smaller than their ids. Each group is tokenized and packed by itself: a document is cut only where it is longer
+than a sequence, and the pieces go, longest first, into the first sequence with room, which a tournament tree
+over the free capacities finds in logarithmic time.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from escapecast.functions.hashing import seeded_hash
-from escapecast.llm.batches import map_texts
-from escapecast.llm.corpus import boxed, spread, unboxed
+from escapecast.llm.batches import running_sums
+from escapecast.llm.corpus import named, or_empty
 from escapecast.llm.tokenizing import text_encoder
 from escapecast.operators.joins import lookup_join
 from escapecast.workspace import materialize
 
-SEQUENCE_LENGTH = 2048
-END_ID = 1
-
 _ID_TYPE = np.dtype("<u4")
-# Words repeat across texts, so large slices save most of the tokenizer's work.
-_SLICE_BYTES = 2**25
-_PIECE = pa.struct({"start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()})
+# A document counts for this many bytes beyond its text, which bounds a group of empty ones too.
+_BYTES_PER_DOCUMENT = 256
+# A small corpus is still dealt into up to this many groups, as long as each has this many bytes.
+_PARALLEL_GROUPS, _SMALLEST_GROUP_BYTES = 16, 2**21
+
+
+@dataclass(frozen=True)
+class PackingPlan:
+    """The sequences' length, the ids that end a document and fill a sequence, and a group's size in text."""
 
+    sequence_length: int = 2048
+    end_id: int = 1
+    pad_id: int = 0
+    group_bytes: int = 2**25
+    seed: int = 0
 
-def cut_pieces(
+
+def pack_sequences(
     docs: DataFrame,
     tokenizer_path: str,
-    sequence_length: int = SEQUENCE_LENGTH,
-    end_id: int = END_ID,
+    plan: PackingPlan = PackingPlan(),
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Tokenize each text, append ``end_id`` and cut it into pieces of at most ``sequence_length`` ids.
-
-    Returns the id, ``start, length, doc_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers). A null
-    or empty text is the end id alone. Every row gives pieces of its own, also if its id repeats or is null.
-    Other columns are ignored, and no rows give no rows.
-    """
-    encode = text_encoder(tokenizer_path)
-
-    def pieces_of(ids: np.ndarray) -> list[tuple]:
-        ids = np.append(ids, end_id).astype(_ID_TYPE)
-        parts = ((start, ids[start : start + sequence_length]) for start in range(0, len(ids), sequence_length))
-        return [(start, len(part), len(ids), part.tobytes()) for start, part in parts]
-
-    def cut(texts: pa.Array) -> pa.Array:
-        pieces = (pieces_of(ids.values.to_numpy()) for ids in encode(texts))
-        return pa.array(pieces, pa.list_(_PIECE), size=len(texts))
-
-    piece_type = "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
-    texts = spread(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    return texts.select(F.col("id").alias(id_col), F.inline(map_texts("text", cut, piece_type, _SLICE_BYTES)))
-
+    """Per sequence: ``sequence_id``, ``n_tokens``, the padded ``ids`` and the ``pieces`` that it holds.
 
-def pack_pieces(
-    pieces: DataFrame,
-    sequence_length: int = SEQUENCE_LENGTH,
-    group_size: int = 4096,
-    seed: int = 0,
-    id_col: str = "doc_id",
-) -> DataFrame:
-    """Give every piece a ``sequence_id`` and an ``offset`` there, in place of columns of these names.
+    ``ids`` are little-endian unsigned 32-bit numbers. A piece has its document's id, ``start``, ``length``,
+    ``doc_tokens`` and ``offset``. Sequence ids are unique but not consecutive.
 
-    Only the id and ``length`` are read; all columns are carried along. A group has about ``group_size``
-    pieces. An id with many pieces, such as a null or much repeated one, is spread over all groups.
-    Pieces of equal length are taken in the order of their hashes. Sequence ids are unique, not consecutive.
+    A null or empty text is the end id alone. Every row is packed, also if it repeats or its id is null, and
+    pieces of equal length go in the order of their rows' hashes. Other columns are ignored, and no rows give no rows.
     """
-    stored = materialize(boxed(pieces, key=seeded_hash(seed, "pack", id_col), number=F.monotonically_increasing_id()))
-    groups = max(math.ceil(stored.count() / group_size), 1)
-    crowded = materialize(stored.groupBy("key").count().where(F.col("count") > group_size / 8))
-    key = F.when(F.isnull("count"), F.col("key")).otherwise(F.xxhash64("key", "number"))
-    dealt = lookup_join(stored, crowded, ["key"], "left").select(
-        "row", "row.length", F.pmod(key, F.lit(groups)).alias("group"), F.xxhash64("row").alias("tie")
-    )
+    encode = text_encoder(tokenizer_path)
+    draw = seeded_hash(plan.seed, "pack", id_col, text_col)
+    rows = named(docs, id=F.col(id_col), text=or_empty(text_col), draw=draw)
+    piece = f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, start long, length long, doc_tokens long"
+    schema = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{piece}, offset long>>"
+    return _deal(rows, plan).groupBy("group").applyInArrow(lambda group: _pack(group, encode, plan, id_col), schema)
 
-    def pack_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("tie", "ascending")])
-        bins, offsets = np.array(first_fit(group["length"].to_pylist(), sequence_length)).T
-        sequence_ids = bins * groups + group["group"][0].as_py()
-        return pa.table({"row": group["row"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = StructType([dealt.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
-    placed = dealt.groupBy("group").applyInArrow(pack_group, schema)
-    return unboxed(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
-
-
-def assemble_sequences(
-    packed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0, id_col: str = "doc_id"
-) -> DataFrame:
-    """Per sequence: ``sequence_id``, ``n_tokens``, its padded ``ids``, and its ``pieces`` for attention masks."""
-    ordered = F.sort_array(F.collect_list(F.struct("offset", "length", id_col, "start", "ids")))
-    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered.alias("pieces"))
-    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padding = F.lit(np.array(pad_id, _ID_TYPE).tobytes())
-    return sequences.select(
-        "sequence_id",
-        "n_tokens",
-        F.rpad(joined, sequence_length * _ID_TYPE.itemsize, padding).alias("ids"),
-        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
-    )
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece, with its ``sequence_id``, its own ``ids`` and their checksum ``ids_crc32``."""
+    pieces = sequences.select(F.inline("pieces"), "sequence_id", "ids")
+    own = F.substring("ids", F.col("offset") * _ID_TYPE.itemsize + 1, F.col("length") * _ID_TYPE.itemsize)
+    return pieces.withColumn("ids", own).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
@@ -127,3 +89,51 @@ def first_fit(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
         while node := node // 2:
             free[node] = max(free[2 * node], free[2 * node + 1])
     return places
+
+
+def _deal(rows: DataFrame, plan: PackingPlan) -> DataFrame:
+    """Add ``group``. Copies of a row that would crowd one are first numbered, in a table that retries reread."""
+    weight = F.sum(F.octet_length("text") + _BYTES_PER_DOCUMENT).alias("bytes")
+    sizes = materialize(rows.groupBy("draw").agg(weight, F.count("*").alias("copies")))
+    is_crowd = (F.col("copies") > 1) & (F.col("bytes") > plan.group_bytes / 8)
+    total, any_crowd = sizes.agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.bool_or(is_crowd)).first()
+    if any_crowd:
+        crowds = materialize(sizes.where(is_crowd))
+        copies = lookup_join(rows, crowds, ["draw"], "left_semi")
+        numbered = materialize(copies.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id())))
+        rows = lookup_join(rows, crowds, ["draw"], "left_anti").unionByName(numbered)
+    groups = max(math.ceil(total / plan.group_bytes), min(total // _SMALLEST_GROUP_BYTES, _PARALLEL_GROUPS))
+    return rows.withColumn("group", F.pmod("draw", F.lit(groups)))
+
+
+def _pack(group: pa.Table, encode: Callable[[pa.Array], pa.ListArray], plan: PackingPlan, id_col: str) -> pa.Table:
+    encoded, size = encode(group["text"].combine_chunks()), plan.sequence_length
+    ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(int)
+    doc_tokens = np.diff(bounds) + 1
+    piece_counts = -(-doc_tokens // size)
+    docs = np.repeat(np.arange(len(group)), piece_counts)
+    starts = (np.arange(len(docs)) - running_sums(piece_counts)[docs]) * size
+    lengths = np.minimum(doc_tokens[docs] - starts, size)
+
+    order = np.lexsort((group["draw"].to_numpy()[docs], -lengths))
+    docs, starts, lengths = docs[order], starts[order], lengths[order]
+    bins, offsets = np.array(first_fit(lengths.tolist(), size)).T
+
+    sequences = np.full((bins.max() + 1, size), plan.pad_id, _ID_TYPE)
+    # Every piece is given an end id, which its own ids cover unless it is its document's last.
+    sequences[bins, offsets + lengths - 1] = plan.end_id
+    for row, offset, first, end in zip(bins, offsets, bounds[docs] + starts, bounds[docs + 1]):
+        own = ids[first:end][:size]
+        sequences[row, offset : offset + len(own)] = own
+
+    fields = {"start": starts, "length": lengths, "doc_tokens": doc_tokens[docs], "offset": offsets}
+    pieces = pa.record_batch({id_col: group["id"].combine_chunks().take(docs), **fields}).to_struct_array()
+    whole = pa.Array.from_buffers(pa.binary(sequences[0].nbytes), len(sequences), [None, pa.py_buffer(sequences)])
+    return pa.table(
+        {
+            "sequence_id": (group["group"][0].as_py() << 32) + np.arange(len(sequences)),
+            "n_tokens": np.bincount(bins, lengths).astype(int),
+            "ids": whole.cast(pa.binary()),
+            "pieces": pa.ListArray.from_arrays(running_sums(np.bincount(bins)), pieces.take(bins.argsort(stable=True))),
+        }
+    )

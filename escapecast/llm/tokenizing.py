@@ -14,7 +14,7 @@ from escapecast.llm.batches import running_sums, split_words
 _TEXTS_PER_CALL = 512
 _SEPARATOR = "~"
 # Made up to show whether white space or a neighbouring word can change a word's ids.
-_PROBE = " It's  a Test,\n\nof the\tword-ends: ~ 12 345 ΟΔΟΣ é ́ New York . \r\n"
+_PROBE = " It's  a Test,\n\nof the\tword-ends: ~ 12 345 ΟΔΟΣ e\u0301 \u0301 New York . \r\n"
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:

@@ -20,7 +20,7 @@ CLASHING_NAMES = (
 ).split()
 
 # Made up for the tests: blank, wordless and oddly spaced texts, and characters outside the basic plane.
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Two  WORDS", "...", "😀 a b \x0b É\x1c\x85 é", "a\x00b c d e", "\n\nx\n"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "Two  WORDS", "...", "😀 a\u00a0b \x0b É\x1c\x85 é", "a\x00b c d e", "\n\nx\n"]
 
 
 def prose(seed: Hashable, words: int, per_line: int = 30) -> str:

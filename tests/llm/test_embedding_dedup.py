@@ -40,7 +40,8 @@ def test_job_matches_brute_force_sql(spark, data_dir):
 
 def test_odd_rows_match_brute_force(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
-    usable = [[1.0, 0.0], [1.0, 0.0], [3.0, 0.3], [1e200, 1e199], [1e-200, 0.0], [1.0, 0.5], [-1.0, 0.0], [1.0, 0.0, 0.0]]
+    usable = [[1.0, 0.0], [1.0, 0.0], [3.0, 0.3], [1e200, 1e199], [1e-200, 0.0]]
+    usable += [[1.0, 0.5], [-1.0, 0.0], [1.0, 0.0, 0.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable + usable)]
     rows += [(50, [1.0, 0.0], None), (51, [1.0, 0.0], None), (52, [1.0, 0.0], 2), (52, [1.0, 0.0], 2)]
     rows += [(52, [0.0, 1.0], 2), (None, [1.0, 0.01], 2), (None, [1.0, 0.0], 3)]

@@ -37,7 +37,7 @@ def brute_force(rows, rule):
     return [(doc_id, len(own), root, doc_id == root) for (doc_id, _), own, root in zip(rows, sets, components)]
 
 
-@given(st.lists(st.text("aAbÉé \n\t ", max_size=30), min_size=1, max_size=5))
+@given(st.lists(st.text("aAbÉé \n\t\u00a0", max_size=30), min_size=1, max_size=5))
 def test_shingle_sets_and_overlaps_match_plain_sets(texts):
     hashed, plain = list(shingle_sets(pa.array(["skipped", *texts])[1:], 3)), [shingles_of(text, 3) for text in texts]
     assert [len(own) for own in hashed] == [len(own) for own in plain]

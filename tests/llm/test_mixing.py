@@ -47,10 +47,12 @@ def test_job_meets_the_reshared_targets(spark, data_dir):
 @pytest.mark.usefixtures("as_if_large")
 def test_budgets_are_nested_and_met_through_several_refinements(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BUCKET_BITS", 4)
-    draw, sources, budgets = random.Random(0), ["hot"] * 6 + ["", "Z", "é", "😀", "￿", None], [0, 0.3, 1.5, 3]
+    draw, sources, budgets = random.Random(0), ["hot"] * 6 + ["", "Z", "é", "😀", "\uffff", None], [0, 0.3, 1.5, 3]
     docs = {number: ("w " * draw.randint(0, 30), draw.choice(sources)) for number in range(1500)}
-    docs |= {-number: (text, "odd") for number, text in enumerate([*ODD_TEXTS, "w " * 5000], 1)} | {None: (None, "void")}
-    mixture = plan_mixture(documents(spark, [(key, text, None, source) for key, (text, source) in docs.items()]), (5, 2, 1), budgets)
+    docs |= {-number: (text, "odd") for number, text in enumerate([*ODD_TEXTS, "w " * 5000], 1)}
+    docs[None] = (None, "void")
+    rows = [(key, text, None, source) for key, (text, source) in docs.items()]
+    mixture = plan_mixture(documents(spark, rows), (5, 2, 1), budgets)
     copies = []
     for budget in budgets:
         report = mixture.report(budget).collect()
@@ -66,7 +68,7 @@ def test_the_mix_repeats_rows_as_reported_whatever_the_layout(spark):
     report = plan_mixture(docs, {"a": 3, "b": 1}, [budget]).report(budget).collect()
     mix = plan_mixture(docs.repartition(5), {"a": 3, "b": 1}, [budget]).documents(budget)
     assert mix.columns == docs.columns and set(rows_of(mix, "size", "copies")) == {("extra", "extra")}
-    assert rows_of(mix, "doc_id") == rows_of(documents(spark, [(r.id, "") for r in report for _ in range(r.copies)]), "doc_id")
+    assert Counter(rows_of(mix, "doc_id")) == Counter((row.id,) for row in report for _ in range(row.copies))
     assert dict(mix.groupBy("source").count().collect()) == pytest.approx({"a": 45, "b": 15}, abs=1)
 
 

@@ -1,5 +1,5 @@
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +9,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from escapecast.llm.jobs import pack_documents
-from escapecast.llm.packing import assemble_sequences, cut_pieces, first_fit, pack_pieces
+from escapecast.llm.packing import PackingPlan, first_fit, pack_sequences, pieces_of
 from escapecast.llm.tokenizing import text_encoder, tokenizer_file
+from escapecast.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, rows_of, table_rows
 
-TRICKY_PARTS = st.sampled_from([" ", "\n", "~", "'s", "'", "Σ", "́", "<|endoftext|>", " ", "İ", "12", "word"])
+TRICKY_PARTS = st.sampled_from([" ", "\n", "~", "'s", "'", "Σ", "\u0301", "<|endoftext|>", "\u00a0", "İ", "12", "word"])
 
 
 def expected_pieces(rows, length):
@@ -51,7 +52,8 @@ def test_encoder_gives_the_ids_of_the_plain_tokenizer(name):
     @settings(max_examples=15, deadline=None)
     @given(st.lists(st.lists(TRICKY_PARTS | st.text(max_size=4)).map("".join), min_size=10))
     def compare(texts):
-        assert encode(pa.array(texts)).to_pylist() == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encode(pa.array(texts)).to_pylist() == expected
 
     compare()
 
@@ -69,18 +71,23 @@ def test_job_places_every_id_once_with_little_padding(spark, data_dir):
 def test_odd_rows_come_back_from_the_assembled_sequences(spark):
     rows = [*enumerate([*ODD_TEXTS, prose("long", 30_000), *[prose(n, n) for n in range(60)]])]
     rows += [(5, "same")] * 200 + [(None, prose(n, 5)) for n in range(50)]
-    pieces = cut_pieces(with_clashing_columns(documents(spark, rows)), tokenizer_file(), 128)
-    packed = pack_pieces(pieces, 128, group_size=100)
-    assert_same_rows(packed.select("doc_id", "start", "length", "ids", "doc_tokens").collect(), expected_pieces(rows, 128))
-    assert max(sequence_lengths(packed.collect()).values()) <= 128
-    restored = defaultdict(int)
-    for sequence in assemble_sequences(packed, 128, pad_id=7).collect():
-        ids = np.frombuffer(sequence.ids, "<u4")
-        assert ids[sequence.n_tokens :].tolist() == [7] * (128 - sequence.n_tokens)
-        for piece in sequence.pieces:
-            restored[piece.doc_id, piece.start, ids[piece.offset : piece.offset + piece.length].tobytes()] += 1
-    assert restored == Counter((doc_id, start, ids) for doc_id, start, _, ids, _ in expected_pieces(rows, 128))
+    plan = PackingPlan(sequence_length=128, pad_id=7, group_bytes=20_000)
+    sequences = materialize(pack_sequences(with_clashing_columns(documents(spark, rows)), tokenizer_file(), plan))
+    pieces = pieces_of(sequences)
+    assert_same_rows(rows_of(pieces, "doc_id", "start", "length", "ids", "doc_tokens"), expected_pieces(rows, 128))
+    lengths = sequence_lengths(pieces.collect())
+    for sequence in sequences.collect():
+        assert sequence.n_tokens == lengths[sequence.sequence_id] and len(sequence.ids) == 4 * 128
+        assert set(np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens :]) <= {7}
+    assert len({row.sequence_id >> 32 for row in pieces.where("doc_id = 5").collect()}) > 5
+
+
+def test_reruns_agree_whatever_the_layout(spark):
+    docs = documents(spark, [(n, "word " * (n % 9)) for n in range(300)])
+    plan = PackingPlan(sequence_length=8, group_bytes=20_000)
+    first, second = (rows_of(pack_sequences(docs.repartition(tasks), tokenizer_file(), plan)) for tasks in (1, 5))
+    assert first == second
 
 
 def test_no_rows_give_no_rows(spark):
-    assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_file())).collect() == []
+    assert pack_sequences(documents(spark, []), tokenizer_file()).collect() == []

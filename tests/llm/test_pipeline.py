@@ -14,7 +14,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     copies = [(70, clean[1]), (71, edited(clean[2], 0, 1)), (3, clean[3])]
     junk = list(enumerate([*ODD_TEXTS, prose(80, 200).replace(" ", "### "), "spam " * 100_000], 80))
     rows = [*clean.items(), *private.items(), *copies, *junk]
-    docs = with_clashing_columns(documents(spark, [(n, text, "en", ["a", "b", None][(n or 0) % 3]) for n, text in rows]))
+    sources = ["a", "b", None]
+    docs = with_clashing_columns(documents(spark, [(n, text, "en", sources[(n or 0) % 3]) for n, text in rows]))
     results = []
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1] if results else docs, "")))

@@ -45,7 +45,7 @@ def test_odd_pages_and_hot_groups_make_the_round_trip(spark, tmp_path):
     forged = "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\nContent-Length: 0\r\n\r\n"
     payloads = [*ODD_TEXTS, forged, "é" * 500, "x" * 999, "long" * 1_000_000] * 2
     rows = [(number, f"http://example.com/{number}", html) for number, html in enumerate(payloads)]
-    rows += [(100 + number, url, "hot" * 400) for number, url in enumerate([*ODD_TEXTS, forged] + ["hot.example"] * 200)]
+    rows += [(100 + n, url, "hot" * 400) for n, url in enumerate([*ODD_TEXTS, forged] + ["hot.example"] * 200)]
     rows += [rows[-1], rows[-2], (None, None, "hot" * 400), (None, None, "alone" * 400), (None, None, "alone" * 400)]
     with_clashing_columns(local_table(spark, PAGES, rows)).write.parquet(str(tmp_path / "pages.parquet"))
     archived = archive_pages(spark, str(tmp_path), str(tmp_path / "with blank"))
