@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escapecast.llm.corpus import read_corpus_table
-from escapecast.llm.jobs import MIX_BUDGET, SOURCE_WEIGHTS
+from escapecast.llm.jobs import MIX_BUDGET, PIECE_COLUMNS, SOURCE_WEIGHTS
 from escapecast.llm.minhash import NearCopyRule, drop_near_copies
 from escapecast.llm.mixing import plan_mixture
-from escapecast.llm.packing import cut_pieces, pack_pieces
+from escapecast.llm.packing import pack_sequences, pieces_of
 from escapecast.llm.pii import fit_pii_model
 from escapecast.llm.quality import keep_good_documents
 from escapecast.llm.tokenizing import tokenizer_file
@@ -38,10 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_mixture(docs, SOURCE_WEIGHTS, [MIX_BUDGET]).documents(MIX_BUDGET)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row's tokens, with its ids and its place in a sequence. A null text is empty."""
-    packed = pack_pieces(cut_pieces(docs, tokenizer_file())).withColumn("ids_crc32", F.crc32("ids"))
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
+    return pieces_of(pack_sequences(docs, tokenizer_file())).select(*PIECE_COLUMNS, "ids")
 
 
 STAGES = [
@@ -49,7 +48,7 @@ STAGES = [
     ("near_dedup", drop_near_duplicates),
     ("pii", redact_personal_data),
     ("mixing", mix_sources),
-    ("packing", pack_sequences),
+    ("packing", pack_documents),
 ]
 
 
