@@ -178,7 +178,8 @@ def train_sequence_text_network(
         return token_sequences(records, vocabularies).withColumn("network", F.col("cluster_id"))
 
     examples = materialize(sequences_of(balanced_train_rows(population, ratio=negatives_per_positive)))
-    networks = fit_sequence_networks(examples, plan=TrainingPlan(epochs=epochs, shards=shards, shard_rows=shard_rows))
+    learnable = examples.where(F.col("cluster_id").isin(trainable_clusters(examples)))
+    networks = fit_sequence_networks(learnable, plan=TrainingPlan(epochs=epochs, shards=shards, shard_rows=shard_rows))
     with new_load(spark, f"{output}/sequence_networks", EVERYTHING) as folder:
         networks.save(spark, folder)
         vocabularies.write.parquet(f"{folder}/vocabulary")

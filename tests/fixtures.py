@@ -31,6 +31,9 @@ def spark():
             # Any plan that falls back to a Cartesian product fails its test.
             "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # Without checksum files, each of the many small tables is written in half the time.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
         },
     )
