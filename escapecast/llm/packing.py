@@ -7,7 +7,7 @@ over the free capacities finds in logarithmic time.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from escapecast.functions.hashing import seeded_hash
 from escapecast.llm.batches import running_sums
 from escapecast.llm.corpus import named, or_empty
-from escapecast.llm.tokenizing import text_encoder
+from escapecast.llm.tokenizing import TextEncoder
 from escapecast.operators.joins import lookup_join
 from escapecast.workspace import materialize
 
 _ID_TYPE = np.dtype("<u4")
 # A document counts for this many bytes beyond its text, which bounds a group of empty ones too.
 _BYTES_PER_DOCUMENT = 256
-# A small corpus is still dealt into up to this many groups, as long as each has this many bytes.
-_PARALLEL_GROUPS, _SMALLEST_GROUP_BYTES = 16, 2**21
+# A task packs its groups one after another. Words repeat among them, which saves most of the tokenizer's work.
+_GROUPS_PER_TASK = 9
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class PackingPlan:
     sequence_length: int = 2048
     end_id: int = 1
     pad_id: int = 0
-    group_bytes: int = 2**25
+    group_bytes: int = 2**22
     seed: int = 0
 
 
@@ -55,7 +55,7 @@ def pack_sequences(
     A null or empty text is the end id alone. Every row is packed, also if it repeats or its id is null, and
     pieces of equal length go in the order of their rows' hashes. Other columns are ignored, and no rows give no rows.
     """
-    encode = text_encoder(tokenizer_path)
+    encode = TextEncoder(tokenizer_path)
     draw = seeded_hash(plan.seed, "pack", id_col, text_col)
     rows = named(docs, id=F.col(id_col), text=or_empty(text_col), draw=draw)
     piece = f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, start long, length long, doc_tokens long"
@@ -102,11 +102,12 @@ def _deal(rows: DataFrame, plan: PackingPlan) -> DataFrame:
         copies = lookup_join(rows, crowds, ["draw"], "left_semi")
         numbered = materialize(copies.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id())))
         rows = lookup_join(rows, crowds, ["draw"], "left_anti").unionByName(numbered)
-    groups = max(math.ceil(total / plan.group_bytes), min(total // _SMALLEST_GROUP_BYTES, _PARALLEL_GROUPS))
-    return rows.withColumn("group", F.pmod("draw", F.lit(groups)))
+    groups = math.ceil(total / plan.group_bytes)
+    tasks = max(math.ceil(groups / _GROUPS_PER_TASK), min(groups, rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int")).repartitionById(tasks, "group")
 
 
-def _pack(group: pa.Table, encode: Callable[[pa.Array], pa.ListArray], plan: PackingPlan, id_col: str) -> pa.Table:
+def _pack(group: pa.Table, encode: TextEncoder, plan: PackingPlan, id_col: str) -> pa.Table:
     encoded, size = encode(group["text"].combine_chunks()), plan.sequence_length
     ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(int)
     doc_tokens = np.diff(bounds) + 1

@@ -7,11 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from escapecast.llm.batches import running_sums, split_words
 
 _TEXTS_PER_CALL = 512
+_REMEMBERED_BATCHES = 12
 _SEPARATOR = "~"
 # Made up to show whether white space or a neighbouring word can change a word's ids.
 _PROBE = " It's  a Test,\n\nof the\tword-ends: ~ 12 345 ΟΔΟΣ e\u0301 \u0301 New York . \r\n"
@@ -22,17 +24,44 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_encoder(path: str) -> Callable[[pa.Array], pa.ListArray]:
-    """A function for tasks that gives each text's ids, without added special tokens.
+class TextEncoder:
+    """Gives each text's ids, without added special tokens. It carries its vocabulary, so executors need no file.
 
-    The vocabulary travels with it, so executors need no file. If the tokenizer drops white space and
-    treats words independently, each distinct word of a batch is tokenized only once.
+    If the tokenizer drops white space and treats words independently, a task tokenizes each distinct word
+    only once, and remembers a bounded number of them from one batch to the next.
     """
-    definition = Path(path).read_text(encoding="utf-8")
-    probed = _load(definition)
-    whole, by_word = (_encode_each(probed, texts).flatten() for texts in ([_PROBE], _PROBE.split()))
-    encode = _encode_by_word if whole == by_word else _encode_whole
-    return lambda texts: encode(_load(definition), texts)
+
+    def __init__(self, path: str) -> None:
+        self._definition = Path(path).read_text(encoding="utf-8")
+        probed = _load(self._definition)
+        self._by_word = _encode_each(probed, [_PROBE]).flatten() == _encode_each(probed, _PROBE.split()).flatten()
+        self._known: list[tuple[pa.Array, pa.ListArray]] = []
+        self._tokenizer = None
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        self._tokenizer = self._tokenizer or _load(self._definition)
+        if not self._by_word:
+            return self._in_calls(_encode_each, texts)
+        distinct, codes, bounds = split_words(texts)
+        ids = self._ids_of_words(distinct).take(codes)
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        missing, places, ids = np.arange(len(words)), [], []
+        for known_words, known_ids in self._known:
+            found = pc.index_in(words.take(missing), known_words).fill_null(-1).to_numpy()
+            places.append(missing[found >= 0])
+            ids.append(known_ids.take(found[found >= 0]))
+            missing = missing[found < 0]
+        new_words = words.take(missing)
+        new_ids = self._in_calls(_encode_joined, new_words)
+        if len(self._known) < _REMEMBERED_BATCHES:
+            self._known.append((new_words, new_ids))
+        return pa.concat_arrays([*ids, new_ids]).take(np.concatenate([*places, missing]).argsort())
+
+    def _in_calls(self, encode: Callable[[Tokenizer, list[str]], pa.ListArray], texts: pa.Array) -> pa.ListArray:
+        parts = (texts.slice(start, _TEXTS_PER_CALL) for start in range(0, len(texts) + 1, _TEXTS_PER_CALL))
+        return pa.concat_arrays([encode(self._tokenizer, part.to_pylist()) for part in parts])
 
 
 def _load(definition: str) -> Tokenizer:
@@ -44,21 +73,6 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    return _in_calls(_encode_each, tokenizer, texts)
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    distinct, codes, bounds = split_words(texts)
-    ids = _in_calls(_encode_joined, tokenizer, distinct).take(codes)
-    return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
-
-
-def _in_calls(encode: Callable, tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    starts = range(0, len(texts), _TEXTS_PER_CALL)
-    return pa.concat_arrays([encode(tokenizer, texts.slice(start, _TEXTS_PER_CALL).to_pylist()) for start in starts])
-
-
 def _encode_joined(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     """Encode many words as one text and cut it at separators; word by word if a word holds one itself."""
     separator, joined = _encode_each(tokenizer, [_SEPARATOR, f" {_SEPARATOR} ".join([*words, ""])])

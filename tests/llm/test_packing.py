@@ -10,10 +10,10 @@ from tokenizers import Tokenizer
 
 from escapecast.llm.jobs import pack_documents
 from escapecast.llm.packing import PackingPlan, first_fit, pack_sequences, pieces_of
-from escapecast.llm.tokenizing import text_encoder, tokenizer_file
+from escapecast.llm.tokenizing import TextEncoder, tokenizer_file
 from escapecast.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, physical_plan, rows_of, table_rows
 
 TRICKY_PARTS = st.sampled_from([" ", "\n", "~", "'s", "'", "Σ", "\u0301", "<|endoftext|>", "\u00a0", "İ", "12", "word"])
 
@@ -47,9 +47,9 @@ def test_the_tree_finds_the_bin_that_a_scan_finds(lengths):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_gives_the_ids_of_the_plain_tokenizer(name):
-    encode, plain = text_encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    encode, plain = TextEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
 
-    @settings(max_examples=15, deadline=None)
+    @settings(max_examples=100, deadline=None)
     @given(st.lists(st.lists(TRICKY_PARTS | st.text(max_size=4)).map("".join), min_size=10))
     def compare(texts):
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
@@ -89,5 +89,10 @@ def test_reruns_agree_whatever_the_layout(spark):
     assert first == second
 
 
+def test_texts_are_shuffled_once(spark):
+    packed = pack_sequences(documents(spark, [(1, "a"), (2, "b")]), tokenizer_file(), PackingPlan(group_bytes=99))
+    assert physical_plan(packed).count(") Exchange") == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_sequences(documents(spark, []), tokenizer_file()).collect() == []
