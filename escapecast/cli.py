@@ -4,8 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
-from types import UnionType
+from datetime import date, datetime
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +59,10 @@ _JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take a session first and return a DataFrame, by their command name."""
     jobs = {}
-    for module in _JOB_MODULES:
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(function)
@@ -71,13 +71,14 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="escapecast", description="Run a defect analytics job on Spark.")
+    parser = argparse.ArgumentParser(prog="escapecast", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--result-dir", help="write the result to this new folder as Parquet; else show its start")
@@ -96,9 +97,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Parse the options, run the job in a session of its own, and clear away its scratch tables."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("escapecast").setLevel(logging.INFO)
     with build_session(f"escapecast {options.job.__name__}") as spark:
@@ -124,7 +125,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _reader(kind: type) -> Callable[[str], object]:
-    return {date: _day, weekly.LoadRun: _load_run, validation.FeatureList: _feature_list}.get(kind, kind)
+    special = {weekly.LoadRun: _load_run, validation.FeatureList: _feature_list}
+    return {date: _day, datetime: datetime.fromisoformat, **special}.get(kind, kind)
 
 
 def _day(option: str) -> date | None:
