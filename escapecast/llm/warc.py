@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from escapecast.llm.archive_files import MemberReader, task_folder, write_members
 from escapecast.llm.batches import map_rows
-from escapecast.llm.corpus import named, or_empty, spread
+from escapecast.llm.corpus import named, or_empty
 from escapecast.llm.prefilter import maybe_listed, surely_unlisted
 from escapecast.llm.warc_records import REVISIT, format_record, labelled_digest, parse_record, target_uri
 from escapecast.operators.joins import lookup_join
@@ -46,7 +46,7 @@ def write_archives(
     payload = or_empty(html_col).cast("binary")
     content = F.when(F.length(payload) >= least_revisit_bytes, F.unhex(F.sha2(payload, 256)))
     page_id = F.col(id_col).cast("long")
-    rows = named(spread(pages), page_id=page_id, url=F.col(url_col), payload=payload, content=content)
+    rows = named(pages, page_id=page_id, url=F.col(url_col), payload=payload, content=content)
     newest = rows.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("newest"), F.count("*").alias("rows"))
     repeated = materialize(newest.where(F.isnotnull("content") & (F.col("rows") > 1)))
     original = F.when(~F.col("page_id").eqNullSafe(F.col("newest.page_id")), F.col("newest"))
