@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escapecast.llm.corpus import let, named, spread
+from escapecast.llm.corpus import named, spread
 from escapecast.llm.groups import collapse_copies, duplicate_groups, local_roots, with_component
 from escapecast.operators.joins import lookup_join
 from escapecast.workspace import materialize
@@ -57,7 +58,7 @@ def find_similar_vectors(
     or non-finite component. Every row is a vector of its own, also if its id repeats or is null, so exact
     copies count in ``n_links``. Other columns are ignored, and no rows give no rows.
     """
-    label, vector = F.col(label_col) if label_col else F.lit(0), F.col(vector_col).cast("array<double>")
+    label, vector = F.col(label_col) if label_col else F.lit(0), F.col(vector_col)
     digest = F.when(label.isNotNull() & _has_direction(vector), _digest(label, vector))
     rows = named(vectors, id=F.col(id_col), digest=digest, label=label, vector=vector)
     contents = collapse_copies(rows.where(F.isnotnull("digest")))
@@ -80,12 +81,12 @@ def choose_pivots(contents: DataFrame, least_cosine: float, index: PivotIndex) -
     """
     total, width = contents.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     wanted = max(min(math.ceil(index.pivots_per_root * math.sqrt(total)), index.most_sampled_values // width), 1)
-    sample = contents.orderBy("digest").limit(wanted).select(_unit(F.col("vector"))).toArrow()[0]
+    sample = contents.orderBy("digest").limit(wanted).select("vector").toArrow()["vector"]
     closest = 2 * least_cosine**2 - 1
     pivots, chosen = np.zeros((wanted, width), np.float32), 0
-    for vector in sample.to_numpy():
-        if not (pivots[:chosen, : len(vector)] @ vector.astype(np.float32) > closest).any():
-            pivots[chosen, : len(vector)] = vector
+    for vector in _units(sample, width).astype(np.float32):
+        if not (pivots[:chosen] @ vector > closest).any():
+            pivots[chosen] = vector
             chosen += 1
     return pivots[:chosen]
 
@@ -99,17 +100,12 @@ def _digest(label: Column, vector: Column) -> Column:
     return F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(half), label, vector)), 16, "0") for half in "ab"])
 
 
-def _unit(vector: Column) -> Column:
-    """The vector at length 1. Scaling by its largest component first keeps the squares finite."""
-
-    def divided(values: Column, divisor: Column) -> Column:
-        return let(divisor, lambda bound: F.transform(values, lambda x: x / bound))
-
-    def length(values: Column) -> Column:
-        return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
-
-    scaled = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
-    return let(scaled, lambda values: divided(values, length(values)))
+def _units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The vectors at length 1 in double precision, padded with zeros. Scaling first keeps the squares finite."""
+    padded = np.zeros((len(vectors), width))
+    padded[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors)
+    padded /= np.abs(padded).max(axis=1, keepdims=True)
+    return padded / np.linalg.norm(padded, axis=1, keepdims=True)
 
 
 def _describe(contents: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
@@ -118,17 +114,14 @@ def _describe(contents: DataFrame, pivots: np.ndarray, index: PivotIndex) -> Dat
 
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            padded = np.zeros((len(part), pivots.shape[1]))
-            padded[np.arange(pivots.shape[1]) < part.value_lengths().to_numpy()[:, None]] = part.flatten()
-            distances = -padded @ pivots.T
+            distances = -_units(part, pivots.shape[1]) @ pivots.T
             count = min(index.described_by, len(pivots))
             firsts = np.argpartition(distances, count - 1)[:, :count]
             ordered = np.take_along_axis(firsts, np.take_along_axis(distances, firsts, 1).argsort(), 1)
             yield pa.ListArray.from_arrays(np.arange(len(part) + 1) * count, ordered.ravel().astype(np.int32))
 
-    units = spread(contents).select("node", "copies", "label", _unit(F.col("vector")).alias("vector"))
     described = {"width": F.size("vector"), "nearest": F.arrow_udf(nearest, "array<int>")("vector")}
-    return materialize(units.withColumns(described))
+    return materialize(spread(contents).select("node", "copies", "label", "vector").withColumns(described))
 
 
 def _search(described: DataFrame, least_cosine: float, index: PivotIndex) -> DataFrame:
@@ -146,7 +139,7 @@ def _search(described: DataFrame, least_cosine: float, index: PivotIndex) -> Dat
 
     def search_tile(tile: pa.Table) -> pa.Table:
         left, right = _candidates(tile, index)
-        linked = _cosines(_matrix(tile["vector"]), left, right) >= least_cosine
+        linked = _cosines(tile["vector"], left, right) >= least_cosine
         left, right = left[linked], right[linked]
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         partners = np.bincount(np.append(left, right), copies[np.append(right, left)], len(nodes)).astype(np.int64)
@@ -159,7 +152,7 @@ def _search(described: DataFrame, least_cosine: float, index: PivotIndex) -> Dat
 
 def _candidates(tile: pa.Table, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the pairs that share enough pivots. A pair counts in the first list that holds both."""
-    nearest, block = _matrix(tile["nearest"]), tile["block"].to_numpy()
+    nearest, block = pc.list_flatten(tile["nearest"]).to_numpy().reshape(len(tile), -1), tile["block"].to_numpy()
     pivots, columns = np.unique(nearest, return_inverse=True)
     described = np.zeros((len(nearest), len(pivots)), np.float32)
     np.put_along_axis(described, columns[:, : index.listed_under], 1, axis=1)
@@ -172,10 +165,7 @@ def _candidates(tile: pa.Table, index: PivotIndex) -> tuple[np.ndarray, np.ndarr
     return np.nonzero(np.triu(wanted, 1))
 
 
-def _cosines(units: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _cosines(vectors: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    units = _units(vectors, len(vectors[0]))
     (rows, left), (columns, right) = np.unique(left, return_inverse=True), np.unique(right, return_inverse=True)
     return (units[rows] @ units[columns].T)[left, right]
-
-
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
