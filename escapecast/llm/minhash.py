@@ -26,6 +26,7 @@ from escapecast.llm.groups import collapse_copies, duplicate_groups, local_roots
 from escapecast.llm.prefilter import maybe_listed, surely_unlisted
 from escapecast.llm.shingles import min_hashes, overlap_sizes, shingle_sets
 from escapecast.operators.joins import lookup_join
+from escapecast.operators.sizing import fits_broadcast
 from escapecast.workspace import materialize
 
 # A text weighs 1 plus its bytes in this unit, so that a block is bounded both in texts and in bytes.
@@ -131,7 +132,7 @@ def _circles(contents: DataFrame) -> DataFrame:
     # A text whose half-keys are popular lies in the middle of its group. The low bits break ties.
     centrality = F.shiftleft(F.sum(F.floor(16 * F.log2("count"))), 40) + F.shiftrightunsigned(F.xxhash64("node"), 24)
     candidates = materialize(
-        lookup_join(maybe_listed(halves, shared, "half"), shared, ["half"], sample_from=halves)
+        lookup_join(maybe_listed(halves, shared, "half"), _as_lookup(shared), ["half"], sample_from=halves)
         .groupBy("node")
         .agg(F.sort_array(F.collect_list("half")).alias("halves"), centrality.alias("centrality"))
         .where(F.size("halves") > 1)
@@ -141,7 +142,12 @@ def _circles(contents: DataFrame) -> DataFrame:
     entries = pairs.select("node", "centrality", F.xxhash64("left", "right").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.max_by("node", "centrality").alias("leader"), F.count("*").alias("size"))
     leaders = materialize(buckets.where(F.col("size") > 1).drop("size"))
-    return lookup_join(entries.drop("centrality"), leaders, ["bucket"]).select("leader", "node").distinct()
+    return lookup_join(entries.drop("centrality"), _as_lookup(leaders), ["bucket"]).select("leader", "node").distinct()
+
+
+def _as_lookup(table: DataFrame) -> DataFrame:
+    """The optimizer takes exploded rows to be as few as their sources, and must not broadcast them instead."""
+    return table if fits_broadcast(table) else table.hint("merge")
 
 
 def _confirmed_links(circles: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:
@@ -190,6 +196,6 @@ def _confirm(tiles: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFram
         reaches_leader = np.isin(roots, roots[nodes == tile["leader"][0].as_py()])
         return pa.table({"leader": tile["leader"], "node": nodes, "other": roots, "reaches_leader": reaches_leader})
 
-    grouped = lookup_join(tiles, texts, ["node"]).groupBy("leader", "tile")
+    grouped = lookup_join(tiles, _as_lookup(texts), ["node"]).groupBy("leader", "tile")
     schema = "leader long, node long, other long, reaches_leader boolean"
     return materialize(grouped.applyInArrow(spanning_forest, schema))
