@@ -1,17 +1,19 @@
 """What tasks do with Arrow batches of text: cut them to a bounded size, split words and hash ranges."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
 _ROWS_AT_ONCE = 128
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 2**64)
@@ -25,8 +27,30 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches, unless it names its own.
+
+    The default suits numbers. A batch of documents would fill it, in several copies outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
+@contextmanager
+def returned_memory() -> Iterator[None]:
+    """Hand what a block frees back to the system. Arrow's own allocator would keep it while the worker idles."""
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        for pool in (usual, pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def map_texts(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = 2**21
+    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = _BATCH_BYTES
 ) -> Column:
     """Apply ``compute`` to whole texts, about ``slice_bytes`` of them at a time. Nulls arrive as empty texts."""
 
@@ -34,6 +58,7 @@ def map_texts(
         for batch in batches:
             yield from map(compute, _slices(batch.fill_null(""), slice_bytes))
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(text)
 
 
@@ -46,6 +71,7 @@ def map_rows(df: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]],
         for rows in batched(convert(row for part in parts for row in part.to_pylist()), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
+    bound_batches(df.sparkSession)
     return df.mapInArrow(apply, schema)
 
 

@@ -26,7 +26,6 @@ MOST_LANGUAGES = 1024
 
 # All of a text is parsed, in stretches of this many bytes that run side by side; each starts a phrase.
 _LANE_BYTES = 256
-_SLICE_BYTES = 2**22
 _GUESS_TYPE = "struct<lang_pred: string, score: double>"
 _LENGTH_BITS, _UNKNOWN_BYTE_BITS = 3, 8
 _EXCERPT_CHARS, _BYTES_PER_TURN = 2048, 128
@@ -47,7 +46,7 @@ class LanguageModel:
         in order. A text that is null or has no letter is ``und`` with score 0, as is every text if no language
         was learned. Rows are handled one by one, so repeats and null ids do not matter.
         """
-        guess = map_texts(text_col, partial(_identify, self.automata), _GUESS_TYPE, _SLICE_BYTES)
+        guess = map_texts(text_col, partial(_identify, self.automata), _GUESS_TYPE)
         guessed = boxed(spread(docs), guess=guess)
         return unboxed(guessed, lang_pred=F.col("guess.lang_pred"), score=F.col("guess.score"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escapecast.functions.hashing import seeded_hash
-from escapecast.llm.batches import running_sums
+from escapecast.llm.batches import returned_memory, running_sums
 from escapecast.llm.corpus import named, or_empty
 from escapecast.llm.tokenizing import TextEncoder
 from escapecast.operators.joins import lookup_join
@@ -60,7 +60,12 @@ def pack_sequences(
     rows = named(docs, id=F.col(id_col), text=or_empty(text_col), draw=draw)
     piece = f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, start long, length long, doc_tokens long"
     schema = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{piece}, offset long>>"
-    return _deal(rows, plan).groupBy("group").applyInArrow(lambda group: _pack(group, encode, plan, id_col), schema)
+
+    def pack_group(group: pa.Table) -> pa.Table:
+        with returned_memory():
+            return _pack(group, encode, plan, id_col)
+
+    return _deal(rows, plan).groupBy("group").applyInArrow(pack_group, schema)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
