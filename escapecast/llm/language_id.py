@@ -1,8 +1,8 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav 1993).
 
-Each language has a reference of labelled text and its suffix automaton. A text is cut greedily into the longest
-phrases that occur in a reference. Long references match more by chance, so a phrase is charged the bits that it
-takes to point into its reference, and the language with the lowest total wins.
+Each language has a specimen of labelled text and its suffix automaton. A text is cut greedily into the longest
+phrases that occur in a specimen. Long specimens match more by chance, so a phrase is charged the bits that it
+takes to point into its specimen, and the language with the lowest total wins.
 """
 
 import math
@@ -53,14 +53,14 @@ class LanguageModel:
 
 def fit_language_model(
     labelled: DataFrame,
-    reference_bytes: int = 2**15,
+    specimen_bytes: int = 2**15,
     most_total_bytes: int = 2**20,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
     """Learn every language that labels a text with a letter; other rows, and other columns, are ignored.
 
-    The sample is bounded: a reference has at most ``reference_bytes``, and all together ``most_total_bytes``.
+    The sample is bounded: a specimen has at most ``specimen_bytes``, and all together ``most_total_bytes``.
     It is drawn by hash from many distinct texts, so copies count once and the order of rows does not matter.
     More than ``MOST_LANGUAGES`` labels are an error.
     """
@@ -68,12 +68,12 @@ def fit_language_model(
     languages = labelled.select(lang_col).dropna().distinct().count()
     if languages > MOST_LANGUAGES:
         raise ValueError(f"{languages} different labels are too many to be languages")
-    reference_bytes = min(reference_bytes, most_total_bytes // max(languages, 1))
+    specimen_bytes = min(specimen_bytes, most_total_bytes // max(languages, 1))
 
     draw = F.xxhash64("text")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))).cast("int")
     excerpts = usable.select("lang", draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARS).alias("text"))
-    cell = F.pmod("draw", F.lit(math.ceil(reference_bytes / _BYTES_PER_TURN))).alias("cell")
+    cell = F.pmod("draw", F.lit(math.ceil(specimen_bytes / _BYTES_PER_TURN))).alias("cell")
     order = F.struct(~F.col("text").rlike(r"\p{L}"), "draw")
     sample = excerpts.groupBy("lang", cell).agg(F.min_by("text", order).alias("text"))
     sample = sample.where(F.col("text").rlike(r"\p{L}")).toArrow().sort_by("cell")
@@ -81,7 +81,7 @@ def fit_language_model(
     automata = {}
     for language in sorted(set(sample["lang"].to_pylist())):
         texts = _normalize(sample.filter(pc.field("lang") == language)["text"])
-        automata[language] = build_automaton(_interleave(texts)[:reference_bytes])
+        automata[language] = build_automaton(_interleave(texts)[:specimen_bytes])
     return LanguageModel(automata)
 
 

@@ -71,6 +71,9 @@ def plan_mixture(
     A null text has size 0. A position follows from the id (null or not) and the text, so reruns agree, and
     rows that repeat both are taken or left as one. Other columns do not matter, and no rows give no rows.
     """
+    shares = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not shares or not budgets or min(*shares, *budgets, most_passes) < 0:
+        raise ValueError("there must be weights and budgets, and nothing may be negative")
     position = F.shiftrightunsigned(seeded_hash(seed, "mix", id_col, text_col), 64 - POSITION_BITS)
     keys = {"source": _source_key(source_col), "position": position}
     size = F.size(words(text_col)).cast("long")

@@ -1,4 +1,4 @@
-"""The suffix automaton of a reference text (Blumer et al. 1985), and cross-parsing other texts against it."""
+"""The suffix automaton of a specimen text (Blumer et al. 1985), and cross-parsing other texts against it."""
 
 from typing import NamedTuple
 
@@ -8,7 +8,7 @@ PADDING = 0
 
 
 class SuffixAutomaton(NamedTuple):
-    """Accepts exactly the substrings of a reference of ``length`` bytes, with at most three moves per byte."""
+    """Accepts exactly the substrings of a specimen of ``length`` bytes, with at most three moves per byte."""
 
     length: int
     sources: np.ndarray
@@ -16,10 +16,10 @@ class SuffixAutomaton(NamedTuple):
     targets: np.ndarray
 
 
-def build_automaton(reference: bytes) -> SuffixAutomaton:
-    """Build the automaton of a reference that is not empty, in linear time. State 0 is the start."""
+def build_automaton(specimen: bytes) -> SuffixAutomaton:
+    """Build the automaton of a specimen that is not empty, in linear time. State 0 is the start."""
     moves, links, depths, last = [{}], [-1], [0], 0
-    for symbol in reference:
+    for symbol in specimen:
         state, last = last, len(moves)
         moves.append({})
         links.append(0)
@@ -39,13 +39,13 @@ def build_automaton(reference: bytes) -> SuffixAutomaton:
                 moves[state][symbol] = clone
                 state = links[state]
     listed = [(state, symbol, target) for state, own in enumerate(moves) for symbol, target in own.items()]
-    return SuffixAutomaton(len(reference), *np.array(listed, np.int32).T)
+    return SuffixAutomaton(len(specimen), *np.array(listed, np.int32).T)
 
 
 def cross_parse(automaton: SuffixAutomaton, lanes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut each column of bytes greedily into the longest substrings of the reference, all columns in step.
+    """Cut each column of bytes greedily into the longest substrings of the specimen, all columns in step.
 
-    Returns each column's number of phrases, and how many of them are single bytes that the reference lacks.
+    Returns each column's number of phrases, and how many of them are single bytes that the specimen lacks.
     ``PADDING`` counts for nothing.
     """
     alphabet = np.unique(automaton.symbols)

@@ -21,14 +21,14 @@ def spoken(language, seed, words):
 
 
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=40))
-def test_phrases_match_a_plain_longest_match_search(reference, text):
+def test_phrases_match_a_plain_longest_match_search(specimen, text):
     phrases, start = 0, 0
     while start < len(text):
-        start = max(end for end in range(start + 1, len(text) + 1) if end == start + 1 or text[start:end] in reference)
+        start = max(end for end in range(start + 1, len(text) + 1) if end == start + 1 or text[start:end] in specimen)
         phrases += 1
     lane = np.frombuffer(text.encode() + b"\0\0", np.uint8)[:, None]
-    counts = cross_parse(build_automaton(reference.encode()), lane)
-    assert np.ravel(counts).tolist() == [phrases, sum(letter not in reference for letter in text)]
+    counts = cross_parse(build_automaton(specimen.encode()), lane)
+    assert np.ravel(counts).tolist() == [phrases, sum(letter not in specimen for letter in text)]
 
 
 def test_job_is_accurate_on_held_out_documents(spark, data_dir):

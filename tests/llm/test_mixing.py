@@ -72,5 +72,11 @@ def test_the_mix_repeats_rows_as_reported_whatever_the_layout(spark):
     assert dict(mix.groupBy("source").count().collect()) == pytest.approx({"a": 45, "b": 15}, abs=1)
 
 
+@pytest.mark.parametrize(("weights", "budgets"), [([], [1]), ({"a": -1}, [1]), ([1], []), ([1], [-1])])
+def test_unusable_weights_and_budgets_are_refused(spark, weights, budgets):
+    with pytest.raises(ValueError):
+        plan_mixture(documents(spark, []), weights, budgets)
+
+
 def test_no_rows_give_no_rows(spark):
     assert plan_mixture(documents(spark, []), [1]).report(1.0).collect() == []

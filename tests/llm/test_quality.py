@@ -14,6 +14,7 @@ from escapecast.llm.quality import (
     keep_good_documents,
     text_signals,
 )
+from tests.fixtures import sample_folder
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, physical_plan, rows_of, table_rows
 
@@ -39,7 +40,9 @@ def test_counts_match_brute_force_on_odd_rows(spark):
     assert assessed.where("base_failed AND kept").isEmpty()
 
 
-def test_job_counts_rightly_and_agrees_with_labels_that_it_never_saw(spark, data_dir):
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_job_counts_rightly_and_agrees_with_labels_that_it_never_saw(spark, sample):
+    data_dir = sample_folder(sample)
     judged = {row.doc_id: row for row in judge_quality(spark, data_dir).collect()}
     expected = [(row["doc_id"], *base_counts(row["text"])) for row in table_rows(data_dir, "documents")]
     assert_same_rows([row[: len(BASE)] for row in judged.values()], expected)
