@@ -26,7 +26,7 @@ _ID_TYPE = np.dtype("<u4")
 # A document counts for this many bytes beyond its text, which bounds a group of empty ones too.
 _BYTES_PER_DOCUMENT = 256
 # A task packs its groups one after another. Words repeat among them, which saves most of the tokenizer's work.
-_GROUPS_PER_TASK = 9
+_GROUPS_PER_TASK = 16
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from escapecast.llm.batches import running_sums, split_words
 
 _TEXTS_PER_CALL = 512
-_REMEMBERED_BATCHES = 12
+_REMEMBERED_BATCHES = 16
 _SEPARATOR = "~"
 # Made up to show whether white space or a neighbouring word can change a word's ids.
 _PROBE = " It's  a Test,\n\nof the\tword-ends: ~ 12 345 ΟΔΟΣ e\u0301 \u0301 New York . \r\n"
