@@ -84,6 +84,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds))
 
 
+def as_list(texts: pa.Array) -> list:
+    """The values as Python objects. ``to_pylist`` would make an Arrow scalar of each on the way."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def code_points(text: str) -> np.ndarray:
     """One number per character, so that array positions are text offsets."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -1,8 +1,10 @@
 """Token ids of whole texts, by a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Callable
-from itertools import chain
+from functools import partial
+from itertools import chain, cycle
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from escapecast.llm.batches import running_sums, split_words
+from escapecast.llm.batches import as_list, running_sums, split_words
 
 _TEXTS_PER_CALL = 512
 _REMEMBERED_BATCHES = 16
 _SEPARATOR = "~"
 # Made up to show whether white space or a neighbouring word can change a word's ids.
 _PROBE = " It's  a Test,\n\nof the\tword-ends: ~ 12 345 ΟΔΟΣ e\u0301 \u0301 New York . \r\n"
+# The Latin, Greek and Cyrillic letters. No Unicode form joins two of them into one.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_STOPS = ".,;:!?"
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -28,13 +33,16 @@ class TextEncoder:
     """Gives each text's ids, without added special tokens. It carries its vocabulary, so executors need no file.
 
     If the tokenizer drops white space and treats words independently, a task tokenizes each distinct word
-    only once, and remembers a bounded number of them from one batch to the next.
+    only once, and remembers a bounded number of them from one batch to the next. Plain words, which are letters
+    and at most a final stop, then go straight to the tokenizer's model. That spares the library its tracking
+    of offsets, which is two thirds of its work.
     """
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         probed = _load(self._definition)
         self._by_word = _encode_each(probed, [_PROBE]).flatten() == _encode_each(probed, _PROBE.split()).flatten()
+        self._spellings = _spellings(probed) if self._by_word else {}
         self._known: list[tuple[pa.Array, pa.ListArray]] = []
         self._tokenizer = None
 
@@ -47,21 +55,31 @@ class TextEncoder:
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        missing, places, ids = np.arange(len(words)), [], []
-        for known_words, known_ids in self._known:
-            found = pc.index_in(words.take(missing), known_words).fill_null(-1).to_numpy()
-            places.append(missing[found >= 0])
-            ids.append(known_ids.take(found[found >= 0]))
-            missing = missing[found < 0]
+        remembered = pa.chunked_array([known_words for known_words, _ in self._known], words.type)
+        found, places, ids = pc.index_in(remembered, words).fill_null(-1).to_numpy(), [], []
+        missing = np.delete(np.arange(len(words)), found[found >= 0])
+        for _, known_ids in self._known:
+            own, found = np.split(found, [len(known_ids)])
+            places.append(own[own >= 0])
+            ids.append(known_ids.filter(own >= 0))
         new_words = words.take(missing)
-        new_ids = self._in_calls(_encode_joined, new_words)
+        new_ids = self._encode_words(new_words)
         if len(self._known) < _REMEMBERED_BATCHES:
             self._known.append((new_words, new_ids))
-        return pa.concat_arrays([*ids, new_ids]).take(np.concatenate([*places, missing]).argsort())
+        return _in_order([*ids, new_ids], [*places, missing])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if not self._spellings:
+            return self._in_calls(_encode_joined, words)
+        letters = "".join(filter(str.isalpha, self._spellings))
+        is_plain = pc.match_substring_regex(words, f"^[{letters}]+[{_STOPS}]?$").to_numpy(zero_copy_only=False)
+        plain_ids = self._in_calls(partial(_encode_plain, spellings=self._spellings), words.filter(is_plain))
+        other_ids = self._in_calls(_encode_joined, words.filter(~is_plain))
+        return _in_order([plain_ids, other_ids], [np.flatnonzero(is_plain), np.flatnonzero(~is_plain)])
 
     def _in_calls(self, encode: Callable[[Tokenizer, list[str]], pa.ListArray], texts: pa.Array) -> pa.ListArray:
         parts = (texts.slice(start, _TEXTS_PER_CALL) for start in range(0, len(texts) + 1, _TEXTS_PER_CALL))
-        return pa.concat_arrays([encode(self._tokenizer, part.to_pylist()) for part in parts])
+        return pa.concat_arrays([encode(self._tokenizer, as_list(part)) for part in parts])
 
 
 def _load(definition: str) -> Tokenizer:
@@ -73,6 +91,34 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the model is shown for each stop and for each letter that splits no word; a blank marks a split.
+
+    Empty if an added token could hide in a plain word, or if a probe shows that neighbours change a spelling.
+    """
+
+    def shown(text: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return " ".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or not all(token.content.startswith(("<", "[")) for token in added):
+        return {}
+    within = {letter: re.fullmatch("a([^ \n]+)a", shown(f"a{letter}a")) for letter in _LETTERS}
+    letters = {letter: match[1] for letter, match in within.items() if match}
+    if "a" not in letters:
+        return {}
+    spellings = letters | {stop: shown(f"a{stop}")[1:] for stop in _STOPS}
+    probe = [f"{letter}a{letter * 2}{end}" for letter, end in zip(letters, cycle(["", *_STOPS]))]
+    return spellings if _encode_plain(tokenizer, probe, spellings) == _encode_each(tokenizer, probe) else {}
+
+
+def _encode_plain(tokenizer: Tokenizer, words: list[str], spellings: dict[str, str]) -> pa.ListArray:
+    tokenize, spell = tokenizer.model.tokenize, spellings.__getitem__
+    shown = ("".join(map(spell, word)).split(" ") for word in words)
+    return _id_lists([[token.id for part in parts for token in tokenize(part)] for parts in shown])
+
+
 def _encode_joined(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     """Encode many words as one text and cut it at separators; word by word if a word holds one itself."""
     separator, joined = _encode_each(tokenizer, [_SEPARATOR, f" {_SEPARATOR} ".join([*words, ""])])
@@ -84,6 +130,14 @@ def _encode_joined(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return _id_lists([encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+
+def _id_lists(lists: list[list[int]]) -> pa.ListArray:
     lengths = np.fromiter(map(len, lists), np.int64)
     return pa.ListArray.from_arrays(running_sums(lengths), np.fromiter(chain.from_iterable(lists), np.uint32))
+
+
+def _in_order(parts: list[pa.ListArray], places: list[np.ndarray]) -> pa.ListArray:
+    """One array in which the entries of each part stand at its places."""
+    return pa.concat_arrays(parts).take(np.concatenate(places).argsort())

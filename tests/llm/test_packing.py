@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter
 
@@ -58,6 +59,22 @@ def test_encoder_gives_the_ids_of_the_plain_tokenizer(name):
     compare()
 
 
+def test_every_letter_gets_the_same_ids_in_any_place_of_a_word():
+    draw, characters = random.Random(0), [chr(point) for point in range(0x21, 0x600)]
+    forms = ["{0}", "{0}.", "{0}{1}", "Word{0},", "{1}{0}ed?", "{0}..", "{0}'s"]
+    words = [form.format(character, draw.choice(characters)) for character in characters for form in forms]
+    expected = Tokenizer.from_file(tokenizer_file()).encode_batch(words, add_special_tokens=False)
+    assert TextEncoder(tokenizer_file())(pa.array(words)).to_pylist() == [encoding.ids for encoding in expected]
+
+
+def test_an_added_token_is_found_inside_a_plain_word(tmp_path):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file()), str(tmp_path / "extended.json")
+    tokenizer.add_tokens(["qzx"])
+    tokenizer.save(path)
+    [ids] = TextEncoder(path)(pa.array(["an unqzxed word."])).to_pylist()
+    assert ids == tokenizer.encode("an unqzxed word.").ids and tokenizer.token_to_id("qzx") in ids
+
+
 def test_job_places_every_id_once_with_little_padding(spark, data_dir):
     pieces = pack_documents(spark, data_dir).collect()
     rows = [(row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents")]
