@@ -1,24 +1,30 @@
 """Removing repeated lines, paragraphs and passages across a corpus by hashing.
 
 Every unit is normalised and digested, the digests are grouped over all documents, the earliest occurrence of
-each stays, and the others are cut out. Only digests and offsets are shuffled, and the texts that lose something.
+each stays, and the others are cut out. A cut then grows at both edges for as long as its words agree with
+those beside the earliest occurrence. Only digests and offsets are shuffled, and the texts that share something.
 """
 
+from collections.abc import Callable
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from escapecast.llm.batches import map_texts
 from escapecast.llm.corpus import boxed, spread, unboxed
 from escapecast.llm.prefilter import maybe_listed, surely_unlisted
-from escapecast.llm.units import UNITS_TYPE, UnitRule
+from escapecast.llm.units import UNITS_TYPE, Surroundings, UnitRule
 from escapecast.operators.joins import lookup_join
 from escapecast.workspace import materialize
 
 _UNIT = ["digest", "checksum"]
+_MARGIN = ["earlier_rank", "earlier_offset", "forwards"]
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
+_MARGINS_TYPE = "array<struct<earlier_offset: int, forwards: boolean, margin: array<long>>>"
 
 
 def remove_repeats(
@@ -39,52 +45,93 @@ def remove_repeats(
     order = [name for name in (rank_col, id_col) if name]
     parts = [*[part for name in order for part in (F.isnull(name), F.col(name))], F.xxhash64(text_col)]
     rank = F.struct(*[part.alias(f"part_{i}") for i, part in enumerate(parts)])
-    texts = spread(docs.select(rank.alias("rank"), F.col(text_col).alias("text")))
-    units = materialize(texts.select("rank", F.inline(map_texts("text", rule.units, UNITS_TYPE))))
-    cuts = materialize(_merge_spans(_later_occurrences(units)))
+    texts = docs.select(rank.alias("rank"), F.col(text_col).alias("text"))
+    units = materialize(spread(texts).select("rank", F.inline(map_texts("text", rule.units, UNITS_TYPE))))
+    edges = _with_margins(_edges(_later_occurrences(units)), texts, rule.margin_words)
+    edge = F.struct("offset", "forwards", "spared", "margin")
+    cuts = materialize(edges.groupBy("rank").agg(F.sort_array(F.collect_list(edge)).alias("edges")))
 
     rows = boxed(docs, rank=rank)
-    touched = lookup_join(maybe_listed(rows, cuts, "rank"), cuts, ["rank"], "left")
-    changes = {text_col: _cut_out(F.col("row")[text_col], F.col("spans")), "removed": F.coalesce("spans", _no_spans())}
-    return unboxed(surely_unlisted(rows, cuts, "rank"), removed=_no_spans()).union(unboxed(touched, **changes))
+    cut = _per_text(_cut_out, f"struct<rest: string, spans: {_SPANS_TYPE}>")(F.col("row")[text_col], F.col("edges"))
+    touched = lookup_join(maybe_listed(rows, cuts, "rank"), cuts, ["rank"], "left").withColumn("cut", cut)
+    changes = {text_col: F.col("cut.rest"), "removed": F.col("cut.spans")}
+    untouched = unboxed(surely_unlisted(rows, cuts, "rank"), removed=F.array().cast(_SPANS_TYPE))
+    return untouched.union(unboxed(touched, **changes))
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """``rank, start, end`` of every occurrence but the first. A count of bare digests sets the unique units aside."""
+    """``rank, start, end`` of every occurrence but the ``first``. A count of bare digests sets unique units aside."""
     repeated = materialize(units.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
     suspects = maybe_listed(units, repeated, "digest")
     firsts = materialize(suspects.groupBy(*_UNIT).agg(F.min(F.struct("rank", "start", "end")).alias("first")))
-    # Within a document the first occurrence is spared, even where a periodic text makes later ones overlap it.
-    start = F.greatest("start", F.when(F.col("rank") == F.col("first.rank"), F.col("first.end")))
-    later = lookup_join(suspects, firsts, _UNIT, sample_from=units).select("rank", start.alias("start"), "end")
-    return later.where(F.col("start") < F.col("end"))
+    later = lookup_join(suspects, firsts, _UNIT, sample_from=units).withColumn("start", F.greatest("start", _spared()))
+    return later.where(F.col("start") < F.col("end")).select("rank", "start", "end", "first")
 
 
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Per document, its ``spans`` with those joined that overlap or are one blank apart."""
+def _spared() -> Column:
+    """Within a document no cut starts before the first occurrence ends, though a periodic text overlaps it."""
+    return F.when(F.col("rank") == F.col("first.rank"), F.col("first.end")).otherwise(0)
+
+
+def _edges(spans: DataFrame) -> DataFrame:
+    """Both edges of each stretch of spans that overlap or are one blank apart, and their place in the first text."""
     in_order = Window.partitionBy("rank").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     stretches = spans.withColumn("opens", F.col("start") > reached + 1).withColumn(
         "stretch", F.count_if("opens").over(in_order)
     )
-    merged = stretches.groupBy("rank", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.groupBy("rank").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    opening, closing = (F.struct(F.col(name).alias("offset"), "first") for name in ("start", "end"))
+    merged = stretches.groupBy("rank", "stretch").agg(F.array(F.min(opening), F.max(closing)).alias("edges"))
+    edges = merged.select("rank", F.posexplode("edges").alias("side", "edge")).select("rank", "side", "edge.*")
+    forwards = F.col("side") == 1
+    return edges.select(
+        "rank",
+        "offset",
+        forwards.alias("forwards"),
+        _spared().alias("spared"),
+        F.col("first.rank").alias("earlier_rank"),
+        F.when(forwards, F.col("first.end")).otherwise(F.col("first.start")).alias("earlier_offset"),
+    )
 
 
-def _cut_out(text: Column, spans: Column) -> Column:
-    """Python slices a text in constant time per cut, where ``substring`` would walk it from its start."""
+def _with_margins(edges: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Add ``margin``, the digests of the words beyond each edge in the first text, read once for all its copies."""
+    if not words:
+        return edges.withColumn("margin", F.array().cast("array<long>"))
 
-    def rest_of(whole: str | None, cuts: list[dict] | None) -> str | None:
-        if not cuts:
-            return whole
-        bounds = [0, *[offset for cut in cuts for offset in (cut["start"], cut["end"])], len(whole)]
-        return "".join(whole[start:end] for start, end in batched(bounds, 2))
+    def read_margins(text: str, places: list[dict]) -> list[dict]:
+        around = Surroundings(text)
+        return [{**at, "margin": around.margin(at["earlier_offset"], at["forwards"], words)} for at in places]
 
-    def rests(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        return pa.array([rest_of(whole.as_py(), own.as_py()) for whole, own in zip(texts, cuts)], pa.string())
-
-    return F.arrow_udf(rests, "string")(text, spans)
+    edges = materialize(edges)
+    places = F.collect_set(F.struct("earlier_offset", "forwards")).alias("places")
+    wanted = materialize(edges.groupBy(F.col("earlier_rank").alias("rank")).agg(places))
+    margins = lookup_join(maybe_listed(texts, wanted, "rank"), wanted, ["rank"]).select(
+        F.col("rank").alias("earlier_rank"), F.inline(_per_text(read_margins, _MARGINS_TYPE)("text", "places"))
+    )
+    return lookup_join(edges, materialize(margins.dropDuplicates(_MARGIN)), _MARGIN)
 
 
-def _no_spans() -> Column:
-    return F.array().cast(_SPANS_TYPE)
+def _cut_out(text: str | None, edges: list[dict] | None) -> dict:
+    """Python slices a text in constant time per cut, where ``substring`` would walk it from its start."""
+    if not edges:
+        return {"rest": text, "spans": []}
+    around, spans = Surroundings(text), []
+    reached = [max(around.reach(edge["offset"], edge["forwards"], edge["margin"]), edge["spared"]) for edge in edges]
+    for start, end in sorted(batched(reached, 2)):
+        if spans and start <= spans[-1]["end"] + 1:
+            spans[-1]["end"] = max(spans[-1]["end"], end)
+        else:
+            spans.append({"start": start, "end": end})
+    bounds = [0, *[offset for span in spans for offset in span.values()], len(text)]
+    return {"rest": "".join(text[start:end] for start, end in batched(bounds, 2)), "spans": spans}
+
+
+def _per_text(compute: Callable, result_type: str) -> Callable[..., Column]:
+    """A column function of a text and a list of places in it."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def apply(texts: pa.Array, places: pa.Array) -> pa.Array:
+        return pa.array([compute(text.as_py(), own.as_py()) for text, own in zip(texts, places)], arrow_type)
+
+    return F.arrow_udf(apply, result_type)

@@ -2,7 +2,9 @@
 
 import re
 import unicodedata
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +12,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 from escapecast.llm.batches import code_points, range_hasher, running_sums, split_words
+from escapecast.llm.corpus import WORD
 
 UNITS_TYPE = "array<struct<digest: long, checksum: long, start: int, end: int>>"
 
+_WORD = re.compile(WORD)
 _PUNCTUATION = re.compile("[.,;:!?\"'()«»“”„‘’…¿¡。、]")
 _BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
 
@@ -28,6 +32,7 @@ class UnitRule:
     ``passage_words`` words are units as well (``None`` for none), at least one in every ``passage_stride``.
     Winnowing (Schleimer et al. 2003) picks them by content, so every copy of a passage of
     ``passage_words + passage_stride - 1`` words has the same ones, up to less than a stride from its ends.
+    The ``margin_words`` that may be left there are compared one by one.
     """
 
     unit: str = "line"
@@ -39,10 +44,15 @@ class UnitRule:
         if self.unit not in _BREAKS_BETWEEN:
             raise ValueError(f"a unit is one of {list(_BREAKS_BETWEEN)}")
 
+    @property
+    def margin_words(self) -> int:
+        """How many words of a repeat can lie beyond its outermost unit."""
+        return self.passage_stride - 1 if self.passage_words else 0
+
     def units(self, texts: pa.Array) -> pa.Array:
         """Each text's units, as ``UNITS_TYPE``. Offsets are code points, and the end is exclusive."""
         distinct, codes, bounds = split_words(texts)
-        normal = [_PUNCTUATION.sub("", unicodedata.normalize("NFKC", word).casefold()) for word in distinct.tolist()]
+        normal = [_normalize(word) for word in distinct.tolist()]
         hashes, sizes = np.fromiter(map(xxh3_64_intdigest, normal), np.uint64), np.fromiter(map(len, normal), int)
         found = [
             self._units_of(text, hashes[own], sizes[own])
@@ -74,6 +84,38 @@ class UnitRule:
         return np.stack([*digests, starts[first], ends[after - 1]])
 
 
+class Surroundings:
+    """The words of a text outwards from any offset: forwards from a unit's end, or backwards from its start."""
+
+    def __init__(self, text: str) -> None:
+        self._text, self._mirrored = text, text[::-1]
+
+    def margin(self, offset: int, forwards: bool, words: int) -> list[int]:
+        """The digests of the nearest ``words``."""
+        return [digest for digest, _ in islice(self._outwards(offset, forwards), words)]
+
+    def reach(self, offset: int, forwards: bool, margin: Sequence[int]) -> int:
+        """The offset up to which the words agree with the ``margin`` of another occurrence."""
+        for expected, (digest, far_side) in zip(margin, self._outwards(offset, forwards)):
+            if digest != expected:
+                break
+            offset = far_side
+        return offset
+
+    def _outwards(self, offset: int, forwards: bool) -> Iterator[tuple[int, int]]:
+        length = len(self._text)
+        if forwards:
+            words = ((match[0], match.end()) for match in _WORD.finditer(self._text, offset))
+        else:
+            matches = _WORD.finditer(self._mirrored, length - offset)
+            words = ((match[0][::-1], length - match.end()) for match in matches)
+        return ((xxh3_64_intdigest(normal) >> 1, far_side) for word, far_side in words if (normal := _normalize(word)))
+
+
+def _normalize(word: str) -> str:
+    return _PUNCTUATION.sub("", unicodedata.normalize("NFKC", word).casefold())
+
+
 def _winnow(hashes: np.ndarray, stride: int) -> np.ndarray:
     """The positions of the smallest hash in every ``stride``, and both ends, so that a whole copy goes whole."""
     nearby = sliding_window_view(hashes, min(stride, len(hashes)))

@@ -1,7 +1,9 @@
 import random
+import re
 
 import pytest
 
+from escapecast.llm.corpus import WORD
 from escapecast.llm.jobs import remove_repeated_text
 from escapecast.llm.line_dedup import remove_repeats
 from escapecast.llm.units import UnitRule
@@ -48,7 +50,25 @@ def test_a_passage_pasted_into_lines_goes_and_the_text_around_it_stays(spark):
     for row in cleaned[20:]:
         [(start, end)] = row.removed
         gone = texts[row.doc_id][start:end]
-        assert gone in prose(f"passage {row.doc_id % 20}", 51, 60) and len(gone.split()) >= 24
+        assert gone == prose(f"passage {row.doc_id % 20}", 51, 60)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_passage_in_every_text_goes_to_its_last_word_in_any_spelling(spark):
+    passage = f"😀é {prose('hot', 37, 60)} ... Ende"
+    forms = [passage, passage.upper().replace(".", "!"), passage.replace(" ", "\t ")]
+    parts = [(prose(number, number), forms[number % 3], prose(-number - 1, 40 - number)) for number in range(41)]
+    rows = [(number, " ".join(own)) for number, own in enumerate(parts)]
+    expected = [rows[0], rows[0], *[(n, f"{before}  {after}") for n, (before, _, after) in enumerate(parts) if n]]
+    assert sorted(rows_of(remove_repeats(documents(spark, [*rows, rows[0]])), "doc_id", "text")) == expected
+
+
+def test_cuts_that_meet_become_one_and_spare_a_first_occurrence_beside_them(spark):
+    one, other, own = (prose(name, 50, 60) for name in ("one", "other", "own"))
+    texts = [f"a {one} b", f"c {other} d", f"e {one} {other} f", f"g {own} {own} {own} h"]
+    cleaned = remove_repeats(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in cleaned] == [*texts[:2], "e  f", f"g {own}  h"]
+    assert [len(row.removed) for row in cleaned] == [0, 0, 1, 1]
 
 
 def test_paragraphs_and_a_ranking_column(spark):
@@ -80,5 +100,17 @@ def test_job_cuts_into_every_long_passage_that_an_earlier_document_has(spark, da
     assert 0.7 < sum(row.n_removed == 0 for row in cleaned) / len(cleaned) < 1
 
 
+def test_job_cuts_nearly_every_word_that_a_search_of_all_runs_finds(spark, sample_dir):
+    cleaned = {row.doc_id: row.removed_spans for row in remove_repeated_text(spark, sample_dir).collect()}
+    seen, repeated, left = set(), 0, 0
+    for doc_id, text in sorted((row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")):
+        words, starts = words_of(text), [match.start() for match in re.finditer(WORD, text or "")]
+        wanted = {at for i in range(len(words)) if tuple(words[i : i + 39]) in seen for at in starts[i : i + 39]}
+        gone = {at for span in cleaned[doc_id].split(",") if span for at in range(*map(int, span.split(":")))}
+        repeated, left = repeated + len(wanted), left + len(wanted - gone)
+        seen |= runs_of(text, 39)
+    assert left < 0.001 * repeated
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
