@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from escapecast.domain import NUMERIC_FEATURES
-from escapecast.operators import cells
+from escapecast.operators import cells, neighbours
 from escapecast.operators.neighbours import nearest_neighbours
 from escapecast.operators.oversampling import borderline_smote
 from escapecast.operators.relational import local_table
@@ -66,6 +66,21 @@ def test_copies_of_a_point_get_their_neighbours_through_a_salted_join(spark):
     assert search(spark, points) == brute_force(points, 5)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_crowd_visits_its_cell_in_bounded_parties(spark, monkeypatch):
+    def closest_for_few(places, *others):
+        if len(places) > 100:
+            raise ValueError(f"{len(places)} visitors met in one task")
+        return cells.closest(places, *others)
+
+    monkeypatch.setattr(neighbours, "PARTY_VISITORS", 50)
+    monkeypatch.setattr(neighbours, "closest", closest_for_few)
+    points = local_table(spark, "id long, point array<double>", [(key, [float(key)]) for key in range(300)])
+    crowd = local_table(spark, "id long, point array<double>", [(-key, [7 + key / 5000]) for key in range(1, 1000)])
+    found = nearest_neighbours(crowd, points, 3, cell_points=64).collect()
+    assert [[neighbour["id"] for neighbour in row["neighbours"]] for row in found] == [[7, 8, 6]] * 999
+
+
 def test_slack_bounds_how_far_off_the_last_neighbour_is(spark):
     points = awkward_points("many flags")
     found, exact = search(spark, points, slack=1.0), brute_force(points, 5)
