@@ -1,7 +1,7 @@
 """Removing repeated lines, paragraphs and passages across a corpus by hashing.
 
 Every unit is normalised and digested, the digests are grouped over all documents, the earliest occurrence of
-each stays, and the others are cut out. A cut then grows at both edges for as long as its words agree with
+each stays, and the others are cut out. A passage's cut then grows at both edges for as long as its words agree with
 those beside the earliest occurrence. Only digests and offsets are shuffled, and the texts that share something.
 """
 
@@ -48,7 +48,7 @@ def remove_repeats(
     texts = docs.select(rank.alias("rank"), F.col(text_col).alias("text"))
     units = materialize(spread(texts).select("rank", F.inline(map_texts("text", rule.units, UNITS_TYPE))))
     edges = _with_margins(_edges(_later_occurrences(units)), texts, rule.margin_words)
-    edge = F.struct("offset", "forwards", "spared", "margin")
+    edge = F.struct("grows", "offset", "forwards", "spared", "margin")
     cuts = materialize(edges.groupBy("rank").agg(F.sort_array(F.collect_list(edge)).alias("edges")))
 
     rows = boxed(docs, rank=rank)
@@ -60,12 +60,12 @@ def remove_repeats(
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """``rank, start, end`` of every occurrence but the ``first``. A count of bare digests sets unique units aside."""
+    """The rank and span of every occurrence but the ``first``. A count of bare digests sets unique units aside."""
     repeated = materialize(units.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
     suspects = maybe_listed(units, repeated, "digest")
     firsts = materialize(suspects.groupBy(*_UNIT).agg(F.min(F.struct("rank", "start", "end")).alias("first")))
     later = lookup_join(suspects, firsts, _UNIT, sample_from=units).withColumn("start", F.greatest("start", _spared()))
-    return later.where(F.col("start") < F.col("end")).select("rank", "start", "end", "first")
+    return later.where(F.col("start") < F.col("end")).select("rank", "start", "end", "grows", "first")
 
 
 def _spared() -> Column:
@@ -74,18 +74,22 @@ def _spared() -> Column:
 
 
 def _edges(spans: DataFrame) -> DataFrame:
-    """Both edges of each stretch of spans that overlap or are one blank apart, and their place in the first text."""
-    in_order = Window.partitionBy("rank").orderBy("start", "end")
+    """Both edges of each stretch of spans that overlap or are one blank apart, and their place in the first text.
+
+    Spans that grow form stretches of their own, so that a short line near a passage's end does not hide its edge.
+    """
+    alike = ["rank", "grows"]
+    in_order = Window.partitionBy(*alike).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     stretches = spans.withColumn("opens", F.col("start") > reached + 1).withColumn(
         "stretch", F.count_if("opens").over(in_order)
     )
     opening, closing = (F.struct(F.col(name).alias("offset"), "first") for name in ("start", "end"))
-    merged = stretches.groupBy("rank", "stretch").agg(F.array(F.min(opening), F.max(closing)).alias("edges"))
-    edges = merged.select("rank", F.posexplode("edges").alias("side", "edge")).select("rank", "side", "edge.*")
+    merged = stretches.groupBy(*alike, "stretch").agg(F.array(F.min(opening), F.max(closing)).alias("edges"))
+    edges = merged.select(*alike, F.posexplode("edges").alias("side", "edge")).select(*alike, "side", "edge.*")
     forwards = F.col("side") == 1
     return edges.select(
-        "rank",
+        *alike,
         "offset",
         forwards.alias("forwards"),
         _spared().alias("spared"),
@@ -95,21 +99,23 @@ def _edges(spans: DataFrame) -> DataFrame:
 
 
 def _with_margins(edges: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """Add ``margin``, the digests of the words beyond each edge in the first text, read once for all its copies."""
+    """Add ``margin``, the digests of the words beyond a growing edge in the first text, read once for all copies."""
+    no_margin = F.array().cast("array<long>")
     if not words:
-        return edges.withColumn("margin", F.array().cast("array<long>"))
+        return edges.withColumn("margin", no_margin)
 
     def read_margins(text: str, places: list[dict]) -> list[dict]:
         around = Surroundings(text)
         return [{**at, "margin": around.margin(at["earlier_offset"], at["forwards"], words)} for at in places]
 
     edges = materialize(edges)
+    growing, fixed = edges.where("grows"), edges.where(~F.col("grows")).withColumn("margin", no_margin)
     places = F.collect_set(F.struct("earlier_offset", "forwards")).alias("places")
-    wanted = materialize(edges.groupBy(F.col("earlier_rank").alias("rank")).agg(places))
+    wanted = materialize(growing.groupBy(F.col("earlier_rank").alias("rank")).agg(places))
     margins = lookup_join(maybe_listed(texts, wanted, "rank"), wanted, ["rank"]).select(
         F.col("rank").alias("earlier_rank"), F.inline(_per_text(read_margins, _MARGINS_TYPE)("text", "places"))
     )
-    return lookup_join(edges, materialize(margins.dropDuplicates(_MARGIN)), _MARGIN)
+    return lookup_join(growing, materialize(margins.dropDuplicates(_MARGIN)), _MARGIN).unionByName(fixed)
 
 
 def _cut_out(text: str | None, edges: list[dict] | None) -> dict:

@@ -14,7 +14,7 @@ from xxhash import xxh3_64_intdigest
 from escapecast.llm.batches import code_points, range_hasher, running_sums, split_words
 from escapecast.llm.corpus import WORD
 
-UNITS_TYPE = "array<struct<digest: long, checksum: long, start: int, end: int>>"
+UNITS_TYPE = "array<struct<digest: long, checksum: long, start: int, end: int, grows: boolean>>"
 
 _WORD = re.compile(WORD)
 _PUNCTUATION = re.compile("[.,;:!?\"'()«»“”„‘’…¿¡。、]")
@@ -25,20 +25,24 @@ _BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
 class UnitRule:
     """What counts as a unit. Case, Unicode form, spacing and sentence punctuation never matter.
 
-    A ``unit`` is a ``line`` or a ``paragraph`` (up to a blank line) whose words have at least ``shortest``
-    characters. Shorter ones repeat by chance; lower the limit to strip boilerplate too.
+    A ``unit`` is a ``line`` or a ``paragraph`` (up to a blank line). Every one with a word counts, unless
+    ``shortest`` is raised to spare those whose words have fewer characters.
 
     A passage that was pasted into the middle of a line leaves no whole line to match. So runs of
     ``passage_words`` words are units as well (``None`` for none), at least one in every ``passage_stride``.
     Winnowing (Schleimer et al. 2003) picks them by content, so every copy of a passage of
     ``passage_words + passage_stride - 1`` words has the same ones, up to less than a stride from its ends.
     The ``margin_words`` that may be left there are compared one by one.
+
+    A line or paragraph of ``passage_characters`` or more is a passage too, and its cut grows in the same way.
+    A shorter one goes without the words beside it, which agree only by chance.
     """
 
     unit: str = "line"
-    shortest: int = 100
+    shortest: int = 1
     passage_words: int | None = 24
     passage_stride: int = 16
+    passage_characters: int = 100
 
     def __post_init__(self) -> None:
         if self.unit not in _BREAKS_BETWEEN:
@@ -58,8 +62,9 @@ class UnitRule:
             self._units_of(text, hashes[own], sizes[own])
             for text, own in zip(texts.to_pylist(), np.split(codes, bounds[1:-1]))
         ]
-        digest, checksum, start, end = np.concatenate(found, axis=1)
+        digest, checksum, start, end, grows = np.concatenate(found, axis=1)
         fields = {"digest": digest, "checksum": checksum, "start": start.astype(np.int32), "end": end.astype(np.int32)}
+        fields["grows"] = grows.astype(bool)
         counts = np.array([units.shape[1] for units in found])
         return pa.ListArray.from_arrays(running_sums(counts), pa.record_batch(fields).to_struct_array())
 
@@ -75,13 +80,15 @@ class UnitRule:
         first, after = np.append(0, cuts), np.append(cuts, len(hashes))
         long_enough = characters[after] - characters[first] >= max(self.shortest, 1)
         first, after = first[long_enough], after[long_enough]
+        grows = characters[after] - characters[first] >= self.passage_characters
 
         if self.passage_words and len(hashes) >= self.passage_words:
             runs = np.arange(len(hashes) - self.passage_words + 1)
             picked = _winnow(hash_range(runs, runs + self.passage_words), self.passage_stride)
             first, after = np.append(first, picked), np.append(after, picked + self.passage_words)
+            grows = np.append(grows, np.ones(len(picked), bool))
         digests = [hash_range(first, after).view(np.int64), (sums[after] - sums[first]).view(np.int64)]
-        return np.stack([*digests, starts[first], ends[after - 1]])
+        return np.stack([*digests, starts[first], ends[after - 1], grows])
 
 
 class Surroundings:

@@ -1,5 +1,6 @@
 import random
 import re
+import unicodedata
 
 import pytest
 
@@ -23,6 +24,21 @@ def runs_of(text, length):
     return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)}
 
 
+def normal_words(text):
+    folded = (unicodedata.normalize("NFKC", word).casefold() for word in words_of(text))
+    return tuple(filter(None, (re.sub("[.,;:!?\"'()«»“”„‘’…¿¡。、]", "", word) for word in folded)))
+
+
+def later_lines(text, seen):
+    """The spans of the words of every line in ``seen``, to which each line is added in turn."""
+    spans = []
+    for line in re.finditer(".+", text or ""):
+        if (normal := normal_words(line[0])) in seen:
+            spans += [word.span() for word in re.compile(WORD).finditer(text, *line.span()) if normal_words(word[0])]
+        seen.add(normal)
+    return spans
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_only_the_earliest_of_equal_lines_stays(spark):
     draw = random.Random(0)
@@ -40,6 +56,33 @@ def test_only_the_earliest_of_equal_lines_stays(spark):
         assert row.text.split() == expected and row.text == without(text, row.removed)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_job_cuts_boilerplate_license_lines_and_short_copies(spark, tmp_path):
+    # Made up for the test: page furniture and license lines.
+    common = ["Home", "Accept cookies", "All rights reserved.", "ALL RIGHTS RESERVED", "Under the MIT License.", "7"]
+    draw = random.Random(0)
+    texts = ["\n".join(draw.sample([*draw.choices(common, k=2), prose(n, 8)], 3)) for n in range(30)]
+    texts += ["Hi", "A short note.\nIn two lines."] * 2
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned, seen = sorted(remove_repeated_text(spark, str(tmp_path)).collect()), set()
+    assert [row.text.split() for row in cleaned] == [without(text, later_lines(text, seen)).split() for text in texts]
+    assert [row.text for row in cleaned[-4:]] == [*texts[-2:], "", ""]
+
+
+def test_a_short_line_goes_without_the_words_that_agree_beside_it(spark):
+    texts = ["We saw it\nRead more\nThe cat sat", "They took it\nRead more\nThe dog ran"]
+    cleaned = remove_repeats(documents(spark, enumerate(texts)))
+    assert rows_of(cleaned, "doc_id", "text") == [(0, texts[0]), (1, "They took it\n\nThe dog ran")]
+
+
+def test_short_lines_near_the_ends_of_a_passage_do_not_stop_its_cut(spark):
+    passages = [f"opens{n}\nHome\n{prose(n, 50, 60)}\nHome\ncloses{n}" for n in range(10)]
+    texts = ["Home", *[f"{prose(f'a{n}', 30)} {passages[n % 10]} {prose(f'b{n}', 30)}" for n in range(20)]]
+    cleaned = remove_repeats(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in cleaned[1:11]] == [text.replace("\nHome\n", "\n\n") for text in texts[1:11]]
+    assert [row.text for row in cleaned[11:]] == [text.replace(own, "") for text, own in zip(texts[11:], passages)]
+
+
 def test_a_passage_pasted_into_lines_goes_and_the_text_around_it_stays(spark):
     texts = []
     for number in range(60):
@@ -80,16 +123,17 @@ def test_paragraphs_and_a_ranking_column(spark):
 
 def test_odd_rows(spark):
     long_text, line = prose("long", 100_000), prose("line", 30)
-    same = [*enumerate(ODD_TEXTS * 2), (20, long_text), (22, line), (22, line)]
-    rows = [*same, (21, long_text), (None, line), (23, "echo " * 5000)]
+    same = [*enumerate(ODD_TEXTS), (20, long_text), (22, line), (22, line)]
+    left_of_copies = [None, "", " \t\r\n", "", "", "...", "", "", "\n\n\n"]
+    rows = [*same, *enumerate(ODD_TEXTS, 9), (21, long_text), (None, line), (23, "echo " * 5000)]
     docs = with_clashing_columns(documents(spark, rows))
     cleaned = remove_repeats(docs)
-    expected = documents(spark, [*same, (21, ""), (None, ""), (23, "echo " * 24)])
+    expected = documents(spark, [*same, *enumerate(left_of_copies, 9), (21, ""), (None, ""), (23, "echo " * 24)])
     assert rows_of(cleaned, "doc_id", "text") == rows_of(expected, "doc_id", "text")
     assert rows_of(cleaned.drop("text", "removed")) == rows_of(docs.drop("text", "removed"))
 
 
-def test_job_cuts_into_every_long_passage_that_an_earlier_document_has(spark, data_dir):
+def test_job_cuts_every_line_and_into_every_long_passage_that_came_earlier(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
     cleaned, seen = sorted(remove_repeated_text(spark, data_dir).collect()), set()
     assert [row.doc_id for row in cleaned] == sorted(texts)
@@ -97,7 +141,19 @@ def test_job_cuts_into_every_long_passage_that_an_earlier_document_has(spark, da
         spans = [map(int, span.split(":")) for span in row.removed_spans.split(",") if span]
         assert row.text == without(texts[row.doc_id], spans) and not runs_of(row.text, 45) & seen
         seen |= runs_of(texts[row.doc_id], 45)
-    assert 0.7 < sum(row.n_removed == 0 for row in cleaned) / len(cleaned) < 1
+
+    seen_lines, seen_runs, only_lines = set(), set(), 0
+    for row in cleaned:
+        text = texts[row.doc_id] or ""
+        offsets = {at for span in row.removed_spans.split(",") if span for at in range(*map(int, span.split(":")))}
+        gone = {word.span() for word in re.finditer(WORD, text) if word.start() in offsets and normal_words(word[0])}
+        wanted, words = set(later_lines(text, seen_lines)), normal_words(text)
+        runs = [words[i : i + 24] for i in range(len(words) - 23)]
+        assert wanted <= gone
+        assert row.n_removed == 0 or wanted or len(set(runs) - seen_runs) < len(runs)
+        seen_runs.update(runs)
+        only_lines += gone == wanted
+    assert 0.7 < only_lines / len(cleaned) < 1
 
 
 def test_job_cuts_nearly_every_word_that_a_search_of_all_runs_finds(spark, sample_dir):
