@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escapecast.llm.capture_index import build_index, look_up
-from escapecast.llm.corpus import read_corpus_table
+from escapecast.llm.chunk_recipes import find_exact_copies
+from escapecast.llm.corpus import or_empty, read_corpus_table, spread
 from escapecast.llm.embedding_dedup import find_similar_vectors
+from escapecast.llm.hard_negatives import mine_hard_negatives
 from escapecast.llm.language_id import fit_language_model
 from escapecast.llm.line_dedup import remove_repeats
 from escapecast.llm.minhash import NearCopyRule, find_near_copies
 from escapecast.llm.mixing import plan_mixture
 from escapecast.llm.packing import pack_sequences, pieces_of
+from escapecast.llm.periodic_runs import Run, find_periodic_runs, strongest_run
 from escapecast.llm.pii import fit_pii_model
 from escapecast.llm.pii_patterns import PATTERN_KINDS
 from escapecast.llm.quality import assess_quality
@@ -24,6 +27,7 @@ from escapecast.workspace import output_folder
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 HOLDOUT_FOLDS = 5
+ANCHOR_SPACING = 100
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1)
 
@@ -119,5 +123,39 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the largest id that has exactly its text, how many have it, and the text's digest."""
+    return find_exact_copies(read_corpus_table(spark, data_dir, "documents"), text_sha256=F.sha2(or_empty("text"), 256))
+
+
+def find_repetitive_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its runs of repeated words, the strongest of them, and a digest of the text without repeats."""
+    return describe_runs(spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def mine_training_triples(spark: SparkSession, data_dir: str, anchor_spacing: int = ANCHOR_SPACING) -> DataFrame:
+    """For each vector whose id is a multiple of ``anchor_spacing``: five positives, each with ten hard negatives."""
+    return triples_for_anchors(read_corpus_table(spark, data_dir, "embeddings"), anchor_spacing)
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its strongest with a thousand times its periods, and digests of the rest."""
+    found = find_periodic_runs(docs.select("doc_id", "text")).withColumn("strongest", strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", *[run[name] for name in Run._fields]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def triples_for_anchors(vectors: DataFrame, anchor_spacing: int = ANCHOR_SPACING) -> DataFrame:
+    """The hard negatives of the vectors whose id is a multiple of ``anchor_spacing``, sought among all vectors."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % anchor_spacing == 0)
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields])), ",")

@@ -4,7 +4,7 @@ from escapecast.llm import jobs
 
 def test_every_corpus_job_is_a_command(spark, small_dir, tmp_path):
     parser, commands = cli.build_parser([jobs]), cli.find_jobs([jobs])
-    assert len(commands) == 10 and all(command in parser.format_help() for command in commands)
+    assert len(commands) == 13 and all(command in parser.format_help() for command in commands)
     options = ["--data-dir", small_dir, "--output-dir", str(tmp_path), "--captured-at", "2020-01-02T03:04:05"]
     cli.run(spark, parser.parse_args(["archive-pages", *options]))
     assert list(tmp_path.glob("archives/*.warc.gz"))
