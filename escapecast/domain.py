@@ -4,7 +4,7 @@ An IFD is a defect found internally and a CFD one found by a customer. An IFD *c
 customer meets it; ``ifd_cfd_indic`` records that and is the label of every classifier here.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 CATEGORICAL_FEATURES = (
@@ -63,6 +63,15 @@ class FeatureSet:
         categories = tuple(name for name in distinct if name in categorical)
         return cls(categories, tuple(name for name in distinct if name not in categorical))
 
+    @classmethod
+    def union(cls, feature_sets: Iterable["FeatureSet"]) -> "FeatureSet":
+        """The columns of all the sets, which must agree on what is a category."""
+        listed = list(feature_sets)
+        categorical = {name for own in listed for name in own.categorical}
+        if disputed := categorical & {name for own in listed for name in own.numeric}:
+            raise ValueError(f"listed both as a category and as a number: {', '.join(sorted(disputed))}")
+        return cls.of([name for own in listed for name in own.names], categorical)
+
     @property
     def names(self) -> tuple[str, ...]:
         """All the columns, the categorical ones first."""

@@ -16,6 +16,13 @@ STOP_WORDS = tuple(
 )
 
 SEQUENCE_LENGTH = 150
+# The four steps of ``stem`` as patterns and replacements, for tasks that stem a batch's distinct tokens.
+STEMMING_STEPS = (
+    (r"^(.{2,}[^s])s$", r"\1"),
+    (r"^(.{3,})(ing|ed)$", r"\1"),
+    (r"^(.{3,})e$", r"\1"),
+    (r"^(.{2,})y$", r"\1i"),
+)
 
 # Java tests listed characters faster than a range, so the digits are spelled out.
 _WORD = r"[\p{L}0123456789_*=+]{2,}"
@@ -90,11 +97,6 @@ def last_items(items: Column, length: int = SEQUENCE_LENGTH) -> Column:
     return F.reverse(F.slice(F.reverse(items), 1, length))
 
 
-def distinct_terms(tokens: Column, length: int | None = SEQUENCE_LENGTH) -> Column:
-    """The stem of each distinct token among the last ``length``, or among all for ``None``."""
-    return F.transform(F.array_distinct(tokens if length is None else last_items(tokens, length)), stem)
-
-
 def pad_sequence(indexes: Column, length: int = SEQUENCE_LENGTH) -> Column:
     """Exactly ``length`` indexes: the last ones of a longer array, or a shorter one behind zeros."""
     return F.slice(F.concat(F.array_repeat(F.lit(0), length), indexes), -length, length)

@@ -1 +1,12 @@
-"""Models that forecast whether, how soon and with how many tickets a defect reaches customers."""
+"""The models that forecast conversions, tickets and days.
+
+A fitted model is a few flat arrays with a method that scores an Arrow batch. Functions fit and apply many of them at
+once, keyed by cluster, so that neither the number of Spark jobs nor the size of a plan grows with the clusters.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Models and task code travel with their job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,25 +2,37 @@
 
 A model flatters the rows that it learned from, and a stacker that learned from such scores would
 trust whichever base model overfits most. So the rows are cut into folds, and each fold is scored by
-a copy of the model that was fitted without it.
+a copy of the model that was fitted without it. All copies of all clusters are fitted in the same passes.
 """
 
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple, TypeVar
 
-from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escapecast.concurrency import for_each
-from escapecast.models.learners import with_probability
-from escapecast.operators.relational import union_tables
+from escapecast.operators.relational import per_key
 from escapecast.operators.sampling import stratified_folds
 
 FOLDS = (1, 2)
 # The copy that leaves out no fold is the model itself.
 NO_FOLD = 0
 
+Model = TypeVar("Model")
+
+
+class Copy(NamedTuple):
+    """A cluster's model as it is without the fold that is ``left_out``."""
+
+    cluster_id: int
+    left_out: int = NO_FOLD
+
+    @property
+    def number(self) -> int:
+        """A number that no other copy has."""
+        return self.cluster_id * (len(FOLDS) + 1) + self.left_out
+
 
 def with_folds(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each record's ``fold``. Every label is dealt out evenly, so two records of it reach both folds."""
@@ -29,23 +41,37 @@ def with_folds(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return records.join(folds.drop("label"), keys)
 
 
-def copies_to_fit(rows: DataFrame) -> dict[int, int]:
-    """The fold that each copy leaves out, and the rows that it keeps. A label's only row cannot be spared."""
-    counts = Counter({(fold, label): count for fold, label, count in rows.groupBy("fold", "label").count().collect()})
-    kept = {fold: {cell: count for cell, count in counts.items() if cell[0] != fold} for fold in FOLDS}
-    spared = {fold: sum(cells.values()) for fold, cells in kept.items() if len({label for _, label in cells}) == 2}
-    return {NO_FOLD: counts.total(), **spared}
+def copies_to_fit(rows: DataFrame, folded: bool = True) -> dict[Copy, int]:
+    """The rows that each copy keeps, for the copies that keep both labels. Rows that are not ``folded`` give one."""
+    fold = F.col("fold") if folded else F.lit(FOLDS[0]).alias("fold")
+    kept = defaultdict(Counter)
+    for cluster_id, own_fold, label, count in rows.groupBy("cluster_id", fold, "label").count().collect():
+        for left_out in {NO_FOLD, *(FOLDS if folded else ())} - {own_fold}:
+            kept[Copy(cluster_id, left_out)][label] += count
+    return {copy: labels.total() for copy, labels in sorted(kept.items()) if len(labels) == 2}
+
+
+def per_copy(rows: DataFrame, copies: Mapping[Copy, int]) -> DataFrame:
+    """Each row once for every copy that learns from it, with that copy's number as ``model``."""
+    listed = defaultdict(list)
+    for copy in copies:
+        listed[copy.cluster_id].append(copy.number)
+    repeated = rows.withColumn("model", F.explode(per_key(F.col("cluster_id"), listed, "array<int>")))
+    folded = any(copy.left_out != NO_FOLD for copy in copies)
+    return repeated.where(F.col("model") != unseen_by()) if folded else repeated
+
+
+def unseen_by() -> Column:
+    """The number of the copy that leaves a row out."""
+    return Copy(F.col("cluster_id"), F.col("fold")).number
+
 
+def unseen_models(fitted: Mapping[Copy, Model]) -> dict[int, Model]:
+    """The models by ``unseen_by``. A label's only row cannot be spared, so the whole model stands in for that copy."""
+    copies = [Copy(cluster_id, fold) for cluster_id in whole_models(fitted) for fold in FOLDS]
+    return {copy.number: fitted.get(copy, fitted[Copy(copy.cluster_id)]) for copy in copies}
 
-def cross_fit(examples: DataFrame, learn: Callable[..., Model], features: Column, name: str) -> tuple[Model, DataFrame]:
-    """A classifier of all examples, and each example's ``id``, ``label`` and score as an unseen row.
 
-    ``learn`` is given some of the examples and their ``count``.
-    """
-    fold, counts = F.col("fold"), copies_to_fit(examples)
-    copies = for_each(examples.sparkSession, counts, lambda out: learn(examples.where(fold != out), count=counts[out]))
-    scores = [
-        with_probability(examples.where(fold == number), copies.get(number, copies[NO_FOLD]), features, name)
-        for number in FOLDS
-    ]
-    return copies[NO_FOLD], union_tables(*scores).select("id", "label", name)
+def whole_models(fitted: Mapping[Copy, Model]) -> dict[int, Model]:
+    """The copies that leave nothing out, by cluster."""
+    return {copy.cluster_id: model for copy, model in fitted.items() if copy.left_out == NO_FOLD}

@@ -1,79 +1,87 @@
 """How many tickets a defect causes once it reaches customers, and how many days that takes.
 
-Both are ridge regressions on hashed categories, learned from converted defects only. Hashing gives
-every value a slot without a dictionary, so unseen people and components need no special care.
+Both are learned from converted defects only, with every feature as a hashed category. Hashing gives every value a
+bucket without a dictionary, so unseen people and components need no special care. A ``ridge`` regression adds up an
+effect per bucket. A ``network`` embeds the buckets and also learns how they act together.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escapecast.concurrency import concurrently, for_each
+from escapecast.concurrency import concurrently
 from escapecast.functions.dates import date_parts, days_taken
-from escapecast.functions.hashing import HASH_BUCKETS
-from escapecast.functions.numbers import finite_or_null, whole_estimate
-from escapecast.models.learners import Convergence, with_prediction
+from escapecast.functions.hashing import HASH_BUCKETS, category_bucket
+from escapecast.functions.numbers import finite_or_null
+from escapecast.models.applying import with_predictions
+from escapecast.models.embedding import Schedule, fit_embedding_networks
+from escapecast.models.embedding_layers import EmbeddingNetwork
+from escapecast.models.learners import Convergence, Regression, SparseRows
+from escapecast.operators.encoding import category
 from escapecast.operators.imputation import count_missing
-from escapecast.sources.files import read_json, write_json
+from escapecast.operators.relational import named_values, per_key
 
 # A category's effect is shrunk as if this many more records had shown it to have none.
 PRIOR_RECORDS = 10
+RIDGE, NETWORK = ESTIMATOR_MODELS = "ridge", "network"
+MOST_STEPS = {"tickets": 2000, "days": 7000, "days_calendar": 7000}
 
+_CALENDAR = ("_submitted_month", "_submitted_year")
+_LARGEST_ESTIMATE = 2**31 - 1
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class CountEstimator:
-    """Estimates a whole, non-negative number. Without a ``regression`` there was nothing to learn from."""
+    """Estimates a whole, non-negative number. Without a ``regressor`` there was nothing to learn from.
+
+    The regressor, a network or a ridge's weights, gives the distance from the ``mean`` in units of ``spread``.
+    """
 
     features: tuple[str, ...]
     calendar: bool = False
     log_scale: bool = False
-    regression: LinearRegressionModel | None = None
-
-    def fit(self, positives: DataFrame, target: Column, convergence: Convergence = Convergence()) -> "CountEstimator":
-        """A copy that has learned ``target`` from the records where it is finite."""
-        targeted = positives.withColumns({"id": F.col("record_id"), "target": finite_or_null(target)})
-        known = targeted.dropna(subset="target")
-        records = known.count()
-        if not records:
-            return self
-        learner = LinearRegression(solver="l-bfgs", regParam=PRIOR_RECORDS / records, standardization=False)
-        label = F.log1p(F.greatest("target", F.lit(0.0))) if self.log_scale else F.col("target")
-        return replace(self, regression=convergence.fit(learner, self._hash(known), F.col("_hashed"), label, records))
-
-    def estimate(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the estimate, which is 0 if nothing was learned."""
-        if self.regression is None:
-            return df.withColumn(name, F.lit(0))
-        predicted = with_prediction(self._hash(df), self.regression, F.col("_hashed"), name)
-        raw = F.expm1(name) if self.log_scale else F.col(name)
-        return predicted.withColumn(name, whole_estimate(raw)).drop("_hashed")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        if self.regression is not None:
-            self.regression.save(f"{folder}/regression")
-        settings = {"features": self.features, "calendar": self.calendar, "log_scale": self.log_scale}
-        write_json(spark, f"{folder}/features.json", {**settings, "fitted": self.regression is not None})
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "CountEstimator":
-        saved = read_json(spark, f"{folder}/features.json")
-        regression = LinearRegressionModel.load(f"{folder}/regression") if saved["fitted"] else None
-        return cls(tuple(saved["features"]), saved["calendar"], saved["log_scale"], regression)
-
-    def _hash(self, df: DataFrame) -> DataFrame:
-        # The constant keeps the input valid when no feature is complete, leaving just the intercept.
-        extra = {"_constant": F.lit(""), **(date_parts(F.col("submitted_at"), "_submitted") if self.calendar else {})}
-        inputs = [*self.features, *extra]
-        hasher = FeatureHasher(
-            inputCols=inputs, categoricalCols=inputs, outputCol="_hashed", numFeatures=HASH_BUCKETS * len(inputs)
-        )
-        return hasher.transform(df.withColumns(extra)).drop(*extra)
+    mean: float = 0.0
+    spread: float = 1.0
+    regressor: EmbeddingNetwork | np.ndarray | None = None
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The features, and with ``calendar`` the month and year of submission."""
+        return self.features + _CALENDAR if self.calendar else self.features
+
+    @property
+    def width(self) -> int:
+        """The number of a ridge's weights."""
+        return len(self.columns) * HASH_BUCKETS + 1
+
+    def buckets(self, inputs: pa.StructArray) -> np.ndarray:
+        """Each row's bucket in each of the ``columns``."""
+        listed = [inputs.field(f"bucket:{name}").to_numpy() for name in self.columns]
+        return np.array(listed, int).reshape(len(listed), len(inputs)).T
+
+    def encode(self, inputs: pa.StructArray) -> SparseRows:
+        """Mark each row's buckets among those of all columns."""
+        slots = (self.buckets(inputs) + np.arange(1, self.width, HASH_BUCKETS)).ravel()
+        return SparseRows(len(inputs), np.repeat(np.arange(len(inputs)), len(self.columns)), slots, np.ones(len(slots)))
+
+    def estimates(self, inputs: pa.StructArray) -> np.ndarray:
+        """Each row's estimate, rounded half to even. It is 0 if nothing was learned."""
+        if self.regressor is None:
+            return np.zeros(len(inputs), np.int32)
+        if isinstance(self.regressor, np.ndarray):
+            raw = self.mean + self.spread * self.encode(inputs).dot(self.regressor)
+        else:
+            raw = self.mean + self.spread * self.regressor.predict(self.buckets(inputs))
+        counts = np.expm1(np.minimum(raw, np.log1p(_LARGEST_ESTIMATE))) if self.log_scale else raw
+        return np.rint(counts.clip(0, _LARGEST_ESTIMATE)).astype(np.int32)
 
 
 class Estimators(NamedTuple):
@@ -83,46 +91,115 @@ class Estimators(NamedTuple):
     days: CountEstimator
     days_calendar: CountEstimator
 
-    @classmethod
-    def fit(cls, positives: DataFrame, selected: Sequence[str], missing_days: int | None = None) -> "Estimators":
-        """Learn from those of the ``selected`` features that no converted record lacks."""
-        features = complete_columns(positives, selected)
-        days = [partial(fit_days_regressor, positives, features, calendar, missing_days) for calendar in (False, True)]
-        return cls(*concurrently(positives.sparkSession, partial(fit_ticket_regressor, positives, features), *days))
 
-    def estimate(self, df: DataFrame, calendar: bool = False) -> DataFrame:
-        """Add ``predicted_tickets``, and ``predicted_days`` by the plain or the calendar estimator."""
-        days = self.days_calendar if calendar else self.days
-        return days.estimate(self.tickets.estimate(df, "predicted_tickets"), "predicted_days")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        for_each(spark, self._fields, lambda name: getattr(self, name).save(spark, f"{folder}/{name}"))
+@dataclass(frozen=True)
+class EstimatorPlan:
+    """Which estimators to fit, and as which kind of ``model``.
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Estimators":
-        return cls(**for_each(spark, cls._fields, lambda name: CountEstimator.load(spark, f"{folder}/{name}")))
+    Records without a conversion date are left out of the days, unless ``missing_days`` says what to count them as.
+    """
 
+    model: str = RIDGE
+    missing_days: int | None = None
+    names: tuple[str, ...] = Estimators._fields
+    convergence: Convergence = Convergence()
+    schedule: Schedule = Schedule()
 
-def complete_columns(df: DataFrame, features: Sequence[str]) -> tuple[str, ...]:
-    """The features that no row lacks, in their given order."""
-    if not features:
-        return ()
-    missing = dict(count_missing(df, features).select("feature_name", "missing").collect())
-    return tuple(name for name in features if not missing[name])
+    def __post_init__(self) -> None:
+        if self.model not in ESTIMATOR_MODELS:
+            raise ValueError(f"the estimator model must be one of {', '.join(ESTIMATOR_MODELS)}")
 
 
-def fit_ticket_regressor(positives: DataFrame, features: Sequence[str]) -> CountEstimator:
-    """Learn the expected number of support tickets."""
-    return CountEstimator(tuple(features)).fit(positives, F.col("tickets_count"))
+def targets(missing_days: int | None = None) -> dict[str, Column]:
+    """What each estimator is to tell; null where a record has no finite value."""
+    days = F.coalesce(days_taken(), F.lit(missing_days)).cast("double")
+    return {"tickets": finite_or_null(F.col("tickets_count")), "days": days, "days_calendar": days}
 
 
-def fit_days_regressor(
-    positives: DataFrame, features: Sequence[str], calendar: bool = False, missing_days: int | None = None
-) -> CountEstimator:
-    """Learn the days from submission to conversion, on a log scale because a few take very long.
+def fit_estimators(
+    positives: DataFrame, selections: Sequence[tuple[int, Sequence[str]]], plan: EstimatorPlan = EstimatorPlan()
+) -> list[Estimators]:
+    """Estimators for each selection of a cluster and some features, all fitted in the same passes.
 
-    ``calendar`` adds the month and year of submission. Records without a conversion date are left
-    out, unless ``missing_days`` says what to count them as.
+    They learn from those of the selected features that none of the cluster's converted records lacks. Days are learned
+    on a log scale, because a few take very long.
     """
-    target = F.coalesce(days_taken(), F.lit(missing_days))
-    return CountEstimator(tuple(features), calendar, log_scale=True).fit(positives, target)
+    if not selections:
+        return []
+    learned = {name: _as_learned(name, target) for name, target in targets(plan.missing_days).items()}
+    offered = list(dict.fromkeys(["record_id", *[name for _, selected in selections for name in selected]]))
+    gaps = count_missing(positives, offered, ["cluster_id"]).where("missing > 0").select("cluster_id", "feature_name")
+    wanted = {name: learned[name] for name in plan.names}
+    stacked = positives.select("cluster_id", named_values(wanted, "name", "value"))
+    moments = stacked.dropna().groupBy("cluster_id", "name").agg(F.count("*"), F.avg("value"), F.stddev_pop("value"))
+    incomplete, summaries = concurrently(positives.sparkSession, gaps.collect, moments.collect)
+    incomplete, summaries = set(map(tuple, incomplete)), {row[:2]: row[2:] for row in summaries}
+
+    estimators, counts, lessons = [], {}, defaultdict(list)
+    for cluster_id, selected in selections:
+        features = tuple(name for name in selected if (cluster_id, name) not in incomplete)
+        for name in Estimators._fields:
+            count, mean, spread = summaries.get((cluster_id, name), (0, 0.0, 1.0))
+            # Rounding hides the order in which the sums were taken.
+            scale = {"mean": round(mean, 6), "spread": round(spread, 6) or 1.0}
+            if count:
+                counts[len(estimators)] = count
+                lessons[cluster_id].append({"model": len(estimators), "name": name, **scale})
+            estimators.append(CountEstimator(features, name == "days_calendar", name != "tickets", **scale))
+    if counts:
+        regressors = _fit_regressors(positives, learned, lessons, {n: estimators[n] for n in counts}, counts, plan)
+        estimators = [replace(estimator, regressor=regressors.get(n)) for n, estimator in enumerate(estimators)]
+    size = len(Estimators._fields)
+    return [Estimators(*estimators[first : first + size]) for first in range(0, len(estimators), size)]
+
+
+def list_estimates(records: DataFrame, estimators: Mapping[int, Estimators]) -> DataFrame:
+    """Each record once per fitted ``estimator`` of its cluster, with the ``estimate`` and the ``actual`` value."""
+    fitted, listed = {}, defaultdict(list)
+    for cluster_id, own in estimators.items():
+        for name, estimator in own._asdict().items():
+            if estimator.regressor is not None:
+                listed[cluster_id].append({"estimator": name, "_model": len(fitted)})
+                fitted[len(fitted)] = estimator
+    own = per_key(F.col("cluster_id"), listed, "array<struct<estimator: string, _model: int>>")
+    rows = records.select("*", F.inline(own)).withColumn("actual", _by_name(F.col("estimator"), targets()))
+    inputs = bucket_inputs(fitted.values())
+    return with_predictions(rows, "estimate", fitted, CountEstimator.estimates, inputs, "int", "_model").drop("_model")
+
+
+def bucket_inputs(estimators: Iterable[CountEstimator]) -> list[Column]:
+    """The bucket of every column that one of the estimators reads."""
+    dates = date_parts(F.col("submitted_at"), "_submitted")
+    names = dict.fromkeys(name for estimator in estimators for name in estimator.columns)
+    values = {name: dates[name] if name in _CALENDAR else category(name) for name in names}
+    return [category_bucket(F.lit(name), value).alias(f"bucket:{name}") for name, value in values.items()]
+
+
+def _fit_regressors(
+    positives: DataFrame,
+    learned: Mapping[str, Column],
+    lessons: Mapping[int, list[dict]],
+    estimators: Mapping[int, CountEstimator],
+    counts: Mapping[int, int],
+    plan: EstimatorPlan,
+) -> dict[int, EmbeddingNetwork | np.ndarray]:
+    own = per_key(F.col("cluster_id"), lessons, "array<struct<model: int, name: string, mean: double, spread: double>>")
+    lesson, inputs = F.col("_lesson"), bucket_inputs(estimators.values())
+    label = (_by_name(lesson["name"], learned) - lesson["mean"]) / lesson["spread"]
+    taught = positives.withColumn("_lesson", F.explode(own)).withColumns({"model": lesson["model"], "label": label})
+    rows = taught.dropna(subset="label")
+    if plan.model == RIDGE:
+        ridge = Regression(partial(LinearRegression, solver="l-bfgs"), PRIOR_RECORDS, False, plan.convergence)
+        return ridge.fit(rows, inputs, estimators, counts)
+    readers = {model: (len(estimator.columns), estimator.buckets) for model, estimator in estimators.items()}
+    steps = {each["model"]: MOST_STEPS[each["name"]] for listed in lessons.values() for each in listed}
+    return fit_embedding_networks(rows, inputs, readers, counts, steps, plan.schedule)
+
+
+def _as_learned(name: str, target: Column) -> Column:
+    bounded = F.least(F.greatest(target, F.lit(0.0)), F.lit(float(_LARGEST_ESTIMATE)))
+    return F.when(target.isNotNull(), bounded if name == "tickets" else F.log1p(bounded))
+
+
+def _by_name(name: Column, values: Mapping[str, Column]) -> Column:
+    return F.coalesce(*[F.when(name == key, value) for key, value in values.items()])

@@ -1,51 +1,44 @@
-"""The Spark ML learners behind the models, and how their predictions become plain columns."""
+"""Fitting many linear models as one Spark ML problem, so that they share the optimiser's passes.
+
+Each model gets a range of slots in one long vector, the first for its intercept. A row fills only its own model's
+range, so the joint objective is the sum of the models' own, and its optimum is theirs side by side.
+"""
 
 import logging
 import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple, Protocol
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from escapecast.defaults import SEED
-from escapecast.workspace import shared_folder
+from escapecast.models.applying import batched_by_size, with_predictions
+from escapecast.operators.relational import per_key
+from escapecast.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# A learner makes hundreds of passes, so a task with fewer rows costs more to schedule than to run.
+# A learner makes many passes, so a task with fewer rows costs more to schedule than to run.
 ROWS_PER_TRAINING_TASK = 20_000
+# The optimiser broadcasts the joint vector and keeps some twenty of them. Models beyond this get a fit of their own.
+MOST_SLOTS = 2**20
+
 # Once a fit has this many tasks they grow instead of multiplying, until they are full.
 _ENOUGH_TASKS, _FULL_TASK_ROWS = 1000, 1_000_000
-
-# Names for the columns that a model reads and adds, which cannot clash with a caller's own.
-_MODEL_COLUMNS = {
-    "featuresCol": "_features",
-    "rawPredictionCol": "_margins",
-    "probabilityCol": "_probabilities",
-    "predictionCol": "_prediction",
-}
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """The shape of a boosted-tree classifier. Each level of each tree is one pass over the data."""
-
-    trees: int = 100
-    depth: int = 3
-    learning_rate: float = 0.1
-    row_share: float = 1.0
-    column_share: float = 1.0
-    smallest_leaf: int = 4
-    smallest_leaf_share: float = 0.0
-    seed: int = SEED
+# An input this large needs so small a weight that the penalty leaves the intercept free.
+_INTERCEPT_INPUT = 100.0
 
 
 @dataclass(frozen=True)
 class Convergence:
-    """A regression stops once a pass changes its objective by less than ``tolerance``.
+    """A regression stops once its passes change its objective by less than ``tolerance``.
 
     ``most_iterations`` only guards against a fit that never settles, and reaching it is logged.
     """
@@ -53,62 +46,93 @@ class Convergence:
     tolerance: float = 1e-6
     most_iterations: int = 1000
 
-    def fit(self, learner: Estimator, rows: DataFrame, features: Column, label: Column, count: int | None) -> Model:
-        """Fit an iterative learner until it has converged."""
-        model = fit(learner.setTol(self.tolerance).setMaxIter(self.most_iterations), rows, features, label, count)
-        if model.summary.totalIterations >= self.most_iterations:
-            logger.warning("%s had not converged after %d passes", type(learner).__name__, self.most_iterations)
-        return model
 
+class SparseRows(NamedTuple):
+    """The ``values`` at the ``slots``, from 1 on, of ``count`` rows. No row names a slot twice."""
 
-def fit(learner: Estimator, rows: DataFrame, features: Column, label: Column, count: int | None = None) -> Model:
-    """Fit a learner on rows that have a unique ``id``. A known ``count`` of them saves a pass.
-
-    Tasks and row order follow from the rows alone, so equal training data gives an equal model on any
-    cluster, whatever else the source files held and however they were laid out.
-    """
-    shared_folder(rows.sparkSession)
-    count = rows.count() if count is None else count
-    tasks = math.ceil(max(min(count / ROWS_PER_TRAINING_TASK, _ENOUGH_TASKS), count / _FULL_TASK_ROWS))
-    if not tasks:
-        raise ValueError("there are no rows to learn from")
-    examples = rows.select("id", features.alias("_features"), label.cast("double").alias("label"))
-    for param, name in _MODEL_COLUMNS.items():
-        if learner.hasParam(param):
-            learner.set(learner.getParam(param), name)
-    return learner.fit(examples.repartition(tasks, "id").sortWithinPartitions("id"))
-
-
-def fit_trees(points: DataFrame, settings: TreeSettings, count: int | None = None) -> GBTClassificationModel:
-    """Fit boosted trees on rows of ``id``, ``point`` (an array of doubles) and a 0/1 ``label``."""
-    learner = GBTClassifier(
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.column_share)),
-        minInstancesPerNode=settings.smallest_leaf,
-        minWeightFractionPerNode=settings.smallest_leaf_share,
-        seed=settings.seed,
-    )
-    return fit(learner, points, point_vector(), F.col("label"), count)
+    count: int
+    rows: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
 
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum, plus the intercept in slot 0."""
+        return np.bincount(self.rows, weights[self.slots] * self.values, self.count) + weights[0]
 
-def point_vector() -> Column:
-    """The column ``point`` as the vector that learners take."""
-    return array_to_vector(F.col("point"))
 
+class Encoder(Protocol):
+    """Turns inputs into sparse rows with slots below ``width``."""
 
-def with_probability(df: DataFrame, classifier: Model, features: Column, name: str) -> DataFrame:
-    """Add a classifier's probability of label 1."""
-    return _apply(df, classifier, features, name, vector_to_array("_probabilities")[1])
+    width: int
 
+    def encode(self, inputs: pa.StructArray) -> SparseRows: ...
 
-def with_prediction(df: DataFrame, regressor: Model, features: Column, name: str) -> DataFrame:
-    """Add a regressor's prediction."""
-    return _apply(df, regressor, features, name, F.col("_prediction"))
 
-
-def _apply(df: DataFrame, model: Model, features: Column, name: str, output: Column) -> DataFrame:
-    predicted = model.transform(df.withColumn("_features", features))
-    return predicted.withColumn(name, output).drop(*_MODEL_COLUMNS.values())
+@dataclass(frozen=True)
+class Regression:
+    """Minimises each model's loss, summed or ``averaged`` over its rows, plus ``penalty`` / 2 times its weights²."""
+
+    learner: Callable[..., Estimator]
+    penalty: float
+    averaged: bool
+    convergence: Convergence = Convergence()
+
+    def fit(
+        self, rows: DataFrame, inputs: list[Column], encoders: Mapping[int, Encoder], counts: Mapping[int, int]
+    ) -> dict[int, np.ndarray]:
+        """The weights of each ``model`` that the rows, with a ``record_id`` and a ``label``, name ``counts`` times."""
+        weights = {}
+        for some in batched_by_size(encoders, lambda encoder: encoder.width, MOST_SLOTS):
+            weights |= self._fit_together(rows, inputs, some, {model: counts[model] for model in some})
+        return weights
+
+    def _fit_together(
+        self, rows: DataFrame, inputs: list[Column], encoders: Mapping[int, Encoder], counts: Mapping[int, int]
+    ) -> dict[int, np.ndarray]:
+        *firsts, width = accumulate((encoder.width for encoder in encoders.values()), initial=0)
+        placed = dict(zip(encoders, zip(encoders.values(), firsts)))
+        sparse_type = "struct<indices: array<int>, values: array<double>>"
+        shares = {model: 1 / count if self.averaged else 1.0 for model, count in counts.items()}
+        examples = with_predictions(rows, "sparse", placed, _joint_rows, inputs, sparse_type, "model").select(
+            "model", "record_id", "label", per_key(F.col("model"), shares, "double").alias("share"), "sparse"
+        )
+        # Terms and categories are not standardized, as that would free the rare ones from the penalty.
+        learner = self.learner(
+            weightCol="share",
+            regParam=self.penalty / sum(shares[model] * count for model, count in counts.items()),
+            standardization=False,
+            tol=self.convergence.tolerance,
+            maxIter=self.convergence.most_iterations,
+        )
+        fitted = learner.fit(_in_fixed_order(_with_vectors(examples, width), sum(counts.values())))
+        if (passes := fitted.summary.totalIterations) >= self.convergence.most_iterations:
+            logger.warning("%s had not converged after %d passes", type(learner).__name__, passes)
+        logger.info("Fitted %d linear models in %d steps", len(encoders), passes)
+        joint = fitted.coefficients.toArray().copy()
+        joint[firsts] = joint[firsts] * _INTERCEPT_INPUT + fitted.intercept
+        return dict(zip(encoders, np.split(joint, firsts[1:])))
+
+
+def _joint_rows(placed: tuple[Encoder, int], inputs: pa.StructArray) -> pa.StructArray:
+    encoder, first = placed
+    count, rows, slots, values = encoder.encode(inputs)
+    rows, slots = np.append(np.arange(count), rows), np.append(np.zeros(count, int), slots) + first
+    order, values = np.lexsort((slots, rows)), np.append(np.full(count, _INTERCEPT_INPUT), values)
+    bounds = np.searchsorted(rows[order], np.arange(count + 1)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(bounds, items[order]) for items in (slots.astype(np.int32), values)]
+    return pa.StructArray.from_arrays(lists, ["indices", "values"])
+
+
+def _with_vectors(examples: DataFrame, width: int) -> DataFrame:
+    """No function makes a sparse vector of arrays, so the rows are stored in its layout and read back as vectors."""
+    spark = examples.sparkSession
+    layout = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"), "sparse.*")
+    others, path = examples.drop("sparse"), scratch_folder(spark, "vectors")
+    examples.select(*others.columns, layout.alias("features")).write.parquet(path)
+    return spark.read.schema(StructType([*others.schema, StructField("features", VectorUDT())])).parquet(path)
+
+
+def _in_fixed_order(examples: DataFrame, count: int) -> DataFrame:
+    """Tasks and row order follow from the rows alone, so equal training data gives equal models on any cluster."""
+    tasks = math.ceil(max(min(count / ROWS_PER_TRAINING_TASK, _ENOUGH_TASKS), count / _FULL_TASK_ROWS))
+    return examples.repartition(tasks, "record_id").sortWithinPartitions("model", "record_id")

@@ -31,7 +31,7 @@ BROADCAST_WEIGHT_BYTES = 64 * 2**20
 # Weights are averaged in blocks of this many, so that thousands of shards never meet in one task.
 _BLOCK_WEIGHTS = 8192
 _BLOCK_SCHEMA = "network long, block long, weights array<float>"
-_SCORING_ROWS = 256
+SCORING_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -173,7 +173,7 @@ def _score(sequences: DataFrame, networks: SequenceNetworks, name: str) -> DataF
         scores = np.empty(len(owners))
         for network in np.unique(owners):
             rows = np.flatnonzero(owners == network)
-            for chunk in np.array_split(rows, math.ceil(len(rows) / _SCORING_ROWS)):
+            for chunk in np.array_split(rows, math.ceil(len(rows) / SCORING_ROWS)):
                 scores[chunk] = predict(architecture, shipped.value[network], matrix[chunk])
         return pa.array(scores)
 

@@ -1,56 +1,58 @@
 """The order-aware text network as a bundle's text model, in place of the regression on terms."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escapecast.functions.text import SEQUENCE_LENGTH
-from escapecast.models.cross_fitting import NO_FOLD, copies_to_fit
-from escapecast.models.network import SequenceNetworks, fit_sequence_networks
-from escapecast.models.text import with_tokens
-from escapecast.operators.vocabulary import encode_tokens
+from escapecast.models.applying import with_predictions
+from escapecast.models.cross_fitting import Copy, per_copy
+from escapecast.models.network import SCORING_ROWS, fit_sequence_networks
+from escapecast.models.network_layers import Architecture, predict
+from escapecast.models.text import Vocabulary, learn_vocabularies
 from escapecast.workspace import materialize
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SequenceTextModel:
     """A network together with the vocabulary that its indexes refer to."""
 
-    kind: ClassVar[str] = "network"
-    vocabulary: DataFrame
-    networks: SequenceNetworks
-
-    @classmethod
-    def fit_for_stacking(
-        cls, train: DataFrame, ranked_terms: DataFrame, name: str, last_tokens: int | None
-    ) -> tuple["SequenceTextModel", DataFrame]:
-        """The model and its training rows' unseen scores. All copies of the network train in the same passes."""
-        if last_tokens != SEQUENCE_LENGTH:
-            raise ValueError(f"the network reads sequences of {SEQUENCE_LENGTH} tokens")
-        vocabulary = materialize(ranked_terms.withColumn("network", F.lit(NO_FOLD)))
-        sequences = materialize(_with_sequences(train.select("record_id", "label", "fold", "tokens"), vocabulary))
-        copies, fold = list(copies_to_fit(sequences)), F.col("fold")
-        per_copy = sequences.withColumn("network", F.explode(F.lit(copies)))
-        networks = fit_sequence_networks(per_copy.where(F.col("network") != fold))
-        without_own_fold = F.when(fold.isin(copies), fold).otherwise(NO_FOLD)
-        unseen = networks.score(sequences.withColumn("network", without_own_fold), name)
-        model = cls(vocabulary, SequenceNetworks(networks.architecture, {NO_FOLD: networks.weights[NO_FOLD]}))
-        return model, unseen.select(F.col("record_id").alias("id"), "label", name)
-
-    def score(self, df: DataFrame, name: str = "probability") -> DataFrame:
-        """Add the probability of conversion."""
-        return self.networks.score(_with_sequences(with_tokens(df), self.vocabulary), name).drop("network")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.vocabulary.write.parquet(f"{folder}/vocabulary")
-        self.networks.save(spark, folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "SequenceTextModel":
-        return cls(spark.read.parquet(f"{folder}/vocabulary"), SequenceNetworks.load(spark, folder))
-
-
-def _with_sequences(tokenized: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return encode_tokens(tokenized.withColumn("network", F.lit(NO_FOLD)), vocabulary, "network")
+    vocabulary: Vocabulary
+    architecture: Architecture
+    weights: np.ndarray
+
+    def probabilities(self, inputs: pa.StructArray) -> np.ndarray:
+        """Each row's probability of conversion, from its ``tokens``."""
+        parts = np.split(_sequences(self.vocabulary, inputs), range(SCORING_ROWS, len(inputs), SCORING_ROWS))
+        return np.concatenate([predict(self.architecture, self.weights, part) for part in parts]).astype(float)
+
+
+def fit_sequence_classifiers(
+    train: DataFrame, copies: Mapping[Copy, int], last_tokens: int | None = SEQUENCE_LENGTH
+) -> dict[Copy, SequenceTextModel]:
+    """Train all copies of all clusters' networks in the same passes, on records with ``tokens``."""
+    if last_tokens != SEQUENCE_LENGTH:
+        raise ValueError(f"the network reads sequences of {SEQUENCE_LENGTH} tokens")
+
+    def listed(vocabulary: Vocabulary, inputs: pa.StructArray) -> pa.Array:
+        return pa.array(list(_sequences(vocabulary, inputs)))
+
+    vocabularies = learn_vocabularies(train, [copy.cluster_id for copy in copies], last_tokens)
+    encoded = with_predictions(train, "sequence", vocabularies, listed, [F.col("tokens")], "array<int>")
+    examples = per_copy(encoded, copies).select(F.col("model").alias("network"), "record_id", "label", "sequence")
+    networks = fit_sequence_networks(materialize(examples))
+    return {
+        copy: SequenceTextModel(vocabularies[copy.cluster_id], networks.architecture, networks.weights[copy.number])
+        for copy in copies
+    }
+
+
+def _sequences(vocabulary: Vocabulary, inputs: pa.StructArray) -> np.ndarray:
+    rows, places, indexes = vocabulary.look_up(inputs)
+    sequences = np.zeros((len(inputs), SEQUENCE_LENGTH), np.int32)
+    sequences[rows, -places] = indexes
+    return sequences

@@ -1,30 +1,32 @@
 """One chance of conversion from both the attribute score and the text score (Wolpert, 1992)."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from escapecast.concurrency import concurrently, for_each
-from escapecast.domain import FeatureSet
+from escapecast.concurrency import concurrently
+from escapecast.domain import TEXT_FIELDS, FeatureSet
 from escapecast.functions.text import SEQUENCE_LENGTH
-from escapecast.models.cross_fitting import with_folds
-from escapecast.models.learners import TreeSettings, fit_trees, with_probability
-from escapecast.models.sequence_text import SequenceTextModel
-from escapecast.models.tabular import TabularEncoder, TabularModel
-from escapecast.models.text import TextModel, with_tokens
+from escapecast.models.applying import with_predictions
+from escapecast.models.boosting import ForestPlan, fit_forests
+from escapecast.models.cross_fitting import Copy, copies_to_fit, unseen_by, unseen_models, whole_models, with_folds
+from escapecast.models.tabular import attribute_inputs
+from escapecast.models.text import with_tokens
+from escapecast.models.trees import Forest, TreeSettings
+from escapecast.models.wording import DEFAULT_TEXT_MODEL, TEXT_MODELS, WordingModel, with_wording_inputs
 from escapecast.operators.oversampling import balance_classes
-from escapecast.operators.vocabulary import count_words, rank_terms
-from escapecast.sources.files import read_json, write_json
+from escapecast.operators.sizing import use_all_cores
 from escapecast.workspace import materialize
 
 BASE_SCORES = ("tabular_score", "text_score")
 SCORES = (*BASE_SCORES, "stacked_score")
-TEXT_MODELS = {model.kind: model for model in (TextModel, SequenceTextModel)}
+SCORE_FIELDS = ", ".join(f"{name}: double" for name in SCORES)
 # With only two inputs, broad leaves keep the trees from tracing the synthetic points.
 STACKER_LEAF_SHARE = 0.05
 
@@ -34,7 +36,7 @@ class StackingPlan:
     """The shape of both sets of trees, the kind of text model, and how many tokens it reads (``None``: all)."""
 
     trees: TreeSettings = TreeSettings()
-    text_model: str = TextModel.kind
+    text_model: str = DEFAULT_TEXT_MODEL
     last_tokens: int | None = SEQUENCE_LENGTH
 
     def __post_init__(self) -> None:
@@ -42,84 +44,107 @@ class StackingPlan:
             raise ValueError(f"the text model must be one of {', '.join(TEXT_MODELS)}")
 
 
-@dataclass(frozen=True)
+class BaseModels(NamedTuple):
+    """A forest for each feature set, and the text model that they share."""
+
+    forests: list[Forest]
+    text: WordingModel
+
+
+@dataclass(frozen=True, eq=False)
 class StackedModel:
     """The two base models and the trees that combine their scores."""
 
-    tabular: TabularModel
-    text: TextModel | SequenceTextModel
-    stacker: GBTClassificationModel
-
-    def score(self, df: DataFrame, names: Collection[str] = SCORES) -> DataFrame:
-        """Add all or some of the ``SCORES``, each from 0 to 1. The stacked one needs both others to be there."""
-        for name, model in zip(BASE_SCORES, (self.tabular, self.text)):
-            if name in names:
-                df = model.score(df, name)
-        if "stacked_score" in names:
-            df = with_probability(df, self.stacker, array_to_vector(F.array(*BASE_SCORES)), "stacked_score")
-        return df
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        write_json(spark, f"{folder}/text_model.json", self.text.kind)
-        concurrently(
-            spark,
-            partial(self.tabular.save, spark, f"{folder}/tabular"),
-            partial(self.text.save, spark, f"{folder}/text"),
-            partial(self.stacker.save, f"{folder}/stacker"),
-        )
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "StackedModel":
-        text_model = TEXT_MODELS[read_json(spark, f"{folder}/text_model.json")]
-        parts = concurrently(
-            spark,
-            partial(TabularModel.load, spark, f"{folder}/tabular"),
-            partial(text_model.load, spark, f"{folder}/text"),
-            partial(GBTClassificationModel.load, f"{folder}/stacker"),
-        )
-        return cls(*parts)
+    tabular: Forest
+    text: WordingModel
+    stacker: Forest
+
+    def scores(self, inputs: pa.StructArray) -> dict[str, np.ndarray]:
+        """Each row's ``SCORES``, from 0 to 1."""
+        base = [model.probabilities(inputs) for model in (self.tabular, self.text)]
+        names = [bins.input_name for bins in self.stacker.bins]
+        stacked = self.stacker.probabilities(pa.StructArray.from_arrays(base, names))
+        return dict(zip(SCORES, (*base, stacked)))
+
+
+def stage_records(train: DataFrame, feature_sets: Sequence[FeatureSet], *carried: str) -> DataFrame:
+    """Store the training records with their ``fold`` and ``tokens``, so that texts are split only once."""
+    columns = dict.fromkeys(["cluster_id", "record_id", "label", *FeatureSet.union(feature_sets).names, *carried])
+    folded = with_folds(train.select(*columns | dict.fromkeys(TEXT_FIELDS)), ["cluster_id"])
+    return materialize(with_tokens(use_all_cores(folded, "record_id", 2**22)).select(*columns, "fold", "tokens"))
+
+
+def fit_base_models(
+    staged: DataFrame, feature_sets: Sequence[FeatureSet], plan: StackingPlan
+) -> dict[Copy, BaseModels]:
+    """Every copy of the base models of the clusters that have both labels."""
+    copies = copies_to_fit(staged)
+    if not copies:
+        return {}
+    plans = {
+        copy: [ForestPlan(copy.cluster_id, features, plan.trees, copy.left_out) for features in feature_sets]
+        for copy in copies
+    }
+    forests, texts = concurrently(
+        staged.sparkSession,
+        partial(fit_forests, staged, [each for own in plans.values() for each in own]),
+        partial(TEXT_MODELS[plan.text_model], staged, copies, plan.last_tokens),
+    )
+    return {copy: BaseModels([forests[each] for each in own], texts[copy]) for copy, own in plans.items()}
 
 
-def fit_stacked_classifiers(
-    train: DataFrame, cluster_ids: Sequence[int], feature_sets: Sequence[FeatureSet], plan: StackingPlan
+def fit_stackers(
+    staged: DataFrame, base: Mapping[Copy, BaseModels], trees: TreeSettings
 ) -> dict[int, list[StackedModel]]:
-    """Per cluster, a stacked model for each feature set. They share the cluster's text model.
+    """Per cluster and feature set, fit trees on the two scores that the records get as unseen ones.
 
-    Texts are tokenized once, and all clusters' vocabularies take one pass, as do their codes. The base
-    models learn from all of a cluster's records, and the stacker from scores that were given unseen.
+    The labels are first balanced with borderline samples.
     """
-    spark, by = train.sparkSession, ["cluster_id"]
-    columns = dict.fromkeys(name for features in feature_sets for name in features.names)
-    staged = materialize(with_folds(with_tokens(train).select(*by, "record_id", "label", "tokens", *columns), by), by)
-    vocabularies, *encoders = concurrently(
-        spark,
-        partial(materialize, rank_terms(count_words(staged, F.col("tokens"), by), by)),
-        *[partial(TabularEncoder.fit_per_group, staged, features, *by, cluster_ids) for features in feature_sets],
-    )
+    if not base:
+        return {}
+    whole, unseen = whole_models(base), unseen_models(base)
+    sets = len(next(iter(whole.values())).forests)
+    rows, inputs = with_wording_inputs(staged, {n: own.text for n, own in unseen.items()}, unseen_by(), F.col("tokens"))
+    inputs += attribute_inputs(forest for own in unseen.values() for forest in own.forests)
+    scored = with_predictions(rows, "points", unseen, _base_scores, inputs, "array<array<double>>", unseen_by())
+    listed = scored.select("cluster_id", "record_id", "label", F.posexplode("points").alias("place", "point"))
+    points = listed.selectExpr(f"cluster_id * {sets} + place AS stacker", "record_id AS id", "point", "label")
+    balanced = balance_classes(materialize(points), trees.seed, group="stacker")
+    examples = balanced.withColumns({name: F.col("point")[place] for place, name in enumerate(BASE_SCORES)})
+
+    shape = FeatureSet((), BASE_SCORES), replace(trees, smallest_leaf_share=STACKER_LEAF_SHARE)
+    plans = {key: [ForestPlan(key * sets + place, *shape) for place in range(sets)] for key in whole}
+    stackers = fit_forests(examples, [each for own in plans.values() for each in own], "stacker", "id")
+    return {
+        key: [StackedModel(forest, own.text, stackers[each]) for forest, each in zip(own.forests, plans[key])]
+        for key, own in whole.items()
+    }
+
+
+def fit_stacked_classifiers(
+    train: DataFrame, features: FeatureSet = FeatureSet(), plan: StackingPlan = StackingPlan()
+) -> dict[int, StackedModel]:
+    """A stacked model for each cluster with both labels. Its base models learn from all of the cluster's records."""
+    staged = stage_records(train, [features])
+    stacked = fit_stackers(staged, fit_base_models(staged, [features], plan), plan.trees)
+    return {cluster_id: model for cluster_id, (model,) in stacked.items()}
 
-    def fit_cluster(cluster_id: int) -> list[StackedModel]:
-        records, terms = (df.where(F.col("cluster_id") == cluster_id).drop(*by) for df in (staged, vocabularies))
-        fit_tabular = partial(TabularModel.fit_for_stacking, records, name="tabular_score", settings=plan.trees)
-        (text, text_scores), *tabular = concurrently(
-            spark,
-            partial(TEXT_MODELS[plan.text_model].fit_for_stacking, records, terms, "text_score", plan.last_tokens),
-            *[partial(fit_tabular, by_cluster[cluster_id]) for by_cluster in encoders],
-        )
-        base_scores = [scores.join(text_scores, ["id", "label"]) for _, scores in tabular]
-        stackers = concurrently(spark, *[partial(fit_stacker, scores, plan.trees) for scores in base_scores])
-        return [StackedModel(model, text, stacker) for (model, _), stacker in zip(tabular, stackers)]
 
-    return for_each(spark, cluster_ids, fit_cluster)
+def score_stacked(df: DataFrame, models: Mapping[int, StackedModel]) -> DataFrame:
+    """Add the ``SCORES`` by the model of each record's cluster."""
 
+    def predict(model: StackedModel, batch: pa.StructArray) -> pa.Array:
+        return pa.record_batch(model.scores(batch)).to_struct_array()
 
-def fit_stacked_classifier(
-    train: DataFrame, features: FeatureSet = FeatureSet(), plan: StackingPlan = StackingPlan()
-) -> StackedModel:
-    """One stacked model of all the records."""
-    return fit_stacked_classifiers(train.withColumn("cluster_id", F.lit(0)), [0], [features], plan)[0][0]
+    rows, inputs = with_wording_inputs(df, {key: model.text for key, model in models.items()}, F.col("cluster_id"))
+    inputs += attribute_inputs(model.tabular for model in models.values())
+    scored = with_predictions(rows, "_scores", models, predict, inputs, f"struct<{SCORE_FIELDS}>")
+    return scored.select(*df.columns, "_scores.*")
 
 
-def fit_stacker(base_scores: DataFrame, settings: TreeSettings = TreeSettings()) -> GBTClassificationModel:
-    """Fit trees on the two base scores alone, after balancing the labels with borderline samples."""
-    points = materialize(base_scores.select("id", F.array(*BASE_SCORES).alias("point"), "label"))
-    return fit_trees(balance_classes(points, settings.seed), replace(settings, smallest_leaf_share=STACKER_LEAF_SHARE))
+def _base_scores(models: BaseModels, inputs: pa.StructArray) -> pa.Array:
+    """Per row and feature set, the point of its two scores."""
+    text = models.text.probabilities(inputs)
+    points = np.stack([np.stack([forest.probabilities(inputs), text], axis=1) for forest in models.forests], axis=1)
+    pairs = pa.ListArray.from_arrays(np.arange(0, points.size + 1, 2, np.int32), points.ravel())
+    return pa.ListArray.from_arrays(np.arange(0, len(pairs) + 1, len(models.forests), np.int32), pairs)

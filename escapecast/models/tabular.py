@@ -1,115 +1,53 @@
 """The chance of conversion from a defect's attributes, by boosted trees."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property, partial
+from collections.abc import Iterable, Mapping
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escapecast.concurrency import for_each
 from escapecast.domain import FeatureSet
-from escapecast.models.cross_fitting import cross_fit
-from escapecast.models.learners import TreeSettings, fit_trees, point_vector, with_probability
-from escapecast.operators.encoding import CODE_SCHEMA, CodeBook, assemble_features, index_column, learn_codes
-from escapecast.sources.files import read_json, write_json
-from escapecast.workspace import materialize
+from escapecast.functions.numbers import percent
+from escapecast.models.applying import with_predictions
+from escapecast.models.binning import binned_inputs
+from escapecast.models.boosting import ForestPlan, fit_forests
+from escapecast.models.trees import EXPLANATION_TYPE, Forest, TreeSettings
 
+EXPLANATION = ("tabular_score", "margin", "base", "contributions", "top_feature")
 
-@dataclass(frozen=True)
-class TabularEncoder:
-    """Turns features, found by name, into a ``point`` with category codes learned from training records."""
 
-    features: FeatureSet
-    code_book: CodeBook
-
-    @classmethod
-    def fit(cls, train: DataFrame, features: FeatureSet) -> "TabularEncoder":
-        return cls(features, CodeBook(materialize(learn_codes(train, features.categorical))))
-
-    @classmethod
-    def fit_per_group(
-        cls, train: DataFrame, features: FeatureSet, group: str, keys: Iterable[int]
-    ) -> dict[int, "TabularEncoder"]:
-        """An encoder for each listed value of ``group``, all from one pass over the records."""
-        codes = materialize(learn_codes(train, features.categorical, [group]), [group])
-        return {key: cls(features, CodeBook(codes.where(F.col(group) == key).drop(group))) for key in keys}
-
-    def transform(self, df: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
-        """Add ``point``. With ``only``, the other features are neither read nor looked up."""
-        looked_up = [name for name in self.features.categorical if only is None or name in only]
-        point = assemble_features(self.features.categorical, self.features.numeric, only)
-        encoded = self.code_book.label_encode(df, looked_up)
-        return encoded.withColumn("point", point).drop(*map(index_column, looked_up))
-
-    def examples(self, records: DataFrame, *carried: str) -> DataFrame:
-        """Labelled records as stored rows of ``id``, ``label`` and ``point``, which learners pass over often."""
-        needed = records.select(F.col("record_id").alias("id"), "label", *carried, *self.features.names)
-        return materialize(self.transform(needed).select("id", "label", *carried, "point"))
-
-
-@dataclass(frozen=True)
-class TabularModel:
-    """Boosted trees together with the encoding that they were fitted on."""
-
-    encoder: TabularEncoder
-    trees: GBTClassificationModel
-
-    @classmethod
-    def fit_for_stacking(
-        cls, train: DataFrame, encoder: TabularEncoder, name: str, settings: TreeSettings
-    ) -> tuple["TabularModel", DataFrame]:
-        """The model, and the scores that its training rows, which have a ``fold``, get as unseen ones."""
-        learn = partial(fit_trees, settings=settings)
-        trees, scores = cross_fit(encoder.examples(train, "fold"), learn, point_vector(), name)
-        return cls(encoder, trees), scores
-
-    @cached_property
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the trees' gain, in the features' order. All are 0 if no tree splits."""
-        return dict(zip(self.encoder.features.names, self.trees.featureImportances.toArray().tolist()))
-
-    @property
-    def selected_features(self) -> list[str]:
-        """The features of positive importance. Refitting on them alone would grow the same trees."""
-        return [name for name, importance in self.importances.items() if importance > 0]
-
-    def score(self, df: DataFrame, name: str = "probability") -> DataFrame:
-        """Add the probability of conversion. Only the selected features are read."""
-        encoded = self.encoder.transform(df, self.selected_features)
-        return with_probability(encoded, self.trees, point_vector(), name).drop("point")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.encoder.code_book.codes.write.parquet(f"{folder}/codes")
-        self.trees.save(f"{folder}/trees")
-        lists = asdict(self.encoder.features)
-        write_json(spark, f"{folder}/features.json", {**lists, "selected": self.selected_features})
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TabularModel":
-        lists = read_json(spark, f"{folder}/features.json")
-        code_book = CodeBook(spark.read.schema(CODE_SCHEMA).parquet(f"{folder}/codes"))
-        encoder = TabularEncoder(FeatureSet(tuple(lists["categorical"]), tuple(lists["numeric"])), code_book)
-        return cls(encoder, GBTClassificationModel.load(f"{folder}/trees"))
+def fit_tabular_classifiers(
+    train: DataFrame, group: str, keys: Iterable[int], settings: TreeSettings, features: FeatureSet = FeatureSet()
+) -> dict[int, Forest]:
+    """A classifier for each listed value of the integer column ``group``, all fitted in the same passes."""
+    fitted = fit_forests(train, [ForestPlan(key, features, settings) for key in keys], group)
+    return {plan.group: forest for plan, forest in fitted.items()}
 
 
 def fit_tabular_classifier(
     train: DataFrame, features: FeatureSet = FeatureSet(), settings: TreeSettings = TreeSettings()
-) -> TabularModel:
-    """Learn the codes and the trees from records with a ``record_id``, a ``label`` and the features."""
-    encoder = TabularEncoder.fit(train, features)
-    return TabularModel(encoder, fit_trees(encoder.examples(train), settings))
+) -> Forest:
+    """One classifier of all the records, which have a ``record_id``, a ``label`` and the features."""
+    return fit_tabular_classifiers(train.withColumn("_group", F.lit(0)), "_group", [0], settings, features)[0]
 
 
-def fit_tabular_classifiers(
-    train: DataFrame, group: str, keys: Iterable[int], settings: TreeSettings, features: FeatureSet = FeatureSet()
-) -> dict[int, TabularModel]:
-    """A classifier for each listed value of ``group``, fitted side by side. ``train`` should be stored by it."""
-    encoders = TabularEncoder.fit_per_group(train, features, group, keys)
+def score_attributes(
+    df: DataFrame, forests: Mapping[int, Forest] | Forest, name: str = "probability", key: Column | str = "cluster_id"
+) -> DataFrame:
+    """Add the probability of conversion, by one forest or by that of each row's ``key``."""
+    if isinstance(forests, Forest):
+        forests, key = {0: forests}, F.lit(0)
+    return with_predictions(df, name, forests, Forest.probabilities, attribute_inputs(forests.values()), key=key)
+
+
+def explain_attributes(df: DataFrame, forests: Mapping[int, Forest], key: Column | str = "cluster_id") -> DataFrame:
+    """Add the ``EXPLANATION``: the score from 0 to 100, and its log odds as a base plus a contribution per feature."""
+    inputs = attribute_inputs(forests.values())
+    explained = with_predictions(df, "_explained", forests, Forest.explain, inputs, EXPLANATION_TYPE, key)
+    parts = {name: F.col("_explained")[name] for name in EXPLANATION[1:]}
+    score = percent(F.col("_explained.probability"))
+    return explained.withColumns({"tabular_score": score, **parts}).drop("_explained")
 
-    def fit_group(key: int) -> TabularModel:
-        examples = encoders[key].examples(train.where(F.col(group) == key))
-        return TabularModel(encoders[key], fit_trees(examples, settings))
 
-    return for_each(train.sparkSession, encoders, fit_group)
+def attribute_inputs(forests: Iterable[Forest]) -> list[Column]:
+    """What the forests read: only the features that one of them has selected."""
+    return binned_inputs(bins for forest in forests for bins in forest.used_bins)

@@ -1,86 +1,65 @@
 """The chance of conversion from a defect's wording, by logistic regression on the terms that it uses."""
 
-from dataclasses import asdict, dataclass
-from functools import cached_property
-from typing import ClassVar
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from escapecast.functions.text import SEQUENCE_LENGTH, combine_text, distinct_terms, tokenize
-from escapecast.models.cross_fitting import cross_fit
-from escapecast.models.learners import Convergence, with_probability
+from escapecast.functions.text import SEQUENCE_LENGTH, STEMMING_STEPS, combine_text, tokenize
+from escapecast.models.applying import sigmoid
+from escapecast.models.cross_fitting import Copy, per_copy
+from escapecast.models.learners import Convergence, Regression, SparseRows
 from escapecast.operators.vocabulary import count_words, rank_terms
-from escapecast.sources.files import read_json, write_json
-from escapecast.workspace import materialize
 
 PENALTY = 0.01
 
 
 @dataclass(frozen=True)
-class TermEncoder:
-    """Turns a record's ``last_tokens`` tokens (all for ``None``) into ``terms``, which marks their indexes."""
+class Vocabulary:
+    """The stems with the indexes from 1 on. A record is read by its ``last_tokens`` tokens, or all for ``None``."""
 
-    vocabulary: tuple[str, ...]
+    terms: tuple[str, ...]
     last_tokens: int | None
 
-    @classmethod
-    def of(cls, ranked_terms: DataFrame, last_tokens: int | None) -> "TermEncoder":
-        return cls(tuple(term for _, term in sorted(ranked_terms.select("idx", "term").collect())), last_tokens)
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Replace ``tokens`` by ``terms``."""
-        stemmed = df.withColumn("tokens", self._stems)
-        # The vectorizer describes every slot in the column's metadata, which would bloat each plan and file.
-        return self._vectorizer.transform(stemmed).withMetadata("terms", {}).drop("tokens")
-
-    def examples(self, records: DataFrame, *carried: str) -> DataFrame:
-        """Labelled records with ``tokens`` as stored rows of ``id``, ``label`` and ``terms``."""
-        return materialize(self.transform(records.select(F.col("record_id").alias("id"), "label", *carried, "tokens")))
-
-    @cached_property
-    def _stems(self) -> Column:
-        return distinct_terms(F.col("tokens"), self.last_tokens)
-
-    @cached_property
-    def _vectorizer(self) -> CountVectorizerModel:
-        # No stem is empty, so this keeps index 0 free as the stored vocabularies do.
-        return CountVectorizerModel.from_vocabulary(["", *self.vocabulary], "tokens", "terms", binary=True)
-
-
-@dataclass(frozen=True)
+    @property
+    def width(self) -> int:
+        """The number of indexes, with 0 for unknown stems."""
+        return len(self.terms) + 1
+
+    def look_up(self, inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token that is read: its row, its place counted from the row's end, and its stem's index."""
+        tokens = inputs.field("tokens")
+        lengths = tokens.value_lengths().to_numpy()
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        places, encoded = lengths.cumsum()[rows] - np.arange(len(rows)), tokens.flatten().dictionary_encode()
+        stems = stem_batch(encoded.dictionary)
+        indexes = pc.index_in(stems, pa.array(self.terms, stems.type)).fill_null(-1).to_numpy() + 1
+        read = slice(None) if self.last_tokens is None else places <= self.last_tokens
+        return rows[read], places[read], indexes[encoded.indices.to_numpy()[read]]
+
+    def encode(self, inputs: pa.StructArray) -> SparseRows:
+        """Mark the known terms that each row uses."""
+        rows, _, indexes = self.look_up(inputs)
+        used = np.unique((rows * self.width + indexes)[indexes > 0])
+        return SparseRows(len(inputs), used // self.width, used % self.width, np.ones(len(used)))
+
+
+@dataclass(frozen=True, eq=False)
 class TextModel:
     """A weight per term together with the vocabulary that it was fitted on."""
 
-    kind: ClassVar[str] = "regression"
-    encoder: TermEncoder
-    regression: LogisticRegressionModel
-
-    @classmethod
-    def fit_for_stacking(
-        cls, train: DataFrame, ranked_terms: DataFrame, name: str, last_tokens: int | None
-    ) -> tuple["TextModel", DataFrame]:
-        """The model, and the scores that its training rows, with ``tokens`` and ``fold``, get as unseen ones."""
-        encoder = TermEncoder.of(ranked_terms, last_tokens)
-        regression, scores = cross_fit(encoder.examples(train, "fold"), fit_term_weights, F.col("terms"), name)
-        return cls(encoder, regression), scores
-
-    def score(self, df: DataFrame, name: str = "probability") -> DataFrame:
-        """Add the probability of conversion."""
-        encoded = self.encoder.transform(with_tokens(df))
-        return with_probability(encoded, self.regression, F.col("terms"), name).drop("terms")
+    vocabulary: Vocabulary
+    weights: np.ndarray
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.regression.save(f"{folder}/regression")
-        write_json(spark, f"{folder}/vocabulary.json", asdict(self.encoder))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TextModel":
-        saved = read_json(spark, f"{folder}/vocabulary.json")
-        encoder = TermEncoder(tuple(saved["vocabulary"]), saved["last_tokens"])
-        return cls(encoder, LogisticRegressionModel.load(f"{folder}/regression"))
+    def probabilities(self, inputs: pa.StructArray) -> np.ndarray:
+        """Each row's probability of conversion, from its ``tokens``."""
+        return sigmoid(self.vocabulary.encode(inputs).dot(self.weights))
 
 
 def with_tokens(records: DataFrame) -> DataFrame:
@@ -88,18 +67,37 @@ def with_tokens(records: DataFrame) -> DataFrame:
     return records.withColumn("tokens", tokenize(combine_text()))
 
 
-def fit_term_weights(
-    examples: DataFrame, count: int | None = None, convergence: Convergence = Convergence()
-) -> LogisticRegressionModel:
-    """Fit the regression. Terms are not standardized, as that would free the rare ones from the penalty."""
-    learner = LogisticRegression(family="binomial", regParam=PENALTY, standardization=False)
-    return convergence.fit(learner, examples, F.col("terms"), F.col("label"), count)
-
-
-def fit_text_classifier(
-    train: DataFrame, last_tokens: int | None = SEQUENCE_LENGTH, convergence: Convergence = Convergence()
-) -> TextModel:
-    """Learn the vocabulary and the weights from records with a ``record_id``, a ``label`` and the text fields."""
-    tokenized = materialize(with_tokens(train).select("record_id", "label", "tokens"))
-    encoder = TermEncoder.of(rank_terms(count_words(tokenized, F.col("tokens"))), last_tokens)
-    return TextModel(encoder, fit_term_weights(encoder.examples(tokenized), convergence=convergence))
+def stem_batch(tokens: pa.Array) -> pa.Array:
+    """Within a task: the light stems of a batch's distinct tokens."""
+    for pattern, replacement in STEMMING_STEPS:
+        tokens = pc.replace_substring_regex(tokens, pattern, replacement)
+    return tokens
+
+
+def learn_vocabularies(train: DataFrame, cluster_ids: Iterable[int], last_tokens: int | None) -> dict[int, Vocabulary]:
+    """Each cluster's most frequent stems among all its ``tokens``. Their number is fixed, whatever the corpus."""
+    ranked = rank_terms(count_words(train, F.col("tokens"), ["cluster_id"]), ["cluster_id"]).toArrow().sort_by("idx")
+    return {
+        key: Vocabulary(tuple(ranked.filter(pc.field("cluster_id") == key)["term"].to_pylist()), last_tokens)
+        for key in set(cluster_ids)
+    }
+
+
+def logistic_regression(penalty: float, convergence: Convergence = Convergence()) -> Regression:
+    """The learner of both linear text models."""
+    return Regression(partial(LogisticRegression, family="binomial"), penalty, averaged=True, convergence=convergence)
+
+
+def fit_text_classifiers(
+    train: DataFrame,
+    copies: Mapping[Copy, int],
+    last_tokens: int | None = SEQUENCE_LENGTH,
+    convergence: Convergence = Convergence(),
+) -> dict[Copy, TextModel]:
+    """Learn vocabularies and weights from records with ``cluster_id``, ``record_id``, ``label`` and ``tokens``."""
+    vocabularies = learn_vocabularies(train, [copy.cluster_id for copy in copies], last_tokens)
+    encoders = {copy.number: vocabularies[copy.cluster_id] for copy in copies}
+    counts = {copy.number: count for copy, count in copies.items()}
+    regression = logistic_regression(PENALTY, convergence)
+    weights = regression.fit(per_copy(train, copies), [F.col("tokens")], encoders, counts)
+    return {copy: TextModel(vocabularies[copy.cluster_id], weights[copy.number]) for copy in copies}

@@ -1,19 +1,20 @@
 """Choosing tree settings by stratified cross-validation, with the AUC of every fold."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from escapecast.concurrency import for_each
 from escapecast.defaults import SEED
-from escapecast.models.learners import TreeSettings, fit_trees, point_vector, with_probability
+from escapecast.domain import FeatureSet
+from escapecast.models.boosting import ForestPlan, fit_forests
+from escapecast.models.cross_fitting import NO_FOLD
+from escapecast.models.tabular import score_attributes
+from escapecast.models.trees import Forest, TreeSettings
 from escapecast.operators.evaluation import roc_summary
-from escapecast.operators.relational import union_tables
 from escapecast.operators.sampling import stratified_folds
 from escapecast.workspace import materialize
 
@@ -29,10 +30,11 @@ class FoldResult(NamedTuple):
 
 @dataclass(frozen=True)
 class Trial:
-    """How one candidate did on each fold."""
+    """How one candidate did on each fold, and its ``refit`` on all records, if there are any."""
 
     settings: TreeSettings
     folds: list[FoldResult]
+    refit: Forest | None
 
     @property
     def mean_auc(self) -> float | None:
@@ -41,29 +43,40 @@ class Trial:
 
 
 def grid_search(
-    examples: DataFrame, grid: Sequence[TreeSettings], folds: int = 5, seed: int = SEED
+    train: DataFrame, features: FeatureSet, grid: Sequence[TreeSettings], folds: int = 5, seed: int = SEED
 ) -> tuple[list[Trial], Trial]:
-    """Try every candidate on the same folds. Returns all trials, and the first with the highest mean AUC."""
-    dealt = materialize(stratified_folds(examples, "id", folds, seed))
+    """Try every candidate on the same folds. Returns all trials, and the first with the highest mean AUC.
+
+    Folds are masks on one binned table. All candidates' refits ride along, so the best needs no passes of its own.
+    """
+    records = train.select("record_id", "label", *features.names, F.lit(0).alias("_group"))
+    dealt = materialize(stratified_folds(records, "record_id", folds, seed))
     counts = dealt.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
     sizes = {fold: (records, positives) for fold, records, positives in counts}
-    aucs = _fold_aucs(dealt, grid, list(sizes)) if len(sizes) > 1 else {}
-    trials = [
-        Trial(settings, [FoldResult(n, *sizes.get(n, (0, 0)), aucs.get((candidate, n))) for n in range(1, folds + 1)])
+    tested = sorted(sizes) if len(sizes) > 1 else []
+    plans = {
+        (candidate, fold): ForestPlan(0, features, settings, fold)
         for candidate, settings in enumerate(grid)
-    ]
-    return trials, max(trials, key=lambda trial: trial.mean_auc or 0.0)
+        for fold in ([NO_FOLD, *tested] if sizes else [])
+    }
+    fitted = fit_forests(dealt, plans.values(), "_group")
+    forests = {pair: fitted[plan] for pair, plan in plans.items()}
+    aucs = _fold_aucs(dealt, len(grid), {pair: forest for pair, forest in forests.items() if pair[1] in tested})
 
+    def trial(candidate: int) -> Trial:
+        results = [FoldResult(n, *sizes.get(n, (0, 0)), aucs.get((candidate, n))) for n in range(1, folds + 1)]
+        return Trial(grid[candidate], results, forests.get((candidate, NO_FOLD)))
 
-def _fold_aucs(dealt: DataFrame, grid: Sequence[TreeSettings], folds: list[int]) -> dict[tuple[int, int], float | None]:
-    """Fit all pairs of candidate and fold side by side, and measure them all in one aggregation."""
+    trials = list(map(trial, range(len(grid))))
+    return trials, max(trials, key=lambda trial: trial.mean_auc or 0.0)
 
-    def validate(pair: tuple[int, int]) -> DataFrame:
-        candidate, fold = pair
-        trees = fit_trees(dealt.where(F.col("fold") != fold), grid[candidate])
-        unseen = dealt.where(F.col("fold") == fold).withColumn("candidate", F.lit(candidate))
-        return with_probability(unseen, trees, point_vector(), "probability")
 
-    scored = for_each(dealt.sparkSession, product(range(len(grid)), folds), validate)
-    summary = roc_summary(union_tables(*scored.values()), "probability", ["candidate", "fold"])
+def _fold_aucs(
+    dealt: DataFrame, candidates: int, forests: Mapping[tuple[int, int], Forest]
+) -> dict[tuple[int, int], float | None]:
+    """Score every record by each candidate's forest that has not seen it, and measure all in one aggregation."""
+    numbered = {fold * candidates + candidate: forest for (candidate, fold), forest in forests.items()}
+    tried = dealt.withColumn("candidate", F.explode(F.lit(list(range(candidates)))))
+    scored = score_attributes(tried, numbered, key=F.col("fold") * candidates + F.col("candidate"))
+    summary = roc_summary(scored, "probability", ["candidate", "fold"])
     return {(row["candidate"], row["fold"]): row["auc"] for row in summary.collect()}

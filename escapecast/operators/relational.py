@@ -1,6 +1,7 @@
 """Small table operators that the jobs share."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -50,6 +51,11 @@ def named_values(values: dict[str, Column], name: str, value: str) -> Column:
     return F.stack(F.lit(len(values)), *cells).alias(name, value)
 
 
+def per_key(key: Column, values: Mapping[int, object], value_type: str) -> Column:
+    """The value of an integer key, or null, from a few settings such as one per cluster. They become one constant."""
+    return F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")[key.cast("string")]
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from escapecast.defaults import SEED, TEST_MONTH
 from escapecast.domain import FeatureSet
 from escapecast.functions.dates import date_parts
-from escapecast.models.learners import TreeSettings, fit_trees
-from escapecast.models.tabular import TabularEncoder, TabularModel, fit_tabular_classifier
+from escapecast.models.tabular import fit_tabular_classifier, score_attributes
+from escapecast.models.trees import Forest, TreeSettings
 from escapecast.models.tuning import grid_search
+from escapecast.operators.encoding import CodeBook, assemble_features, learn_codes
 from escapecast.operators.evaluation import confusion_matrix
 from escapecast.operators.imputation import impute, learn_fill_values
 from escapecast.operators.joins import with_group_values
@@ -97,10 +98,17 @@ def oversampled_tree_experiment(
     train = train_rows(records)
     if not all(label_counts(train)):
         return union_tables(empty_table(spark, _PREDICTION_SCHEMA), records.select("record_id", "label", "split"))
-    encoder = TabularEncoder.fit(train, INTAKE_FEATURES)
-    balanced = balance_classes(encoder.examples(train), seed, _NEIGHBOUR_SLACK)
-    model = TabularModel(encoder, fit_trees(balanced, replace(SHALLOW_TREES, trees=trees)))
-    tested = _test(model, records, f"{output_folder(spark, output_dir)}/oversampled_tree_confusion")
+    # Blending needs distances, so the categories become codes, and the trees learn from the points' coordinates.
+    categorical, names = INTAKE_FEATURES.categorical, INTAKE_FEATURES.names
+    coded = CodeBook(materialize(learn_codes(train, categorical))).label_encode(records, categorical)
+    point = assemble_features(categorical, INTAKE_FEATURES.numeric).alias("point")
+    points = materialize(coded.select("record_id", "label", "split", point))
+    balanced = balance_classes(train_rows(points).withColumnRenamed("record_id", "id"), seed, _NEIGHBOUR_SLACK)
+    coordinates = {name: F.col("point")[place] for place, name in enumerate(names)}
+    examples = balanced.withColumnRenamed("id", "record_id").withColumns(coordinates)
+    model = fit_tabular_classifier(examples, FeatureSet((), names), replace(SHALLOW_TREES, trees=trees))
+    report_path = f"{output_folder(spark, output_dir)}/oversampled_tree_confusion"
+    tested = _test(model, points.withColumns(coordinates), report_path)
     return union_tables(tested, train.select("record_id", "label", "split"))
 
 
@@ -112,20 +120,17 @@ def grid_search_classifier(
     column_percents: Sequence[int] = (70, 60),
     test_month: str = TEST_MONTH,
 ) -> DataFrame:
-    """Choose the share of columns per split by five-fold AUC, refit the best and apply it to the test set.
+    """Choose the share of columns per tree by five-fold AUC, refit the best and apply it to the test set.
 
     Returns one row per candidate and fold. Ties go to the candidate listed first.
     """
     output = output_folder(spark, output_dir)
     records = _prepare(INTAKE_FEATURES, with_time_split(_read_dated_records(spark, data_dir), test_month))
-    encoder = TabularEncoder.fit(train_rows(records), INTAKE_FEATURES)
-    examples = encoder.examples(train_rows(records))
     grid = [replace(DEEP_TREES, trees=trees, column_share=percent / 100) for percent in column_percents]
-    trials, best = grid_search(examples, grid, seed=DEEP_TREES.seed)
+    trials, best = grid_search(train_rows(records), INTAKE_FEATURES, grid, seed=DEEP_TREES.seed)
     logger.info("Best settings, with a mean AUC of %s: %s", best.mean_auc, best.settings)
-    if all(label_counts(examples)):
-        model = TabularModel(encoder, fit_trees(examples, best.settings))
-        tested = _test(model, records, f"{output}/tuned_tree_confusion", TUNED_CUTOFF)
+    if 0 < sum(fold.positives for fold in best.folds) < sum(fold.records for fold in best.folds):
+        tested = _test(best.refit, records, f"{output}/tuned_tree_confusion", TUNED_CUTOFF)
         publish(tested, f"{output}/tuned_tree_predictions")
     rows = [
         (percent, *fold, trial.mean_auc, trial is best)
@@ -153,10 +158,11 @@ def _read_dated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(read_table(spark, data_dir, "defects")).withColumns(date_parts(F.col("submitted_at"), "submitted"))
 
 
-def _test(model: TabularModel, records: DataFrame, report_path: str, cutoff: float = 0.5) -> DataFrame:
+def _test(model: Forest, records: DataFrame, report_path: str, cutoff: float = 0.5) -> DataFrame:
     """Predict 1 above the cutoff for the records outside training, and report the confusion matrix."""
-    scored = model.score(records.where(F.col("split") != "train")).select("record_id", "label", "split", "probability")
-    tested = materialize(scored).withColumn("predicted", (F.col("probability") > cutoff).cast("int"))
+    scored = score_attributes(records.where(F.col("split") != "train"), model)
+    stored = materialize(scored.select("record_id", "label", "split", "probability"))
+    tested = stored.withColumn("predicted", (F.col("probability") > cutoff).cast("int"))
     report = publish(confusion_matrix(tested, F.col("predicted") == 1), report_path)
     logger.info("Test set at cutoff %s: %s", cutoff, report.first().asDict())
     return tested

@@ -11,11 +11,13 @@ from escapecast.defaults import TEST_MONTH
 from escapecast.domain import FEATURES
 from escapecast.functions.dates import days_taken
 from escapecast.functions.numbers import nan_to_null
-from escapecast.models.estimators import CountEstimator, complete_columns, fit_days_regressor, fit_ticket_regressor
-from escapecast.models.learners import TreeSettings
-from escapecast.models.stacking import SCORES, StackingPlan, fit_stacked_classifier
-from escapecast.models.tabular import fit_tabular_classifier
-from escapecast.models.text import fit_text_classifier
+from escapecast.models.cross_fitting import copies_to_fit, whole_models
+from escapecast.models.estimators import EstimatorPlan, fit_estimators, list_estimates
+from escapecast.models.stacking import SCORES, StackingPlan, fit_stacked_classifiers, score_stacked
+from escapecast.models.tabular import fit_tabular_classifier, score_attributes
+from escapecast.models.text import fit_text_classifiers, with_tokens
+from escapecast.models.trees import TreeSettings
+from escapecast.models.wording import score_wording
 from escapecast.operators.oversampling import BORDER_NEIGHBOURS
 from escapecast.operators.relational import empty_table
 from escapecast.operators.sampling import label_counts
@@ -35,16 +37,19 @@ def tabular_conversion_scores(
     if not all(label_counts(train)):
         return _no_scores(spark, "probability")
     model = fit_tabular_classifier(train, settings=TreeSettings(trees=trees))
-    return model.score(holdout_rows(records)).select("record_id", "label", "probability")
+    return score_attributes(holdout_rows(records), model).select("record_id", "label", "probability")
 
 
 def text_conversion_scores(spark: SparkSession, data_dir: str, test_month: str = TEST_MONTH) -> DataFrame:
     """Learn from a defect's wording the probability that it will reach a customer."""
     records = _read_records(spark, data_dir, test_month)
-    if not all(label_counts(train_rows(records))):
+    tokenized = with_tokens(texts_of(train_rows(records), "cluster_id", "label"))
+    train = materialize(tokenized.select("cluster_id", "record_id", "label", "tokens"))
+    if not (copies := copies_to_fit(train, folded=False)):
         return _no_scores(spark, "probability")
-    model = fit_text_classifier(texts_of(train_rows(records), "label"))
-    return model.score(texts_of(holdout_rows(records), "label")).select("record_id", "label", "probability")
+    holdout = texts_of(holdout_rows(records), "cluster_id", "label")
+    scored = score_wording(holdout, whole_models(fit_text_classifiers(train, copies)))
+    return scored.select("record_id", "label", "probability")
 
 
 def stacked_conversion_scores(
@@ -62,17 +67,16 @@ def stacked_conversion_scores(
     if min(label_counts(train_rows(records))) < BORDER_NEIGHBOURS:
         return _no_scores(spark, *SCORES)
     plan = StackingPlan(TreeSettings(trees=trees), last_tokens=last_tokens)
-    model = fit_stacked_classifier(use_all_cores(train_rows(records), "record_id"), plan=plan)
-    return model.score(use_all_cores(holdout_rows(records), "record_id")).select("record_id", "label", *SCORES)
+    models = fit_stacked_classifiers(train_rows(records), plan=plan)
+    scored = score_stacked(use_all_cores(holdout_rows(records), "record_id"), models)
+    return scored.select("record_id", "label", *SCORES)
 
 
 def estimate_ticket_counts(spark: SparkSession, data_dir: str, test_month: str = TEST_MONTH) -> DataFrame:
     """Estimate how many support tickets a defect will cause if it reaches customers."""
-    records = _read_records(spark, data_dir, test_month)
-    positives = train_rows(records).where(F.col("label") == 1)
-    estimator = fit_ticket_regressor(positives, complete_columns(positives, FEATURES))
+    estimated = _estimate(_read_records(spark, data_dir, test_month), "tickets")
     actual = nan_to_null(F.col("tickets_count")).alias("tickets_count")
-    return _estimate(records, estimator, "predicted_tickets").select("record_id", "label", actual, "predicted_tickets")
+    return estimated.select("record_id", "label", actual, F.col("estimate").alias("predicted_tickets"))
 
 
 def estimate_days_to_conversion(
@@ -82,20 +86,20 @@ def estimate_days_to_conversion(
 
     With ``calendar``, the month and year of submission are features too.
     """
-    records = _read_records(spark, data_dir, test_month)
-    positives = train_rows(records).where(F.col("label") == 1)
-    estimator = fit_days_regressor(positives, complete_columns(positives, FEATURES), calendar)
+    estimated = _estimate(_read_records(spark, data_dir, test_month), "days_calendar" if calendar else "days")
     actual = days_taken().alias("days_taken")
-    return _estimate(records, estimator, "predicted_days").select("record_id", "label", actual, "predicted_days")
+    return estimated.select("record_id", "label", actual, F.col("estimate").alias("predicted_days"))
 
 
 def _read_records(spark: SparkSession, data_dir: str, test_month: str) -> DataFrame:
-    return model_records(read_table(spark, data_dir, "defects"), test_month)
+    """The records of all projects as one cluster."""
+    return model_records(read_table(spark, data_dir, "defects"), test_month).withColumn("cluster_id", F.lit(0))
 
 
-def _estimate(records: DataFrame, estimator: CountEstimator, name: str) -> DataFrame:
-    estimated = estimator.estimate(holdout_rows(records), name)
-    return estimated.limit(0) if estimator.regression is None else estimated
+def _estimate(records: DataFrame, name: str) -> DataFrame:
+    positives = train_rows(records).where(F.col("label") == 1)
+    (estimators,) = fit_estimators(positives, [(0, FEATURES)], EstimatorPlan(names=(name,)))
+    return list_estimates(holdout_rows(records), {0: estimators})
 
 
 def _no_scores(spark: SparkSession, *scores: str) -> DataFrame:

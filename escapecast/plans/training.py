@@ -7,27 +7,39 @@ and ``feature_log`` the features that each training run selected.
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from escapecast.concurrency import concurrently, for_each
 from escapecast.defaults import TEST_MONTH
-from escapecast.domain import CATEGORICAL_FEATURES, FEATURES, TEXT_FIELDS, FeatureSet
+from escapecast.domain import CATEGORICAL_FEATURES, FEATURES, FeatureSet
 from escapecast.functions.dates import days_taken
 from escapecast.functions.numbers import nan_to_null
-from escapecast.models.bundle import ESTIMATES, Bundle, fit_bundles, save_bundle
-from escapecast.models.learners import TreeSettings
+from escapecast.models.bundle import (
+    ESTIMATES,
+    OUTCOME_COLUMNS,
+    Bundle,
+    batch_predict,
+    fit_bundles,
+    load_estimators,
+    save_bundles,
+    with_inputs,
+)
+from escapecast.models.cross_fitting import copies_to_fit, whole_models
+from escapecast.models.estimators import NETWORK, RIDGE, EstimatorPlan, Estimators, fit_estimators, list_estimates
 from escapecast.models.network import TrainingPlan, fit_sequence_networks
+from escapecast.models.saving import load_models, save_models
 from escapecast.models.stacking import StackingPlan
-from escapecast.models.tabular import TabularModel, fit_tabular_classifiers
-from escapecast.models.text import TextModel
+from escapecast.models.tabular import fit_tabular_classifiers
+from escapecast.models.text import with_tokens
+from escapecast.models.trees import Forest, TreeSettings
+from escapecast.models.word_pairs import TERMS, fit_word_pair_classifiers
+from escapecast.models.wording import DEFAULT_TEXT_MODEL, score_wording
 from escapecast.operators.evaluation import reaches_cutoff, roc_summary
-from escapecast.operators.relational import empty_table, first_per_key, local_table, project_columns, union_tables
-from escapecast.plans.population import balanced_train_rows, file_by_cluster, holdout_rows, read_population
-from escapecast.plans.text import cluster_vocabularies, token_sequences
+from escapecast.operators.relational import empty_table, first_per_key, local_table, per_key
+from escapecast.plans.population import balanced_train_rows, holdout_rows, read_population, train_rows
+from escapecast.plans.text import cluster_vocabularies, texts_of, token_sequences
 from escapecast.sources.loads import EVERYTHING, new_load
 from escapecast.sources.store import StoredTable, publish
 from escapecast.workspace import materialize, output_folder
@@ -38,7 +50,8 @@ HOLDOUT_SCHEMA = """
     cluster_id int, identifier string, label int, found_during string, stacked_score double, cutoff double,
     predicted_tickets int, predicted_days int, tickets_count double, days_taken bigint, defect_id bigint"""
 
-_BUNDLE_COLUMNS = (*TEXT_FIELDS, "submitted_at", "label", "converted_at", "tickets_count")
+_WORD_PAIR_SCHEMA = """
+    cluster_id int, record_id bigint, label int, known_pairs int, weight_sum double, probability double"""
 
 
 def model_folder(training_dir: str) -> str:
@@ -46,6 +59,11 @@ def model_folder(training_dir: str) -> str:
     return f"{training_dir}/models"
 
 
+def network_folder(training_dir: str) -> str:
+    """Where ``train_embedding_estimators`` keeps the ticket and day networks."""
+    return f"{training_dir}/estimator_networks"
+
+
 def holdout_table(spark: SparkSession, training_dir: str, schema: StructType | str = HOLDOUT_SCHEMA) -> StoredTable:
     """The scored holdouts, kept per cluster so that retraining one leaves the others alone."""
     return StoredTable(spark, f"{training_dir}/holdout_scores", schema, split_by=["cluster_id"])
@@ -62,19 +80,24 @@ def trainable_clusters(train: DataFrame) -> list[int]:
     return sorted(row["cluster_id"] for row in clusters.where("has_both").collect())
 
 
-def score_holdout(holdout: DataFrame, bundle: Bundle) -> tuple[DataFrame, Row]:
-    """One cluster's holdout rows as published, and the ROC summary of their stacked scores.
+def score_holdout(holdout: DataFrame, bundles: Mapping[int, Bundle]) -> tuple[DataFrame, dict[int, float | None]]:
+    """Each holdout defect's first record as published, and the cutoff that each cluster's stacked scores suggest.
 
     Only rows strictly above the cutoff show estimates beside what really happened.
     """
+    shown = ["cluster_id", "identifier", "defect_id", "label", "found_during"]
+    records = with_inputs(holdout, bundles, *shown, "record_id", *OUTCOME_COLUMNS)
+    predicted = batch_predict(first_per_key(records, ["cluster_id", "identifier"], ["record_id"]), bundles)
     actuals = {"tickets_count": nan_to_null(F.col("tickets_count")), "days_taken": days_taken()}
-    shown = ["cluster_id", "identifier", "defect_id", "label", "found_during", "stacked_score", *ESTIMATES, *actuals]
-    scored = materialize(bundle.predict(holdout).withColumns(actuals).select(*shown))
-    summary = roc_summary(scored, "stacked_score").first()
-    cutoff = F.lit(summary["cutoff"]).cast("double")
+    scored = materialize(predicted.withColumns(actuals).select(*shown, "stacked_score", *ESTIMATES, *actuals))
+    summaries = roc_summary(scored, "stacked_score", ["cluster_id"]).collect()
+    for summary in summaries:
+        logger.info("Holdout: %s", summary.asDict())
+    cutoffs = {summary["cluster_id"]: summary["cutoff"] for summary in summaries}
+    cutoff = per_key(F.col("cluster_id"), cutoffs, "double")
     flagged = reaches_cutoff(F.col("stacked_score"), cutoff, inclusive=False)
     gated = scored.withColumns({name: F.when(flagged, F.col(name)) for name in (*ESTIMATES, *actuals)})
-    return gated.withColumn("cutoff", cutoff), summary
+    return gated.withColumn("cutoff", cutoff), cutoffs
 
 
 def train_cluster_models(
@@ -84,37 +107,30 @@ def train_cluster_models(
     test_month: str = TEST_MONTH,
     cluster_ids: Sequence[int] | None = None,
     trees: int = TreeSettings.trees,
-    text_model: str = TextModel.kind,
+    text_model: str = DEFAULT_TEXT_MODEL,
     features: Sequence[str] = FEATURES,
     categorical: Sequence[str] = CATEGORICAL_FEATURES,
     missing_days: int | None = None,
+    estimator_model: str = RIDGE,
 ) -> DataFrame:
     """Train and save the models of all or some clusters, and return the stored holdout scores.
 
     Only the trained clusters' bundles and holdouts are replaced. Of the ``features``, those listed in
     ``categorical`` are categories and the others numbers. The ``text_model`` is a ``regression`` on the
-    terms used, or the order-aware ``network``, which needs thousands of records per cluster.
+    terms used, one on weighted ``word_pairs``, or the order-aware ``network``, which needs thousands of
+    records per cluster. The ``estimator_model`` of tickets and days is a ``ridge`` or a ``network``.
     ``missing_days`` is learned for converted records without a date, which are otherwise left out.
     """
     output, feature_set = output_folder(spark, output_dir), FeatureSet.of(features, categorical)
+    plans = StackingPlan(TreeSettings(trees=trees), text_model), EstimatorPlan(estimator_model, missing_days)
     population = read_population(spark, data_dir, test_month, cluster_ids)
-    stages = [partial(stage, population, feature_set.names) for stage in (stage_train, _stage_holdout)]
-    train, holdout = concurrently(spark, *stages)
-    plan = StackingPlan(TreeSettings(trees=trees), text_model)
-    bundles = fit_bundles(train, trainable_clusters(train), [feature_set], plan, missing_days)
-
-    def publish_cluster(cluster_id: int) -> tuple[TabularModel, DataFrame]:
-        (bundle,), in_cluster = bundles[cluster_id], F.col("cluster_id") == cluster_id
-        scored, summary = score_holdout(holdout.where(in_cluster), bundle)
-        logger.info("Holdout of cluster %d: %s", cluster_id, summary.asDict())
-        save_bundle(spark, replace(bundle, cutoff=summary["cutoff"]), model_folder(output), cluster_id)
-        return bundle.conversion.tabular, scored
-
-    trained = for_each(spark, bundles, publish_cluster)
+    fitted = fit_bundles(balanced_train_rows(population), [feature_set], *plans)
+    bundles = {cluster_id: bundle for cluster_id, (bundle,) in fitted.items()}
+    scores, cutoffs = score_holdout(holdout_rows(population), bundles)
+    save_bundles(spark, model_folder(output), {n: replace(own, cutoff=cutoffs.get(n)) for n, own in bundles.items()})
     table = holdout_table(spark, output)
-    scores = union_tables(empty_table(spark, HOLDOUT_SCHEMA), *[scored for _, scored in trained.values()])
-    table.replace(scores, parts=list(trained))
-    log_features(spark, output, {cluster_id: model for cluster_id, (model, _) in trained.items()})
+    table.replace(scores, parts=list(bundles))
+    log_features(spark, output, {cluster_id: bundle.conversion.tabular for cluster_id, bundle in bundles.items()})
     return table.read().drop("defect_id")
 
 
@@ -141,7 +157,7 @@ def select_important_features(
     """Find, per cluster, which features boosted trees actually use; save and log the selection."""
     output = output_folder(spark, output_dir)
     balanced = balanced_train_rows(read_population(spark, data_dir, test_month))
-    train = file_by_cluster(balanced.select("cluster_id", "record_id", "label", *FEATURES))
+    train = materialize(balanced.select("cluster_id", "record_id", "label", *FEATURES))
     models = fit_tabular_classifiers(train, "cluster_id", trainable_clusters(train), TreeSettings(trees=trees))
     log_features(spark, output, models)
     rows = [
@@ -187,20 +203,63 @@ def train_sequence_text_network(
     return scored.select("cluster_id", "record_id", "label", "probability")
 
 
-def stage_train(population: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The balanced training records with all that a bundle learns from, stored per cluster."""
-    columns = ["cluster_id", "record_id", *features, *_BUNDLE_COLUMNS]
-    return file_by_cluster(project_columns(balanced_train_rows(population), columns))
+def train_word_pair_text_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_month: str = TEST_MONTH
+) -> DataFrame:
+    """Train and save each cluster's text model on words and word pairs, and score the holdout from the saved files.
+
+    A term's weight is its rarity among all the cluster's training records, and the regression learns from the balanced
+    ones. ``known_pairs`` counts a holdout record's pairs that training has seen and ``weight_sum`` adds up its terms'
+    weights, both with repeats.
+    """
+    population, folder = read_population(spark, data_dir, test_month), f"{output_folder(spark, output_dir)}/word_pairs"
+    shown = ["cluster_id", "record_id", "label"]
+    tokenized = with_tokens(texts_of(train_rows(population), "cluster_id", "label", "split"))
+    corpus = materialize(tokenized.select(*shown, "split", "tokens"))
+    train = balanced_train_rows(corpus)
+    if not (copies := copies_to_fit(train, folded=False)):
+        return empty_table(spark, _WORD_PAIR_SCHEMA)
+    models = whole_models(fit_word_pair_classifiers(train, copies, corpus=corpus))
+    save_models(spark, folder, models)
+    holdout = texts_of(holdout_rows(population), "cluster_id", "label")
+    return score_wording(holdout, load_models(spark, folder, models)).select(
+        *shown,
+        F.size(F.array_remove(F.col(TERMS)["is_pair"], False)).alias("known_pairs"),
+        F.aggregate(F.col(TERMS)["weight"], F.lit(0.0), lambda total, weight: total + weight).alias("weight_sum"),
+        "probability",
+    )
+
+
+def train_embedding_estimators(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_month: str = TEST_MONTH,
+    trees: int = TreeSettings.trees,
+) -> DataFrame:
+    """Train and save each cluster's ticket and day networks, and estimate the holdout from the saved files.
+
+    Unlike the ridge regressions, they learn how attribute values act together. Give the output folder to a scoring job
+    as ``network_dir`` to have it use them. ``trees`` is the size of the forests that select their features.
+    """
+    population, folder = read_population(spark, data_dir, test_month), network_folder(output_folder(spark, output_dir))
+    plan = EstimatorPlan(NETWORK, names=("tickets", "days"))
+    estimated = list_estimates(holdout_rows(population), saved_estimators(population, folder, trees, plan))
+    return estimated.select("cluster_id", "estimator", "record_id", "label", "actual", "estimate")
 
 
-def log_features(spark: SparkSession, output_dir: str, models: Mapping[int, TabularModel]) -> None:
+def saved_estimators(population: DataFrame, folder: str, trees: int, plan: EstimatorPlan) -> dict[int, Estimators]:
+    """Fit each cluster's estimators on the features that its trees select, save them, and return them as reloaded."""
+    spark, columns = population.sparkSession, ["cluster_id", "record_id", "label", *FEATURES, *OUTCOME_COLUMNS]
+    train = materialize(balanced_train_rows(population).select(*columns))
+    forests = fit_tabular_classifiers(train, "cluster_id", trainable_clusters(train), TreeSettings(trees=trees))
+    selections = [(cluster_id, forest.selected_features) for cluster_id, forest in forests.items()]
+    save_models(spark, folder, dict(zip(forests, fit_estimators(train.where(F.col("label") == 1), selections, plan))))
+    return load_estimators(spark, folder, forests)
+
+
+def log_features(spark: SparkSession, output_dir: str, models: Mapping[int, Forest]) -> None:
     """Append each cluster's selected features to the feature log."""
     rows = [(cluster_id, ",".join(model.selected_features)) for cluster_id, model in models.items()]
     entries = local_table(spark, "cluster_id int, features string", rows)
     feature_log(spark, output_dir).append(entries.withColumn("trained_at", F.current_timestamp()))
-
-
-def _stage_holdout(population: DataFrame, features: Sequence[str]) -> DataFrame:
-    columns = ["cluster_id", "identifier", "record_id", "defect_id", "found_during", *features, *_BUNDLE_COLUMNS]
-    holdout = project_columns(holdout_rows(population), columns)
-    return materialize(first_per_key(holdout, ["cluster_id", "identifier"], ["record_id"]), ["cluster_id"])

@@ -1,35 +1,26 @@
 """How far the models can be trusted: with other features, against a plain mean, and at other times."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escapecast.concurrency import for_each
 from escapecast.defaults import TEST_MONTH
-from escapecast.domain import CATEGORICAL_FEATURES, FEATURES, TEXT_FIELDS, FeatureSet
-from escapecast.functions.dates import days_taken
-from escapecast.functions.numbers import finite_or_null
-from escapecast.models.bundle import batch_predict, cluster_folder, fit_bundles, load_bundles, save_bundle
-from escapecast.models.estimators import Estimators
-from escapecast.models.learners import TreeSettings
+from escapecast.domain import CATEGORICAL_FEATURES, FEATURES, FeatureSet
+from escapecast.models.bundle import batch_predict, fit_bundles, load_bundles, save_bundles, with_inputs
+from escapecast.models.estimators import EstimatorPlan, list_estimates, targets
 from escapecast.models.stacking import SCORES, StackingPlan
-from escapecast.models.tabular import fit_tabular_classifiers
+from escapecast.models.tabular import fit_tabular_classifiers, score_attributes
+from escapecast.models.trees import TreeSettings
 from escapecast.operators.evaluation import roc_summary
 from escapecast.operators.joins import with_group_values
-from escapecast.operators.relational import (
-    empty_table,
-    local_table,
-    named_values,
-    project_columns,
-    union_tables,
-    where_equal,
-)
-from escapecast.plans.population import balanced_train_rows, file_by_cluster, holdout_rows, read_population
-from escapecast.plans.training import log_features, model_folder, stage_train, trainable_clusters
-from escapecast.sources.loads import EVERYTHING, new_load
+from escapecast.operators.relational import local_table, named_values, union_tables
+from escapecast.operators.sizing import use_all_cores
+from escapecast.plans.population import balanced_train_rows, holdout_rows, read_population, train_rows
+from escapecast.plans.training import log_features, model_folder, saved_estimators
 from escapecast.sources.store import publish
 from escapecast.workspace import materialize, output_folder
 
@@ -71,18 +62,18 @@ def compare_feature_lists(
     if not lists or len(dict(lists)) < len(lists):
         raise ValueError("there must be feature lists, each with a name of its own")
     output, population = output_folder(spark, output_dir), read_population(spark, data_dir, test_month)
-    all_columns = [column for _, columns in lists for column in columns]
-    train, shown = stage_train(population, all_columns), ["cluster_id", "record_id", "label"]
-    holdout = file_by_cluster(project_columns(holdout_rows(population), [*shown, *all_columns, *TEXT_FIELDS]))
     feature_sets = [FeatureSet.of(columns, categorical) for _, columns in lists]
-    fitted = fit_bundles(train, trainable_clusters(train), feature_sets, StackingPlan(TreeSettings(trees=trees)))
+    fitted = fit_bundles(balanced_train_rows(population), feature_sets, StackingPlan(TreeSettings(trees=trees)))
+    shown = ["cluster_id", "record_id", "label"]
 
     def save_and_score(place: int) -> DataFrame:
         name, bundles = lists[place].name, {cluster_id: own[place] for cluster_id, own in fitted.items()}
         folder = f"{output}/feature_lists/{name}"
-        for_each(spark, bundles, lambda cluster: save_bundle(spark, bundles[cluster], model_folder(folder), cluster))
+        save_bundles(spark, model_folder(folder), bundles)
         log_features(spark, folder, {cluster: bundle.conversion.tabular for cluster, bundle in bundles.items()})
-        scored = batch_predict(holdout, load_bundles(spark, model_folder(folder), bundles))
+        saved = load_bundles(spark, model_folder(folder), bundles)
+        holdout = use_all_cores(with_inputs(holdout_rows(population), saved, *shown), "record_id", 2**21)
+        scored = batch_predict(holdout, saved)
         return materialize(scored.select(F.lit(name).alias("feature_list"), *shown, *SCORES))
 
     scores = union_tables(*for_each(spark, range(len(lists)), save_and_score).values())
@@ -106,21 +97,13 @@ def evaluate_saved_estimators(
     record's estimate is published beside its actual value in ``judged_estimates``.
     """
     output, population = output_folder(spark, output_dir), read_population(spark, data_dir, test_month)
-    columns = ["cluster_id", "record_id", "label", *FEATURES, "submitted_at", "converted_at", "tickets_count"]
-    train, is_positive = file_by_cluster(balanced_train_rows(population).select(*columns)), F.col("label") == 1
-    selectors = fit_tabular_classifiers(train, "cluster_id", trainable_clusters(train), TreeSettings(trees=trees))
-
-    def save_and_reload(cluster_id: int) -> Estimators:
-        positives = train.where(is_positive & (F.col("cluster_id") == cluster_id))
-        with new_load(spark, cluster_folder(f"{output}/estimators", cluster_id), EVERYTHING) as folder:
-            Estimators.fit(positives, selectors[cluster_id].selected_features, missing_days).save(spark, folder)
-        return Estimators.load(spark, folder)
-
-    estimators = for_each(spark, selectors, save_and_reload)
-    holdout = file_by_cluster(holdout_rows(population).where(is_positive).select(*columns))
-    judged = publish(_estimates(holdout, estimators, fewest_tickets), f"{output}/judged_estimates")
+    estimators = saved_estimators(population, f"{output}/estimators", trees, EstimatorPlan(missing_days=missing_days))
+    positives = population.where(F.col("label") == 1)
+    raised = F.greatest("estimate", F.when(F.col("estimator") == "tickets", fewest_tickets)).alias("estimate")
+    estimated = list_estimates(holdout_rows(positives), estimators).dropna(subset="actual")
+    judged = publish(estimated.select(*_ESTIMATOR_KEY, "record_id", raised, "actual"), f"{output}/judged_estimates")
     used = [(cluster_id, list(own.tickets.features)) for cluster_id, own in estimators.items()]
-    errors = _estimator_errors(train.where(is_positive), judged, missing_days)
+    errors = _estimator_errors(train_rows(positives), judged, missing_days)
     described = errors.join(local_table(spark, "cluster_id int, features array<string>", used), "cluster_id")
     return described.select(*_ESTIMATOR_KEY, "features", "trained", "judged", "mean_error", "bias", "baseline_error")
 
@@ -138,7 +121,7 @@ def walk_forward_validation(
     The counts and the AUC of each date and cluster are published in ``walk_forward_summary``.
     """
     windows = known_at(read_population(spark, data_dir), test_starts, test_months)
-    windows = materialize(windows.select(*_WINDOW_KEY, "record_id", "split", "label", *FEATURES), _WINDOW_KEY)
+    windows = materialize(windows.select(*_WINDOW_KEY, "record_id", "split", "label", *FEATURES))
     counts = [
         F.count_if((F.col("split") == split) & (F.col("label") == label)).alias(f"{role}_{kind}")
         for split, role in (("train", "train"), ("holdout", "test"))
@@ -148,15 +131,10 @@ def walk_forward_validation(
     trainable = sorted(sizes.where(F.least("train_positives", "train_negatives") > 0).select(*_WINDOW_KEY).collect())
     numbered = [(number, *key) for number, key in enumerate(trainable)]
     numbers = local_table(spark, "model int, test_start date, cluster_id int", numbered)
-    train = materialize(balanced_train_rows(windows, tuple(_WINDOW_KEY)).join(numbers, _WINDOW_KEY), ["model"])
+    train = materialize(balanced_train_rows(windows, tuple(_WINDOW_KEY)).join(numbers, _WINDOW_KEY))
     models = fit_tabular_classifiers(train, "model", range(len(trainable)), TreeSettings(trees=trees))
-
-    def score(number: int) -> DataFrame:
-        tested = where_equal(holdout_rows(windows), **trainable[number].asDict())
-        return materialize(models[number].score(tested).select(*_WINDOW_KEY, "record_id", "label", "probability"))
-
-    none = empty_table(spark, "test_start date, cluster_id int, record_id bigint, label int, probability double")
-    scores = union_tables(none, *for_each(spark, models, score).values())
+    tested = score_attributes(holdout_rows(windows).join(numbers, _WINDOW_KEY), models, key="model")
+    scores = materialize(tested.select(*_WINDOW_KEY, "record_id", "label", "probability"))
     aucs = roc_summary(scores, "probability", _WINDOW_KEY).select(*_WINDOW_KEY, "auc")
     summary = publish(sizes.join(aucs, _WINDOW_KEY, "left"), f"{output_folder(spark, output_dir)}/walk_forward_summary")
     described = with_group_values(scores, summary, _WINDOW_KEY)
@@ -177,27 +155,9 @@ def known_at(records: DataFrame, test_starts: Sequence[date], test_months: int)
     return usable.withColumns({"split": split, "label": known_label})
 
 
-def _targets(missing_days: int | None = None) -> dict[str, Column]:
-    days = F.coalesce(days_taken(), F.lit(missing_days)).cast("double")
-    return {"tickets": finite_or_null(F.col("tickets_count")), "days": days, "days_calendar": days}
-
-
-def _estimates(positives: DataFrame, estimators: Mapping[int, Estimators], fewest_tickets: int) -> DataFrame:
-    schema = "cluster_id int, estimator string, record_id bigint, estimate int, actual double"
-    tables = [empty_table(positives.sparkSession, schema)]
-    for cluster_id, own in estimators.items():
-        for name, estimator in own._asdict().items():
-            if estimator.regression is not None:
-                estimated = estimator.estimate(positives.where(F.col("cluster_id") == cluster_id), "estimate")
-                raised = F.greatest("estimate", F.lit(fewest_tickets if name == "tickets" else 0))
-                shown = {"estimator": F.lit(name), "estimate": raised, "actual": _targets()[name]}
-                tables.append(estimated.withColumns(shown).select(*tables[0].columns))
-    return union_tables(*tables).dropna(subset="actual")
-
-
 def _estimator_errors(positives: DataFrame, judged: DataFrame, missing_days: int | None) -> DataFrame:
-    targets = positives.select("cluster_id", named_values(_targets(missing_days), "estimator", "target")).dropna()
-    trained = targets.groupBy(*_ESTIMATOR_KEY).agg(F.count("*").alias("trained"), F.avg("target").alias("mean"))
+    known = positives.select("cluster_id", named_values(targets(missing_days), "estimator", "target")).dropna()
+    trained = known.groupBy(*_ESTIMATOR_KEY).agg(F.count("*").alias("trained"), F.avg("target").alias("mean"))
     errors = with_group_values(judged, trained, _ESTIMATOR_KEY).groupBy(*_ESTIMATOR_KEY).agg(
         F.count("*").alias("judged"),
         F.avg(F.abs(F.col("estimate") - F.col("actual"))).alias("mean_error"),

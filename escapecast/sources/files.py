@@ -1,4 +1,4 @@
-"""Folder listings and small JSON files on any file system that Spark can reach."""
+"""Folder listings and small files on any file system that Spark can reach."""
 
 import json
 from typing import Any
@@ -25,25 +25,36 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
 
 def write_json(spark: SparkSession, file: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is an error."""
+    write_bytes(spark, file, json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, file: str) -> Any:
+    """The content of a JSON file, or ``None`` if there is no such file."""
+    content = read_bytes(spark, file)
+    return None if content is None else json.loads(content)
+
+
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is an error."""
     file_system, path = locate(spark, file)
     draft = path.suffix(".draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
         raise FileExistsError(file)
 
 
-def read_json(spark: SparkSession, file: str) -> Any:
-    """The content of a JSON file, or ``None`` if there is no such file."""
+def read_bytes(spark: SparkSession, file: str) -> bytes | None:
+    """The content of a small file, or ``None`` if there is no such file."""
     file_system, path = locate(spark, file)
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

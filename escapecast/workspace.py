@@ -59,3 +59,20 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = scratch_folder(spark, "table")
     df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class RollingTable:
+    """A scratch table that an iterative job writes again and again. Only its latest version takes up space."""
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store ``df``, which may read the version before, and then remove that version."""
+        spark, outdated = df.sparkSession, self._own_folder
+        self._own_folder = scratch_folder(spark, "table")
+        df.write.parquet(self._own_folder)
+        if outdated:
+            file_system, path = locate(spark, outdated)
+            file_system.delete(path, True)
+        return spark.read.schema(df.schema).parquet(self._own_folder)

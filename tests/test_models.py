@@ -6,22 +6,17 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from escapecast.domain import FEATURES
-from escapecast.models import learners
-from escapecast.models.cross_fitting import copies_to_fit, with_folds
-from escapecast.models.estimators import CountEstimator, complete_columns
-from escapecast.models.learners import Convergence
-from escapecast.models.text import fit_text_classifier
+from escapecast.models import passes
+from escapecast.models.cross_fitting import Copy, copies_to_fit, with_folds
 from escapecast.plans import experiments, forecasts, population, training
 from escapecast.plans.defects_sql import DAYS_TAKEN_SQL
 from escapecast.plans.population_sql import MODEL_RECORDS_SQL
 from escapecast.session import session_settings
 from escapecast.sources.formats import CSV
 from escapecast.sources.tables import read_table
-from tests.support import assert_same_rows, auc_of, rows_of, run_sql, table_rows
+from tests.support import assert_same_rows, auc_of, counted_jobs, rows_of, run_sql, table_rows
 
 pytestmark = pytest.mark.fits_models
 
@@ -100,20 +95,8 @@ def test_jobs_default_to_their_full_number_of_trees():
         assert {inspect.signature(job).parameters["trees"].default for job in jobs} == {trees}
 
 
-def test_regressions_end_on_their_tolerance_and_a_ceiling_is_reported(spark, sample_dir, caplog):
-    train = population.train_rows(population.model_records(read_table(spark, sample_dir, "defects")))
-    positives = train.where("label = 1")
-    tickets = CountEstimator(complete_columns(positives, FEATURES))
-    for model in (fit_text_classifier(train), tickets.fit(positives, F.col("tickets_count"))):
-        *_, before, last = history = model.regression.summary.objectiveHistory
-        assert len(history) < Convergence.most_iterations and before - last < 1e-5 * history[0]
-    assert "converged" not in caplog.text
-    tickets.fit(positives, F.col("tickets_count"), Convergence(most_iterations=2))
-    assert "had not converged after 2 passes" in caplog.text
-
-
 def test_scores_do_not_depend_on_the_sessions_parallelism(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(learners, "ROWS_PER_TRAINING_TASK", 50)
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 50)
     scores = []
     for partitions in ("2", "12"):
         with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
@@ -125,7 +108,7 @@ def test_two_records_of_a_label_reach_both_folds(spark):
     records = spark.range(400).selectExpr("id % 40 AS cluster_id", "id AS record_id", "int(id < 80) AS label")
     folded = with_folds(records, ["cluster_id"])
     assert folded.select("cluster_id", "label", "fold").distinct().count() == 40 * 2 * 2
-    assert copies_to_fit(folded.where("cluster_id = 0")) == {0: 10, 1: 5, 2: 5}
+    assert copies_to_fit(folded.where("cluster_id = 0")) == {Copy(0): 10, Copy(0, 1): 5, Copy(0, 2): 5}
 
 
 def test_the_stacked_job_reads_whole_texts(spark, write_tables):
@@ -173,7 +156,9 @@ def test_oversampled_experiment_scores_only_real_test_records(spark, sample_dir)
 
 
 def test_grid_search_shares_its_folds_and_refits_the_best(spark, sample_dir, tmp_path):
-    rows = experiments.grid_search_classifier(spark, sample_dir, str(tmp_path), trees=3).collect()
+    with counted_jobs(spark) as jobs:
+        rows = experiments.grid_search_classifier(spark, sample_dir, str(tmp_path)).collect()
+    assert len(jobs) < 100
     assert sorted(row[:2] for row in rows) == [(percent, fold) for percent in (60, 70) for fold in range(1, 6)]
     assert len({row[1:4] for row in rows}) == 5
     assert max(row["positives"] for row in rows) - min(row["positives"] for row in rows) <= 1

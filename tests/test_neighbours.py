@@ -138,3 +138,13 @@ def test_wide_neighbours_are_true_distances_and_nearly_all_among_the_nearest(spa
     for key, _, other, distance in found:
         assert key != other and distance == pytest.approx(np.linalg.norm(np.subtract(points[key], points[other])))
     assert np.mean([distance <= np.sqrt(exact[key][-1][0]) for key, _, _, distance in found]) >= 0.97
+
+
+def test_groups_are_oversampled_together_as_each_would_be_alone(spark):
+    random, schema = np.random.default_rng(0), "part int, id long, point array<double>, label int"
+    sizes = {1: 60, 2: 8, 5: 3}
+    rows = [(part, n, random.random(2).tolist(), int(n % 4 == 0)) for part, size in sizes.items() for n in range(size)]
+    points = local_table(spark, schema, rows)
+    alone = [(part, *row) for part in sizes for row in borderline_smote(points.where(f"part = {part}")).collect()]
+    assert sorted(map(tuple, borderline_smote(points, group="part").collect())) == sorted(alone)
+    assert len(alone) == 30 + 4

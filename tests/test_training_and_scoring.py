@@ -9,16 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from escapecast.defaults import EXCLUDED_PROJECTS, RUN_DAY
-from escapecast.models.bundle import PREDICTIONS, fit_bundles, load_bundle, load_bundles, save_bundle
-from escapecast.models.learners import TreeSettings
+from escapecast.domain import FEATURES
+from escapecast.models import applying
+from escapecast.models.bundle import PREDICTIONS, batch_predict, fit_bundles, load_bundle, load_bundles, save_bundles
 from escapecast.models.stacking import StackingPlan
+from escapecast.models.trees import TreeSettings
 from escapecast.plans import backtest, population, scoring, training, views
 from escapecast.plans.catalog_sql import ENABLED_SCORING_QUERIES_SQL
 from escapecast.plans.population_sql import CLUSTER_MEMBERS_SQL, TRAINING_POPULATION_SQL
 from escapecast.plans.views_sql import SCORING_CANDIDATES_SQL, VIEW_ROUTES_SQL
 from escapecast.sources.tables import read_table
 from escapecast.streaming.jobs import stream_defect_scoring
-from tests.support import add_file, assert_same_rows, auc_of, rows_of, run_sql, table_rows
+from tests.support import add_file, assert_same_rows, auc_of, physical_plan, rows_of, run_sql, table_rows
 
 pytestmark = pytest.mark.fits_models
 
@@ -96,8 +98,8 @@ def test_saved_bundles_repeat_the_holdout_scores_and_cover_the_stock(sample_dir,
 def test_a_reloaded_bundle_scores_a_lone_record_with_shuffled_columns_as_before(spark, small_dir, tmp_path):
     records = population.model_records(read_table(spark, small_dir, "defects"))
     train = population.train_rows(records).withColumn("cluster_id", F.lit(7))
-    (bundle,) = fit_bundles(train, [7], plan=StackingPlan(TreeSettings(trees=3)))[7]
-    save_bundle(spark, bundle, str(tmp_path), 7)
+    (bundle,) = fit_bundles(train, plan=StackingPlan(TreeSettings(trees=3)))[7]
+    save_bundles(spark, str(tmp_path), {7: bundle})
     before = rows_of(bundle.predict(records, calendar=True), "record_id", *PREDICTIONS)
     reloaded = load_bundle(spark, str(tmp_path), 7)
     alone = records.where(F.col("record_id") == before[-1][0]).select(*records.columns[::-1])
@@ -108,10 +110,49 @@ def test_a_reloaded_bundle_scores_a_lone_record_with_shuffled_columns_as_before(
 
 def test_bundles_have_all_their_trees_and_estimate_from_selected_features(spark, training_dir):
     for bundle in load_bundles(spark, training.model_folder(training_dir)).values():
-        assert bundle.conversion.tabular.trees.getNumTrees == bundle.conversion.stacker.getNumTrees == 100
+        assert len(bundle.conversion.tabular.trees) == len(bundle.conversion.stacker.trees) == 100
         assert all(set(own.features) <= set(bundle.conversion.tabular.selected_features) for own in bundle.estimators)
 
 
+def test_forty_clusters_are_scored_by_the_plan_of_four(spark, sample_dir, training_dir, predictions, monkeypatch):
+    four = load_bundles(spark, training.model_folder(training_dir))
+    forty = {cluster_id: four[(cluster_id - 1) % 4 + 1] for cluster_id in range(1, 41)}
+    records = read_table(spark, sample_dir, "defects").selectExpr("*", "int(record_id % 40 + 1) AS cluster_id")
+    small, large = (physical_plan(batch_predict(records, bundles)) for bundles in (four, forty))
+    assert small.count("\n") == large.count("\n") and "Exchange" not in large
+    assert large.count(") Scan parquet") == large.count(") ArrowEvalPython") == 1
+
+    expected = [row for (cluster_id, record_id), row in predictions.items() if cluster_id == record_id % 4 + 1]
+    assert_same_rows(rows_of(batch_predict(records, forty), "record_id", *PREDICTIONS), expected)
+    monkeypatch.setattr(applying, "SHIPPED_BYTES", 2**23)
+    in_several_scans = batch_predict(records, forty)
+    assert "Union" in physical_plan(in_several_scans)
+    assert_same_rows(rows_of(in_several_scans, "record_id", *PREDICTIONS), expected)
+
+
+def test_explanations_add_up_to_the_scores_of_the_saved_trees(spark, sample_dir, training_dir, stock, tmp_path):
+    rows = scoring.explain_saved_scores(spark, sample_dir, training_dir, str(tmp_path)).collect()
+    assert {row[:2]: row["tabular_score"] for row in rows} == {key: row["tabular_score"] for key, row in stock.items()}
+    for row in rows:
+        credits = row["contributions"]
+        assert row["base"] + sum(credits) == pytest.approx(row["margin"], abs=1e-9)
+        assert row["tabular_score"] == pytest.approx(100 / (1 + np.exp(-row["margin"])))
+        assert row["top_feature"] == (FEATURES[np.argmax(credits)] if max(credits) > 0 else None)
+        assert credits[FEATURES.index("final_test_escape_indic")] == 0
+
+    train = population.balanced_train_rows(population.read_population(spark, sample_dir)).where("cluster_id = 3")
+    fitted = load_bundle(spark, training.model_folder(training_dir), 3).explain(train).collect()
+    (base,) = {row["base"] for row in rows if row["cluster_id"] == 3}
+    assert base == pytest.approx(np.mean([row["margin"] for row in fitted]))
+    rules = spark.read.parquet(f"{tmp_path}/saved_tree_rules")
+    assert rules.select("cluster_id", "model", "tree").distinct().count() == 4 * 2 * 100
+    leaves = rules.where("cluster_id = 3 AND model = 'tabular' AND tree IN (1, 100)").collect()
+    filled = train.fillna("").fillna(0)
+    reached = filled.agg(*[F.collect_list(F.when(F.expr(leaf["rule"]), F.col("label"))) for leaf in leaves]).first()
+    for leaf, labels in zip(leaves, reached):
+        assert (leaf["records"], leaf["positive_rate"]) == (len(labels), np.mean(labels))
+
+
 def test_one_training_run_serves_the_plain_and_the_calendar_day_estimates(spark, write_tables, tmp_path):
     records = []
     for n in range(124):
@@ -253,7 +294,15 @@ def test_scoring_refuses_a_folder_without_a_training_run(spark, sample_dir, tmp_
 
 @pytest.mark.parametrize(
     "job",
-    [scoring.score_saved_views, scoring.batch_score_defects, backtest.backtest_view_predictions, stream_defect_scoring],
+    [
+        scoring.score_saved_views,
+        scoring.batch_score_defects,
+        scoring.explain_saved_scores,
+        backtest.backtest_view_predictions,
+        stream_defect_scoring,
+        training.train_embedding_estimators,
+        training.train_word_pair_text_models,
+    ],
 )
 def test_empty_tables_give_empty_results(spark, write_tables, job):
     assert job(spark, write_tables()).isEmpty()

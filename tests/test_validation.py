@@ -12,6 +12,7 @@ from escapecast.operators.relational import local_table
 from escapecast.plans import training, validation
 from escapecast.plans.population_sql import TRAINING_POPULATION_SQL
 from escapecast.sources.tables import read_table
+from tests.fixtures import sample_folder
 from tests.support import auc_of, rows_of, run_sql
 
 pytestmark = pytest.mark.fits_models
@@ -30,7 +31,7 @@ def assert_aucs_are_those_of_the_rows(rows, score):
 
 def test_feature_lists_share_their_text_score_and_need_only_their_own_columns(spark, sample_dir, tmp_path):
     lists = [validation.FEATURE_LISTS[1], validation.FeatureList("tiny", ["severity_code"])]
-    rows = validation.compare_feature_lists(spark, sample_dir, str(tmp_path), lists, trees=5).collect()
+    rows = validation.compare_feature_lists(spark, sample_dir, str(tmp_path), lists).collect()
     own, tiny = ({row[1:3]: row for row in rows if row["feature_list"] == name} for name, _ in lists)
     holdout = f"SELECT cluster_id, record_id FROM ({TRAINING_POPULATION_SQL}) WHERE split = 'holdout'"
     assert sorted(own) == sorted(tiny) == sorted(run_sql(sample_dir, holdout))
@@ -67,6 +68,14 @@ def test_estimators_are_judged_on_selected_features_against_the_training_mean(sp
             assert estimates.min() >= 1
 
 
+def test_every_saved_estimator_beats_the_training_mean_on_enough_records(spark):
+    report = validation.evaluate_saved_estimators(spark, sample_folder("sf0.1")).collect()
+    for name in ("tickets", "days", "days_calendar"):
+        own = [(row["judged"], row["mean_error"], row["baseline_error"]) for row in report if row["estimator"] == name]
+        judged, errors, baselines = np.array(own).T
+        assert judged.sum() >= 500 and judged @ errors < 0.8 * judged @ baselines
+
+
 def test_a_past_model_learns_only_the_conversions_known_by_then(spark):
     start, before = datetime(2017, 6, 1), datetime(2017, 5, 31, 23)
     rows = [
