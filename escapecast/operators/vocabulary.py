@@ -1,6 +1,6 @@
 """Counting the terms of a corpus, and replacing terms by their place in a vocabulary."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +20,23 @@ from escapecast.functions.text import (
 from escapecast.operators.joins import lookup_join
 from escapecast.operators.ranking import top_k
 from escapecast.operators.sizing import fits_broadcast
+from escapecast.workspace import materialize
 
 VOCABULARY_SIZE = 5000
 
+Stemmer = Callable[[Column], Column]
 
-def count_tokens(df: DataFrame, text: Column, by: Sequence[str] = ()) -> DataFrame:
+
+def count_tokens(df: DataFrame, text: Column, by: Sequence[str] = (), stemmer: Stemmer = stem) -> DataFrame:
     """Each group's distinct tokens with their ``stem`` and ``occurrences``."""
-    return count_words(df, split_words(text), by)
+    return count_words(df, split_words(text), by, stemmer)
 
 
-def count_words(df: DataFrame, words: Column, by: Sequence[str] = ()) -> DataFrame:
+def count_words(df: DataFrame, words: Column, by: Sequence[str] = (), stemmer: Stemmer = stem) -> DataFrame:
     """``count_tokens`` of texts that are already split. A token is stemmed only once."""
     tokens = df.select(*by, F.explode(words).alias("token")).where(is_token(F.col("token")))
     counts = tokens.groupBy(*by, "token").agg(F.count("*").alias("occurrences"))
-    return counts.select(*by, "token", stem(F.col("token")).alias("stem"), "occurrences")
+    return counts.select(*by, "token", stemmer(F.col("token")).alias("stem"), "occurrences")
 
 
 def rank_terms(token_counts: DataFrame, by: Sequence[str] = (), size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -42,19 +45,27 @@ def rank_terms(token_counts: DataFrame, by: Sequence[str] = (), size: int = VOCA
     return top_k(terms, by, [F.desc("freq"), "term"], size, "idx").select(*by, "term", "idx", "freq")
 
 
-def encode_tokens(df: DataFrame, vocabularies: DataFrame, group: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def encode_tokens(
+    df: DataFrame, vocabularies: DataFrame, group: str, length: int = SEQUENCE_LENGTH, stemmer: Stemmer = stem
+) -> DataFrame:
     """Replace the array ``tokens`` by ``sequence``: the indexes of its last stems, padded in front.
 
     Each row uses the vocabulary of its ``group``, an integer column. An unknown stem is 0 and keeps
-    its place. No occurrence is stemmed: each term is listed under its two dozen or fewer word forms.
-    Vocabularies within the broadcast threshold are looked up in place, without a shuffle;
-    beyond it the terms are joined, for which the other columns must tell the rows apart.
+    its place. No occurrence is stemmed: each term is listed under its word forms, which for the light
+    stemmer follow from the term, and for any other from the texts' distinct tokens.
+    Forms within the broadcast threshold are looked up in place, without a shuffle;
+    beyond it they are joined, for which the other columns must tell the rows apart.
     """
     shortened = df.withColumn("terms", last_items(F.col("tokens"), length)).drop("tokens")
     entries = vocabularies.select(group, F.col("term").alias("stem"), "idx")
-    forms = entries.withColumn("term", F.explode(possible_forms(F.col("stem"))))
-    forms = forms.where(stem(F.col("term")) == F.col("stem")).drop("stem")
-    indexed = (_look_up_terms if fits_broadcast(entries) else _join_terms)(shortened, forms, group)
+    if stemmer is stem:
+        listed = entries.withColumn("term", F.explode(possible_forms(F.col("stem"))))
+        listed = listed.where(stem(F.col("term")) == F.col("stem"))
+    else:
+        used = shortened.select(group, F.explode_outer("terms").alias("term")).distinct().dropna()
+        listed = materialize(used.withColumn("stem", stemmer(F.col("term")))).join(entries, [group, "stem"])
+    forms = materialize(listed.select(group, "idx", "term"))
+    indexed = (_look_up_terms if fits_broadcast(forms) else _join_terms)(shortened, forms, group)
     return indexed.withColumn("sequence", pad_sequence(F.col("sequence"), length))
 
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from escapecast.defaults import TEST_MONTH
 from escapecast.domain import CATEGORICAL_FEATURES, TEXT_FIELDS
-from escapecast.functions.text import SEQUENCE_LENGTH, combine_text, tokenize
+from escapecast.functions.stemming import full_stem
+from escapecast.functions.text import SEQUENCE_LENGTH, combine_text, stem, tokenize
 from escapecast.operators.encoding import categories
 from escapecast.operators.relational import union_tables
 from escapecast.operators.sizing import use_all_cores
-from escapecast.operators.vocabulary import VOCABULARY_SIZE, count_tokens, encode_tokens, rank_terms
+from escapecast.operators.vocabulary import VOCABULARY_SIZE, Stemmer, count_tokens, encode_tokens, rank_terms
 from escapecast.plans.population import holdout_rows, read_population, train_rows
 from escapecast.sources.store import publish
 from escapecast.sources.tables import read_table
@@ -21,19 +22,21 @@ def texts_of(records: DataFrame, *columns: str) -> DataFrame:
     return use_all_cores(records.select(*columns, "record_id", *TEXT_FIELDS), "record_id")
 
 
-def cluster_vocabularies(population: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+def cluster_vocabularies(population: DataFrame, size: int = VOCABULARY_SIZE, stemmer: Stemmer = stem) -> DataFrame:
     """Each cluster's most frequent stems in the whole texts of its training records."""
-    counts = count_tokens(texts_of(train_rows(population), "cluster_id"), combine_text(), ["cluster_id"])
+    counts = count_tokens(texts_of(train_rows(population), "cluster_id"), combine_text(), ["cluster_id"], stemmer)
     return rank_terms(counts, ["cluster_id"], size)
 
 
-def token_sequences(population: DataFrame, vocabularies: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def token_sequences(
+    population: DataFrame, vocabularies: DataFrame, length: int = SEQUENCE_LENGTH, stemmer: Stemmer = stem
+) -> DataFrame:
     """Each record's ``token_count`` and its ``sequence`` of indexes into its cluster's vocabulary."""
     tokenized = texts_of(population, "cluster_id", "split", "label").withColumn("tokens", tokenize(combine_text()))
     counted = tokenized.select(
         "cluster_id", "record_id", "split", "label", F.size("tokens").alias("token_count"), "tokens"
     )
-    return encode_tokens(counted, vocabularies, "cluster_id", length)
+    return encode_tokens(counted, vocabularies, "cluster_id", length, stemmer)
 
 
 def defect_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,25 @@ def stem_defect_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("stem_occurrences", F.sum("occurrences").over(Window.partitionBy("stem")))
 
 
+def group_word_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the words of the whole corpus into families by full English stemming, so that derived forms meet.
+
+    A family is named after its most frequent word. ``merged_stems`` counts the light stems that it unites.
+    """
+    counts = count_tokens(texts_of(read_table(spark, data_dir, "defects")), combine_text())
+    stemmed = counts.withColumnRenamed("stem", "light_stem").withColumn("stem", full_stem(F.col("token")))
+    # A family has at most one token for each chain of suffixes that the rules remove, so these windows are small.
+    family = Window.partitionBy("stem")
+    return stemmed.select(
+        "token",
+        "stem",
+        "occurrences",
+        F.sum("occurrences").over(family).alias("family_occurrences"),
+        F.min_by("token", F.struct(-F.col("occurrences"), "token")).over(family).alias("family_word"),
+        F.size(F.collect_set("light_stem").over(family)).alias("merged_stems"),
+    )
+
+
 def approx_vocabulary(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Find the most frequent stems of the whole corpus in bounded memory.
 
@@ -66,18 +88,30 @@ def build_vocabulary(
     output_dir: str | None = None,
     test_month: str = TEST_MONTH,
     size: int = VOCABULARY_SIZE,
+    full_stemming: bool = False,
 ) -> DataFrame:
-    """Build each cluster's indexed vocabulary from its training text, and save it in place of the older one."""
-    vocabularies = cluster_vocabularies(read_population(spark, data_dir, test_month), size)
+    """Build each cluster's indexed vocabulary from its training text, and save it in place of the older one.
+
+    With ``full_stemming``, a term is a whole word family.
+    """
+    stemmer = full_stem if full_stemming else stem
+    vocabularies = cluster_vocabularies(read_population(spark, data_dir, test_month), size, stemmer)
     return publish(vocabularies, f"{output_folder(spark, output_dir)}/vocabulary", "cluster_id")
 
 
 def encode_token_sequences(
-    spark: SparkSession, data_dir: str, test_month: str = TEST_MONTH, length: int = SEQUENCE_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    test_month: str = TEST_MONTH,
+    length: int = SEQUENCE_LENGTH,
+    full_stemming: bool = False,
 ) -> DataFrame:
-    """Encode the text of each cluster's records as a fixed-length sequence of vocabulary indexes."""
-    population = read_population(spark, data_dir, test_month)
-    return token_sequences(population, materialize(cluster_vocabularies(population)), length).drop("label")
+    """Encode the text of each cluster's records as a fixed-length sequence of vocabulary indexes.
+
+    With ``full_stemming``, an index stands for a whole word family.
+    """
+    population, stemmer = read_population(spark, data_dir, test_month), full_stem if full_stemming else stem
+    return token_sequences(population, cluster_vocabularies(population, stemmer=stemmer), length, stemmer).drop("label")
 
 
 def holdout_coverage(spark: SparkSession, data_dir: str, test_month: str = TEST_MONTH) -> DataFrame:
