@@ -23,7 +23,9 @@ from escapecast.plans import (
     features,
     forecasts,
     population,
+    preparation,
     scoring,
+    survival,
     text,
     tracker,
     training,
@@ -47,8 +49,10 @@ _JOB_MODULES = (
     clusters,
     population,
     features,
+    preparation,
     text,
     evaluation,
+    survival,
     forecasts,
     experiments,
     training,

@@ -48,14 +48,16 @@ class CodeBook:
     codes: DataFrame
     by: tuple[str, ...] = ()
 
-    def label_encode(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
+    def label_encode(self, df: DataFrame, features: Sequence[str], unseen: str | None = None) -> DataFrame:
         """Add ``<feature>_index`` for each feature. An unseen category gets the first unused code.
 
+        A column named ``unseen`` counts a row's unseen categories.
         The features with small tables share one broadcast; the others are joined by shuffle.
         """
         keys = [*self.by, "_entry"]
         broadcast = F.broadcast(self._entries(self._small_features))
-        encoded = self._with_unused_codes(df, features)
+        encoded = self._with_unused_codes(df.withColumn(unseen, F.lit(0)) if unseen else df, features)
+        counted = {unseen: F.col(unseen) + F.isnull("_code").cast("int")} if unseen else {}
         for feature in features:
             rows = encoded.withColumn("_entry", F.concat(F.lit(f"{feature}="), category(feature)))
             if feature in self._small_features:
@@ -63,7 +65,7 @@ class CodeBook:
             else:
                 rows = lookup_join(rows, self._entries([feature]), keys, "left")
             index = index_column(feature)
-            encoded = rows.withColumn(index, F.coalesce("_code", index)).drop("_entry", "_code")
+            encoded = rows.withColumns({index: F.coalesce("_code", index), **counted}).drop("_entry", "_code")
         return encoded
 
     @cached_property
@@ -97,18 +99,10 @@ def index_column(feature: str) -> str:
     return f"{feature}_index"
 
 
-def assemble_features(categorical: Sequence[str], numeric: Sequence[str], only: Sequence[str] | None = None) -> Column:
-    """Encoded categories and then numbers as an array of doubles, with 0 for missing numbers.
-
-    With ``only``, the other features keep their slot but are not read, and are 0.
-    """
-
-    def slot(name: str) -> Column:
-        if only is not None and name not in only:
-            return F.lit(0.0)
-        return F.col(index_column(name)) if name in categorical else finite_or_zero(F.col(name))
-
-    return F.array(*map(slot, (*categorical, *numeric))).cast("array<double>")
+def assemble_features(categorical: Sequence[str], numeric: Sequence[str]) -> Column:
+    """Encoded categories and then numbers as an array of doubles, with 0 for missing numbers."""
+    numbers = [finite_or_zero(F.col(name)) for name in numeric]
+    return F.array(*map(index_column, categorical), *numbers).cast("array<double>")
 
 
 def hash_categoricals(

@@ -19,6 +19,10 @@ from escapecast.plans import (
     features_sql,
     population,
     population_sql,
+    preparation,
+    preparation_sql,
+    survival,
+    survival_sql,
     text,
     text_sql,
     tracker,
@@ -68,6 +72,8 @@ JOB_SQL = {
     features.impute_features: features_sql.IMPUTED_FEATURES_SQL,
     population.cap_training_records: population_sql.CAPPED_TRAINING_RECORDS_SQL,
     population.training_population: population_sql.TRAINING_POPULATION_SQL,
+    preparation.apply_saved_preparation: preparation_sql.PREPARED_CANDIDATES_SQL,
+    survival.conversion_time_curves: survival_sql.CONVERSION_TIME_CURVES_SQL,
     text.approx_vocabulary: text_sql.CORPUS_VOCABULARY_SQL,
     text.build_vocabulary: text_sql.CLUSTER_VOCABULARIES_SQL,
     text.defect_tokens: text_sql.DEFECT_TOKENS_SQL,
