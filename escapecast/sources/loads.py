@@ -6,6 +6,7 @@ means deleting it: the marker just says what the load supersedes. A folder has o
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,23 +27,29 @@ class Load:
     """A complete write.
 
     ``replaces`` is ``EVERYTHING``, or the parts whose older rows it supersedes. ``tag`` is the
-    writer's name for it, by which a retry can tell that the work is already done.
+    writer's name for it, by which a retry can tell that the work is already done. A load that
+    ``merges_from`` a number holds the rows of all loads from that number on, and takes their place.
     """
 
     number: int
     folder: str
     replaces: str | list[str | int]
     tag: str | None
+    merges_from: int | None = None
 
 
 @contextmanager
 def new_load(
-    spark: SparkSession, path: str, replaces: str | Sequence[str | int] = (), tag: str | None = None
+    spark: SparkSession,
+    path: str,
+    replaces: str | Sequence[str | int] = (),
+    tag: str | None = None,
+    merges_from: int | None = None,
 ) -> Iterator[str]:
     """Yield an unused folder under ``path``, and mark it complete if the block ends without an error."""
     folder = _load_folder(path, max(_load_numbers(spark, path), default=0) + 1)
     yield folder
-    write_json(spark, f"{folder}/{MARKER}", {"replaces": replaces, "tag": tag})
+    write_json(spark, f"{folder}/{MARKER}", {"replaces": replaces, "tag": tag, "merges_from": merges_from})
     logger.info("Published %s", folder)
 
 
@@ -52,7 +59,7 @@ def latest_load(spark: SparkSession, path: str) -> Load | None:
 
 
 def current_loads(spark: SparkSession, path: str) -> list[Load]:
-    """The complete loads since everything was last replaced, oldest first."""
+    """The complete loads since everything was last replaced, oldest first, without those that were merged."""
     loads = []
     for load in _complete_loads(spark, path):
         loads.append(load)
@@ -62,11 +69,13 @@ def current_loads(spark: SparkSession, path: str) -> list[Load]:
 
 
 def _complete_loads(spark: SparkSession, path: str) -> Iterator[Load]:
+    merged = math.inf
     for number in sorted(_load_numbers(spark, path), reverse=True):
         folder = _load_folder(path, number)
-        marker = read_json(spark, f"{folder}/{MARKER}")
-        if marker is not None:
-            yield Load(number, folder, **marker)
+        if number < merged and (marker := read_json(spark, f"{folder}/{MARKER}")) is not None:
+            load = Load(number, folder, **marker)
+            merged = load.merges_from or merged
+            yield load
 
 
 def _load_folder(path: str, number: int) -> str:

@@ -48,7 +48,7 @@ class StoredTable:
 
         ``parts`` lists values of the first ``split_by`` column, and only their folders are read.
         """
-        return self.read_with_loads(parts).drop(LOAD_COLUMN)
+        return self._current(self.read_with_loads(parts))
 
     def read_with_loads(self, parts: Sequence[object] | None = None) -> DataFrame:
         """Like ``read``, with the number of the load that wrote each row in the column ``load``."""
@@ -95,10 +95,25 @@ class StoredTable:
         self._write(rows, EVERYTHING if parts is None else list(parts), order_by)
 
     def compact(self, most_loads: int = 1) -> None:
-        """Rewrite the table as one load if it consists of more than ``most_loads``, to keep reads cheap."""
+        """Merge the newest loads into one if the table consists of more than ``most_loads``, to keep reads cheap.
+
+        An older load joins in only once the newer ones stand for as many writes as it does. So a row is rewritten a
+        logarithmic number of times, and a long history is not copied for the sake of a few new rows.
+        """
         loads = current_loads(self.spark, self.path)
-        if len(loads) > most_loads:
+        if len(loads) <= most_loads:
+            return
+        numbers, kept = [0, *[load.number for load in loads]], most_loads - 1
+        while kept and numbers[kept] - numbers[kept - 1] <= numbers[-1] - numbers[kept]:
+            kept -= 1
+        if not kept or any(load.replaces for load in loads[kept:]):
             self._write(self.read(), EVERYTHING, tag=loads[-1].tag)
+        else:
+            newest = self._current(self.read_with_loads().where(F.col(LOAD_COLUMN) > numbers[kept]))
+            self._write(newest, (), tag=loads[-1].tag, merges_from=numbers[kept] + 1)
+
+    def _current(self, loaded: DataFrame) -> DataFrame:
+        return loaded.drop(LOAD_COLUMN)
 
     def _write(
         self,
@@ -106,12 +121,13 @@ class StoredTable:
         replaces: str | Sequence[str | int],
         order_by: Sequence[str] = (),
         tag: str | None = None,
+        merges_from: int | None = None,
     ) -> None:
         filed = rows.select(
             *[F.col(field.name).cast(field.dataType) for field in self.schema],
             *[folder_name(F.col(column)).alias(folder) for column, folder in zip(self.split_by, self._folders)],
         )
-        with new_load(self.spark, self.path, replaces, tag) as folder:
+        with new_load(self.spark, self.path, replaces, tag, merges_from) as folder:
             arranged = arrange_for_folders(filed, self._folders, order_by)
             self.file_format.writer(arranged).partitionBy(*self._folders).save(folder)
 

@@ -27,11 +27,10 @@ class UpsertTable(StoredTable):
         self.keys = tuple(keys)
         self.most_loads = most_loads
 
-    def read(self, parts: Sequence[object] | None = None) -> DataFrame:
-        """The current row of every key."""
-        return first_per_key(self.read_with_loads(parts), self.keys, [-F.col(LOAD_COLUMN)]).drop(LOAD_COLUMN)
-
     def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
         """Insert or overwrite rows, at most one per key. Doing so twice changes nothing."""
         self.append(changes, tag)
         self.compact(self.most_loads)
+
+    def _current(self, loaded: DataFrame) -> DataFrame:
+        return first_per_key(loaded, self.keys, [-F.col(LOAD_COLUMN)]).drop(LOAD_COLUMN)

@@ -1,8 +1,10 @@
 """Streams end up equal to their batch SQL, whatever the batches, and after restarts and crashes."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +12,7 @@ from escapecast.operators.relational import local_table
 from escapecast.plans.weekly_sql import WEEKLY_ENGINEER_COUNTS_SQL
 from escapecast.sources.loads import current_loads
 from escapecast.sources.store import StoredTable
+from escapecast.sources.store import MOST_LOADS, StoredTable
 from escapecast.sources.upserts import UpsertTable
 from escapecast.streaming import jobs, jobs_sql
 from tests.awkward_rows import awkward_tables
@@ -97,3 +100,25 @@ def test_merging_an_upsert_table_keeps_the_current_rows(spark, tmp_path):
         target.upsert(local_table(spark, "key int, value int", [(key, value) for key in keys]))
     assert rows_of(target.read()) == [(1, 0), (2, 1), (3, 3), (4, 2)]
     assert len(current_loads(spark, target.path)) == 2
+
+
+def test_a_hundred_batches_rewrite_no_row_more_than_once(spark, tmp_path):
+    target = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"])
+    for batch in range(100):
+        target.upsert(spark.sql(f"SELECT explode(array(-1, {batch})) AS key, {batch} AS value"), str(batch))
+    assert sorted(rows_of(target.read())) == [(-1, 99), *[(batch, batch) for batch in range(100)]]
+    assert len(current_loads(spark, target.path)) <= MOST_LOADS and target.latest_load().tag == "99"
+    files = tmp_path.glob("load=*/*.parquet")
+    written = Counter(key for file in files for key in pq.read_table(file)["key"].to_pylist())
+    assert max(written[batch] for batch in range(100)) == 2
+
+
+def test_merging_the_newest_loads_keeps_a_replaced_part_replaced(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "part int, value int", ["part"])
+    for value in range(3):
+        table.append(local_table(spark, "part int, value int", [(1, value), (2, value)]))
+    table.compact(2)
+    table.replace(local_table(spark, "part int, value int", [(1, 7)]), parts=[1])
+    table.append(local_table(spark, "part int, value int", [(1, 8)]))
+    table.compact(2)
+    assert rows_of(table.read()) == [(1, 7), (1, 8), (2, 0), (2, 1), (2, 2)]
