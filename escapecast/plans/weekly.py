@@ -5,6 +5,7 @@ defect carries both flags and counts under both. With ``skip_latest``, a load le
 the warehouse is still filling.
 """
 
+import json
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escapecast.concurrency import concurrently
 from escapecast.defaults import RUN_DAY, YEARS_OF_WEEKS
 from escapecast.functions.dates import WeekCalendar, week_calendar
 from escapecast.functions.naming import short_name, target_name
@@ -28,6 +30,7 @@ QUERY_WEEK = ("query_id", "week_end_date")
 COUNT_KEY = (*QUERY_WEEK, "kind")
 COUNT_KEY_SCHEMA = "query_id bigint, week_end_date date, kind string"
 SEVERE = (1, 3)
+RESTATED_TABLE = "restated_weekly_engineers"
 
 # Each level of the incremental load has its own target: the folder, and the columns after the key.
 INCREMENTAL_TARGETS = {
@@ -63,6 +66,32 @@ class WeeklyInputs(NamedTuple):
         return cls(*[spark.table(prefix + name) for name in cls._fields])
 
 
+class ArrivalMark(NamedTuple):
+    """What the restatement of a ``day`` had seen: a digest of the enabled ``queries``, and the ``weeks``.
+
+    A week maps to its number of rows and its latest ``loaded_on`` in each table, so a backdated row shows too.
+    """
+
+    day: str = date.min.isoformat()
+    queries: int | None = None
+    weeks: dict[str, str] = {}
+
+    @classmethod
+    def of(cls, run_day: date, queries: DataFrame, *tables: DataFrame) -> "ArrivalMark":
+        """Read off two columns of the tables, without a join. The calendar bounds the mark's size."""
+        digest = queries.agg(F.bit_xor(F.xxhash64("query_id")))
+        arrivals = [table.groupBy("week_end_date").agg(F.count("*"), F.max("loaded_on")) for table in tables]
+        (enabled,), *counted = concurrently(queries.sparkSession, digest.first, *[own.collect for own in arrivals])
+        seen = [{week.isoformat(): f"{rows} by {latest}" for week, rows, latest in own} for own in counted]
+        weeks = {week: ", ".join(own.get(week, "none") for own in seen) for week in set().union(*seen)}
+        return cls(run_day.isoformat(), enabled, weeks)
+
+    def weeks_changed_since(self, earlier: "ArrivalMark") -> list[date]:
+        """The weeks that have gained rows, or all if other queries are enabled."""
+        known = earlier.weeks if earlier.queries == self.queries else {}
+        return sorted(date.fromisoformat(week) for week, seen in self.weeks.items() if known.get(week) != seen)
+
+
 def engineer_activity(snapshots: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Who held a severe defect that a query listed as disposed: query, week, kind, ``by`` and engineer.
 
@@ -247,6 +276,12 @@ def load_weekly_manager_counts(
     return target.read()
 
 
+def restated_target(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """The table that restatements fill. Reading through it gives each key once, with its latest count."""
+    schema = f"{COUNT_KEY_SCHEMA}, bu_name string, engineer_count bigint, previous_count bigint, run_date date"
+    return UpsertTable(spark, f"{output_dir}/{RESTATED_TABLE}", schema, COUNT_KEY, split_by=["bu_name"])
+
+
 def restate_counts(
     spark: SparkSession,
     data_dir: str | WeeklyInputs,
@@ -257,21 +292,24 @@ def restate_counts(
 ) -> DataFrame:
     """Add the counts that are missing and correct those that late rows have changed, however late.
 
-    The run sees the rows that had arrived before its day. Returns every stored count with the one stored
-    before this day's run, and its ``status``: ``added``, ``corrected`` or ``unchanged``.
+    The run sees the rows that had arrived before its day, and counts again only the weeks that have gained rows since
+    the mark that the last run stored with its changes. A run of an earlier day than that changes nothing.
+    Returns every stored count with the one stored before the latest run, and its ``status``: ``added``, ``corrected``
+    or ``unchanged``. The session's SQL can read the current counts as ``restated_weekly_engineers``.
     """
-    schema = f"{COUNT_KEY_SCHEMA}, bu_name string, engineer_count bigint, previous_count bigint, run_date date"
-    path = f"{output_folder(spark, output_dir)}/restated_weekly_engineers"
-    target = UpsertTable(spark, path, schema, COUNT_KEY, split_by=["bu_name"])
-    queries, snapshots, members = _calendar_inputs(spark, data_dir, week_calendar(run_day, years, skip_latest))
-    arrived = F.col("loaded_on") < run_day
-    counts = count_engineers(snapshots.where(arrived), restrict_to_keys(members.where(arrived), queries, ["query_id"]))
-    earlier = target.read().select(*COUNT_KEY, F.col("engineer_count").alias("previous_count"))
-    compared = counts.join(earlier, list(COUNT_KEY), "left")
-    changes = compared.where(~F.col("engineer_count").eqNullSafe(F.col("previous_count"))).join(queries, "query_id")
-    target.upsert(changes.withColumn("run_date", F.lit(run_day)))
-
-    untouched = F.col("run_date") != run_day
+    target = restated_target(spark, output_folder(spark, output_dir))
+    latest = target.latest_load()
+    mark = ArrivalMark(*json.loads(latest.tag)) if latest and latest.tag else ArrivalMark()
+    if run_day.isoformat() >= mark.day:
+        queries, *tables = _calendar_inputs(spark, data_dir, week_calendar(run_day, years, skip_latest))
+        arrived = [table.where(F.col("loaded_on") < run_day) for table in tables]
+        earlier, mark = mark, ArrivalMark.of(run_day, queries, *arrived)
+        if mark != earlier:
+            changes = _changed_counts(queries, *arrived, target.read(), mark.weeks_changed_since(earlier))
+            target.upsert(changes.withColumn("run_date", F.lit(run_day)), json.dumps(mark))
+    register_tables({RESTATED_TABLE: target.read()})
+
+    untouched = F.col("run_date") != date.fromisoformat(mark.day)
     status = F.when(untouched, "unchanged").when(F.isnull("previous_count"), "added").otherwise("corrected")
     previous = F.when(untouched, F.col("engineer_count")).otherwise(F.col("previous_count")).alias("previous_count")
     return target.read().select(*COUNT_KEY, "bu_name", "engineer_count", previous, status.alias("status"), "run_date")
@@ -304,6 +342,17 @@ def _calendar_inputs(
     return configured_queries(catalog), snapshots.where(in_calendar), members.where(in_calendar)
 
 
+def _changed_counts(
+    queries: DataFrame, snapshots: DataFrame, members: DataFrame, stored: DataFrame, weeks: Sequence[date]
+) -> DataFrame:
+    """The counts of these weeks that differ from the stored ones. The weeks reach every scan."""
+    snapshots, members, stored = (df.where(F.col("week_end_date").isin(weeks)) for df in (snapshots, members, stored))
+    counts = count_engineers(snapshots, restrict_to_keys(members, queries, ["query_id"]))
+    earlier = stored.select(*COUNT_KEY, F.col("engineer_count").alias("previous_count"))
+    compared = counts.join(earlier, list(COUNT_KEY), "left")
+    return compared.where(~F.col("engineer_count").eqNullSafe(F.col("previous_count"))).join(queries, "query_id")
+
+
 def _count_new_weeks(
     queries: DataFrame, snapshots: DataFrame, members: DataFrame, stored: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from escapecast.plans import catalog, views, weekly
 from escapecast.session import session_settings
 from escapecast.sources.store import StoredTable
 from escapecast.sources.tables import read_tables
+from escapecast.sources.upserts import UpsertTable
 from tests.support import add_file, physical_plan, rows_of
 
 WEEKS = [date(2017, 12, 30) + timedelta(weeks=number) for number in range(4)]
@@ -135,3 +136,33 @@ def test_restating_fills_old_gaps_corrects_counts_and_can_be_repeated(spark, two
             (WEEKS[1], 2, 1, "corrected", next_day),
             (WEEKS[2], 1, 1, "unchanged", RUN_DAY),
         ]
+
+
+def test_a_restatement_scans_only_the_touched_weeks_and_an_older_run_changes_nothing(
+    spark, two_queries, tmp_path, monkeypatch
+):
+    for week in WEEKS[:3]:
+        add_week(two_queries, week)
+    arguments, later_day, plans = (spark, two_queries, str(tmp_path)), RUN_DAY + timedelta(days=2), []
+    add_week(two_queries, WEEKS[1], engineer="bob", loaded_on=RUN_DAY)
+    weekly.restate_counts(*arguments, RUN_DAY, 1)
+    upsert = UpsertTable.upsert
+    monkeypatch.setattr(UpsertTable, "upsert", lambda *given: (plans.append(physical_plan(given[1])), upsert(*given)))
+    restated = rows_of(weekly.restate_counts(*arguments, later_day, 1))
+    for replayed_day in (RUN_DAY, later_day):
+        assert rows_of(weekly.restate_counts(*arguments, replayed_day, 1)) == restated
+
+    (plan,) = plans
+    pushed = re.findall(r"PushedFilters: .*loaded_on.*", plan)
+    assert len(pushed) == 2 and all(f"EqualTo(week_end_date,{WEEKS[1]})" in scan for scan in pushed)
+    in_full = rows_of(weekly.weekly_engineer_counts(spark, two_queries))
+    for reader in (spark.table(weekly.RESTATED_TABLE), weekly.restated_target(spark, str(tmp_path)).read()):
+        assert rows_of(reader, *weekly.COUNT_KEY, "engineer_count") == in_full
+
+
+def test_a_newly_enabled_query_is_restated_for_all_its_weeks(spark, two_queries, tmp_path):
+    add_week(two_queries, WEEKS[0], query_id=3)
+    assert weekly.restate_counts(spark, two_queries, str(tmp_path), RUN_DAY, 1).isEmpty()
+    add_file(two_queries, "query_catalog", [{**ENABLED, "entry_id": 3, "query_id": 3}])
+    restated = weekly.restate_counts(spark, two_queries, str(tmp_path), RUN_DAY, 1)
+    assert rows_of(restated, "query_id", "status") == [(3, "added")]
