@@ -4,7 +4,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import combinations
+from itertools import batched, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from escapecast.operators.relational import local_table
+from escapecast.operators.relational import local_table, union_tables
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,27 +20,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Smaller correlations are rounding noise: they are reported as 0 and do not decide a ranking.
 DECIMALS = 9
 
-_MOMENTS = ("rows", "mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "min_b", "max_a", "max_b")
+# A scan pairs two blocks of this many columns, which bounds a task's memory however wide the table is.
+BLOCK_COLUMNS = 512
+
+_MOMENTS = ("rows", "mean_a", "mean_b", "squares_a", "squares_b", "products")
+# A pair is summed up again on its own if centring leaves less than this share of a sum of squares.
+_CANCELLATION = 1e-4
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_a, column_b, pair_count, r`` for each pair, in the order of ``columns``.
 
-    ``r`` is null if either column is constant where both are finite. Each task reduces its rows to
-    centred moments per pair, and Spark pools those; centring keeps large values from cancelling.
+    ``r`` is null if either column is constant where both are finite. Each task reduces its rows to centred moments
+    per pair by masked matrix products, and Spark pools those; centring keeps large values from cancelling.
     """
-    pairs = list(combinations(range(len(columns)), 2))
-    schema = "pair long, " + ", ".join(f"{name} double" for name in _MOMENTS)
-    numbers = df.select(*[F.col(name).cast("double") for name in columns])
-    pooled = _pool(numbers.mapInArrow(partial(_summarize_task, pairs), schema))
+    width, schema = len(columns), "pair long, " + ", ".join(f"{name} double" for name in _MOMENTS)
+    summaries = []
+    for firsts, seconds in combinations_with_replacement(batched(range(width), BLOCK_COLUMNS), 2):
+        numbers = df.selectExpr(*[f"double(`{columns[place]}`) AS `{place}`" for place in sorted({*firsts, *seconds})])
+        summaries.append(numbers.mapInArrow(partial(_summarize_task, firsts, seconds, width), schema))
 
-    varies = (F.col("min_a") < F.col("max_a")) & (F.col("min_b") < F.col("max_b"))
     r = F.try_divide("products", F.sqrt("squares_a") * F.sqrt("squares_b"))
     bounded = F.when(F.abs(r) < 10.0**-DECIMALS, 0.0).when(~F.isnan(r), F.signum(r) * F.least(F.abs(r), F.lit(1.0)))
-    named = [(pair, columns[first], columns[second]) for pair, (first, second) in enumerate(pairs)]
-    names = local_table(df.sparkSession, "pair long, column_a string, column_b string", named)
-    return names.join(pooled, "pair", "left").select(
-        "column_a", "column_b", F.coalesce("rows", F.lit(0)).alias("pair_count"), F.when(varies, bounded).alias("r")
+    first, second, names = F.expr(f"pair div {width}"), F.col("pair") % width, F.lit(list(columns))
+    pairs = df.sparkSession.range(width * width, numPartitions=len(summaries)).toDF("pair").where(first < second)
+    return pairs.join(_pool(union_tables(*summaries)), "pair", "left").select(
+        names[first].alias("column_a"),
+        names[second].alias("column_b"),
+        F.coalesce("rows", F.lit(0)).alias("pair_count"),
+        F.when(F.col("varies_a") & F.col("varies_b"), bounded).alias("r"),
     )
 
 
@@ -64,25 +72,45 @@ def correlated_groups(matrix: DataFrame, columns: Sequence[str], size: int = 3)
     return local_table(matrix.sparkSession, "leader string, member string, member_rank int, r double", rows)
 
 
-def _summarize_task(pairs: Sequence[tuple[int, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summarize_task(
+    firsts: Sequence[int], seconds: Sequence[int], width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Fold each batch into running moments, by the update of Chan, Golub and LeVeque."""
-    rows, means, scatter = np.zeros(len(pairs)), np.zeros((len(pairs), 2)), np.zeros((len(pairs), 2, 2))
-    lows, highs = np.full_like(means, np.inf), np.full_like(means, -np.inf)
+    wanted = np.less.outer(firsts, seconds)
+    rows, mean_a, mean_b, *_ = moments = np.zeros((len(_MOMENTS), *wanted.shape))
     for batch in batches:
-        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        finite = np.isfinite(values)
-        for pair, (a, b) in enumerate(pairs):
-            both = values[[a, b]].compress(finite[a] & finite[b], axis=1)
-            if count := both.shape[1]:
-                mean, weight = both.mean(axis=1), count / (rows[pair] + count)
-                centred, shift = both - mean[:, None], mean - means[pair]
-                scatter[pair] += centred @ centred.T + rows[pair] * weight * np.outer(shift, shift)
-                means[pair] += weight * shift
-                rows[pair] += count
-                lows[pair] = np.minimum(lows[pair], both.min(axis=1))
-                highs[pair] = np.maximum(highs[pair], both.max(axis=1))
-    moments = (rows, *means.T, scatter[:, 0, 0], scatter[:, 1, 1], scatter[:, 0, 1], *lows.T, *highs.T)
-    yield pa.record_batch({"pair": np.arange(len(pairs)), **dict(zip(_MOMENTS, moments))}).filter(rows > 0)
+        sides = (np.array([batch[str(place)].to_numpy(False) for place in side]) for side in (firsts, seconds))
+        added = _batch_moments(*sides, wanted)
+        weight, shift_a, shift_b = added[0] / np.maximum(rows + added[0], 1), added[1] - mean_a, added[2] - mean_b
+        moments[3:] += added[3:] + rows * weight * [shift_a, shift_b, shift_a] * [shift_a, shift_b, shift_b]
+        moments[:3] += [added[0], weight * shift_a, weight * shift_b]
+    found = wanted & (rows > 0)
+    pairs = np.add.outer(np.multiply(firsts, width), seconds)
+    yield pa.record_batch({"pair": pairs[found], **dict(zip(_MOMENTS, moments[:, found]))})
+
+
+def _batch_moments(a: np.ndarray, b: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The ``_MOMENTS`` of each row of ``a`` with each of ``b``. Multiplying by a 0/1 mask skips a pair's gaps."""
+    (has_a, pivot_a, from_a), (has_b, pivot_b, from_b) = map(_around_median, (a, b))
+    rows, sum_a, sum_b = has_a @ has_b.T, from_a @ has_b.T, has_a @ from_b.T
+    raw = np.array([np.square(from_a) @ has_b.T, has_a @ np.square(from_b).T, from_a @ from_b.T])
+    offset_a, offset_b = sum_a / np.maximum(rows, 1), sum_b / np.maximum(rows, 1)
+    centred = raw - [sum_a * offset_a, sum_b * offset_b, sum_a * offset_b]
+    moments = np.array([rows, pivot_a + offset_a, pivot_b.T + offset_b, *centred])
+    for first, second in np.argwhere(wanted & (rows > 0) & ~(centred[:2] >= _CANCELLATION * raw[:2]).all(axis=0)):
+        both = np.array([a[first], b[second]]).compress(has_a[first] * has_b[second], axis=1)
+        means = both[:, :1] + (both - both[:, :1]).mean(axis=1, keepdims=True)
+        scatter = (both - means) @ (both - means).T
+        moments[1:, first, second] = *means.ravel(), *scatter.diagonal(), scatter[0, 1]
+    return np.where(rows > 0, moments, 0)
+
+
+def _around_median(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each row is finite, one of its middle values, and its distances from that, with 0 in the gaps."""
+    finite = np.isfinite(values)
+    ordered = np.sort(np.where(finite, values, np.nan))
+    pivots = np.nan_to_num(np.take_along_axis(ordered, finite.sum(axis=1, keepdims=True) // 2, axis=1))
+    return finite.astype(float), pivots, np.where(finite, values - pivots, 0)
 
 
 def _pool(summaries: DataFrame) -> DataFrame:
@@ -97,6 +125,5 @@ def _pool(summaries: DataFrame) -> DataFrame:
         F.sum(F.col("squares_a") + rows * shift_a * shift_a).alias("squares_a"),
         F.sum(F.col("squares_b") + rows * shift_b * shift_b).alias("squares_b"),
         F.sum(F.col("products") + rows * shift_a * shift_b).alias("products"),
-        *[F.min(f"min_{side}").alias(f"min_{side}") for side in "ab"],
-        *[F.max(f"max_{side}").alias(f"max_{side}") for side in "ab"],
+        *[F.expr(f"max(squares_{side}) > 0 OR min(mean_{side}) < max(mean_{side}) AS varies_{side}") for side in "ab"],
     )

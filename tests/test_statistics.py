@@ -2,11 +2,15 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from escapecast.domain import MEASURED_FEATURES
+from escapecast.operators import correlation
 from escapecast.operators.correlation import correlated_groups, correlation_matrix
 from escapecast.operators.encoding import CodeBook, learn_codes
 from escapecast.operators.evaluation import roc_summary
@@ -15,6 +19,7 @@ from escapecast.operators.relational import local_table
 from escapecast.operators.tree_rules import tree_rules
 from escapecast.plans import evaluation, experiments, features, population, weekly
 from escapecast.plans.weekly_sql import ENGINEER_ACTIVITY_SQL
+from escapecast.session import session_settings
 from escapecast.sources.tables import read_table
 from tests.support import assert_same_rows, auc, rows_of, run_sql
 
@@ -56,6 +61,26 @@ def test_correlation_survives_a_large_offset_and_many_tasks(spark):
     assert matrix == {("a", "b"): pytest.approx(expected, rel=1e-6), ("a", "flat"): None, ("b", "flat"): None}
 
 
+def test_five_hundred_columns_with_gaps_match_pairwise_numpy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(correlation, "BLOCK_COLUMNS", 300)
+    random, names = np.random.default_rng(0), [f"c{place}" for place in range(500)]
+    values = random.normal(size=(500, 1)) * random.normal(size=240) + random.normal(size=(500, 240))
+    values[random.random(values.shape) < 0.2] = np.nan
+    # Constant, or tiny beside its outliers, only where the first column is present.
+    values[1], values[2] = np.where(np.isnan(values[0]), values[1], 0.1), np.where(np.isnan(values[0]), 1e12, values[2])
+    values[0, 60:], values[1, 60:], values[2, 60:], values[3], values[4, 0] = np.nan, 7.0, 1e12, np.nan, np.inf
+    for part, rows in enumerate(np.split(values, 3, axis=1)):
+        pq.write_table(pa.table([pa.array(own, from_pandas=True) for own in rows], names), tmp_path / f"{part}.parquet")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        matrix = correlation_matrix(spark.read.parquet(str(tmp_path)), names).toArrow().to_pydict()
+    found = {(int(a[1:]), int(b[1:])): (count, r) for a, b, count, r in zip(*matrix.values())}
+    assert set(found) == set(combinations(range(500), 2))
+    for a, b in (pair for pair in found if pair[0] < 5 or sum(pair) % 40 == 0):
+        x, y = values[[a, b]][:, np.isfinite(values[[a, b]]).all(axis=0)]
+        r = pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9) if len(set(x)) > 1 and len(set(y)) > 1 else None
+        assert found[a, b] == (len(x), r)
+
+
 def test_groups_take_the_highest_signed_correlations_and_break_ties_by_position(spark):
     pairs = [("a", "b", -0.9), ("a", "c", 0.2), ("a", "d", 0.2 + 1e-12)]
     pairs += [("b", "c", -0.95), ("b", "d", None), ("c", "d", 0.1)]
