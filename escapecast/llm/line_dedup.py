@@ -40,7 +40,7 @@ def remove_repeats(
     is the earliest by ``rank_col``, then by id, both with nulls last, and then by offset, so repeats within
     a text go too. Among rows with one id a hash of the text decides, and rows that also share the text count
     as one document and get the same result. Null and empty texts stay as they are. An input column named
-    ``removed`` is replaced, all others are unchanged, and no rows give no rows.
+    ``removed`` is replaced, all others are unchanged, and no rows give no rows. A text of any length is read whole.
     """
     order = [name for name in (rank_col, id_col) if name]
     parts = [*[part for name in order for part in (F.isnull(name), F.col(name))], F.xxhash64(text_col)]
@@ -65,7 +65,8 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     suspects = maybe_listed(units, repeated, "digest")
     firsts = materialize(suspects.groupBy(*_UNIT).agg(F.min(F.struct("rank", "start", "end")).alias("first")))
     later = lookup_join(suspects, firsts, _UNIT, sample_from=units).withColumn("start", F.greatest("start", _spared()))
-    return later.where(F.col("start") < F.col("end")).select("rank", "start", "end", "grows", "first")
+    # Rows that share id and text have one rank, so their spans are thinned out before they meet in its window.
+    return later.where(F.col("start") < F.col("end")).select("rank", "start", "end", "grows", "first").distinct()
 
 
 def _spared() -> Column:

@@ -17,13 +17,13 @@ from escapecast.llm.corpus import WORD
 UNITS_TYPE = "array<struct<digest: long, checksum: long, start: int, end: int, grows: boolean>>"
 
 _WORD = re.compile(WORD)
-_PUNCTUATION = re.compile("[.,;:!?\"'()«»“”„‘’…¿¡。、]")
+_PUNCTUATION = ".,;:!?\"'()«»“”„‘’…¿¡。、"
 _BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
 
 
 @dataclass(frozen=True)
 class UnitRule:
-    """What counts as a unit. Case, Unicode form, spacing and sentence punctuation never matter.
+    """What counts as a unit. Case, Unicode form, spacing and the punctuation around words never matter.
 
     A ``unit`` is a ``line`` or a ``paragraph`` (up to a blank line). Every one with a word counts, unless
     ``shortest`` is raised to spare those whose words have fewer characters.
@@ -120,7 +120,10 @@ class Surroundings:
 
 
 def _normalize(word: str) -> str:
-    return _PUNCTUATION.sub("", unicodedata.normalize("NFKC", word).casefold())
+    """Punctuation within a word or right before a digit stays, which keeps 1.5, 15, .5 and 5 apart."""
+    trimmed = unicodedata.normalize("NFKC", word).casefold().rstrip(_PUNCTUATION)
+    core = trimmed.lstrip(_PUNCTUATION)
+    return trimmed[-len(core) - 1 :] if core[:1].isdigit() else core
 
 
 def _winnow(hashes: np.ndarray, stride: int) -> np.ndarray:

@@ -12,6 +12,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of, table_rows
 
 WHOLE_LINES = UnitRule(shortest=1, passage_words=None)
+MARK = "[.,;:!?\"'()«»“”„‘’…¿¡。、]"
 
 
 def without(text, spans):
@@ -26,7 +27,7 @@ def runs_of(text, length):
 
 def normal_words(text):
     folded = (unicodedata.normalize("NFKC", word).casefold() for word in words_of(text))
-    return tuple(filter(None, (re.sub("[.,;:!?\"'()«»“”„‘’…¿¡。、]", "", word) for word in folded)))
+    return tuple(filter(None, (re.sub(rf"\A{MARK}+(?!\d)|{MARK}+\Z", "", word) for word in folded)))
 
 
 def later_lines(text, seen):
@@ -69,6 +70,19 @@ def test_job_cuts_boilerplate_license_lines_and_short_copies(spark, tmp_path):
     assert [row.text for row in cleaned[-4:]] == [*texts[-2:], "", ""]
 
 
+def test_lines_that_differ_in_their_numbers_stay_while_boilerplate_goes(spark):
+    texts = [
+        "The dose is 1.5 mg per day\nPrice: 1,000\nAdd .5 l at 1:30\nWe'll see\nAll rights reserved.",
+        'The dose is 15 mg per day\nPrice: 10.00\nAdd 5 l at 1:30\nWell see\n"ALL RIGHTS RESERVED"',
+        "the dose is 1.5 mg (per day)!\nAdd .5 l at 130\nPrice 1,000.",
+    ]
+    assert rows_of(remove_repeats(documents(spark, enumerate(texts))), "doc_id", "text") == [
+        (0, texts[0]),
+        (1, "The dose is 15 mg per day\nPrice: 10.00\nAdd 5 l at 1:30\nWell see\n"),
+        (2, "\nAdd .5 l at 130\n"),
+    ]
+
+
 def test_a_short_line_goes_without_the_words_that_agree_beside_it(spark):
     texts = ["We saw it\nRead more\nThe cat sat", "They took it\nRead more\nThe dog ran"]
     cleaned = remove_repeats(documents(spark, enumerate(texts)))
