@@ -24,11 +24,11 @@ from escapecast.llm.suffix_automaton import PADDING, SuffixAutomaton, build_auto
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1024
 
-# All of a text is parsed, in stretches of this many bytes that run side by side; each starts a phrase.
-_LANE_BYTES = 256
+# All of a text is parsed, in stretches of this many bytes that run side by side. Phrases carry on across them.
+_LANE_BYTES = 512
 _GUESS_TYPE = "struct<lang_pred: string, score: double>"
 _LENGTH_BITS, _UNKNOWN_BYTE_BITS = 3, 8
-_EXCERPT_CHARS, _BYTES_PER_TURN = 2048, 128
+_PIECE_CHARS, _BYTES_PER_TURN = 2048, 128
 # ASCII characters other than letters say little about a language, and only part words.
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
@@ -61,7 +61,8 @@ def fit_language_model(
     """Learn every language that labels a text with a letter; other rows, and other columns, are ignored.
 
     The sample is bounded: a specimen has at most ``specimen_bytes``, and all together ``most_total_bytes``.
-    It is drawn by hash from many distinct texts, so copies count once and the order of rows does not matter.
+    It is drawn by hash from the pieces of all texts, so copies count once, the order of rows does not matter,
+    and a single long text can fill it. Texts of under 128 bytes leave it partly empty.
     More than ``MOST_LANGUAGES`` labels are an error.
     """
     usable = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
@@ -70,12 +71,12 @@ def fit_language_model(
         raise ValueError(f"{languages} different labels are too many to be languages")
     specimen_bytes = min(specimen_bytes, most_total_bytes // max(languages, 1))
 
-    draw = F.xxhash64("text")
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))).cast("int")
-    excerpts = usable.select("lang", draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARS).alias("text"))
-    cell = F.pmod("draw", F.lit(math.ceil(specimen_bytes / _BYTES_PER_TURN))).alias("cell")
-    order = F.struct(~F.col("text").rlike(r"\p{L}"), "draw")
-    sample = excerpts.groupBy("lang", cell).agg(F.min_by("text", order).alias("text"))
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PIECE_CHARS}}}"), 0)
+    pieces = usable.withColumn("draw", F.xxhash64("text")).select("lang", "draw", F.posexplode(cut).alias("n", "text"))
+    cells = F.lit(math.ceil(specimen_bytes / _BYTES_PER_TURN))
+    cell = F.pmod(F.pmod("draw", cells) + F.col("n"), cells).alias("cell")
+    order = F.struct(~F.col("text").rlike(r"\p{L}"), F.xxhash64("draw", "n"))
+    sample = pieces.groupBy("lang", cell).agg(F.min_by("text", order).alias("text"))
     sample = sample.where(F.col("text").rlike(r"\p{L}")).toArrow().sort_by("cell")
 
     automata = {}
@@ -103,7 +104,7 @@ def _code_lengths(automata: Iterable[SuffixAutomaton], texts: Sequence[bytes]) -
     owners = np.repeat(np.arange(len(texts)), lane_counts)
     lengths = []
     for automaton in automata:
-        phrases, unknowns = cross_parse(automaton, lanes)
+        phrases, unknowns = cross_parse(automaton, lanes, np.diff(owners, prepend=-1) == 0)
         bits = phrases * (math.log2(automaton.length) + _LENGTH_BITS) + unknowns * _UNKNOWN_BYTE_BITS
         lengths.append(np.bincount(owners, bits))
     return np.array(lengths)

@@ -6,6 +6,9 @@ import numpy as np
 
 PADDING = 0
 
+# Two parses of a text nearly always fall in step within this many bytes.
+_RUN_UP_BYTES = 128
+
 
 class SuffixAutomaton(NamedTuple):
     """Accepts exactly the substrings of a specimen of ``length`` bytes, with at most three moves per byte."""
@@ -42,10 +45,14 @@ def build_automaton(specimen: bytes) -> SuffixAutomaton:
     return SuffixAutomaton(len(specimen), *np.array(listed, np.int32).T)
 
 
-def cross_parse(automaton: SuffixAutomaton, lanes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cross_parse(
+    automaton: SuffixAutomaton, lanes: np.ndarray, continues: np.ndarray | bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """Cut each column of bytes greedily into the longest substrings of the specimen, all columns in step.
 
-    Returns each column's number of phrases, and how many of them are single bytes that the specimen lacks.
+    A column that ``continues`` the one before starts in the state that that one ends in. The state is guessed from
+    a run-up, and a column whose guess proves wrong is parsed again, so the phrases are those of the unbroken text.
+    Returns each column's number of new phrases, and how many of them are single bytes that the specimen lacks.
     ``PADDING`` counts for nothing.
     """
     alphabet = np.unique(automaton.symbols)
@@ -63,10 +70,30 @@ def cross_parse(automaton: SuffixAutomaton, lanes: np.ndarray) -> tuple[np.ndarr
     table[1:] = table[0]
     table[automaton.sources[~firsts], column_of[automaton.symbols[~firsts]]] = 2 * width * automaton.targets[~firsts]
 
-    cells, phrases, unknowns = np.zeros((3, lanes.shape[1]), np.int32)
-    for symbols in lanes:
-        columns = column_of.take(symbols)
-        cells = table.take((cells >> 1) + columns)
+    columns = column_of.take(lanes)
+    run_ups, _ = _parse_in_step(table, columns[-_RUN_UP_BYTES:], np.zeros(lanes.shape[1], np.int32))
+    entries = np.roll(run_ups, 1) * continues
+    exits, phrases = _parse_in_step(table, columns, entries)
+    for lane in np.flatnonzero(entries != np.roll(exits, 1) * continues):
+        while lane < len(entries) and continues[lane] and entries[lane] != exits[lane - 1]:
+            entries[lane] = exits[lane - 1]
+            exits[lane], phrases[lane] = _parse_alone(table.ravel().data, columns[:, lane].tolist(), int(entries[lane]))
+            lane += 1
+    return phrases, (columns == unknown).sum(axis=0)
+
+
+def _parse_in_step(table: np.ndarray, columns: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    phrases = np.zeros_like(states)
+    for symbols in columns:
+        cells = table.take(states + symbols)
+        states = cells >> 1
         phrases += cells & 1
-        unknowns += columns == unknown
-    return phrases, unknowns
+    return states, phrases
+
+
+def _parse_alone(table: memoryview, symbols: list[int], state: int) -> tuple[int, int]:
+    phrases = 0
+    for symbol in symbols:
+        state, starts_phrase = divmod(table[state + symbol], 2)
+        phrases += starts_phrase
+    return state, phrases

@@ -1,12 +1,14 @@
+import math
 import random
 import zlib
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from escapecast.llm.jobs import identify_languages
-from escapecast.llm.language_id import fit_language_model
+from escapecast.llm.language_id import LanguageModel, _code_lengths, fit_language_model
 from escapecast.llm.suffix_automaton import build_automaton, cross_parse
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import rows_of, table_rows
@@ -31,6 +33,30 @@ def test_phrases_match_a_plain_longest_match_search(specimen, text):
     assert np.ravel(counts).tolist() == [phrases, sum(letter not in specimen for letter in text)]
 
 
+def test_whole_predictions_match_a_plain_longest_match_search(spark):
+    specimens = {"aa": f" {spoken('aa', 0, 900)} ", "ab": f" {spoken('aa', 1, 1100)} {'k' * 700} "}
+
+    def bits(text, specimen):
+        total, start = 0, 0
+        for end in range(1, len(text) + 1):
+            if end == len(text) or text[start : end + 1] not in specimen:
+                total, start = total + math.log2(len(specimen)) + 3 + 8 * (text[start] not in specimen), end
+        return total
+
+    texts = [*[spoken("aa", seed, 850) + " x" for seed in range(2, 22)], specimens["aa"].strip(), "k" * 5000]
+    model = LanguageModel({language: build_automaton(own.encode()) for language, own in specimens.items()})
+    for row in model.predict(documents(spark, enumerate(texts))).collect():
+        (fewest, winner), (most, _) = sorted((bits(f" {row.text} ", own), name) for name, own in specimens.items())
+        assert (row.lang_pred, row.score) == (winner, pytest.approx(1 / (1 + 2 ** (fewest - most))))
+    lengths = _code_lengths(model.automata.values(), [f" {text} ".encode() for text in texts])
+    assert lengths == pytest.approx(np.array([[bits(f" {t} ", own) for t in texts] for own in specimens.values()]))
+
+
+def test_one_long_text_fills_a_specimen(spark):
+    model = fit_language_model(documents(spark, [(1, spoken("aa", 0, 17_000), "aa")]), specimen_bytes=2**15)
+    assert model.automata["aa"].length == 2**15
+
+
 def test_job_is_accurate_on_held_out_documents(spark, data_dir):
     docs = {row["doc_id"]: row for row in table_rows(data_dir, "documents")}
     predicted = identify_languages(spark, data_dir).collect()
