@@ -4,7 +4,8 @@ Patterns find what has a fixed form. The field adds names, street addresses and
 and similar tokens of a document, so one announced mention ("Dr. Okafor") also labels the bare ones elsewhere.
 """
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import attrgetter
@@ -18,7 +19,7 @@ from escapecast.llm.batches import map_texts
 from escapecast.llm.corpus import spread
 from escapecast.llm.pii_examples import plant_mentions
 from escapecast.llm.pii_patterns import Span, pattern_spans
-from escapecast.llm.skip_chain import Potentials, fit_potentials, most_likely_labels
+from escapecast.llm.skip_chain import MOST_STEPS, Potentials, fit_potentials, most_likely_labels
 from escapecast.llm.token_graph import FEATURE_COUNT, LINK_KINDS, SAME_WORD, SIMILAR_WORD, token_graph
 
 LEARNED_KINDS = ("name", "address", "secret")
@@ -27,6 +28,9 @@ _SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 _SLICE_BYTES = 2**18
 # Where examples say nothing else, a token is no personal data by these log odds, and mentions of one word agree.
 _PRIOR_LOG_ODDS = 10.0
+# A secret runs on to the next blank, quote, bracket or list mark, and back to one of those or to an assignment.
+_SECRET_ENDS = r"""\s"'`“”‘’«»<>()\[\]{},;"""
+_SECRET_TAIL, _SECRET_HEAD = re.compile(f"[^{_SECRET_ENDS}]*"), re.compile(f"[^{_SECRET_ENDS}=:]*")
 
 
 @dataclass(frozen=True)
@@ -38,8 +42,9 @@ class PiiModel:
     def find(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``spans``, a list of ``kind, start, end`` in code points, in place of a column of that name.
 
-        Spans are ordered by start and then by kind. Every pattern match is among them, and learned spans
-        never overlap one. Null and empty texts have none. Each whole text is labelled by itself, so ids,
+        Spans are ordered by start and then by kind. Every pattern match is among them, and a learned span
+        keeps only its parts outside those. A secret is taken whole, with any punctuation within it.
+        Null and empty texts have none. Each whole text, however long, is labelled by itself, so ids,
         repeated rows and other columns do not matter, and no rows give no rows.
         """
         spans = map_texts(text_col, partial(_listed_spans, self.potentials), _SPANS_TYPE, _SLICE_BYTES)
@@ -52,7 +57,7 @@ class PiiModel:
 
 
 def fit_pii_model(
-    docs: DataFrame, examples: int = 600, passage_chars: int = 200, steps: int = 60, text_col: str = "text"
+    docs: DataFrame, examples: int = 600, passage_chars: int = 200, most_steps: int = MOST_STEPS, text_col: str = "text"
 ) -> PiiModel:
     """Learn from a corpus without labels, by planting mentions in a sample of its passages.
 
@@ -64,10 +69,10 @@ def fit_pii_model(
     drawn = docs.select(draw.alias("draw"), F.substring(text_col, start, passage_chars).alias("passage")).dropna()
     cells = drawn.groupBy(F.pmod("draw", F.lit(examples))).agg(F.min_by("passage", "draw"))
     passages = dict(cells.collect())
-    return fit_on_examples([plant_mentions(passages.get(cell, ""), cell) for cell in range(examples)], steps)
+    return fit_on_examples([plant_mentions(passages.get(cell, ""), cell) for cell in range(examples)], most_steps)
 
 
-def fit_on_examples(examples: Sequence[tuple[str, Iterable[Span]]], steps: int = 60) -> PiiModel:
+def fit_on_examples(examples: Sequence[tuple[str, Iterable[Span]]], most_steps: int = MOST_STEPS) -> PiiModel:
     """Learn from a sample of texts with their spans of the ``LEARNED_KINDS``, such as hand-labelled ones."""
     tokens, graph = token_graph([text for text, _ in examples])
     labels = np.zeros(len(tokens.text), int)
@@ -79,7 +84,7 @@ def fit_on_examples(examples: Sequence[tuple[str, Iterable[Span]]], steps: int =
     features = np.full((FEATURE_COUNT, kinds), -_PRIOR_LOG_ODDS / len(graph.features), np.float32)
     links = np.zeros((len(LINK_KINDS), kinds, kinds), np.float32)
     links[[SAME_WORD, SIMILAR_WORD]] = 2 * _PRIOR_LOG_ODDS * np.eye(kinds)
-    return PiiModel(fit_potentials(graph, labels, Potentials(features, links), steps))
+    return PiiModel(fit_potentials(graph, labels, Potentials(features, links), most_steps))
 
 
 def find_spans(potentials: Potentials, texts: Sequence[str]) -> list[list[Span]]:
@@ -107,12 +112,24 @@ def _masked_texts(potentials: Potentials, texts: pa.Array) -> pa.Array:
 
 
 def _combine(text: str, matched: list[Span], learned: list[Span]) -> list[Span]:
-    if matched and learned:
-        taken = np.zeros(len(text), bool)
-        for span in matched:
-            taken[span.start : span.end] = True
-        learned = [span for span in learned if not taken[span.start : span.end].any()]
-    return sorted(matched + learned, key=attrgetter("start"))
+    """Matches come first and whole secrets next. Each further span keeps the stretches that are still free."""
+    spans, free = list(matched), np.ones(len(text) if learned else 0, bool)
+    for span in matched:
+        free[span.start : span.end] = False
+    for kind, start, end in [*_whole_secrets(text, learned), *(span for span in learned if span.kind != "secret")]:
+        edges = np.flatnonzero(np.diff(free[start:end], prepend=False, append=False)) + start
+        spans += [Span(kind, *stretch) for stretch in edges.reshape(-1, 2).tolist()]
+        free[start:end] = False
+    return sorted(spans, key=attrgetter("start"))
+
+
+def _whole_secrets(text: str, learned: list[Span]) -> Iterator[Span]:
+    reached = 0
+    for kind, start, end in learned:
+        if kind == "secret" and end > reached:
+            start = max(start, reached) - _SECRET_HEAD.match(text[reached:start][::-1]).end()
+            reached = end + len(_SECRET_TAIL.match(text, end)[0].rstrip(".:"))
+            yield Span(kind, start, reached)
 
 
 def _mask(text: str, spans: Iterable[Span]) -> str:

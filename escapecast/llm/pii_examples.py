@@ -33,8 +33,9 @@ def plant_mentions(passage: str, seed: int) -> tuple[str, list[Span]]:
     for phrase in plant(draw) + _decoys(draw):
         opening = draw.choice([*_SENTENCE_PARTS[:7], f". {_word(draw).title()} "])
         closing = draw.choice(["", "", ",", f". {_word(draw).title()}", f" {_word(draw)}. {_word(draw).title()}"])
-        framed = [(_word(draw) + opening, None), *phrase, (closing, None)]
-        phrases.insert(draw.randint(0, len(phrases)), framed)
+        place = 0 if draw.random() < 0.1 else draw.randint(0, len(phrases))
+        closing = closing if place else f" {_word(draw)}"
+        phrases.insert(place, [(_word(draw) + opening if place else "", None), *phrase, (closing, None)])
     text, spans = "", []
     for phrase in phrases:
         for piece, kind in phrase:
@@ -46,15 +47,19 @@ def plant_mentions(passage: str, seed: int) -> tuple[str, list[Span]]:
 
 
 def _person(draw: random.Random) -> list[Phrase]:
-    first, last = _word(draw, 2).title(), _word(draw, 2).title()
+    well_known = draw.random() < 0.25
+    first, last = (_cue(draw, "given_name") if well_known else _word(draw, 2)).title(), _word(draw, 2).title()
     full = draw.choice([f"{first} {last}"] * 4 + [f"{first}-{_word(draw).title()} {last}"])
+    title, greeting = _cue(draw, "title").title() + draw.choice([" ", ". "]), _cue(draw, "greeting").title() + " "
     announced = draw.choice(
         [
-            [(_cue(draw, "title").title() + draw.choice([" ", ". "]), None), (draw.choice([full, last]), "name")],
-            [(_cue(draw, "greeting").title() + " ", None), (draw.choice([full, last]), "name")],
+            [(title, None), (draw.choice([full, last]), "name")],
+            [(greeting, None), (draw.choice([full, last]), "name")],
+            [(greeting + title, None), (last, "name")],
             [(draw.choice(_NAME_CUES), None), (full, "name")],
             [(draw.choice(_NAME_CUES), None), (draw.choice([full, last]), "name")],
             [(f"{first}.{last}".lower(), "name"), ("@example.org", None)],
+            *[[(f"{first} {last}", "name")]] * (8 if well_known else 0),
         ]
     )
     again = [draw.choice([last, last, last, full, last + "s", last.upper()]) for _ in range(draw.randint(0, 4))]
@@ -63,8 +68,11 @@ def _person(draw: random.Random) -> list[Phrase]:
 
 def _secret(draw: random.Random) -> list[Phrase]:
     secret = _code(draw, draw.choice([string.hexdigits[:16], string.ascii_letters + string.digits]))
+    if draw.random() < 0.4:
+        parts = [draw.choice([_word(draw), _code(draw, string.ascii_letters)]) for _ in range(draw.randint(1, 3))]
+        secret = "".join(part + draw.choice("-_/+") for part in parts) + secret
     before, after = draw.choice(_SECRET_FORMS).format(_cue(draw, "credential")).split("*")
-    if draw.random() < 0.25:
+    if secret.isalnum() and draw.random() < 0.35:
         before, secret, after = "", _cue(draw, "key_prefix").upper() + secret.upper().ljust(16, "Q"), ""
     return [[(before, None), (secret, "secret"), (after, None)], *[[(secret, "secret")]] * draw.randint(0, 2)]
 
@@ -74,13 +82,14 @@ def _address(draw: random.Random) -> list[Phrase]:
 
 
 def _decoys(draw: random.Random) -> list[Phrase]:
-    term, cue = _word(draw).title(), _cue(draw, draw.choice(list(CUE_WORDS)))
+    term, cue, audience = _word(draw).title(), _cue(draw, draw.choice(list(CUE_WORDS))), _cue(draw, "audience")
     title = " ".join(_word(draw) for _ in range(draw.randint(2, 5))).title()
     groups = [
         [term] * draw.randint(1, 12) + [term + "s", term.upper()][: draw.randint(0, 2)],
         [title] * draw.randint(1, 4) + [title.upper(), f"{draw.randint(1, 20)}.{draw.randint(0, 9)}"],
         [f"{cue} {_word(draw)}", f"{cue.title()}, {_word(draw)}", f"{_cue(draw, 'link')} {term}"],
         [f"{term.lower()}{draw.choice(['', f'.{draw.randint(1, 99)}'])}@{_word(draw)}.example.org", term],
+        [f"{_cue(draw, 'greeting')} {audience}".title(), *[audience.title()] * draw.randint(0, 2)],
         [_code(draw, string.hexdigits[:16])] * draw.randint(1, 3) + [f"{draw.randint(1, 2999)} {title}"],
     ]
     return [[(decoy, None)] for group in draw.sample(groups, 2) for decoy in group]

@@ -5,12 +5,20 @@ messages are log odds against it, and labels with negligible odds are left out o
 Pal et al. 2006). So only the few doubtful tokens send anything, and mere repetition cannot talk a word up.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
+# Both loops end on a tolerance. These only guard against one that never settles, and reaching them is logged.
+MOST_PASSES, MOST_STEPS = 300, 1000
+
 _NEGLIGIBLE_LOG_ODDS = -2.0
 _TOLERANCE = 0.01
+# A fit has settled once this many steps cut its expected share of wrong labels by less than the tolerance.
+_SETTLING_STEPS = 10
 
 
 class Graph(NamedTuple):
@@ -32,7 +40,7 @@ class Potentials(NamedTuple):
     links: np.ndarray
 
 
-def propagate(graph: Graph, potentials: Potentials, most_passes: int = 60) -> tuple[np.ndarray, np.ndarray]:
+def propagate(graph: Graph, potentials: Potentials, most_passes: int = MOST_PASSES) -> tuple[np.ndarray, np.ndarray]:
     """Each token's log odds of the labels from 1 on, and each link's messages to its right and left end.
 
     A message is sent again only when it changes by more than a tolerance, so a text's result does not
@@ -56,6 +64,8 @@ def propagate(graph: Graph, potentials: Potentials, most_passes: int = 60) -> tu
             changed[receivers[live]] = True
         if not changed.any():
             break
+    else:
+        logger.warning("The messages to %d tokens were still changing after %d passes", changed.sum(), most_passes)
     return beliefs, messages
 
 
@@ -69,23 +79,28 @@ def most_likely_labels(graph: Graph, potentials: Potentials) -> np.ndarray:
 
 
 def fit_potentials(
-    graph: Graph, labels: np.ndarray, start: Potentials, steps: int, rate: float = 1.0, penalty: float = 0.01
+    graph: Graph, labels: np.ndarray, start: Potentials, most_steps: int, rate: float = 1.0, penalty: float = 0.01
 ) -> Potentials:
     """Raise the conditional likelihood by AdaGrad, with loopy marginals and a penalty for leaving ``start``."""
     truth = np.eye(start.features.shape[1] + 1, dtype=np.float32)[labels, 1:]
     potentials = Potentials(*(weights.copy() for weights in start))
-    squares = [np.ones_like(weights) for weights in potentials]
-    for _ in range(steps):
-        for weights, prior, seen, gradient in zip(potentials, start, squares, _gradient(graph, truth, potentials)):
+    squares, errors = [np.ones_like(weights) for weights in potentials], []
+    for _ in range(most_steps):
+        gradients, wrong_labels = _gradient(graph, truth, potentials)
+        errors.append(wrong_labels / max(truth.sum(), 1))
+        if len(errors) > _SETTLING_STEPS and np.ptp(errors[-_SETTLING_STEPS - 1 :]) < _TOLERANCE:
+            return potentials
+        for weights, prior, seen, gradient in zip(potentials, start, squares, gradients):
             gradient -= penalty * (weights - prior)
             seen += gradient**2
             weights += rate * gradient / np.sqrt(seen)
+    logger.warning("The field had not settled after %d steps", most_steps)
     return potentials
 
 
-def _gradient(graph: Graph, truth: np.ndarray, potentials: Potentials) -> Potentials:
-    """How much more often each weight's case occurs in the true labels than the model expects."""
-    beliefs, messages = propagate(graph, potentials, most_passes=6)
+def _gradient(graph: Graph, truth: np.ndarray, potentials: Potentials) -> tuple[Potentials, float]:
+    """How much more often each weight's case occurs in the true labels than the model expects, and its total error."""
+    beliefs, messages = propagate(graph, potentials)
     odds = _sparse_odds(beliefs, least=-np.inf)
     surplus = truth - odds / (1 + odds.sum(axis=1, keepdims=True))
     size = len(potentials.features)
@@ -99,7 +114,7 @@ def _gradient(graph: Graph, truth: np.ndarray, potentials: Potentials) -> Potent
         own = (graph.kind == kind) & live
         total = 1 + left[own].sum(axis=1) + ((1 + left[own] @ weights) * right[own]).sum(axis=1)
         links[kind] = truth[graph.left[own]].T @ truth[graph.right[own]] - (left[own].T / total) @ right[own] * weights
-    return Potentials(features, links)
+    return Potentials(features, links), np.abs(surplus).sum()
 
 
 def _sparse_odds(log_odds: np.ndarray, least: float = _NEGLIGIBLE_LOG_ODDS) -> np.ndarray:

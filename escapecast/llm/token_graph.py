@@ -20,6 +20,11 @@ CUE_WORDS = {
     "credential": "password passwd pwd passwort contraseña token secret key apikey bearer",
     "key_prefix": "akia aiza",
     "street": "street avenue road lane boulevard",
+    "audience": "all client colleague colleagues customer customers everyone friend friends madam member reader sir "
+    "sirs team user",
+    "given_name": "ahmed alice andrew anna anne barbara carlos charles daniel david elizabeth emily emma fatima george "
+    "hans james jane jean jennifer john jose joseph juan julia laura linda luis maria marie mary michael mohammed "
+    "olivia patricia paul peter pierre priya richard robert sarah sophie susan thomas william",
 }
 NEXT_WORD, GLUED, PARTED, SAME_WORD, SIMILAR_WORD = LINK_KINDS = range(5)
 
@@ -31,6 +36,8 @@ _BLANK, _ASSIGNS, _AT_SIGN, _DOT, _JOINS, _SIGNS_OFF, _NEW_LINE, _SENTENCE, _CLA
 _LENGTH_STEPS = (2, 3, 6, 12, 16)
 _KEY_PREFIX = 4
 _REACH = 3
+_SHORTEST_GLUED_CODE = 8
+_TITLE, _CREDENTIAL = (list(CUE_WORDS).index(part) + 1 for part in ("title", "credential"))
 
 _VALUES = {"shape": 7, "before": 10, "length": 6, "cue": len(CUE_WORDS) + 1, "common": 2, "mailbox": 2}
 # A feature is a token's shape together with some properties of the tokens at these distances. Where the first
@@ -39,6 +46,7 @@ _FEATURES = (
     (("common", 0),),
     (("cue", 0), ("length", 0)),
     (("cue", 0), ("shape", -1), ("shape", -2)),
+    (("cue", 0), ("shape", 1), ("before", 1)),
     (("cue", -1), ("before", 0)),
     (("cue", -1), ("cue", -2)),
     (("cue", -2), ("shape", -1), ("before", 0)),
@@ -80,20 +88,27 @@ def token_graph(texts: Sequence[str]) -> tuple[Tokens, Graph]:
     hash_range = range_hasher(folded)
     word, stem = hash_range(start, end), hash_range(start, end - (folded[end - 1] == ord("s")))
 
-    # A word that the text also uses in lower case is no name by itself, except within a mailbox.
+    length = np.digitize(end - start, _LENGTH_STEPS)
+    cue = _cues(hash_range(start, np.where(length == len(_LENGTH_STEPS), start + _KEY_PREFIX, end)))
+    announced = (nearby(cue, -1, 0) == _CREDENTIAL) | (nearby(cue, -2, 0) == _CREDENTIAL)
+    shape[_glued_codes(held, start, end, announced)] = _CODE
+
+    # A word in lower case is no name, except within a mailbox. Nor is that word where a sentence capitalises it.
     in_mailbox = (after == _AT_SIGN) | ((after == _DOT) & (nearby(after, 1, _NEW_LINE) == _AT_SIGN))
     ordinary = (shape == _LOWER_CASE) & ~in_mailbox
     in_text = word + owner.astype(np.uint64)
-    common = ordinary.copy()
-    common[~ordinary] = _places(in_text[~ordinary], np.sort(in_text[ordinary])) >= 0
-    mentions = np.flatnonzero(~common & (shape != _NUMBER) & (shape != _OTHER_SHAPE) & (end - start >= 3))
+    opening = ((before == _SENTENCE) | (before == _NEW_LINE)) & (nearby(cue, -1, 0) != _TITLE)
+    common, doubtful = ordinary.copy(), ~ordinary & (opening | (shape != _CAPITALISED))
+    common[doubtful] = _places(in_text[doubtful], np.sort(in_text[ordinary])) >= 0
+    # A word that merely stutters is no further mention, and must not talk itself up through a tight loop of links.
+    stutters = (before == _BLANK) & (word == nearby(word, -1, 0))
+    mentions = np.flatnonzero(~common & ~stutters & (shape != _NUMBER) & (shape != _OTHER_SHAPE) & (end - start >= 3))
     earlier, later = (mentions[ends] for ends in _skip_links(owner[mentions], stem[mentions]))
     same = (word[earlier] == word[later]) & (shape[earlier] == shape[later])
 
-    length = np.digitize(end - start, _LENGTH_STEPS)
-    cue = _cues(hash_range(start, np.where(length == len(_LENGTH_STEPS), start + _KEY_PREFIX, end)))
     properties = dict(shape=shape, before=before, length=length, cue=cue, common=common, mailbox=in_mailbox)
     step = np.select([before == _BLANK, (before == _DOT) | (before == _JOINS)], [NEXT_WORD, GLUED], PARTED)
+    step[stutters] = PARTED
     following = np.flatnonzero(nearby(owner, -1, -1) == owner)
     graph = Graph(
         _features(properties, nearby),
@@ -104,6 +119,15 @@ def token_graph(texts: Sequence[str]) -> tuple[Tokens, Graph]:
     return Tokens(owner, start - text_starts[owner], end - text_starts[owner], step != PARTED), graph
 
 
+def _glued_codes(held: np.ndarray, start: np.ndarray, end: np.ndarray, announced: np.ndarray) -> np.ndarray:
+    """The announced tokens that open a code of several parts, such as ``ghp_x7``: letters and digits, but no blank."""
+    lasts = np.flatnonzero(held[1::2] & (_SPACE | _ASSIGN))
+    firsts = np.append(0, lasts + 1)[:-1]
+    kinds = np.bitwise_or.reduceat(held[::2], firsts)
+    mixed = ((kinds & _DIGIT) > 0) & (kinds != _DIGIT)
+    return firsts[announced[firsts] & mixed & (end[lasts] - start[firsts] >= _SHORTEST_GLUED_CODE)]
+
+
 def _skip_links(owner: np.ndarray, stem: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Link a stem's n-th mention in a text to its n/2-th: few links, and all mentions within a few steps."""
     order = np.lexsort((stem, owner))

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -10,11 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from escapecast.llm.jobs import find_personal_data
-from escapecast.llm.pii import LEARNED_KINDS, find_spans, fit_pii_model
+from escapecast.llm.pii import LEARNED_KINDS, find_spans, fit_on_examples, fit_pii_model
 from escapecast.llm.pii_examples import plant_mentions
 from escapecast.llm.pii_patterns import pattern_spans
 from escapecast.llm.skip_chain import Graph, Potentials, propagate
-from escapecast.llm.token_graph import SAME_WORD, SIMILAR_WORD
+from escapecast.llm.token_graph import SAME_WORD, SIMILAR_WORD, token_graph
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of, table_rows
 
@@ -25,6 +26,29 @@ PLAIN_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 PARTS = ["a", "_", "@", ".", "b.c", "+1", " ", "-", "(", "0", "1.", "255", "256", "0001", "4111 1111", "11111111", "😀"]
+# Written by hand, unlike the examples that the model learns from. Braces mark the personal data.
+HAND_LABELLED = [
+    "password={ab12-Cd34_ef56/Gh78+ij90}",
+    'token = "{ghp_madeUp00madeUp11madeUp22madeUp33made}"',
+    "Set DB_PASSWORD={Tr0ub4dor&3!x} in the file, and never send {Tr0ub4dor&3!x} by mail.",
+    "Authorization: Bearer {eyJub3Q1.cmVhbDk.c2lnbmF0dXJl7w==}",
+    "The secret is {sk_test_madeUp4Tests9}. Keep it safe.",
+    '"apikey": "{0f0f-1a1a-2b2b-3c3c}", "retries": 3',
+    "I saw Dr. {Brown}. The brown dog followed {Brown} home.",
+    "{John Smith} met {Maria Garcia} in Lisbon, and {Garcia} paid.",
+    "Dear Mrs. {Achterberg}, thank you for your letter. We told {Achterberg} senior too.",
+    "The report was written by {Ngozi Adeyemi} and checked twice. Later {Adeyemi} left the company.",
+    "Patient: {Tobias Lindgren}\nAdmitted on Monday. We moved {Lindgren} to Ward Seven.",
+    "Thanks for the quick reply.\nRegards,\n{Wanjiru Kamau}",
+    "Bonjour, je m'appelle {Aurélie Fontaine} et j'habite à Lyon.",
+    "Gestern hat Frau {Oberhauser} angerufen.",
+    "Deliver it to {48 Maple Avenue} before noon.",
+    "The keynote was given by {Siobhan Okonkwo}.",
+    "Dear Customer, your order is late. Every Customer gets a voucher from Customer Care.",
+    "The key question is whether New York or San Francisco will host the World Cup.",
+    "A token economy needs rules. Version 2.4.1 fixed the password reset-page.",
+    "Commit 9fceb02d0ae5 renamed the Street View layer.",
+]
 
 
 def is_valid(kind, found):
@@ -68,6 +92,36 @@ def test_loopy_marginals_are_near_the_exact_ones():
     assert 1 / (1 + np.exp(-beliefs[:, 0])) == pytest.approx(mass @ labels / mass.sum(), abs=0.01)
 
 
+def test_marginals_of_several_labels_are_near_the_exact_ones_on_a_chain_with_skip_links():
+    random, links = np.random.default_rng(0), [*[(n, n + 1, 0) for n in range(6)], (0, 4, 1), (2, 6, 1)]
+    unary, weights = random.uniform(-1, 2, (7, 2)), random.uniform(-0.4, 0.8, (2, 2, 2))
+    beliefs, _ = propagate(Graph([np.arange(7)], *np.array(links).T), Potentials(unary, weights))
+    labels = np.array(list(product(range(3), repeat=7)))
+    unary, weights = np.pad(unary, [(0, 0), (1, 0)]), np.pad(weights, [(0, 0), (1, 0), (1, 0)])
+    linked = sum(weights[kind, labels[:, left], labels[:, right]] for left, right, kind in links)
+    mass = np.exp(unary[np.arange(7), labels].sum(axis=1) + linked)
+    exact = np.array([mass @ (labels == label) for label in (1, 2)]).T / mass.sum()
+    assert np.exp(beliefs) / (1 + np.exp(beliefs).sum(axis=1, keepdims=True)) == pytest.approx(exact, abs=0.01)
+
+
+def test_both_loops_end_on_their_tolerance_and_a_ceiling_is_reported(caplog):
+    examples = [plant_mentions("", seed) for seed in range(60)]
+    potentials = fit_on_examples(examples).potentials
+    assert not caplog.text
+    fit_on_examples(examples, most_steps=3)
+    propagate(token_graph(["Dr. Okafor" + " and Okafor" * 99])[1], potentials, most_passes=2)
+    assert "had not settled after 3 steps" in caplog.text and "still changing after 2 passes" in caplog.text
+
+
+def test_precision_and_recall_on_texts_written_by_hand(model):
+    truth = Counter((n, mention) for n, text in enumerate(HAND_LABELLED) for mention in re.findall("{(.*?)}", text))
+    texts = [re.sub("[{}]", "", text) for text in HAND_LABELLED]
+    found = Counter((n, mention) for n, text in enumerate(texts) for _, mention in found_in(model.potentials, text))
+    assert not found - truth
+    # A name without any cue or common given name is beyond the model.
+    assert [mention for _, mention in truth - found] == ["Siobhan Okonkwo"]
+
+
 def test_skip_links_carry_a_label_to_distant_repeated_and_similar_mentions(model):
     bare = f"Okafor came first. {prose(0, 5000)} Then OKAFOR wrote, and the Okafors left Berlin."
     text = f"{bare} We thank Dr. Okafor for it."
@@ -97,13 +151,14 @@ def test_redaction_of_odd_rows(spark, model):
         "😀 Write to jane.doerr@example.org, as Jane Doerr asks.": "😀 Write to [EMAIL], as [NAME] asks.",
         "Use password=k3yb0ardk3yb0ard7 at 221 Baker Street now.": "Use password=[SECRET] at [ADDRESS] now.",
         "Call +1 (202) 555-0100 or 10.0.0.1@example.org today.": "Call [PHONE] or [EMAIL] today.",
+        'token = "ab4111111111111111cd0011ff"': 'token = "[SECRET][CARD][SECRET]"',
         f"{long_text} 4111 1111 1111 1111": f"{long_text} [CARD]",
     } | {text: text for text in ODD_TEXTS}
     docs = with_clashing_columns(documents(spark, [(None, text) for text in [*cases, *cases]]))
     redacted = model.redact(docs)
     assert [row.text for row in redacted.collect()] == [*cases.values(), *cases.values()]
     assert rows_of(redacted.drop("text")) == rows_of(docs.drop("text"))
-    assert [len(row.spans) for row in model.find(docs).collect()] == [2, 2, 3, 1, *[0] * len(ODD_TEXTS)] * 2
+    assert [len(row.spans) for row in model.find(docs).collect()] == [2, 2, 3, 3, 1, *[0] * len(ODD_TEXTS)] * 2
 
 
 def test_job_keeps_every_pattern_match_and_leaves_plain_prose_alone(spark, data_dir):
