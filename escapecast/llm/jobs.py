@@ -14,7 +14,7 @@ from escapecast.llm.language_id import fit_language_model
 from escapecast.llm.line_dedup import remove_repeats
 from escapecast.llm.minhash import NearCopyRule, find_near_copies
 from escapecast.llm.mixing import plan_mixture
-from escapecast.llm.packing import pack_sequences, pieces_of
+from escapecast.llm.packing import PackingPlan, pack_sequences, pieces_of
 from escapecast.llm.periodic_runs import Run, find_periodic_runs, strongest_run
 from escapecast.llm.pii import fit_pii_model
 from escapecast.llm.pii_patterns import PATTERN_KINDS
@@ -28,6 +28,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 HOLDOUT_FOLDS = 5
 ANCHOR_SPACING = 100
+PACKING = PackingPlan(pad_powers_of_two=False)
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1)
 
@@ -94,8 +95,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per piece of a document: its place in a training sequence, and a checksum in place of its ids."""
-    sequences = pack_sequences(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(folder=tokenizer_dir))
-    return pieces_of(sequences).select(*PIECE_COLUMNS)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pieces_of(pack_sequences(docs, tokenizer_file(folder=tokenizer_dir), PACKING)).select(*PIECE_COLUMNS)
 
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

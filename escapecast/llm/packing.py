@@ -1,9 +1,12 @@
 """Packing documents into training sequences by first-fit decreasing (Johnson 1974).
 
-Documents are dealt into random groups of bounded size. That is the only shuffle, and it moves texts, which are
+Documents are dealt into random groups of bounded size. That is their only shuffle, and it moves texts, which are
 smaller than their ids. Each group is tokenized and packed by itself: a document is cut only where it is longer
 than a sequence, and the pieces go, longest first, into the first sequence with room, which a tournament tree
 over the free capacities finds in logarithmic time.
+
+Rows that repeat, as those of a mix do, are first counted and numbered. Each copy then has a draw of its own, and
+copies go to different groups, since within one they would have equal lengths and end up side by side.
 """
 
 import math
@@ -18,8 +21,8 @@ from pyspark.sql import functions as F
 from escapecast.functions.hashing import seeded_hash
 from escapecast.llm.batches import returned_memory, running_sums
 from escapecast.llm.corpus import named, or_empty
+from escapecast.llm.prefilter import maybe_listed, surely_unlisted
 from escapecast.llm.tokenizing import TextEncoder
-from escapecast.operators.joins import lookup_join
 from escapecast.workspace import materialize
 
 _ID_TYPE = np.dtype("<u4")
@@ -27,17 +30,25 @@ _ID_TYPE = np.dtype("<u4")
 _BYTES_PER_DOCUMENT = 256
 # A task packs its groups one after another. Words repeat among them, which saves most of the tokenizer's work.
 _GROUPS_PER_TASK = 16
+# Up to this many copies of a row never share a group.
+_COPIES_KEPT_APART = 4
+# One task makes at most this many of a row's copies.
+_COPIES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class PackingPlan:
-    """The sequences' length, the ids that end a document and fill a sequence, and a group's size in text."""
+    """The sequences' length, the ids that end a document and fill a sequence, and a group's size in text.
+
+    Without ``pad_powers_of_two``, a sequence whose ids happen to number a power of two keeps that length.
+    """
 
     sequence_length: int = 2048
     end_id: int = 1
     pad_id: int = 0
     group_bytes: int = 2**22
     seed: int = 0
+    pad_powers_of_two: bool = True
 
 
 def pack_sequences(
@@ -50,16 +61,17 @@ def pack_sequences(
     """Per sequence: ``sequence_id``, ``n_tokens``, the padded ``ids`` and the ``pieces`` that it holds.
 
     ``ids`` are little-endian unsigned 32-bit numbers. A piece has its document's id, ``start``, ``length``,
-    ``doc_tokens`` and ``offset``. Sequence ids are unique but not consecutive.
+    ``doc_tokens``, ``offset`` and which ``copy`` of its row it is, from 0. Sequence ids are unique, not consecutive.
 
-    A null or empty text is the end id alone. Every row is packed, also if it repeats or its id is null, and
+    A null or empty text is the end id alone, and a long one fills as many sequences as it needs.
+    Every row is packed, also if it repeats or its id is null, and
     pieces of equal length go in the order of their rows' hashes. Other columns are ignored, and no rows give no rows.
     """
     encode = TextEncoder(tokenizer_path)
     draw = seeded_hash(plan.seed, "pack", id_col, text_col)
     rows = named(docs, id=F.col(id_col), text=or_empty(text_col), draw=draw)
     piece = f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, start long, length long, doc_tokens long"
-    schema = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{piece}, offset long>>"
+    schema = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{piece}, offset long, copy long>>"
 
     def pack_group(group: pa.Table) -> pa.Table:
         with returned_memory():
@@ -97,19 +109,33 @@ def first_fit(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
 
 
 def _deal(rows: DataFrame, plan: PackingPlan) -> DataFrame:
-    """Add ``group``. Copies of a row that would crowd one are first numbered, in a table that retries reread."""
+    """Add each row's ``copy`` and ``group``, and make its ``draw`` that of the copy."""
     weight = F.sum(F.octet_length("text") + _BYTES_PER_DOCUMENT).alias("bytes")
     sizes = materialize(rows.groupBy("draw").agg(weight, F.count("*").alias("copies")))
-    is_crowd = (F.col("copies") > 1) & (F.col("bytes") > plan.group_bytes / 8)
-    total, any_crowd = sizes.agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.bool_or(is_crowd)).first()
-    if any_crowd:
-        crowds = materialize(sizes.where(is_crowd))
-        copies = lookup_join(rows, crowds, ["draw"], "left_semi")
-        numbered = materialize(copies.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id())))
-        rows = lookup_join(rows, crowds, ["draw"], "left_anti").unionByName(numbered)
-    groups = math.ceil(total / plan.group_bytes)
+    total, most_copies = (value or 1 for value in sizes.agg(F.sum("bytes"), F.max("copies")).first())
+    lanes = min(most_copies, _COPIES_KEPT_APART)
+    groups = lanes * math.ceil(total / plan.group_bytes / lanes)
     tasks = max(math.ceil(groups / _GROUPS_PER_TASK), min(groups, rows.sparkSession.sparkContext.defaultParallelism))
-    return rows.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int")).repartitionById(tasks, "group")
+    numbered = rows.withColumn("copy", F.lit(0).cast("long"))
+    if most_copies > 1:
+        repeated = sizes.where(F.col("copies") > 1)
+        copies = _number_copies(maybe_listed(rows, repeated, "draw"), most_copies, tasks)
+        numbered = surely_unlisted(numbered, repeated, "draw").unionByName(copies)
+    draw = F.when(F.col("copy") == 0, F.col("draw")).otherwise(F.xxhash64("draw", "copy"))
+    lane = (F.pmod("draw", F.lit(lanes)) + F.col("copy")) % lanes
+    group = F.pmod(draw, F.lit(groups)) - F.pmod(draw, F.lit(lanes)) + lane
+    return numbered.withColumns({"draw": draw, "group": group.cast("int")}).repartitionById(tasks, "group")
+
+
+def _number_copies(rows: DataFrame, most_copies: int, tasks: int) -> DataFrame:
+    """Collapse equal rows, which tasks do before the shuffle, and make them again with a number each."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE))
+    shares = counted.withColumn("first", F.explode(firsts))
+    if most_copies > _COPIES_AT_ONCE:
+        shares = shares.where("first = 0").union(shares.where("first > 0").repartition(tasks, "draw", "first"))
+    numbers = F.sequence("first", F.least(F.col("first") + _COPIES_AT_ONCE, "copies") - 1)
+    return shares.select(*rows.columns, F.explode(numbers).alias("copy"))
 
 
 def _pack(group: pa.Table, encode: TextEncoder, plan: PackingPlan, id_col: str) -> pa.Table:
@@ -133,13 +159,15 @@ def _pack(group: pa.Table, encode: TextEncoder, plan: PackingPlan, id_col: str)
         sequences[row, offset : offset + len(own)] = own
 
     fields = {"start": starts, "length": lengths, "doc_tokens": doc_tokens[docs], "offset": offsets}
+    fields["copy"] = group["copy"].to_numpy()[docs]
     pieces = pa.record_batch({id_col: group["id"].combine_chunks().take(docs), **fields}).to_struct_array()
-    whole = pa.Array.from_buffers(pa.binary(sequences[0].nbytes), len(sequences), [None, pa.py_buffer(sequences)])
+    filled = np.bincount(bins, lengths).astype(int)
+    ends = np.where((np.bitwise_count(filled) > 1) | plan.pad_powers_of_two, size, filled)
     return pa.table(
         {
             "sequence_id": (group["group"][0].as_py() << 32) + np.arange(len(sequences)),
-            "n_tokens": np.bincount(bins, lengths).astype(int),
-            "ids": whole.cast(pa.binary()),
+            "n_tokens": filled,
+            "ids": pa.array([sequence[:end].tobytes() for sequence, end in zip(sequences, ends)], pa.binary()),
             "pieces": pa.ListArray.from_arrays(running_sums(np.bincount(bins)), pieces.take(bins.argsort(stable=True))),
         }
     )

@@ -95,7 +95,9 @@ def keep_good_documents(
     docs: DataFrame, rules: Sequence[Rule] = RULES, least_probability: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns unchanged. No text is shuffled."""
-    judged = _judge(boxed(spread(docs), signals=text_signals(text_col)), rules, least_probability)
+    # Behind a generator, the signals are not computed a second time for the filter that spares storing failed rows.
+    measured = boxed(spread(docs), signals=F.explode(F.array(text_signals(text_col))))
+    judged = _judge(measured.where(~_fails_base(F.col("signals"))), rules, least_probability)
     return judged.where("kept").select("row.*")
 
 
@@ -153,8 +155,7 @@ def _judge(measured: DataFrame, rules: Sequence[Rule], least_probability: float)
     if not 0 < len(rules) <= MOST_RULES:
         raise ValueError(f"between 1 and {MOST_RULES} rules can vote")
     signals = F.col("signals")
-    repetitive = 100 * signals.n_repeat_words > MOST_REPEATED_PERCENT * signals.n_words
-    failed, votes = (signals.n_words < FEWEST_WORDS) | repetitive, F.array(*[rule.vote(signals) for rule in rules])
+    failed, votes = _fails_base(signals), F.array(*[rule.vote(signals) for rule in rules])
     voted = materialize(measured).withColumns({"base_failed": failed, "votes": votes})
     counts = voted.where(~F.col("base_failed")).groupBy("votes").count().collect()
     model = fit_label_model({tuple(pattern): count for pattern, count in counts}, len(rules))
@@ -163,6 +164,10 @@ def _judge(measured: DataFrame, rules: Sequence[Rule], least_probability: float)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least_probability))
 
 
+def _fails_base(signals: Column) -> Column:
+    return (signals.n_words < FEWEST_WORDS) | (100 * signals.n_repeat_words > MOST_REPEATED_PERCENT * signals.n_words)
+
+
 def _window_hashes(tokens: Column) -> Column:
     starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - REPEAT_WINDOW + 1, F.lit(0)))
     return F.transform(starts, lambda word, i: F.xxhash64(word, *[tokens[i + j] for j in range(1, REPEAT_WINDOW)]))

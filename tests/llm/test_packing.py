@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from escapecast.llm import packing
 from escapecast.llm.jobs import pack_documents
 from escapecast.llm.packing import PackingPlan, first_fit, pack_sequences, pieces_of
 from escapecast.llm.tokenizing import TextEncoder, tokenizer_file
@@ -106,6 +108,32 @@ def test_reruns_agree_whatever_the_layout(spark):
     assert first == second
 
 
+def test_a_group_is_packed_as_by_a_plain_first_fit_decreasing(spark):
+    rows, bins = [(n, prose(n, n % 37)) for n in range(150)] + [(150, "a b c")], []
+    for length in sorted((piece[2] for piece in expected_pieces(rows, 100)), reverse=True):
+        bins += [] if any(sum(own) + length <= 100 for own in bins) else [[]]
+        next(own for own in bins if sum(own) + length <= 100).append(length)
+    packed = sorted(pack_sequences(documents(spark, rows), tokenizer_file(), PackingPlan(100)).collect())
+    assert [[piece.length for piece in sequence.pieces] for sequence in packed] == bins
+
+
+def test_a_power_of_two_can_go_without_padding(spark):
+    docs, plan = documents(spark, [(1, "a b c"), (2, "a b c d")]), PackingPlan(7, pad_powers_of_two=False)
+    packed = pack_sequences(docs, tokenizer_file(), plan).collect()
+    assert sorted((sequence.n_tokens, len(sequence.ids) // 4) for sequence in packed) == [(4, 4), (5, 7)]
+
+
+@pytest.mark.parametrize("crowd", [0, 70])
+def test_copies_of_a_row_are_numbered_and_kept_apart_whatever_the_layout(spark, monkeypatch, crowd):
+    monkeypatch.setattr(packing, "_COPIES_AT_ONCE", 16)
+    rows = [(n, prose(n, n)) for n in range(100)] * 2 + [(-1, "same")] * crowd
+    packed = [pack_sequences(documents(spark, rows).repartition(tasks), tokenizer_file()) for tasks in (1, 5)]
+    first, second = (rows_of(pieces_of(own), "doc_id", "copy", "sequence_id", "offset") for own in packed)
+    assert first == second
+    assert sorted(piece[:2] for piece in first) == [*product([-1], range(crowd)), *product(range(100), range(2))]
+    assert len({(doc_id, sequence_id) for doc_id, _, sequence_id, _ in first if doc_id >= 0}) == 200
+
+
 def test_texts_are_shuffled_once(spark):
     packed = pack_sequences(documents(spark, [(1, "a"), (2, "b")]), tokenizer_file(), PackingPlan(group_bytes=99))
     assert physical_plan(packed).count(") Exchange") == 1

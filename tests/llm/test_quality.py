@@ -2,13 +2,16 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from escapecast.llm.jobs import judge_quality
 from escapecast.llm.quality import (
     ABSTAIN,
     BAD,
     GOOD,
+    RULES,
     assess_quality,
     fit_label_model,
     keep_good_documents,
@@ -69,6 +72,19 @@ def test_accuracies_are_recovered_without_labels():
     assert [*model.accuracies, model.good_share] == pytest.approx([*accuracies, 0.7], abs=0.02)
 
 
+def test_posteriors_match_a_plain_estimation_over_all_documents(spark, sample_dir):
+    assessed = assess_quality(spark.read.parquet(f"{sample_dir}/documents.parquet")).where("NOT base_failed")
+    rows = np.array(assessed.select("quality", *[rule.vote(F.struct(*assessed.columns)) for rule in RULES]).collect())
+    votes, accuracies, share = rows[:, 1:], np.full(len(RULES), 0.8), 0.8
+    for _ in range(2000):
+        good, bad = (np.select([votes == own, votes == -own], [accuracies, 1 - accuracies], 1) for own in (GOOD, BAD))
+        posteriors = share * good.prod(axis=1) / (share * good.prod(axis=1) + (1 - share) * bad.prod(axis=1))
+        right = posteriors @ (votes == GOOD) + (1 - posteriors) @ (votes == BAD)
+        accuracies = np.clip((right + 16) / ((votes != ABSTAIN).sum(axis=0) + 20), 0.5, 0.99)
+        share = np.clip((posteriors.sum() + 16) / (len(votes) + 20), 0.5, 0.99)
+    assert rows[:, 0] == pytest.approx(posteriors, abs=1e-4)
+
+
 def test_no_python_runs_on_executors(spark):
     docs = documents(spark, [(1, "text")]).repartition(2)
     for df in (docs.select(text_signals("text")), assess_quality(docs)):
