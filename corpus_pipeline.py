@@ -1,14 +1,14 @@
 """From raw documents to packed training data: filter, de-duplicate, redact, mix and pack.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return
-the columns that they were given, extra ones included, and no rows give no rows.
+the columns that they were given, extra ones included, and no rows give no rows. Texts of any length are read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escapecast.llm.corpus import read_corpus_table
-from escapecast.llm.jobs import MIX_BUDGET, PIECE_COLUMNS, SOURCE_WEIGHTS
+from escapecast.llm.jobs import MIX_BUDGET, PACKING, PIECE_COLUMNS, SOURCE_WEIGHTS
 from escapecast.llm.minhash import NearCopyRule, drop_near_copies
 from escapecast.llm.mixing import plan_mixture
 from escapecast.llm.packing import pack_sequences, pieces_of
@@ -19,28 +19,44 @@ from escapecast.workspace import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    A repeated row counts each time, and all its copies stay or go. A document that is as likely good as bad stays.
+    """
     return keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles; those without words all stay."""
+    """Keep one document of each group that shares 80% of its five-word shingles; those without words all stay.
+
+    The smallest id stays, with a null id ranking last, and of a repeated row only one copy.
+    """
     return drop_near_copies(docs, NearCopyRule(shingle_words=5, percent=80))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and recount ``n_chars``. Every row stays, and a null text stays null."""
-    return fit_pii_model(docs).redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by markers, and recount ``n_chars`` if it is there.
+
+    Every row stays, repeated ones are redacted alike, and a null text stays null. Overlapping finds become one marker.
+    """
+    redacted = fit_pii_model(docs).redact(docs)
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source, the null one too, has its share. A repeat keeps its id."""
+    """Drop or repeat documents until each source, the null one too, has its share. A repeat keeps its id.
+
+    A null text has no words, and rows that agree in id and text are taken or left as one.
+    """
     return plan_mixture(docs, SOURCE_WEIGHTS, [MIX_BUDGET]).documents(MIX_BUDGET)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row's tokens, with its ids and its place in a sequence. A null text is empty."""
-    return pieces_of(pack_sequences(docs, tokenizer_file())).select(*PIECE_COLUMNS, "ids")
+    """One row per piece of every row's tokens, with its ids and its place in a sequence. A null text is empty.
+
+    A repeated row is packed each time, as another ``copy`` and elsewhere. Equally long pieces go by their rows' hashes.
+    """
+    return pieces_of(pack_sequences(docs, tokenizer_file(), PACKING)).select(*PIECE_COLUMNS, "ids", "copy")
 
 
 STAGES = [
