@@ -67,6 +67,7 @@ def find_near_copies(
     A null or wordless text has no shingles and is linked with nothing. Every row is a document of its own,
     also if its id repeats or is null; ``component_id`` is null only if no row of the group has an id, and
     ``kept`` says that it equals the row's id. Other columns are ignored, and no rows give no rows.
+    A text of any length is shingled whole.
     """
     sketches = _sketch(docs, rule, id_col, text_col)
     rows = with_component(sketches.select("id", "digest", "n_shingles"), _groups(docs, sketches, rule, text_col))

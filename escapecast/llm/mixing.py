@@ -70,6 +70,7 @@ def plan_mixture(
 
     A null text has size 0. A position follows from the id (null or not) and the text, so reruns agree, and
     rows that repeat both are taken or left as one. Other columns do not matter, and no rows give no rows.
+    A text of any length is counted whole and never cut.
     """
     shares = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not shares or not budgets or min(*shares, *budgets, most_passes) < 0:

@@ -38,6 +38,7 @@ def write_archives(
     Of equal payloads with at least ``least_revisit_bytes``, the largest id is the response and the others
     revisit it. A null id counts as the smallest, and rows that tie for the largest are all responses.
     Null HTML is an empty payload, and a missing URL is ``about:blank``. ``captured_at`` is in UTC.
+    A payload of any length is written whole, in one record.
 
     Returns the captures: ``page_id, url, file, offset, length``, and for a revisit where its ``original``
     lies. Only files named there belong to the result. Other columns are ignored, and no rows give no files.

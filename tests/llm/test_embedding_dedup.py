@@ -9,7 +9,7 @@ from escapecast.llm.jobs import group_similar_embeddings
 from escapecast.llm.jobs_sql import SIMILAR_EMBEDDING_GROUPS_SQL
 from escapecast.operators.relational import local_table
 from tests.llm.support import run_corpus_sql, smallest_reachable, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table_rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
@@ -38,6 +38,17 @@ def test_job_matches_brute_force_sql(spark, data_dir):
     assert_same_rows(group_similar_embeddings(spark, data_dir).collect(), expected)
 
 
+def test_job_finds_the_links_that_are_planted_in_the_sample(spark, sample_dir, tmp_path):
+    random, rows = np.random.default_rng(2), [tuple(row.values()) for row in table_rows(sample_dir, "embeddings")]
+    for number, cosine in enumerate([0.99, 0.96, 0.92] * 40):
+        _, vector, label = rows[-1] if number % 6 else rows[number]
+        rows.append((10_000 + number, at_cosine(np.array(vector), cosine, random).tolist(), label))
+    local_table(spark, EMBEDDINGS, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = run_corpus_sql(str(tmp_path), SIMILAR_EMBEDDING_GROUPS_SQL)
+    assert_same_rows(group_similar_embeddings(spark, str(tmp_path)).collect(), expected)
+    assert sum(row[1] for row in expected) >= 2 * 80
+
+
 def test_odd_rows_match_brute_force(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[1.0, 0.0], [1.0, 0.0], [3.0, 0.3], [1e200, 1e199], [1e-200, 0.0]]

@@ -61,6 +61,18 @@ def test_budgets_are_nested_and_met_through_several_refinements(spark, monkeypat
     assert copies[0] <= copies[1] <= copies[2] <= copies[3]
 
 
+def test_thresholds_take_the_documents_that_a_sort_by_position_takes(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKET_BITS", 6)
+    rows = [(number, "w " * (1 + number % 17), None, "abc"[number % 3]) for number in range(900)]
+    mixture, expected = plan_mixture(documents(spark, rows), (5, 2, 1), [0.8]), {}
+    sizes = {source: sum(len(row[1]) // 2 for row in rows if row[3] == source) for source in "abc"}
+    targets = {source: divmod(round(target), sizes[source]) for source, target in reshared_targets(sizes, 0.8).items()}
+    for doc_id, text, _, source, _ in mixture.positioned.orderBy("position").select("row.*").collect():
+        (passes, wanted), size = targets[source], len(text) // 2
+        expected[doc_id], targets[source] = passes + (2 * wanted > size), (passes, wanted - size)
+    assert dict(rows_of(mixture.report(0.8), "id", "copies")) == expected
+
+
 def test_the_mix_repeats_rows_as_reported_whatever_the_layout(spark):
     rows = [(number, "w " * 10, None, "abc"[number % 3]) for number in range(90)] + [(0, "w " * 10, None, "a")]
     docs = with_clashing_columns(documents(spark, [*rows, (90, "w " * 300_000, None, "c")]))

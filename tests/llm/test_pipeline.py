@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from escapecast.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
@@ -33,6 +35,20 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert_same_rows(pieces, expected_pieces(mixed, 2048))
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_copes_with_odd_rows(spark, name):
+    long, twice, nameless = (20, prose("long", 60_000)), (21, prose(21, 50)), (None, prose(22, 50))
+    rows = [*enumerate(ODD_TEXTS), long, twice, nameless, twice]
+    docs = with_clashing_columns(documents(spark, rows).drop("n_chars"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    if name == "packing":
+        pieces = result.select("doc_id", "start", "length", "ids", "doc_tokens").collect()
+        return assert_same_rows(pieces, expected_pieces(rows, 2048))
+    left = Counter(map(tuple, result.select("doc_id", "text").collect()))
+    fewest = Counter({"quality": rows[-4:], "near_dedup": rows[:-1]}.get(name, rows))
+    assert result.columns == docs.columns and fewest <= left <= (Counter(rows * 2) if name == "mixing" else fewest)
+
+
 def test_run_packs_a_data_folder(spark, small_dir):
     lengths = sequence_lengths(corpus_pipeline.run(spark, small_dir).collect())
     assert max(lengths.values()) <= 2048 and lengths.total() >= 0.95 * 2048 * len(lengths)

@@ -1,6 +1,8 @@
+import hashlib
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_digest
 
 from escapecast.llm.jobs import shard_documents
 from escapecast.llm.sharding import SLOTS, assign_shards, fill_lookup_table, shard_names, write_shards
@@ -14,6 +16,18 @@ def test_shards_get_equal_or_weighted_shares():
     assert Counter(fill_lookup_table({"a": 3, "b": 1, "c": 0}, 101)) == {"a": 76, "b": 25}
 
 
+def test_rows_land_where_shards_taking_turns_over_whole_preference_lists_put_them(spark):
+    wishes, owners = {}, {}
+    for name in "abc":
+        digest = hashlib.sha256(name.encode()).hexdigest()
+        wishes[name] = [(int(digest[:32], 16) + turn * (int(digest[32:], 16) % 100 + 1)) % 101 for turn in range(101)]
+    for name in ("abc" * 34)[:101]:
+        owners[[slot for slot in wishes[name] if slot not in owners][0]] = name
+    slots = {n: int.from_bytes(xxh64_digest(str(n), seed=42), signed=True) % 101 for n in range(500)}
+    placed = assign_shards(spark.range(500).toDF("doc_id"), ["c", "a", "b"], slots=101)
+    assert sorted(placed.collect()) == [(n, slot, owners[slot]) for n, slot in slots.items()]
+
+
 def test_a_new_shard_moves_little_more_than_its_own_share():
     before, after = fill_lookup_table(shard_names(50)), fill_lookup_table(shard_names(51)[::-1])
     assert sum(old != new for old, new in zip(before, after)) < 1.5 * SLOTS / 51

@@ -1,4 +1,5 @@
 import gzip
+import re
 from datetime import datetime
 
 import pytest
@@ -35,6 +36,25 @@ def test_long_keys_stay_bounded_and_distinct():
     assert [len(key) for key in keys] == [LONGEST_KEY] * 2
 
 
+def test_an_archive_holds_the_record_as_it_is_written_out_by_hand(spark, tmp_path):
+    write_archives(local_table(spark, PAGES, [(7, "http://example.com/a b", "abc")]), str(tmp_path), NOON).collect()
+    (archive,) = tmp_path.glob("*.warc.gz")
+    assert re.sub(rb"<urn:uuid:[0-9a-f-]{36}>", b"<id>", gzip.decompress(archive.read_bytes())) == (
+        b"WARC/1.1\r\n"
+        b"WARC-Type: response\r\n"
+        b"WARC-Record-ID: <id>\r\n"
+        b"WARC-Date: 2020-01-02T12:00:00Z\r\n"
+        b"WARC-Target-URI: http://example.com/a%20b\r\n"
+        b"WARC-Payload-Digest: sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5\r\n"
+        b"Page-ID: 7\r\n"
+        b"Content-Type: application/http; msgtype=response\r\n"
+        b"Content-Length: 81\r\n"
+        b"\r\n"
+        b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 3\r\n\r\nabc"
+        b"\r\n\r\n"
+    )
+
+
 def test_job_matches_sql(spark, data_dir):
     assert_same_rows(archive_pages(spark, data_dir).collect(), run_corpus_sql(data_dir, ARCHIVED_PAGES_SQL))
 
