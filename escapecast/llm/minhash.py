@@ -9,7 +9,8 @@ hash table, so m (m - 1) / 2 tables cost only m collections: about the square ro
 3. Circles are cut into blocks of bounded size, each with the leader. A task confirms a block's links on
    the full shingle sets and returns a spanning forest of them.
 4. In a circle of several blocks, the texts that did not reach the leader visit all its blocks, so no
-   candidate is lost. A group of true near copies has few such texts and takes linear work at any size.
+   candidate is lost. A group of true near copies has few such texts and takes linear work at any size. Pages that
+   merely share a template are first set aside, exactly, by the shingles that they alone have.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escapecast.llm.batches import map_texts
+from escapecast.llm.batches import map_texts, running_sums
 from escapecast.llm.corpus import WORD, boxed, or_empty, spread
 from escapecast.llm.groups import collapse_copies, duplicate_groups, local_roots, with_component
 from escapecast.llm.prefilter import maybe_listed, surely_unlisted
@@ -159,8 +160,13 @@ def _confirmed_links(circles: DataFrame, texts: DataFrame, rule: NearCopyRule) -
     if large.isEmpty():
         return forests
 
-    members = members.where(F.col("blocks") > 1)
-    strays = materialize(members.join(forests.where(~F.col("reaches_leader")), ["leader", "node"], "left_semi"))
+    unreached = forests.where(~F.col("reaches_leader")).select("leader", "node")
+    unsettled = materialize(lookup_join(unreached, large, ["leader"], "left_semi").select("leader").distinct())
+    if unsettled.isEmpty():
+        return forests
+    circles = _linkable(lookup_join(circles, unsettled, ["leader"], "left_semi"), texts, rule)
+    members = lookup_join(circles, materialize(_block_counts(circles, rule, "blocks")), ["leader"])
+    strays = materialize(members.join(unreached, ["leader", "node"], "left_semi"))
     parties = materialize(_block_counts(strays, rule, "parties"))
     hosts = lookup_join(members, parties, ["leader"], sample_from=circles).select(
         "leader", "node", _own("blocks").alias("block"), F.explode(_every("parties")).alias("party")
@@ -172,6 +178,30 @@ def _confirmed_links(circles: DataFrame, texts: DataFrame, rule: NearCopyRule) -
     return forests.union(_confirm(visits, texts, rule))
 
 
+def _linkable(circles: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """The members that can reach the threshold with another at all.
+
+    A shingle that only one text has is in no overlap but in every union with that text. So a text shares at most its
+    other shingles, out of all its own and the fewest such ``private`` ones that a member of its circle has.
+    """
+
+    def list_shingles(some: pa.Array) -> pa.Array:
+        sets = list(shingle_sets(some, rule.shingle_words))
+        bounds = running_sums(np.array([len(shingles) for shingles in sets]))
+        return pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))
+
+    involved = texts.join(materialize(circles.select("node").distinct()), "node", "left_semi")
+    shingled = involved.select("node", map_texts("text", list_shingles, "array<long>").alias("shingles"))
+    held = shingled.select("node", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), *[F.max(n).alias(n) for n in ("node", "size")])
+    private = materialize(holders.where("holders = 1").groupBy("node", "size").agg(F.count("*").alias("private")))
+    counted = lookup_join(circles, private, ["node"], "left").fillna({"private": 0})
+    fewest = materialize(counted.groupBy("leader").agg(F.min("private").alias("fewest")))
+    within_reach = 100 * (F.col("size") - F.col("private")) >= rule.percent * (F.col("size") + F.col("fewest"))
+    bounded = lookup_join(counted, fewest, ["leader"], sample_from=circles)
+    return materialize(bounded.where((F.col("private") == 0) | within_reach).select(*circles.columns))
+
+
 def _block_counts(members: DataFrame, rule: NearCopyRule, name: str) -> DataFrame:
     needed = F.ceil(F.sum("weight") / rule.block_weight)
     return members.groupBy("leader").agg(F.least(needed, F.count("*")).alias(name))

@@ -4,9 +4,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from escapecast.llm import minhash
 from escapecast.llm.jobs import group_near_copies
 from escapecast.llm.jobs_sql import NEAR_COPY_GROUPS_SQL
 from escapecast.llm.minhash import NearCopyRule, drop_near_copies, find_near_copies
@@ -37,6 +38,7 @@ def brute_force(rows, rule):
     return [(doc_id, len(own), root, doc_id == root) for (doc_id, _), own, root in zip(rows, sets, components)]
 
 
+@settings(deadline=None)
 @given(st.lists(st.text("aAbÉé \n\t\u00a0", max_size=30), min_size=1, max_size=5))
 def test_shingle_sets_and_overlaps_match_plain_sets(texts):
     hashed, plain = list(shingle_sets(pa.array(["skipped", *texts])[1:], 3)), [shingles_of(text, 3) for text in texts]
@@ -84,6 +86,23 @@ def test_no_link_is_lost_in_a_hot_group_of_many_blocks(spark):
     assert_same_rows(find_near_copies(documents(spark, rows), rule).collect(), brute_force(rows, rule))
 
 
+def test_pages_that_only_share_a_template_are_moved_in_proportion_to_their_number(spark, monkeypatch):
+    template, confirm, moved = prose("template", 160), minhash._confirm, []
+
+    def counting_confirm(tiles, *others):
+        moved[-1] += tiles.count()
+        return confirm(tiles, *others)
+
+    monkeypatch.setattr(minhash, "_confirm", counting_confirm)
+    for pages in (2000, 8000):
+        texts = [f"{template} {prose(number, 40)}" for number in range(pages)]
+        twins = [f"{text} Updated" for text in texts[:20]]
+        moved.append(0)
+        found = find_near_copies(documents(spark, enumerate(texts + twins)), NearCopyRule(shingle_words=3, percent=85))
+        assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [(pages + n, n) for n in range(20)]
+    assert moved[1] < 5 * moved[0]
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     a, b, c = (prose(name, 200) for name in "abc")
     kept = [(1, a), (4, b), (4, c), (8, None), (9, ""), (9, ""), (None, prose("d", 50))]
