@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 from escapecast.models.applying import batched_by_size, with_predictions
 from escapecast.operators.relational import per_key
-from escapecast.workspace import scratch_folder
+from escapecast.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -96,6 +96,7 @@ class Regression:
         examples = with_predictions(rows, "sparse", placed, _joint_rows, inputs, sparse_type, "model").select(
             "model", "record_id", "label", per_key(F.col("model"), shares, "double").alias("share"), "sparse"
         )
+        used, vectors = _as_vectors(materialize(examples))
         # Terms and categories are not standardized, as that would free the rare ones from the penalty.
         learner = self.learner(
             weightCol="share",
@@ -104,11 +105,12 @@ class Regression:
             tol=self.convergence.tolerance,
             maxIter=self.convergence.most_iterations,
         )
-        fitted = learner.fit(_in_fixed_order(_with_vectors(examples, width), sum(counts.values())))
+        fitted = learner.fit(_in_fixed_order(vectors, sum(counts.values())))
         if (passes := fitted.summary.totalIterations) >= self.convergence.most_iterations:
             logger.warning("%s had not converged after %d passes", type(learner).__name__, passes)
         logger.info("Fitted %d linear models in %d steps", len(encoders), passes)
-        joint = fitted.coefficients.toArray().copy()
+        joint = np.zeros(width)
+        joint[used] = fitted.coefficients.toArray()
         joint[firsts] = joint[firsts] * _INTERCEPT_INPUT + fitted.intercept
         return dict(zip(encoders, np.split(joint, firsts[1:])))
 
@@ -123,13 +125,23 @@ def _joint_rows(placed: tuple[Encoder, int], inputs: pa.StructArray) -> pa.Struc
     return pa.StructArray.from_arrays(lists, ["indices", "values"])
 
 
-def _with_vectors(examples: DataFrame, width: int) -> DataFrame:
-    """No function makes a sparse vector of arrays, so the rows are stored in its layout and read back as vectors."""
+def _as_vectors(examples: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """The slots that any row fills, and the rows with ``features`` over just those, to spare the optimiser the rest.
+
+    No function makes a sparse vector of arrays, so the rows are stored in its layout and read back as vectors.
+    """
     spark = examples.sparkSession
-    layout = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"), "sparse.*")
-    others, path = examples.drop("sparse"), scratch_folder(spark, "vectors")
-    examples.select(*others.columns, layout.alias("features")).write.parquet(path)
-    return spark.read.schema(StructType([*others.schema, StructField("features", VectorUDT())])).parquet(path)
+    used = np.sort(examples.select(F.explode("sparse.indices")).distinct().toArrow()[0])
+
+    @F.arrow_udf("array<int>")
+    def renumber(lists: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(lists.offsets, np.searchsorted(used, lists.values).astype(np.int32))
+
+    head = F.lit(0).cast("tinyint").alias("type"), F.lit(len(used)).alias("size")
+    layout = F.struct(*head, renumber("sparse.indices").alias("indices"), "sparse.values")
+    others, path = examples.drop("sparse").schema, scratch_folder(spark, "vectors")
+    examples.select(*others.names, layout.alias("features")).write.parquet(path)
+    return used, spark.read.schema(StructType([*others, StructField("features", VectorUDT())])).parquet(path)
 
 
 def _in_fixed_order(examples: DataFrame, count: int) -> DataFrame:

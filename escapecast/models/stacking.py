@@ -71,7 +71,7 @@ def stage_records(train: DataFrame, feature_sets: Sequence[FeatureSet], *carried
     """Store the training records with their ``fold`` and ``tokens``, so that texts are split only once."""
     columns = dict.fromkeys(["cluster_id", "record_id", "label", *FeatureSet.union(feature_sets).names, *carried])
     folded = with_folds(train.select(*columns | dict.fromkeys(TEXT_FIELDS)), ["cluster_id"])
-    return materialize(with_tokens(use_all_cores(folded, "record_id", 2**22)).select(*columns, "fold", "tokens"))
+    return materialize(with_tokens(use_all_cores(folded, "record_id")).select(*columns, "fold", "tokens"))
 
 
 def fit_base_models(

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from escapecast.defaults import EXCLUDED_PROJECTS, RUN_DAY
@@ -20,7 +21,7 @@ from escapecast.plans.population_sql import CLUSTER_MEMBERS_SQL, TRAINING_POPULA
 from escapecast.plans.views_sql import SCORING_CANDIDATES_SQL, VIEW_ROUTES_SQL
 from escapecast.sources.tables import read_table
 from escapecast.streaming.jobs import stream_defect_scoring
-from tests.support import add_file, assert_same_rows, auc_of, physical_plan, rows_of, run_sql, table_rows
+from tests.support import add_file, assert_same_rows, auc_of, counted_jobs, physical_plan, rows_of, run_sql, table_rows
 
 pytestmark = pytest.mark.fits_models
 
@@ -114,6 +115,29 @@ def test_bundles_have_all_their_trees_and_estimate_from_selected_features(spark,
         assert all(set(own.features) <= set(bundle.conversion.tabular.selected_features) for own in bundle.estimators)
 
 
+def test_forty_clusters_are_trained_in_the_jobs_of_four(spark, small_dir, write_tables, monkeypatch):
+    records, counts = [{**record, "project": "p"} for record in table_rows(small_dir, "defects")[:150]], []
+    fit, optimiser_jobs = Estimator.fit, []
+
+    def fit_and_count(learner, examples):
+        with counted_jobs(spark) as steps:
+            fitted = fit(learner, examples)
+        optimiser_jobs.append(len(steps))
+        return fitted
+
+    # The optimiser takes as many steps as the data call for, so its jobs are counted apart.
+    monkeypatch.setattr(Estimator, "fit", fit_and_count)
+    for clusters in (4, 40):
+        listed = [{"cluster_code": code, "project": "p"} for code in range(clusters)]
+        data_dir = write_tables(defects=records, project_clusters=listed)
+        with counted_jobs(spark) as jobs:
+            holdout = training.train_cluster_models(spark, data_dir, test_month="201606")
+        assert holdout.select("cluster_id").distinct().count() == clusters
+        counts.append(len(jobs))
+    assert counts[1] == pytest.approx(counts[0], abs=10) and counts[0] < 200
+    assert len(optimiser_jobs) == 2 * 2 and max(optimiser_jobs) < 200
+
+
 def test_forty_clusters_are_scored_by_the_plan_of_four(spark, sample_dir, training_dir, predictions, monkeypatch):
     four = load_bundles(spark, training.model_folder(training_dir))
     forty = {cluster_id: four[(cluster_id - 1) % 4 + 1] for cluster_id in range(1, 41)}
