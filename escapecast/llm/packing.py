@@ -1,12 +1,12 @@
 """Packing documents into training sequences by first-fit decreasing (Johnson 1974).
 
-Documents are dealt into random groups of bounded size. That is their only shuffle, and it moves texts, which are
+Documents are dealt into random groups of bounded size. That shuffle moves texts, which are
 smaller than their ids. Each group is tokenized and packed by itself: a document is cut only where it is longer
 than a sequence, and the pieces go, longest first, into the first sequence with room, which a tournament tree
 over the free capacities finds in logarithmic time.
 
-Rows that repeat, as those of a mix do, are first counted and numbered. Each copy then has a draw of its own, and
-copies go to different groups, since within one they would have equal lengths and end up side by side.
+Rows that repeat, as those of a mix do, are counted and numbered in one more shuffle. Each copy then has a draw of its
+own, and copies go to different groups, since within one they would have equal lengths and end up side by side.
 """
 
 import math
