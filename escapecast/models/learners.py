@@ -34,6 +34,7 @@ MOST_SLOTS = 2**20
 _ENOUGH_TASKS, _FULL_TASK_ROWS = 1000, 1_000_000
 # An input this large needs so small a weight that the penalty leaves the intercept free.
 _INTERCEPT_INPUT = 100.0
+_SPARSE_TYPE = "struct<slots: array<int>, values: array<double>>"
 
 
 @dataclass(frozen=True)
@@ -81,22 +82,26 @@ class Regression:
         self, rows: DataFrame, inputs: list[Column], encoders: Mapping[int, Encoder], counts: Mapping[int, int]
     ) -> dict[int, np.ndarray]:
         """The weights of each ``model`` that the rows, with a ``record_id`` and a ``label``, name ``counts`` times."""
-        weights = {}
-        for some in batched_by_size(encoders, lambda encoder: encoder.width, MOST_SLOTS):
-            weights |= self._fit_together(rows, inputs, some, {model: counts[model] for model in some})
+        if not encoders:
+            return {}
+        encoded = with_predictions(rows, "sparse", encoders, _encode_with_intercept, inputs, _SPARSE_TYPE, "model")
+        examples = materialize(encoded.select("model", "record_id", "label", "sparse.*"))
+        filled = examples.select("model", F.explode("slots").alias("slot")).groupBy("model").agg(F.collect_set("slot"))
+        used = {model: np.sort(slots) for model, slots in sorted(filled.collect())}
+        weights = {model: np.zeros(encoder.width) for model, encoder in encoders.items()}
+        for some in batched_by_size(used, len, MOST_SLOTS):
+            for model, fitted in zip(some, self._fit_together(examples, some, {own: counts[own] for own in some})):
+                weights[model][used[model]] = fitted
         return weights
 
     def _fit_together(
-        self, rows: DataFrame, inputs: list[Column], encoders: Mapping[int, Encoder], counts: Mapping[int, int]
-    ) -> dict[int, np.ndarray]:
-        *firsts, width = accumulate((encoder.width for encoder in encoders.values()), initial=0)
-        placed = dict(zip(encoders, zip(encoders.values(), firsts)))
-        sparse_type = "struct<indices: array<int>, values: array<double>>"
+        self, examples: DataFrame, used: Mapping[int, np.ndarray], counts: Mapping[int, int]
+    ) -> list[np.ndarray]:
+        """Each model's weights at the slots that it has ``used``. The optimiser never sees the others."""
+        *firsts, width = accumulate(map(len, used.values()), initial=0)
         shares = {model: 1 / count if self.averaged else 1.0 for model, count in counts.items()}
-        examples = with_predictions(rows, "sparse", placed, _joint_rows, inputs, sparse_type, "model").select(
-            "model", "record_id", "label", per_key(F.col("model"), shares, "double").alias("share"), "sparse"
-        )
-        used, vectors = _as_vectors(materialize(examples))
+        vectors = _joint_vectors(examples, dict(zip(used, zip(used.values(), firsts))), width)
+        weighted = vectors.withColumn("share", per_key(F.col("model"), shares, "double"))
         # Terms and categories are not standardized, as that would free the rare ones from the penalty.
         learner = self.learner(
             weightCol="share",
@@ -105,43 +110,40 @@ class Regression:
             tol=self.convergence.tolerance,
             maxIter=self.convergence.most_iterations,
         )
-        fitted = learner.fit(_in_fixed_order(vectors, sum(counts.values())))
+        fitted = learner.fit(_in_fixed_order(weighted, sum(counts.values())))
         if (passes := fitted.summary.totalIterations) >= self.convergence.most_iterations:
             logger.warning("%s had not converged after %d passes", type(learner).__name__, passes)
-        logger.info("Fitted %d linear models in %d steps", len(encoders), passes)
-        joint = np.zeros(width)
-        joint[used] = fitted.coefficients.toArray()
+        logger.info("Fitted %d linear models in %d steps", len(used), passes)
+        joint = fitted.coefficients.toArray().copy()
         joint[firsts] = joint[firsts] * _INTERCEPT_INPUT + fitted.intercept
-        return dict(zip(encoders, np.split(joint, firsts[1:])))
+        return np.split(joint, firsts[1:])
 
 
-def _joint_rows(placed: tuple[Encoder, int], inputs: pa.StructArray) -> pa.StructArray:
-    encoder, first = placed
+def _encode_with_intercept(encoder: Encoder, inputs: pa.StructArray) -> pa.StructArray:
     count, rows, slots, values = encoder.encode(inputs)
-    rows, slots = np.append(np.arange(count), rows), np.append(np.zeros(count, int), slots) + first
+    rows, slots = np.append(np.arange(count), rows), np.append(np.zeros(count, int), slots)
     order, values = np.lexsort((slots, rows)), np.append(np.full(count, _INTERCEPT_INPUT), values)
     bounds = np.searchsorted(rows[order], np.arange(count + 1)).astype(np.int32)
     lists = [pa.ListArray.from_arrays(bounds, items[order]) for items in (slots.astype(np.int32), values)]
-    return pa.StructArray.from_arrays(lists, ["indices", "values"])
+    return pa.StructArray.from_arrays(lists, ["slots", "values"])
 
 
-def _as_vectors(examples: DataFrame) -> tuple[np.ndarray, DataFrame]:
-    """The slots that any row fills, and the rows with ``features`` over just those, to spare the optimiser the rest.
+def _joint_vectors(examples: DataFrame, ranges: Mapping[int, tuple[np.ndarray, int]], width: int) -> DataFrame:
+    """The rows with ``features``, given each model's used slots and the first place of its range.
 
     No function makes a sparse vector of arrays, so the rows are stored in its layout and read back as vectors.
     """
-    spark = examples.sparkSession
-    used = np.sort(examples.select(F.explode("sparse.indices")).distinct().toArrow()[0])
-
-    @F.arrow_udf("array<int>")
-    def renumber(lists: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(lists.offsets, np.searchsorted(used, lists.values).astype(np.int32))
-
-    head = F.lit(0).cast("tinyint").alias("type"), F.lit(len(used)).alias("size")
-    layout = F.struct(*head, renumber("sparse.indices").alias("indices"), "sparse.values")
-    others, path = examples.drop("sparse").schema, scratch_folder(spark, "vectors")
-    examples.select(*others.names, layout.alias("features")).write.parquet(path)
-    return used, spark.read.schema(StructType([*others, StructField("features", VectorUDT())])).parquet(path)
+
+    def places(own_range: tuple[np.ndarray, int], inputs: pa.StructArray) -> pa.Array:
+        (used, first), lists = own_range, inputs.field("slots")
+        return pa.ListArray.from_arrays(lists.offsets, (first + np.searchsorted(used, lists.values)).astype(np.int32))
+
+    spark, others = examples.sparkSession, examples.drop("slots", "values").schema
+    placed = with_predictions(examples, "indices", ranges, places, [F.col("slots")], "array<int>", "model")
+    layout = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"), "indices", "values")
+    path = scratch_folder(spark, "vectors")
+    placed.select(*others.names, layout.alias("features")).write.parquet(path)
+    return spark.read.schema(StructType([*others, StructField("features", VectorUDT())])).parquet(path)
 
 
 def _in_fixed_order(examples: DataFrame, count: int) -> DataFrame:
