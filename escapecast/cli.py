@@ -17,6 +17,7 @@ from escapecast.plans import (
     catalog,
     clusters,
     defects,
+    diagnostics,
     evaluation,
     experiments,
     failures,
@@ -59,6 +60,7 @@ _JOB_MODULES = (
     scoring,
     backtest,
     validation,
+    diagnostics,
     streams,
 )
 

@@ -1,7 +1,7 @@
 """Applying to each row the model of its key, such as its cluster, in one scan without a shuffle."""
 
 import pickle
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import TypeVar
 
 import numpy as np
@@ -9,11 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escapecast.operators.relational import union_tables
+from escapecast.operators.relational import empty_table, union_tables
 
 # A task receives at most this much of models. Any more of them get a scan or a pass of their own.
 SHIPPED_BYTES = 64 * 2**20
 
+_ROWS_PER_SUMMARY = 4096
+
 Model = TypeVar("Model")
 
 
@@ -38,6 +40,26 @@ def with_predictions(
     return union_tables(*branches)
 
 
+def partial_summaries(
+    df: DataFrame,
+    models: Mapping[int, Model],
+    summarize: Callable[[Model, pa.StructArray], pa.RecordBatch],
+    inputs: Iterable[Column],
+    schema: str,
+    key: Column,
+) -> DataFrame:
+    """What ``summarize`` makes of a few thousand rows at a time with their model, behind that model's ``key``.
+
+    The caller adds the summaries up, so what a model says about each single row never leaves its task.
+    """
+    keyed_inputs, keyed_schema = F.struct(key.alias("_key"), *inputs).alias("inputs"), f"key long, {schema}"
+    branches = [
+        df.where(key.isin(list(shipped))).select(keyed_inputs).mapInArrow(_summarizer(shipped, summarize), keyed_schema)
+        for shipped in shipments(models)
+    ]
+    return union_tables(*branches) if branches else empty_table(df.sparkSession, keyed_schema)
+
+
 def shipments(models: Mapping[int, Model]) -> list[dict[int, Model]]:
     """The models in groups that are small enough to send to every task."""
     return batched_by_size(models, lambda model: len(pickle.dumps(model)), SHIPPED_BYTES)
@@ -70,3 +92,16 @@ def _by_key(models: Mapping[int, Model], predict: Callable) -> Callable[[pa.Arra
         return pa.concat_arrays([pa.array(part) for part in parts]).take(np.argsort(order))
 
     return apply_models
+
+
+def _summarizer(models: Mapping[int, Model], summarize: Callable) -> Callable:
+    def summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for inputs in (batch["inputs"] for batch in batches):
+            keys = inputs.field("_key").to_numpy()
+            for key in np.unique(keys).tolist():
+                rows = np.flatnonzero(keys == key)
+                for first in range(0, len(rows), _ROWS_PER_SUMMARY):
+                    summary = summarize(models[key], inputs.take(rows[first : first + _ROWS_PER_SUMMARY]))
+                    yield summary.add_column(0, "key", pa.repeat(key, len(summary)))
+
+    return summarize_batches

@@ -10,6 +10,7 @@ from escapecast.functions.numbers import percent
 from escapecast.models.applying import with_predictions
 from escapecast.models.binning import binned_inputs
 from escapecast.models.boosting import ForestPlan, fit_forests
+from escapecast.models.shapley import explain_by_shapley_values
 from escapecast.models.trees import EXPLANATION_TYPE, Forest, TreeSettings
 
 EXPLANATION = ("tabular_score", "margin", "base", "contributions", "top_feature")
@@ -39,10 +40,15 @@ def score_attributes(
     return with_predictions(df, name, forests, Forest.probabilities, attribute_inputs(forests.values()), key=key)
 
 
-def explain_attributes(df: DataFrame, forests: Mapping[int, Forest], key: Column | str = "cluster_id") -> DataFrame:
-    """Add the ``EXPLANATION``: the score from 0 to 100, and its log odds as a base plus a contribution per feature."""
-    inputs = attribute_inputs(forests.values())
-    explained = with_predictions(df, "_explained", forests, Forest.explain, inputs, EXPLANATION_TYPE, key)
+def explain_attributes(
+    df: DataFrame, forests: Mapping[int, Forest], key: Column | str = "cluster_id", shapley: bool = False
+) -> DataFrame:
+    """Add the ``EXPLANATION``: the score from 0 to 100, and its log odds as a base plus a contribution per feature.
+
+    Contributions follow the splits on a row's paths, or with ``shapley`` are its exact Shapley values.
+    """
+    inputs, explain = attribute_inputs(forests.values()), explain_by_shapley_values if shapley else Forest.explain
+    explained = with_predictions(df, "_explained", forests, explain, inputs, EXPLANATION_TYPE, key)
     parts = {name: F.col("_explained")[name] for name in EXPLANATION[1:]}
     score = percent(F.col("_explained.probability"))
     return explained.withColumns({"tabular_score": score, **parts}).drop("_explained")

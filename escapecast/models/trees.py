@@ -90,7 +90,7 @@ class Forest:
 
     def probabilities(self, inputs: pa.StructArray) -> np.ndarray:
         """Each row's probability of label 1."""
-        return sigmoid(add_outputs(np.zeros(len(inputs)), self.trees, self._binned(inputs)))
+        return sigmoid(add_outputs(np.zeros(len(inputs)), self.trees, self.binned(inputs)))
 
     def explain(self, inputs: pa.StructArray) -> pa.StructArray:
         """Split each row's log odds into a base and a contribution per feature, as ``EXPLANATION_TYPE``.
@@ -98,18 +98,22 @@ class Forest:
         A node's value is the mean output of the fitted records that reached it. Each split on a row's path credits
         its feature with the change in value. ``top_feature`` is the first with the largest positive contribution.
         """
-        binned, rows, values = self._binned(inputs), np.arange(len(inputs)), self._node_values()
+        binned, rows, values = self.binned(inputs), np.arange(len(inputs)), self._node_values()
         credits = np.zeros((len(inputs), len(self.bins)))
         for tree, value in zip(self.trees, values):
             nodes = np.full(len(inputs), ROOT)
             for _ in range(depth_of(tree)):
                 parents, nodes = nodes, descend(tree, binned, nodes)
                 credits[rows, tree["feature"][parents]] += value[nodes] - value[parents]
-        margins, names = add_outputs(np.zeros(len(inputs)), self.trees, binned), [bins.feature for bins in self.bins]
+        return self.explanation(binned, credits)
+
+    def explanation(self, binned: np.ndarray, credits: np.ndarray) -> pa.StructArray:
+        """The ``EXPLANATION_TYPE`` of binned rows, given each row's credit per feature."""
+        margins, names = add_outputs(np.zeros(len(credits)), self.trees, binned), [bins.feature for bins in self.bins]
         explained = {
             "probability": sigmoid(margins),
             "margin": margins,
-            "base": np.full(len(inputs), values[:, ROOT].sum()),
+            "base": np.full(len(credits), self._node_values()[:, ROOT].sum()),
             "contributions": pa.array(list(credits)),
             "top_feature": pa.array(names).take(pa.array(credits.argmax(axis=1), mask=credits.max(axis=1) <= 0)),
         }
@@ -123,7 +127,8 @@ class Forest:
                 rate = positives / records if records else None
                 yield LeafRule(number, leaf, " AND ".join(conditions) or "TRUE", output, records, rate)
 
-    def _binned(self, inputs: pa.StructArray) -> np.ndarray:
+    def binned(self, inputs: pa.StructArray) -> np.ndarray:
+        """The bins of the rows, as one line per feature. That of a feature which no tree uses is all zeros."""
         used = self.selected_features
         unread = np.zeros(len(inputs), np.uint8)
         return np.stack([bins.of(inputs) if bins.feature in used else unread for bins in self.bins])

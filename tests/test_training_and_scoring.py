@@ -15,7 +15,7 @@ from escapecast.models import applying
 from escapecast.models.bundle import PREDICTIONS, batch_predict, fit_bundles, load_bundle, load_bundles, save_bundles
 from escapecast.models.stacking import StackingPlan
 from escapecast.models.trees import TreeSettings
-from escapecast.plans import backtest, population, scoring, training, views
+from escapecast.plans import backtest, diagnostics, population, scoring, training, views
 from escapecast.plans.catalog_sql import ENABLED_SCORING_QUERIES_SQL
 from escapecast.plans.population_sql import CLUSTER_MEMBERS_SQL, TRAINING_POPULATION_SQL
 from escapecast.plans.views_sql import SCORING_CANDIDATES_SQL, VIEW_ROUTES_SQL
@@ -154,6 +154,17 @@ def test_forty_clusters_are_scored_by_the_plan_of_four(spark, sample_dir, traini
     assert_same_rows(rows_of(in_several_scans, "record_id", *PREDICTIONS), expected)
 
 
+def test_effects_of_saved_trees_are_the_means_of_their_records_shapley_values(spark, sample_dir, training_dir):
+    keys = f"SELECT cluster_id, record_id FROM ({TRAINING_POPULATION_SQL}) WHERE split = 'holdout'"
+    held_out, credits = set(run_sql(sample_dir, keys)), defaultdict(list)
+    for row in scoring.explain_saved_scores(spark, sample_dir, training_dir, shapley=True).collect():
+        if row[:2] in held_out:
+            credits[row["cluster_id"]].append(row["contributions"])
+    sizes = [(key, *size) for key, own in credits.items() for size in zip(FEATURES, np.abs(own).mean(axis=0).tolist())]
+    effects = diagnostics.rank_feature_effects(spark, sample_dir, training_dir)
+    assert_same_rows(rows_of(effects, "cluster_id", "feature_name", "mean_effect"), [row for row in sizes if row[2]])
+
+
 def test_explanations_add_up_to_the_scores_of_the_saved_trees(spark, sample_dir, training_dir, stock, tmp_path):
     rows = scoring.explain_saved_scores(spark, sample_dir, training_dir, str(tmp_path)).collect()
     assert {row[:2]: row["tabular_score"] for row in rows} == {key: row["tabular_score"] for key, row in stock.items()}
