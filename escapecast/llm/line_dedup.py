@@ -46,7 +46,7 @@ def remove_repeats(
     parts = [*[part for name in order for part in (F.isnull(name), F.col(name))], F.xxhash64(text_col)]
     rank = F.struct(*[part.alias(f"part_{i}") for i, part in enumerate(parts)])
     texts = docs.select(rank.alias("rank"), F.col(text_col).alias("text"))
-    units = materialize(spread(texts).select("rank", F.inline(map_texts("text", rule.units, UNITS_TYPE))))
+    units = materialize(_each_once(texts).select("rank", F.inline(map_texts("text", rule.units, UNITS_TYPE))))
     edges = _with_margins(_edges(_later_occurrences(units)), texts, rule.margin_words)
     edge = F.struct("grows", "offset", "forwards", "spared", "margin")
     cuts = materialize(edges.groupBy("rank").agg(F.sort_array(F.collect_list(edge)).alias("edges")))
@@ -59,14 +59,25 @@ def remove_repeats(
     return untouched.union(unboxed(touched, **changes))
 
 
+def _each_once(texts: DataFrame) -> DataFrame:
+    """One row per rank, so that the copies of a row are neither hashed again nor meet in its window.
+
+    Only the rows whose rank may repeat are shuffled for this, and each leaves a task once.
+    """
+    repeated = materialize(texts.groupBy("rank").count().where(F.col("count") > 1).select("rank"))
+    if repeated.isEmpty():
+        return spread(texts)
+    collapsed = materialize(maybe_listed(texts, repeated, "rank").distinct())
+    return spread(surely_unlisted(texts, repeated, "rank")).union(spread(collapsed))
+
+
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """The rank and span of every occurrence but the ``first``. A count of bare digests sets unique units aside."""
     repeated = materialize(units.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
     suspects = maybe_listed(units, repeated, "digest")
     firsts = materialize(suspects.groupBy(*_UNIT).agg(F.min(F.struct("rank", "start", "end")).alias("first")))
     later = lookup_join(suspects, firsts, _UNIT, sample_from=units).withColumn("start", F.greatest("start", _spared()))
-    # Rows that share id and text have one rank, so their spans are thinned out before they meet in its window.
-    return later.where(F.col("start") < F.col("end")).select("rank", "start", "end", "grows", "first").distinct()
+    return later.where(F.col("start") < F.col("end")).select("rank", "start", "end", "grows", "first")
 
 
 def _spared() -> Column:
