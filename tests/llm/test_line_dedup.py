@@ -147,6 +147,14 @@ def test_odd_rows(spark):
     assert rows_of(cleaned.drop("text", "removed")) == rows_of(docs.drop("text", "removed"))
 
 
+def test_every_copy_of_a_hot_row_is_cut_like_a_single_one(spark):
+    shared, own, other = (prose(name, 30) for name in ("shared", "own", "other"))
+    rows = [(1, shared), *[(2, f"{shared}\n{own}")] * 3000, (3, f"{other}\n{own}")]
+    cleaned = remove_repeats(documents(spark, rows).repartition(5)).groupBy("doc_id", "text", "removed").count()
+    found = sorted((row.doc_id, row.text.strip(), len(row.removed), row["count"]) for row in cleaned.collect())
+    assert found == [(1, shared, 0, 1), (2, own, 1, 3000), (3, other, 1, 1)]
+
+
 def test_job_cuts_every_line_and_into_every_long_passage_that_came_earlier(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
     cleaned, seen = sorted(remove_repeated_text(spark, data_dir).collect()), set()
