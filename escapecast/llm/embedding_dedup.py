@@ -4,6 +4,10 @@ A vector is described by its nearest pivots in order, and is filed in the invert
 Two vectors of a list are candidates if their descriptions share enough pivots, and candidates are verified
 by their cosine. Long lists are cut into blocks that meet two at a time, so a task is bounded and no candidate
 is lost. A task returns link counts and a spanning forest, never the pairs.
+
+A vector moves once per block of its list, and lists grow with the data once the sample of pivots is at its bound.
+Candidates also share a second near pivot, so a crowded list is split into a part per second pivot wherever that moves
+fewer vectors. The links are the same either way.
 """
 
 import math
@@ -22,6 +26,9 @@ from escapecast.operators.joins import lookup_join
 from escapecast.workspace import materialize
 
 _LIST = ["label", "width", "pivot"]
+_PART = [*_LIST, "second"]
+# The second pivot of a list that is not split.
+_WHOLE = -1
 _MATRIX_CELLS = 2**22
 
 
@@ -30,9 +37,9 @@ class PivotIndex:
     """How vectors are described and retrieved.
 
     A description holds the ``described_by`` nearest pivots, of which the first ``listed_under`` list the
-    vector; candidates share ``least_shared`` of them. Pivots are drawn from a sample of ``pivots_per_root``
-    times the square root of the vector count, and of at most ``most_sampled_values`` numbers. ``block_size``
-    bounds a task and drops nothing.
+    vector; candidates share ``least_shared`` of them, and two of the first ``split_among``. Pivots are drawn from a
+    sample of ``pivots_per_root`` times the square root of the vector count, and of at most ``most_sampled_values``
+    numbers. ``block_size`` bounds a task and drops nothing.
     """
 
     described_by: int = 32
@@ -41,6 +48,11 @@ class PivotIndex:
     pivots_per_root: float = 4.0
     most_sampled_values: int = 2**22
     block_size: int = 1024
+    split_among: int = 12
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.listed_under < self.split_among:
+            raise ValueError("a vector must be listed under at least one pivot, and lists split among more than those")
 
 
 def find_similar_vectors(
@@ -124,14 +136,34 @@ def _describe(contents: DataFrame, pivots: np.ndarray, index: PivotIndex) -> Dat
     return materialize(spread(contents).select("node", "copies", "label", "vector").withColumns(described))
 
 
+def _postings(described: DataFrame, index: PivotIndex) -> DataFrame:
+    """Each vector once per list or part that holds it, with the ``pivot``, the ``second`` and its ``blocks``."""
+    listed = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.listed_under)))
+    placed = listed.withColumn("second", F.lit(_WHOLE))
+    long_ones = materialize(_lengths(placed, index).where(F.col("blocks") > 1))
+    crowded = long_ones.where(F.col("blocks") >= index.split_among)
+    if not crowded.isEmpty():
+        seconds = F.array_remove(F.slice("nearest", 1, index.split_among), F.col("pivot"))
+        in_crowds = lookup_join(listed.select(*_LIST, "nearest"), crowded.select(*_LIST), _LIST, "left_semi")
+        parts = materialize(_lengths(in_crowds.withColumn("second", F.explode(seconds)), index))
+        costs = parts.groupBy(*_LIST).agg(F.sum("moves").alias("split_moves")).join(crowded, _LIST)
+        split = materialize(costs.where("split_moves < moves").select(*_LIST, F.lit(True).alias("split")))
+        second = F.explode(F.when(F.col("split"), seconds).otherwise(F.array(F.lit(_WHOLE))))
+        placed = lookup_join(listed, split, _LIST, "left").withColumn("second", second).drop("split")
+        long_ones = materialize(long_ones.union(parts.where(F.col("blocks") > 1)))
+    return lookup_join(placed, long_ones.drop("moves"), _PART, "left").fillna({"blocks": 1})
+
+
+def _lengths(postings: DataFrame, index: PivotIndex) -> DataFrame:
+    """The ``blocks`` of each list or part, and the ``moves`` of vectors that it takes for all of them to meet."""
+    blocks = F.ceil(F.count("*") / index.block_size)
+    return postings.groupBy(*_PART).agg(blocks.cast("int").alias("blocks"), (F.count("*") * blocks).alias("moves"))
+
+
 def _search(described: DataFrame, least_cosine: float, index: PivotIndex) -> DataFrame:
     """Per vector and tile in which it has links: ``node``, its ``partners`` there, and a link to ``other``."""
-    postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.listed_under)))
-    lengths = postings.groupBy(*_LIST).agg(F.ceil(F.count("*") / index.block_size).cast("int").alias("blocks"))
-    long_lists = materialize(lengths.where(F.col("blocks") > 1))
     tiles = (
-        lookup_join(postings, long_lists, _LIST, "left")
-        .fillna({"blocks": 1})
+        _postings(described, index)
         .withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
@@ -146,25 +178,34 @@ def _search(described: DataFrame, least_cosine: float, index: PivotIndex) -> Dat
         forest = pa.table({"node": nodes, "other": local_roots(nodes, left, right), "partners": partners})
         return forest.filter(partners > 0)
 
-    grouped = tiles.drop("blocks", "facing").groupBy(*_LIST, "low", "high")
+    grouped = tiles.drop("blocks", "facing").groupBy(*_PART, "low", "high")
     return materialize(grouped.applyInArrow(search_tile, "node long, other long, partners long"))
 
 
 def _candidates(tile: pa.Table, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the pairs that share enough pivots. A pair counts in the first list that holds both."""
+    """The positions of the pairs that share enough pivots. A pair counts in the first list and part with both."""
     nearest, block = pc.list_flatten(tile["nearest"]).to_numpy().reshape(len(tile), -1), tile["block"].to_numpy()
     pivots, columns = np.unique(nearest, return_inverse=True)
     described = np.zeros((len(nearest), len(pivots)), np.float32)
     np.put_along_axis(described, columns[:, : index.listed_under], 1, axis=1)
-    earlier_lists = described[:, pivots < tile["pivot"][0].as_py()]
+    pivot, second = tile["pivot"][0].as_py(), tile["second"][0].as_py()
+    earlier_lists = described[:, pivots < pivot]
+    np.put_along_axis(described, columns[:, : index.split_among], 1, axis=1)
+    wanted = _shared(np.hstack([earlier_lists, described[:, (pivots < second) & (pivots != pivot)]])) == 0
+    wanted &= _shared(described) >= min(2, nearest.shape[1])
     np.put_along_axis(described, columns, 1, axis=1)
-    wanted = described @ described.T >= min(index.least_shared, nearest.shape[1])
-    wanted &= earlier_lists @ earlier_lists.T == 0
+    wanted &= _shared(described) >= min(index.least_shared, nearest.shape[1])
     if tile["low"][0] != tile["high"][0]:
         wanted &= block[:, None] != block
     return np.nonzero(np.triu(wanted, 1))
 
 
+def _shared(marks: np.ndarray) -> np.ndarray:
+    """For each two different rows of zeros and ones, the columns in which both have a one."""
+    common = marks[:, marks.sum(axis=0) > 1]
+    return common @ common.T
+
+
 def _cosines(vectors: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     units = _units(vectors, len(vectors[0]))
     (rows, left), (columns, right) = np.unique(left, return_inverse=True), np.unique(right, return_inverse=True)

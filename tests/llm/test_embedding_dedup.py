@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from escapecast.llm import embedding_dedup
 from escapecast.llm.embedding_dedup import PivotIndex, find_similar_vectors
 from escapecast.llm.jobs import group_similar_embeddings
 from escapecast.llm.jobs_sql import SIMILAR_EMBEDDING_GROUPS_SQL
@@ -81,5 +82,51 @@ def test_links_of_a_hot_cluster_are_counted_once_across_blocks(spark):
     assert_same_rows(found.collect(), brute_force(rows))
 
 
+@pytest.fixture
+def postings(monkeypatch):
+    """The postings of each search so far."""
+    seen, place = [], embedding_dedup._postings
+
+    def recorded(described, index):
+        seen.append(place(described, index))
+        return seen[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_postings", recorded)
+    return seen
+
+
+def test_crowded_lists_are_split_into_fewer_moves_and_the_same_links(spark, postings):
+    random = np.random.default_rng(3)
+    bases = random.normal(size=(500, 32))
+    twins = [at_cosine(base, 0.96, random) for base in bases]
+    table = local_table(spark, EMBEDDINGS, [(number, own.tolist(), 0) for number, own in enumerate([*bases, *twins])])
+    few_pivots = {"listed_under": 2, "split_among": 4, "most_sampled_values": 20 * 32}
+    whole, split = (find_similar_vectors(table, index=PivotIndex(**few_pivots, block_size=size)) for size in (1024, 16))
+    assert_same_rows(split.collect(), whole.collect())
+    assert split.where("n_links = 1").count() > 900
+    assert postings[0].where("second >= 0").isEmpty()
+    lengths = [count for _, count in postings[0].groupBy("pivot").count().collect()]
+    moves_unsplit = sum(length * math.ceil(length / 16) for length in lengths)
+    assert postings[1].agg({"blocks": "sum"}).first()[0] < 0.9 * moves_unsplit
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_tight_cluster_stays_whole_beside_split_lists(spark, postings):
+    random = np.random.default_rng(4)
+    centre, *others = random.normal(size=(401, 32))
+    vectors = [*[at_cosine(centre, 0.99999, random) for _ in range(100)], *others]
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    index = PivotIndex(listed_under=2, split_among=3, most_sampled_values=20 * 32, block_size=16)
+    found = find_similar_vectors(local_table(spark, EMBEDDINGS, rows), index=index)
+    assert_same_rows(found.collect(), brute_force(rows))
+    assert postings[0].where("second < 0 AND blocks > 6").count() >= 100
+    assert not postings[0].where("second >= 0").isEmpty()
+
+
+def test_lists_must_be_split_among_further_pivots():
+    with pytest.raises(ValueError, match="split among"):
+        PivotIndex(listed_under=12)
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_similar_vectors(local_table(spark, EMBEDDINGS, [])).collect() == []
