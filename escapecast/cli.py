@@ -30,6 +30,7 @@ from escapecast.plans import (
     text,
     tracker,
     training,
+    upkeep,
     validation,
     views,
     weekly,
@@ -61,6 +62,7 @@ _JOB_MODULES = (
     backtest,
     validation,
     diagnostics,
+    upkeep,
     streams,
 )
 

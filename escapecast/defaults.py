@@ -12,6 +12,8 @@ HISTORY_END = date(2018, 5, 31)
 
 # Defects submitted in or after this month (yyyyMM) are held out from training.
 TEST_MONTH = "201706"
+# That of the training run before. Extending its trees learns from the months between the two.
+EARLIER_TEST_MONTH = "201609"
 
 # Projects that say nothing about which cluster's models suit a view.
 EXCLUDED_PROJECTS = ("ops.manuals", "ops.sandbox")

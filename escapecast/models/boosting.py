@@ -63,24 +63,32 @@ class _Fit:
 
 
 def fit_forests(
-    rows: DataFrame, plans: Iterable[ForestPlan], group: str = "cluster_id", key: str = "record_id"
+    rows: DataFrame,
+    plans: Iterable[ForestPlan],
+    group: str = "cluster_id",
+    key: str = "record_id",
+    begun: Mapping[ForestPlan, Forest] | None = None,
 ) -> dict[ForestPlan, Forest]:
     """Fit all ``plans`` on rows with an integer ``group``, a ``key``, a 0/1 ``label``, the features and any ``fold``.
 
     The trees depend on the rows alone, not on their order or on the cluster. A group without rows is an error.
+    A plan that was ``begun``, on these rows or on others, keeps those trees and their bins and grows only the rest.
     """
-    plans = list(dict.fromkeys(plans))
+    plans, begun = list(dict.fromkeys(plans)), begun or {}
     if not plans:
         return {}
     features = FeatureSet.union(plan.features for plan in plans)
     fold = F.col("fold") if any(plan.left_out != NO_FOLD for plan in plans) else F.lit(NO_FOLD + 1)
     counted = rows.groupBy(group, fold.alias("fold")).count()
-    bins, counts = concurrently(rows.sparkSession, partial(learn_bins, rows, features, group), counted.collect)
-    seats, sizes = Counter(plan.group for plan in plans), defaultdict(Counter)
+    seats, sizes, inherited = Counter(plan.group for plan in plans), defaultdict(Counter), _inherited_bins(begun)
+    lacks_bins = any(name not in inherited[own] for own in seats for name in features.names)
+    learn = partial(learn_bins, rows, features, group) if lacks_bins else dict
+    learned, counts = concurrently(rows.sparkSession, learn, counted.collect)
     for own_group, own_fold, records in counts:
         sizes[own_group][own_fold] = records
     if set(seats) - set(sizes):
         raise ValueError("there are no rows to learn from")
+    bins = {own: {name: inherited[own].get(name) or learned[own][name] for name in features.names} for own in seats}
 
     examples = rows.select(
         F.col(group).alias("group"),
@@ -91,9 +99,11 @@ def fit_forests(
     )
     table = BlockTable(examples, {own: sizes[own].total() for own in seats}, partial(_pack, bins, seats))
     fits, free_seats = {}, defaultdict(count)
-    for number, (own, listed, settings, left_out) in enumerate(plans):
+    for number, plan in enumerate(plans):
+        own, listed, settings, left_out = plan
+        earlier = tuple(begun[plan].trees) if plan in begun else ()
         widths = np.array([len(bins[own][name].cuts) + 1 for name in listed.names])
-        growth = Growth(settings, widths, sizes[own].total() - sizes[own][left_out])
+        growth = Growth(settings, widths, sizes[own].total() - sizes[own][left_out], len(earlier), earlier)
         columns = list(map(features.names.index, listed.names))
         fits[number] = _Fit(own, left_out, columns, next(free_seats[own]), growth, FIRST_LEVELS_PER_PASS)
     trees = _grow(table, fits, table.lanes(max(seats.values())))
@@ -103,6 +113,19 @@ def fit_forests(
     }
 
 
+def _inherited_bins(begun: Mapping[ForestPlan, Forest]) -> defaultdict[int, dict[str, Bins]]:
+    """Each group's bins by feature, as far as its begun ensembles fix them."""
+    inherited = defaultdict(dict)
+    for plan, forest in begun.items():
+        if (forest.features, forest.depth) != (plan.features, plan.settings.depth):
+            raise ValueError("an ensemble can only go on with its own features and depth")
+        if len(forest.trees) >= plan.settings.trees:
+            raise ValueError("a begun ensemble must have fewer trees than its plan")
+        if any(inherited[plan.group].setdefault(bins.feature, bins) != bins for bins in forest.bins):
+            raise ValueError("the begun ensembles of a group must share their bins")
+    return inherited
+
+
 def _grow(table: BlockTable, fits: dict[int, _Fit], lanes: int) -> dict[int, list[np.ndarray]]:
     trees = defaultdict(list)
     for passes in count(1):

@@ -5,6 +5,7 @@ measure all counts at once, and all clusters and folds share their passes.
 """
 
 from collections import Counter
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +30,32 @@ def learning_curves(
     A fold counts if the others hold both labels, and a cluster without such a fold has no rows.
     The standard error of a single fold is null.
     """
+    dealt = deal_folds(train, features, folds, seed)
+    fitted = fit_forests(dealt, [ForestPlan(key, features, settings, fold) for key, fold in usable_folds(dealt)])
+    forests = {(plan.group, 0, plan.left_out): forest for plan, forest in fitted.items()}
+    return fold_curves(dealt, forests, folds).drop("entrant")
+
+
+def deal_folds(train: DataFrame, features: FeatureSet, folds: int, seed: int = SEED) -> DataFrame:
+    """Store the records with their ``fold``, from 1. Each holds an equal share of both labels of its cluster."""
     if folds < 2:
         raise ValueError("there must be at least two folds")
     records = train.select("cluster_id", "record_id", "label", *features.names)
-    dealt = materialize(stratified_folds(records, "record_id", folds, seed, by=["cluster_id"]))
-    fitted = fit_forests(dealt, [ForestPlan(key, features, settings, fold) for key, fold in _testable_folds(dealt)])
-    forests = {plan.group * folds + plan.left_out - 1: forest for plan, forest in fitted.items()}
+    return materialize(stratified_folds(records, "record_id", folds, seed, by=["cluster_id"]))
+
 
-    unseen_by = F.col("cluster_id") * folds + F.col("fold") - 1
+def fold_curves(dealt: DataFrame, forests: Mapping[tuple[int, int, int], Forest], folds: int) -> DataFrame:
+    """The curves of forests keyed by ``cluster_id``, ``entrant`` (from 0) and the fold left out, all in one scan."""
+    entrants = 1 + max((entrant for _, entrant, _ in forests), default=0)
+    numbered = {(key * entrants + entrant) * folds + fold - 1: own for (key, entrant, fold), own in forests.items()}
+    tried = dealt.withColumn("_entrant", F.explode(F.lit(list(range(entrants)))))
+    unseen_by = (F.col("cluster_id").cast("long") * entrants + F.col("_entrant")) * folds + F.col("fold") - 1
     inputs = [F.col("label"), *attribute_inputs(forests.values())]
-    parts = partial_summaries(dealt, forests, _losses, inputs, "trees int, records long, loss double", unseen_by)
+    parts = partial_summaries(tried, numbered, _losses, inputs, "trees int, records long, loss double", unseen_by)
     per_fold = parts.groupBy("key", "trees").agg((F.sum("loss") / F.sum("records")).alias("loss"))
-    return per_fold.groupBy(F.floor(F.col("key") / folds).cast("int").alias("cluster_id"), "trees").agg(
+    curve = F.floor(F.col("key") / folds)
+    owners = {"cluster_id": F.floor(curve / entrants).cast("int"), "entrant": F.pmod(curve, entrants).cast("int")}
+    return per_fold.withColumns(owners).groupBy(*owners, "trees").agg(
         F.count("*").alias("folds"),
         F.avg("loss").alias("log_loss"),
         (F.stddev("loss") / F.sqrt(F.count("*"))).alias("standard_error"),
@@ -62,7 +77,8 @@ def with_choice(curves: DataFrame) -> DataFrame:
     )
 
 
-def _testable_folds(dealt: DataFrame) -> list[tuple[int, int]]:
+def usable_folds(dealt: DataFrame) -> list[tuple[int, int]]:
+    """The clusters and folds for which the other folds hold both labels."""
     present = set(map(tuple, dealt.select("cluster_id", "fold", "label").distinct().collect()))
     holders = Counter((key, label) for key, _, label in present)
     folds = sorted({(key, fold) for key, fold, _ in present})

@@ -1,6 +1,8 @@
 """The chance of conversion from a defect's attributes, by boosted trees."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,13 @@ from escapecast.models.trees import EXPLANATION_TYPE, Forest, TreeSettings
 EXPLANATION = ("tabular_score", "margin", "base", "contributions", "top_feature")
 
 
+class Ensemble(NamedTuple):
+    """Fitted trees, and the settings by which more can be added to them."""
+
+    forest: Forest
+    settings: TreeSettings
+
+
 def fit_tabular_classifiers(
     train: DataFrame, group: str, keys: Iterable[int], settings: TreeSettings, features: FeatureSet = FeatureSet()
 ) -> dict[int, Forest]:
@@ -31,6 +40,24 @@ def fit_tabular_classifier(
     return fit_tabular_classifiers(train.withColumn("_group", F.lit(0)), "_group", [0], settings, features)[0]
 
 
+def extend_ensembles(recent: DataFrame, ensembles: Mapping[int, Ensemble], more_trees: int) -> dict[int, Ensemble]:
+    """Give each cluster's ensemble ``more_trees`` that correct its errors on the ``recent`` records, in shared passes.
+
+    The records that it was fitted on are not needed. A cluster whose recent records lack a label stays as it is.
+    """
+    if more_trees < 1:
+        raise ValueError("at least one tree must be added")
+    labels = recent.groupBy("cluster_id").agg((F.min("label") < F.max("label")).alias("has_both"))
+    teachable = {row["cluster_id"] for row in labels.where("has_both").collect()}
+    begun = {
+        ForestPlan(key, forest.features, replace(settings, trees=len(forest.trees) + more_trees)): forest
+        for key, (forest, settings) in ensembles.items()
+        if key in teachable
+    }
+    extended = fit_forests(recent, begun, begun=begun)
+    return {**ensembles, **{plan.group: Ensemble(forest, plan.settings) for plan, forest in extended.items()}}
+
+
 def score_attributes(
     df: DataFrame, forests: Mapping[int, Forest] | Forest, name: str = "probability", key: Column | str = "cluster_id"
 ) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from escapecast.defaults import SEED
+from escapecast.domain import FeatureSet
 from escapecast.models.applying import sigmoid
 from escapecast.models.binning import Bins
 
@@ -71,6 +72,17 @@ class Forest:
     bins: tuple[Bins, ...]
     trees: np.ndarray
 
+    @property
+    def features(self) -> FeatureSet:
+        """The features that the trees could choose from."""
+        categorical = tuple(bins.feature for bins in self.bins if bins.is_category)
+        return FeatureSet(categorical, tuple(bins.feature for bins in self.bins if not bins.is_category))
+
+    @property
+    def depth(self) -> int:
+        """The depth that the trees were allowed."""
+        return depth_of(self.trees[0])
+
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the trees' gain, in the features' order. All are 0 if no tree splits."""
