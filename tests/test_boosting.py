@@ -114,6 +114,28 @@ def test_any_blocks_give_the_very_same_trees(spark, monkeypatch, caplog, block_r
     assert all(np.array_equal(in_blocks[plan].trees, whole[plan].trees) for plan in plans)
 
 
+def test_a_level_over_many_blocks_runs_one_stage(spark, monkeypatch):
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 200)
+    table, tracker, stages = as_table(spark, made_up_records(3000)), spark.sparkContext.statusTracker(), []
+    for trees in (1, 4):
+        with counted_jobs(spark) as jobs:
+            fit_forests(table, [ForestPlan(0, FEATURES, TreeSettings(trees=trees))])
+        planned = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+        stages.append(sum(1 for stage in planned if stage and stage.numCompletedTasks))
+    assert stages[1] - stages[0] == 3 * 3
+
+
+@pytest.mark.parametrize("limit", ["UNSHUFFLED_BYTES", "REWRITES_PER_STORE", "KEPT_HISTOGRAM_BYTES"])
+def test_deep_trees_are_the_same_beyond_each_limit_and_leave_nothing_cached(spark, monkeypatch, limit):
+    table, plan = as_table(spark, made_up_records(5000)), ForestPlan(0, FEATURES, TreeSettings(trees=2, depth=7), 1)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    whole = fit_forests(table, [plan])[plan]
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 1500)
+    monkeypatch.setattr(passes if hasattr(passes, limit) else boosting, limit, 0)
+    assert np.array_equal(fit_forests(table, [plan])[plan].trees, whole.trees)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_forty_clusters_take_as_many_jobs_as_four(spark):
     counts = []
     for clusters in (4, 40):
