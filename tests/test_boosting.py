@@ -136,6 +136,17 @@ def test_deep_trees_are_the_same_beyond_each_limit_and_leave_nothing_cached(spar
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_records_with_few_combinations_of_bins_take_the_passes_of_one_block(spark, monkeypatch, caplog):
+    table, features = as_table(spark, made_up_records(6000, clusters=2)), FeatureSet(("kind",), ("y", "flat"))
+    plans = [ForestPlan(group, features, TreeSettings(trees=20), fold) for group in (0, 1) for fold in (0, 2)]
+    one_by_one = fit_forests(table, plans)
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 400)
+    with caplog.at_level(logging.INFO, "escapecast"):
+        merged = fit_forests(table, plans)
+    assert passes_taken(caplog) == 2
+    assert all(np.array_equal(merged[plan].trees, one_by_one[plan].trees) for plan in plans)
+
+
 def test_forty_clusters_take_as_many_jobs_as_four(spark):
     counts = []
     for clusters in (4, 40):
