@@ -5,7 +5,10 @@ from datetime import datetime
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
+from escapecast.models import learners, word_pairs
 from escapecast.models.bundle import batch_predict, load_bundles
 from escapecast.models.cross_fitting import copies_to_fit
 from escapecast.models.saving import load_models
@@ -16,7 +19,7 @@ from escapecast.plans import population, training
 from escapecast.plans.population_sql import TRAINING_POPULATION_SQL
 from escapecast.plans.text_sql import STEMMED_TOKENS_SQL
 from escapecast.workspace import materialize
-from tests.support import assert_same_rows, auc_of, rows_of, run_sql
+from tests.support import assert_same_rows, auc_of, counted_jobs, rows_of, run_sql
 
 pytestmark = pytest.mark.fits_models
 
@@ -77,6 +80,21 @@ def test_word_order_counts_and_equal_stems_score_alike_from_the_saved_files(spar
     assert [score for _, score in scored] == [converting, converting, *[pytest.approx(0.5, abs=0.01)] * 2]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_terms_are_shuffled_once_per_lot_and_not_once_per_use(spark, monkeypatch):
+    monkeypatch.setattr(word_pairs, "RECORDS_PER_LOOKUP", 500, raising=False)
+    tokens = "transform(sequence(1, 50), n -> concat('word', (id + n) % 5)) AS tokens"
+    records = materialize(spark.range(2000).selectExpr("if(id < 10, 2, 1) AS cluster_id", "id AS record_id", tokens))
+    tables = word_pairs.learn_term_weights(records.where("cluster_id = 1"))
+    with counted_jobs(spark) as jobs:
+        weighted = word_pairs.with_weighted_terms(records, tables, F.col("cluster_id"), F.col("tokens"))
+        places = weighted.select("record_id", F.col(word_pairs.TERMS)["place"]).collect()
+    assert sorted(map(tuple, places)) == [(n, [] if n < 10 else list(range(99))) for n in range(2000)]
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    assert sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) < 3 * 2000
+
+
 def test_bundles_with_different_text_models_are_scored_together(spark, ordered_dir, tmp_path):
     options = {"cluster_ids": [1], "trees": 5, "text_model": "word_pairs"}
     holdout = training.train_cluster_models(spark, ordered_dir, str(tmp_path), **options).collect()
@@ -87,6 +105,22 @@ def test_bundles_with_different_text_models_are_scored_together(spark, ordered_d
     assert [auc_of([row for row in scored if row["cluster_id"] == key], "text_score") for key in (1, 2)] == [1, 0.5]
 
 
+@pytest.mark.parametrize(("words", "tasks"), [(1, 16), (639, 2)])
+def test_gradients_come_from_fewer_tasks_the_wider_they_are(spark, monkeypatch, words, tasks):
+    partitions, fit = [], LogisticRegression.fit
+
+    def watched_fit(learner, examples):
+        partitions.append(examples.rdd.getNumPartitions())
+        return fit(learner, examples)
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched_fit)
+    monkeypatch.setattr(learners, "ROWS_PER_TRAINING_TASK", 20)
+    tokens = f"array(concat('word', id % {words})) AS tokens"
+    train = spark.range(64 * 20).selectExpr("1 AS cluster_id", "id AS record_id", "int(id % 3 = 0) AS label", tokens)
+    fit_text_classifiers(train, copies_to_fit(train, folded=False))
+    assert partitions == [tasks]
+
+
 def test_regressions_that_are_fitted_together_each_reach_their_own_optimum(spark, sample_dir, caplog):
     records = with_tokens(population.train_rows(population.read_population(spark, sample_dir)))
     folded = records.selectExpr("cluster_id", "record_id", "label", "tokens", "int(record_id % 2 + 1) AS fold")
