@@ -182,3 +182,14 @@ def _export_lines(chance: random.Random) -> list[dict]:
         for line_no in range(1, length + 1)
     ]
     return chance.sample(lines, len(lines))
+
+
+def awkward_embeddings(seed: int) -> list[dict]:
+    """Short vectors that often tie, among missing, zero and non-finite ones."""
+    chance = random.Random(seed)
+    usable = [[chance.randint(-4, 8) / 8 for _ in range(3)] for _ in range(40)]
+    vectors = [*usable, None, [0.0] * 3, [1.0, None, 1.0], [math.nan, 1.0, 1.0], [1.0, 1.0, math.inf]]
+    return [
+        {"vec_id": n, "embedding": chance.choice(vectors), "label": chance.choice([None, 0, 0, 0, 1, 1, 9])}
+        for n in range(501)
+    ]

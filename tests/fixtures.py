@@ -8,7 +8,7 @@ import pytest
 from escapecast.operators import encoding, joins, sizing
 from escapecast.session import build_session, session_settings
 from escapecast.sources import tracker
-from tests.awkward_rows import awkward_tables
+from tests.awkward_rows import awkward_embeddings, awkward_tables
 from tests.support import write_data_folder
 
 
@@ -65,7 +65,7 @@ def write_tables(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def awkward_dir(write_tables) -> str:
-    return write_tables(**awkward_tables(seed=1))
+    return write_tables(**awkward_tables(seed=1), embeddings=awkward_embeddings(seed=1))
 
 
 @pytest.fixture

@@ -18,12 +18,13 @@ from pyspark.sql.types import StructType
 
 from escapecast.sources.tables import SCHEMAS
 
+_TABLES = {**SCHEMAS, "embeddings": "vec_id bigint, embedding array<float>, label int"}
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def write_data_folder(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     """Write every input table into a folder, each as a folder of its own to which files can be added."""
-    for name in SCHEMAS:
+    for name in _TABLES:
         add_file(str(folder), name, tables.get(name, []))
     return str(folder)
 
@@ -32,7 +33,7 @@ def add_file(data_dir: str, name: str, rows: list[dict], days_old: int = 0) -> N
     """Let one more file of rows arrive in an input table, perhaps dated back as a backfill would be."""
     table = Path(data_dir) / f"{name}.parquet"
     table.mkdir(exist_ok=True)
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    schema = to_arrow_schema(StructType.fromDDL(_TABLES[name]))
     # A running stream must see the file whole or not at all.
     pq.write_table(pa.Table.from_pylist(rows, schema), table / "_arriving")
     os.utime(table / "_arriving", (time.time() - days_old * 86_400,) * 2)
@@ -46,7 +47,7 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in _TABLES:
             table = Path(data_dir) / f"{name}.parquet"
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
