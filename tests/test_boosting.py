@@ -2,6 +2,7 @@
 
 import logging
 import re
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -12,6 +13,7 @@ from escapecast.domain import FeatureSet
 from escapecast.models import boosting, passes
 from escapecast.models.binning import MOST_BINS, learn_bins
 from escapecast.models.boosting import ForestPlan, fit_forests
+from escapecast.models.growth import Growth, Rows
 from escapecast.models.tabular import explain_attributes, score_attributes
 from escapecast.models.trees import NO_CUT, ROOT, TreeSettings
 from escapecast.operators.relational import local_table
@@ -147,6 +149,20 @@ def test_records_with_few_combinations_of_bins_take_the_passes_of_one_block(spar
     assert all(np.array_equal(merged[plan].trees, one_by_one[plan].trees) for plan in plans)
 
 
+def test_an_overfull_block_is_counted_exactly_in_little_memory():
+    count, features = passes.BLOCK_ROWS + 999, 30
+    binned, labels, margins = np.zeros((features, count), np.uint8), np.ones(count, np.int8), np.full(count, -99.0)
+    rows = Rows(binned, labels, np.arange(count), margins, np.ones(count, bool))
+    tracemalloc.start()
+    try:
+        histogram = Growth(TreeSettings(), np.full(features, MOST_BINS), count).histogram(rows, halved=False)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert histogram[:, 0, ::MOST_BINS].T.tolist() == [[count, count, -count * 2**20, 0]] * features
+    assert peak < 8 * 2**20
+
+
 def test_forty_clusters_take_as_many_jobs_as_four(spark):
     counts = []
     for clusters in (4, 40):
