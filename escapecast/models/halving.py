@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from escapecast.defaults import SEED
 from escapecast.domain import FeatureSet
 from escapecast.models.boosting import ForestPlan, fit_forests
+from escapecast.models.cross_fitting import NO_FOLD
 from escapecast.models.learning_curves import deal_folds, fold_curves, usable_folds
 from escapecast.models.trees import Forest, TreeSettings
 
 # A cluster, a candidate's place in the list, and the fold that is left out.
 _Seat = tuple[int, int, int]
+_BASELINE = -1
 
 
 class Standing(NamedTuple):
@@ -39,10 +41,15 @@ class Standing(NamedTuple):
 
 @dataclass(frozen=True)
 class Race:
-    """The ``standings`` of the ``candidates``, rung after rung. Rungs and ranks count from 1, candidates from 0."""
+    """The ``standings`` of the ``candidates``, rung after rung. Rungs and ranks count from 1, candidates from 0.
+
+    A race with a baseline also has, by cluster, the ``finalists`` and ``baselines`` as fitted on all records.
+    """
 
     candidates: Sequence[TreeSettings]
     standings: list[Standing]
+    finalists: Mapping[int, Forest]
+    baselines: Mapping[int, Forest]
 
     @property
     def winners(self) -> dict[int, TreeSettings]:
@@ -50,6 +57,12 @@ class Race:
         leaders = (standing for standing in self.standings if standing.rank == 1)
         return {own.cluster_id: replace(self.candidates[own.candidate], trees=own.best_trees) for own in leaders}
 
+    @property
+    def refits(self) -> dict[int, Forest]:
+        """The winners as fitted on all records. Fewer trees would have been just the first of a finalist's."""
+        winners = self.winners
+        return {key: replace(own, trees=own.trees[: winners[key].trees]) for key, own in self.finalists.items()}
+
 
 def race_settings(
     train: DataFrame,
@@ -58,10 +71,12 @@ def race_settings(
     folds: int = 3,
     one_in: int = 3,
     seed: int = SEED,
+    baseline: TreeSettings | None = None,
 ) -> Race:
     """Race the candidates in every ``cluster_id``. Each rung keeps ``one_in`` so many, and the last grows all trees.
 
     Ties go to the earlier candidate and the fewer trees. A cluster too small to cross-validate has no standings.
+    Given a ``baseline``, it and the last candidate are also fitted on all records, in the passes of the last rung.
     """
     if not candidates or one_in < 2:
         raise ValueError("there must be candidates, of which at most one in two goes on")
@@ -71,11 +86,16 @@ def race_settings(
     for rung, places_after in enumerate([*fields[1:], 0] if seats else [], start=1):
         shrunk = [replace(own, trees=math.ceil(own.trees / one_in ** (len(fields) - rung))) for own in candidates]
         plans = {(key, own, fold): ForestPlan(key, features, shrunk[own], fold) for key, own, fold in seats}
+        if baseline and not places_after:
+            plans |= {(key, own, NO_FOLD): ForestPlan(key, features, shrunk[own]) for key, own, _ in seats}
+            plans |= {(key, _BASELINE, NO_FOLD): ForestPlan(key, features, baseline) for key, _, _ in seats}
         forests = _grown_further(dealt, plans, forests)
-        ranked = _rank(dealt, forests, folds, rung, shrunk)
+        ranked = _rank(dealt, {seat: forests[seat] for seat in seats}, folds, rung, shrunk)
         climbing = {(own.cluster_id, own.candidate) for own in ranked if own.rank <= places_after}
         seats, standings = [seat for seat in seats if seat[:2] in climbing], standings + ranked
-    return Race(candidates, standings)
+    finalists = {key: forest for (key, own, fold), forest in forests.items() if fold == NO_FOLD and own != _BASELINE}
+    baselines = {key: forest for (key, own, _), forest in forests.items() if own == _BASELINE}
+    return Race(candidates, standings, finalists, baselines)
 
 
 def field_sizes(candidates: int, one_in: int) -> list[int]:

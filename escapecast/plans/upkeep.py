@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from escapecast.defaults import EARLIER_TEST_MONTH, TEST_MONTH
 from escapecast.domain import FEATURES, FeatureSet
-from escapecast.models.boosting import ForestPlan, fit_forests
 from escapecast.models.bundle import load_bundles
 from escapecast.models.halving import race_settings
 from escapecast.models.saving import load_models, save_models
@@ -68,13 +67,11 @@ def train_tuned_trees(
     The ``baseline`` is the probability from trees with the standard settings, fitted on the same records.
     """
     population = read_population(spark, data_dir, test_month)
-    train = _training_records(population)
-    winners = race_settings(train, FeatureSet(), _candidates(depths, column_shares, most_trees), folds).winners
-    tuned = [ForestPlan(key, FeatureSet(), settings) for key, settings in winners.items()]
-    standard = [plan._replace(settings=TreeSettings()) for plan in tuned]
-    fitted = fit_forests(train, tuned + standard)
-    ensembles = {plan.group: Ensemble(fitted[plan], plan.settings) for plan in tuned}
-    return _save_and_compare(population, output_dir, ensembles, {plan.group: fitted[plan] for plan in standard})
+    candidates = _candidates(depths, column_shares, most_trees)
+    race = race_settings(_training_records(population), FeatureSet(), candidates, folds, baseline=TreeSettings())
+    refits = race.refits
+    ensembles = {key: Ensemble(refits[key], settings) for key, settings in race.winners.items()}
+    return _save_and_compare(population, output_dir, ensembles, race.baselines)
 
 
 def extend_saved_trees(

@@ -11,6 +11,7 @@ import pytest
 
 from escapecast.domain import FeatureSet
 from escapecast.models import boosting, passes
+from escapecast.models.bin_sums import sums_by_bin, teams
 from escapecast.models.binning import MOST_BINS, learn_bins
 from escapecast.models.boosting import ForestPlan, fit_forests
 from escapecast.models.growth import Growth, Rows
@@ -209,3 +210,14 @@ def test_unusable_plans_are_refused(spark):
     for settings in ({"trees": 0}, {"depth": 40}, {"row_share": 0}):
         with pytest.raises(ValueError):
             TreeSettings(**settings)
+
+
+@pytest.mark.parametrize(("count", "nodes"), [(0, 1), (50, 3), (20_000, 1), (20_000, 5), (20_000, 2048)])
+def test_features_counted_in_teams_have_the_sums_of_each_alone(count, nodes):
+    random, widths = np.random.default_rng(count), (64, 1, 64, 7, *[2] * 9)
+    lines = [random.integers(width, size=2 * count, dtype=np.uint8) for width in widths]
+    chosen, places, amounts = 2 * np.arange(count), random.integers(nodes, size=count), random.integers(-99, 99, count)
+    alone = [np.bincount(places * width + line[chosen], amounts, nodes * width) for line, width in zip(lines, widths)]
+    sums = sums_by_bin(lines, widths, chosen, places, nodes, amounts)
+    assert np.array_equal(sums, np.hstack([own.reshape(nodes, -1) for own in alone]))
+    assert len(teams(widths, 2**13)) == 2

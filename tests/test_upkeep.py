@@ -1,5 +1,6 @@
 """Continued boosting against uninterrupted fits, and successive halving against a race in which every fit is new."""
 
+import logging
 from dataclasses import replace
 
 import numpy as np
@@ -147,3 +148,14 @@ def test_unusable_arguments_are_refused(spark, older, small_dir, tmp_path):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_no_records_give_no_rows(spark, write_tables, job):
     assert job(spark, write_tables()).collect() == []
+
+
+def test_winners_and_baselines_are_fitted_within_the_passes_of_the_race(spark, caplog):
+    table, baseline = as_table(spark, made_up_records(600, 2)), TreeSettings(5)
+    with caplog.at_level(logging.INFO, "escapecast"):
+        race = race_settings(table, FEATURES, [TreeSettings(20, depth, 1.0) for depth in (3, 5)], baseline=baseline)
+    assert caplog.text.count("Grew") == 2 and all(own.trees < 20 for own in race.winners.values())
+    fitted = {ForestPlan(key, FEATURES, race.winners[key]): race.refits[key] for key in (0, 1)}
+    fitted |= {ForestPlan(key, FEATURES, baseline): race.baselines[key] for key in (0, 1)}
+    for plan, alone in fit_forests(table, fitted).items():
+        assert alone.bins == fitted[plan].bins and np.array_equal(alone.trees, fitted[plan].trees)
