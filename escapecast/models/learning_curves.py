@@ -4,7 +4,7 @@ The first trees of an ensemble are just those that a smaller count would have gr
 measure all counts at once, and all clusters and folds share their passes.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 
 import numpy as np
@@ -21,6 +21,8 @@ from escapecast.models.trees import Forest, TreeSettings, add_outputs
 from escapecast.operators.sampling import stratified_folds
 from escapecast.workspace import materialize
 
+_LOSS_SCHEMA = "entrant int, trees int, records long, loss double"
+
 
 def learning_curves(
     train: DataFrame, features: FeatureSet, settings: TreeSettings, folds: int, seed: int = SEED
@@ -46,16 +48,15 @@ def deal_folds(train: DataFrame, features: FeatureSet, folds: int, seed: int = S
 
 def fold_curves(dealt: DataFrame, forests: Mapping[tuple[int, int, int], Forest], folds: int) -> DataFrame:
     """The curves of forests keyed by ``cluster_id``, ``entrant`` (from 0) and the fold left out, all in one scan."""
-    entrants = 1 + max((entrant for _, entrant, _ in forests), default=0)
-    numbered = {(key * entrants + entrant) * folds + fold - 1: own for (key, entrant, fold), own in forests.items()}
-    tried = dealt.withColumn("_entrant", F.explode(F.lit(list(range(entrants)))))
-    unseen_by = (F.col("cluster_id").cast("long") * entrants + F.col("_entrant")) * folds + F.col("fold") - 1
+    entrants = defaultdict(dict)
+    for (key, entrant, fold), forest in forests.items():
+        entrants[key * folds + fold - 1][entrant] = forest
+    unseen_by = F.col("cluster_id").cast("long") * folds + F.col("fold") - 1
     inputs = [F.col("label"), *attribute_inputs(forests.values())]
-    parts = partial_summaries(tried, numbered, _losses, inputs, "trees int, records long, loss double", unseen_by)
-    per_fold = parts.groupBy("key", "trees").agg((F.sum("loss") / F.sum("records")).alias("loss"))
-    curve = F.floor(F.col("key") / folds)
-    owners = {"cluster_id": F.floor(curve / entrants).cast("int"), "entrant": F.pmod(curve, entrants).cast("int")}
-    return per_fold.withColumns(owners).groupBy(*owners, "trees").agg(
+    parts = partial_summaries(dealt, entrants, _losses, inputs, _LOSS_SCHEMA, unseen_by)
+    per_fold = parts.groupBy("key", "entrant", "trees").agg((F.sum("loss") / F.sum("records")).alias("loss"))
+    owned = per_fold.withColumn("cluster_id", F.floor(F.col("key") / folds).cast("int"))
+    return owned.groupBy("cluster_id", "entrant", "trees").agg(
         F.count("*").alias("folds"),
         F.avg("loss").alias("log_loss"),
         (F.stddev("loss") / F.sqrt(F.count("*"))).alias("standard_error"),
@@ -85,11 +86,16 @@ def usable_folds(dealt: DataFrame) -> list[tuple[int, int]]:
     return [(key, n) for key, n in folds if all(holders[key, label] > ((key, n, label) in present) for label in (0, 1))]
 
 
-def _losses(forest: Forest, inputs: pa.StructArray) -> pa.RecordBatch:
-    binned, signs = forest.binned(inputs), 1 - 2 * inputs.field("label").to_numpy()
-    margins, losses = np.zeros(len(inputs)), []
-    for tree in forest.trees:
-        margins = add_outputs(margins, [tree], binned)
-        losses.append(np.logaddexp(0, signs * margins).sum())
-    counts = np.arange(1, len(losses) + 1, dtype=np.int32)
-    return pa.record_batch({"trees": counts, "records": pa.repeat(len(inputs), len(losses)), "loss": losses})
+def _losses(entrants: Mapping[int, Forest], inputs: pa.StructArray) -> pa.RecordBatch:
+    """The rows are binned once for all entrants."""
+    used = {bins for forest in entrants.values() for bins in forest.used_bins}
+    lines, unread = {bins: bins.of(inputs) for bins in used}, np.zeros(len(inputs), np.uint8)
+    signs, points, losses = 1 - 2 * inputs.field("label").to_numpy(), [], []
+    for entrant, forest in entrants.items():
+        binned, margins = np.stack([lines.get(bins, unread) for bins in forest.bins]), np.zeros(len(inputs))
+        for count, tree in enumerate(forest.trees, start=1):
+            margins = add_outputs(margins, [tree], binned)
+            points.append((entrant, count))
+            losses.append(np.logaddexp(0, signs * margins).sum())
+    (owners, counts), records = np.array(points, np.int32).T, pa.repeat(len(inputs), len(losses))
+    return pa.record_batch({"entrant": owners, "trees": counts, "records": records, "loss": losses})

@@ -10,7 +10,7 @@ import pytest
 from escapecast.domain import FeatureSet
 from escapecast.models.binning import Bins
 from escapecast.models.boosting import ForestPlan, fit_forests
-from escapecast.models.learning_curves import learning_curves, with_choice
+from escapecast.models.learning_curves import fold_curves, learning_curves, with_choice
 from escapecast.models.shapley import feature_effects, shapley_values
 from escapecast.models.tabular import explain_attributes, fit_tabular_classifiers
 from escapecast.models.trees import NO_CUT, NODE, ROOT, Forest, TreeSettings
@@ -168,3 +168,13 @@ def test_effects_cover_each_clusters_whole_holdout(spark, data_dir):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_no_records_give_no_rows(spark, write_tables, job):
     assert job(spark, write_tables()).collect() == []
+
+
+def test_entrants_with_bins_of_their_own_are_judged_without_copying_the_records(spark):
+    table, plan = as_table(spark, made_up_records(300)), ForestPlan(0, FEATURES, TreeSettings(3), 1)
+    forests = [fit_forests(rows, [plan])[plan] for rows in (table, table.where("x > 0"))]
+    together = fold_curves(table, {(0, entrant, 1): forest for entrant, forest in enumerate(forests)}, 3)
+    assert "Generate" not in physical_plan(together)
+    alone = [row for forest in forests for row in fold_curves(table, {(0, 0, 1): forest}, 3).orderBy("trees").collect()]
+    losses = [row["log_loss"] for row in together.orderBy("entrant", "trees").collect()]
+    assert len(losses) == 6 and losses == pytest.approx([row["log_loss"] for row in alone], abs=1e-12)
