@@ -6,8 +6,10 @@ from math import factorial
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from escapecast.domain import FeatureSet
+from escapecast.models.applying import partial_summaries
 from escapecast.models.binning import Bins
 from escapecast.models.boosting import ForestPlan, fit_forests
 from escapecast.models.learning_curves import fold_curves, learning_curves, with_choice
@@ -178,3 +180,13 @@ def test_entrants_with_bins_of_their_own_are_judged_without_copying_the_records(
     alone = [row for forest in forests for row in fold_curves(table, {(0, 0, 1): forest}, 3).orderBy("trees").collect()]
     losses = [row["log_loss"] for row in together.orderBy("entrant", "trees").collect()]
     assert len(losses) == 6 and losses == pytest.approx([row["log_loss"] for row in alone], abs=1e-12)
+
+
+def test_keys_that_share_their_batches_are_summarized_thousands_of_rows_at_a_time(spark):
+    def count_rows(_, inputs):
+        return pa.record_batch({"records": [len(inputs)]})
+
+    rows, models = spark.range(120_000, numPartitions=1), dict.fromkeys(range(12))
+    parts = partial_summaries(rows, models, count_rows, [], "records long", F.col("id") % 12).collect()
+    assert all(2000 < records <= 4096 for _, records in parts)
+    assert [sum(records for key, records in parts if key == own) for own in models] == [10_000] * 12
