@@ -221,3 +221,19 @@ def test_features_counted_in_teams_have_the_sums_of_each_alone(count, nodes):
     sums = sums_by_bin(lines, widths, chosen, places, nodes, amounts)
     assert np.array_equal(sums, np.hstack([own.reshape(nodes, -1) for own in alone]))
     assert len(teams(widths, 2**13)) == 2
+
+
+def test_a_block_is_packed_batch_by_batch_and_ordered_by_its_draws(spark):
+    def pack(_, batch):
+        return {"draws": batch["draw"].to_numpy(), "held": np.full((2, len(batch)), len(batch))}
+
+    def summarize(blocks):
+        for _, _, arrays in blocks:
+            yield (0,), arrays["draws"]
+            yield (1,), arrays["held"]
+
+    rows = spark.range(25_000).selectExpr("0 AS group", "id * 7 % 25000 AS draw")
+    with passes.BlockTable(rows, {0: 25_000}, pack) as table:
+        seen = table.add_up(summarize, {0: 2**20})
+    assert seen[(0,)].tolist() == list(range(25_000))
+    assert seen[(1,)].shape == (2, 25_000) and seen[(1,)].max() <= 10_000
