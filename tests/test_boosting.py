@@ -237,3 +237,18 @@ def test_a_block_is_packed_batch_by_batch_and_ordered_by_its_draws(spark):
         seen = table.add_up(summarize, {0: 2**20})
     assert seen[(0,)].tolist() == list(range(25_000))
     assert seen[(1,)].shape == (2, 25_000) and seen[(1,)].max() <= 10_000
+
+
+def test_blocks_hold_no_draws_or_folds_that_no_plan_reads(spark, monkeypatch):
+    grow, held = boosting._grow, []
+
+    def measure(blocks):
+        return (((0,), np.array([array.nbytes])) for block in blocks for array in block.arrays.values())
+
+    def measure_and_grow(table, fits):
+        held.append(table.add_up(measure, {0: 8})[(0,)].item())
+        return grow(table, fits)
+
+    monkeypatch.setattr(boosting, "_grow", measure_and_grow)
+    fit_forests(as_table(spark, made_up_records(100)), [ForestPlan(0, FEATURES, TreeSettings(trees=1))])
+    assert held == [100 * (len(FEATURES.names) + 1)]
