@@ -155,3 +155,10 @@ def test_vocabularies_and_sequences_can_use_full_stems(spark, small_dir, request
     expected = [(key, n, ([0] * 9 + [indexes.get((key, term), 0) for term in own])[-9:]) for key, n, _, own in stemmed]
     sequences = text.encode_token_sequences(spark, small_dir, length=9, full_stemming=True)
     assert_same_rows(rows_of(sequences, "cluster_id", "record_id", "sequence"), expected)
+
+
+def test_tasks_stem_by_endings_without_matching_patterns(monkeypatch):
+    monkeypatch.delattr("pyarrow.compute.replace_substring_regex")
+    stems = {"class": "class", "gas": "gas", "proceedings": "proceed", "éés": "éés", "cafés": "café", "keys": "kei"}
+    assert stem_batch(pa.array([None, "", *stems])).to_pylist() == [None, "", *stems.values()]
+    assert stem_batch(pa.array([], pa.string())).to_pylist() == []
