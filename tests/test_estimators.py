@@ -151,3 +151,8 @@ def test_networks_beat_the_training_mean_and_find_that_visibility_counts_more_fo
         tickets[kinds[row["cluster_id"], row["record_id"]]].append(row["estimate"])
     mild, severe = (np.mean(tickets["Y", s12]) - np.mean(tickets["N", s12]) for s12 in (0, 1))
     assert severe > 1.5 * mild > 0
+
+
+def test_slots_are_placed_among_the_used_ones_without_a_search(monkeypatch):
+    monkeypatch.delattr(np, "searchsorted")
+    assert learners._ranks(np.array([0, 4, 900]), np.array([0, 900, 0, 4, 900])).tolist() == [0, 2, 0, 1, 2]
