@@ -2,6 +2,7 @@
 
 import logging
 import re
+import tracemalloc
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -156,3 +157,17 @@ def test_networks_beat_the_training_mean_and_find_that_visibility_counts_more_fo
 def test_slots_are_placed_among_the_used_ones_without_a_search(monkeypatch):
     monkeypatch.delattr(np, "searchsorted")
     assert learners._ranks(np.array([0, 4, 900]), np.array([0, 900, 0, 4, 900])).tolist() == [0, 2, 0, 1, 2]
+
+
+def test_a_full_block_is_judged_and_trained_on_in_little_memory():
+    count, network = passes.BLOCK_ROWS, EmbeddingNetwork.untrained(30, seed=1)
+    buckets = np.random.default_rng(1).integers(100, size=(count, 30), dtype=np.int16)
+    tracemalloc.start()
+    try:
+        trained = network.trained(buckets, np.float32(buckets[:, 0] % 2), count, 5, Schedule().descent, [1])
+        outputs = trained.predict(buckets[::8])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert outputs[::1000] == pytest.approx([trained.predict(row[None])[0] for row in buckets[::8000]])
+    assert peak < 12 * 2**20
