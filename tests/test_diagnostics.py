@@ -13,7 +13,7 @@ from escapecast.models.applying import partial_summaries
 from escapecast.models.binning import Bins
 from escapecast.models.boosting import ForestPlan, fit_forests
 from escapecast.models.learning_curves import fold_curves, learning_curves, with_choice
-from escapecast.models.shapley import feature_effects, shapley_values
+from escapecast.models.shapley import _met_conditions, feature_effects, shapley_values
 from escapecast.models.tabular import explain_attributes, fit_tabular_classifiers
 from escapecast.models.trees import NO_CUT, NODE, ROOT, Forest, TreeSettings
 from escapecast.operators.relational import local_table
@@ -190,3 +190,11 @@ def test_keys_that_share_their_batches_are_summarized_thousands_of_rows_at_a_tim
     parts = partial_summaries(rows, models, count_rows, [], "records long", F.col("id") % 12).collect()
     assert all(2000 < records <= 4096 for _, records in parts)
     assert [sum(records for key, records in parts if key == own) for own in models] == [10_000] * 12
+
+
+@pytest.mark.parametrize("features", [1, 8, 12])
+def test_each_condition_on_a_path_has_a_bit_of_its_own(features):
+    patterns = np.arange(2**features)
+    binned = np.where(patterns >> np.arange(features)[:, None] & 1, 3, 2 + patterns % 2 * 2).astype(np.uint8)
+    ranges = dict.fromkeys(range(features), (3, 3, 0.5))
+    assert np.array_equal(_met_conditions(binned, list(ranges), ranges), patterns)
