@@ -148,3 +148,11 @@ def test_draws_for_different_purposes_are_uniform_and_unrelated(spark):
     assert 0 <= low < high < 1
     assert mean == pytest.approx(0.5, abs=0.01)
     assert abs(correlation) < 0.03
+
+
+def test_only_words_that_sort_like_numbers_are_matched_as_numbers(spark):
+    words = ["00", "999", "9a", "a9", "+1", "_1", "٣٣", "é1"]
+    table = local_table(spark, "word string", [(word,) for word in words])
+    is_token = text.is_token(F.col("word"))
+    assert sorted(row["word"] for row in table.where(is_token).collect()) == sorted(words[2:])
+    assert "word < :" in table.select(is_token).columns[0]
