@@ -121,7 +121,8 @@ def walk_forward_validation(
     The counts and the AUC of each date and cluster are published in ``walk_forward_summary``.
     """
     windows = known_at(read_population(spark, data_dir), test_starts, test_months)
-    windows = materialize(windows.select(*_WINDOW_KEY, "record_id", "split", "label", *FEATURES))
+    # Counting and drawing read a few columns only, so features are stored just for the records that are drawn.
+    windows = windows.select(*_WINDOW_KEY, "record_id", "split", "label", *FEATURES)
     counts = [
         F.count_if((F.col("split") == split) & (F.col("label") == label)).alias(f"{role}_{kind}")
         for split, role in (("train", "train"), ("holdout", "test"))
