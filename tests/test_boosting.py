@@ -252,3 +252,20 @@ def test_blocks_hold_no_draws_or_folds_that_no_plan_reads(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_grow", measure_and_grow)
     fit_forests(as_table(spark, made_up_records(100)), [ForestPlan(0, FEATURES, TreeSettings(trees=1))])
     assert held == [100 * (len(FEATURES.names) + 1)]
+
+
+def test_rows_that_are_not_counted_get_no_margin():
+    count = passes.BLOCK_ROWS
+    binned, kept = (np.arange(count) % 4).astype(np.uint8)[None], np.arange(count) < 400
+    rows = Rows(binned, (binned[0] > 0).astype(np.int8), None, np.zeros(count), kept)
+    growth = Growth(TreeSettings(depth=2), np.array([4]), 400)
+    for _ in range(3):
+        _, growth, _ = growth.step(growth.histogram(rows, halved=False), None)
+    tracemalloc.start()
+    try:
+        histogram = growth.histogram(rows, halved=True)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert growth.recent and histogram[0].tolist() == [[100, 0, 0, 0]]
+    assert peak < rows.margins.nbytes
